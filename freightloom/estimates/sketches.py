@@ -79,7 +79,10 @@ def heavy_values(rows: DataFrame, column: str, share: float, error: float) -> Da
         .groupBy("_merge")
         .agg(*named(seen="count(*)", sketch=f"approx_top_k_accumulate({column}, {counters})"))
     )
-    merged = partial.agg(*named(total_rows="sum(seen)", sketch=f"approx_top_k_combine(sketch, {counters})"))
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to combine.
+    merged = partial.groupBy(*named(_all="true")).agg(
+        *named(total_rows="sum(seen)", sketch=f"approx_top_k_combine(sketch, {counters})")
+    )
     candidates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))}))", "total_rows"
     )

@@ -58,13 +58,12 @@ class WarehouseBuild:
     @classmethod
     def of_inputs(cls, store: Store, inputs: InputTables) -> "WarehouseBuild":
         """A build from a folder of raw tables, which must have their declared columns."""
-        inputs.check_schemas()
-        return cls(store, inputs, inputs.fingerprint())
+        return cls(store, inputs.checked(), inputs.fingerprint())
 
     @classmethod
     def of_exports(cls, store: Store) -> "WarehouseBuild":
         """A build from the exports that have been loaded into the store."""
-        raw = {table: store[table].selectExpr(*SCHEMAS[table].names) for table in RAW_TABLES}
+        raw = {table: store[table] for table in RAW_TABLES}
         return cls(store, raw, store.tables[exports.FILE_ACCOUNTS].folders[-1])
 
     def finished_stages(self) -> dict[str, int]:
@@ -93,7 +92,8 @@ class WarehouseBuild:
 
     def stage_tables(self, stage: str) -> dict[str, DataFrame]:
         if stage == "clean":
-            return Warehouse(self.raw).clean_tables() | {UNREADABLE_DATES: unreadable_dates(self.raw)}
+            raw = {table: self.raw[table].selectExpr(*SCHEMAS[table].names) for table in RAW_TABLES}
+            return Warehouse(raw).clean_tables() | {UNREADABLE_DATES: unreadable_dates(raw)}
         cleaned = Warehouse({name: self.progress[name] for name in STAGES["clean"]})
         if stage == "dimensions":
             return cleaned.dimension_tables()

@@ -12,7 +12,7 @@ from freightloom.functions.columns import named
 from freightloom.operators.batches import batch_number
 from freightloom.operators.frames import combine_labelled
 from freightloom.plans import build, refresh, release
-from freightloom.schemas import ORDER_COLUMNS, RAW_TABLES
+from freightloom.schemas import ORDER_COLUMNS
 from freightloom.sources import exports, layout
 from freightloom.sources.backups import backup_tables
 from freightloom.sources.layout import MONTH
@@ -58,7 +58,7 @@ def recurring_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
     if "clean_orders" not in store:
-        backup_tables(store, {table: inputs[table] for table in RAW_TABLES})
+        backup_tables(store, inputs.checked())
         store.save(**Warehouse(inputs).clean_tables())
     arrivals = exports.typed_tables(materialize(exports.screen_lines(inputs["export_lines"])))
     run = build.append_and_rebuild(store, arrivals)

@@ -17,7 +17,7 @@ def validate_source_tables(
     With ``strict``, an unreadable date fails the run, after the evidence has been stored.
     """
     raw = InputTables(spark, input_dir)
-    raw.check_schemas()
+    raw.checked()
     store = Store(spark, output_dir).save(
         **{
             f"{table}_violations": validation.violations(raw[table], validation.rules_of(table))

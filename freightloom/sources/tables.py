@@ -1,6 +1,6 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,17 +48,21 @@ class InputTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def check_schemas(self, tables: Iterable[str] = RAW_TABLES) -> None:
-        """Raise ``SchemaMismatch``, naming every problem, unless the files are as declared."""
-        found = run_together(self.spark, {name: partial(self._problems, name) for name in tables})
-        problems = [problem for of_table in found.values() for problem in of_table]
+    def as_stored(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """The tables with every column their files have, declared or not, as a backup needs them."""
+        reads = {name: partial(self.spark.read.parquet, self.path(name)) for name in tables}
+        return run_together(self.spark, reads)
+
+    def checked(self, tables: Collection[str] = RAW_TABLES) -> dict[str, DataFrame]:
+        """The tables ``as_stored``; raises ``SchemaMismatch``, naming every problem, if any has one."""
+        paths = [self.path(name) for name in tables]
+        problems = [f"{path} does not exist" for path in paths if not Location(self.spark, path).exists()]
+        stored = {} if problems else self.as_stored(tables)
+        for name, rows in stored.items():
+            problems += schema_problems(name, rows.schema)
         if problems:
             raise SchemaMismatch("; ".join(problems))
-
-    def _problems(self, table: str) -> list[str]:
-        if not Location(self.spark, self.path(table)).exists():
-            return [f"{self.path(table)} does not exist"]
-        return schema_problems(table, self.spark.read.parquet(self.path(table)).schema)
+        return stored
 
     def fingerprint(self, tables: Iterable[str] = RAW_TABLES) -> str:
         """A value that changes when a file of the tables is added, removed or rewritten."""
