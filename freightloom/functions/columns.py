@@ -11,4 +11,5 @@ def named(**expressions: str) -> list[Column]:
 
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one step; a replaced column is read with its old value."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    columns = {name: F.expr(sql) for name, sql in expressions.items()}
+    return rows.withColumns(columns) if columns else rows

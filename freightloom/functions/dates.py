@@ -13,10 +13,18 @@ NAME_WIDTH = 9
 def leading_date(text: str) -> str:
     """The real day written YYYY-MM-DD at the start of the trimmed text, else null.
 
-    A bare cast would also accept ``2024`` and ``2024-1-5``, and is slow on every text it refuses.
+    A bare cast would also accept ``2024``, ``2024-1-5`` and ``+2024-01-05``. Fixing both hyphens
+    and a digit at either end leaves it no such freedom, at a fraction of a regex's cost.
     """
-    shape = "^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    return f"CASE WHEN {text} RLIKE '{shape}' THEN try_cast(left(ltrim({text}), 10) AS DATE) END"
+
+    def part(start: int, length: int = 1) -> str:
+        return f"string(substr(binary(ltrim({text})), {start}, {length}))"
+
+    shape = (
+        f"{part(5)} = '-' AND {part(8)} = '-'"
+        f" AND {part(10)} >= '0' AND {part(10)} <= '9' AND ltrim({text}) >= '0001'"
+    )
+    return f"CASE WHEN {shape} THEN try_cast({part(1, 10)} AS DATE) END"
 
 
 def date_literal(day: date) -> str:

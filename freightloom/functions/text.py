@@ -28,6 +28,7 @@ def is_missing(text: str) -> str:
 
 def surrogate_key(business_id: str) -> str:
     """The id's MD5 digest in 8-4-4-4-12 form: equal in every table and run, null for null."""
-    groups = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
-    pieces = (f"substr(md5({business_id}), {start}, {length})" for start, length in groups)
-    return "concat({})".format(", '-', ".join(pieces))
+    key = f"binary(md5({business_id}))"
+    for hyphen_position in (9, 14, 19, 24):
+        key = f"overlay({key} PLACING binary('-') FROM {hyphen_position} FOR 0)"
+    return f"string({key})"

@@ -29,6 +29,13 @@ def stockout_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     return stock.stockout_episodes(snapshots, Warehouse(raw).dated_orders())
 
 
+def days_of_supply_accuracy(spark: SparkSession, input_dir: str, days: int = 28) -> DataFrame:
+    """Measure, month by month, how far the ERP's days of supply are from how long stock lasts."""
+    raw = InputTables(spark, input_dir)
+    snapshots = stock.snapshots_with_repair_flag(raw["raw_inventory"], raw["raw_products"])
+    return stock.supply_estimate_errors(snapshots, days)
+
+
 def month_end_stock_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The working capital tied up in stock per category and month, and how fast it turns over."""
     warehouse = Warehouse.open(spark, input_dir)

@@ -97,6 +97,36 @@ def stockout_episodes(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     return episodes.drop("run")
 
 
+def counted_usage(snapshots: DataFrame) -> DataFrame:
+    """The really counted ``snapshots_with_repair_flag``, with the units ``used`` a day since the last.
+
+    Only a fall in stock shows usage, so a day with a receipt reads as 0.
+    """
+    fall = f"greatest(lag(stock_on_hand) OVER ({BY_DAY}) - stock_on_hand, 0)"
+    gap = f"datediff(snapshot_date, lag(snapshot_date) OVER ({BY_DAY}))"
+    counted = snapshots.where("NOT count_repaired")
+    return assign(counted, used=f"{fall} / {gap}", day_no="unix_date(snapshot_date)")
+
+
+def supply_estimate_errors(snapshots: DataFrame, days: int = 28) -> DataFrame:
+    """Per month: how far the reported days of supply were from what the stock really covered.
+
+    Real cover is the stock over its mean daily use in the following ``days``. Both figures are
+    cut off at that horizon, since nothing is known of use beyond it.
+    """
+    days = int(days)
+    coming = f"PARTITION BY product_id ORDER BY day_no RANGE BETWEEN 1 FOLLOWING AND {days} FOLLOWING"
+    rated = assign(counted_usage(snapshots), pace=f"avg(used) OVER ({coming})")
+    reported = f"least(double(days_of_supply_remaining), {days})"
+    errors = assign(
+        rated.where("stock_on_hand > 0 AND days_of_supply_remaining >= 0 AND pace IS NOT NULL"),
+        error=f"{reported} - least({ratio('stock_on_hand', 'pace')}, {days})",
+    )
+    return errors.groupBy(*named(financial_period_code=month_code("snapshot_date"))).agg(
+        *named(snapshots="count(*)", bias_days="avg(error)", mean_error_days="avg(abs(error))")
+    )
+
+
 def month_end_value(inventory: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Closing stock at cost per month and category, against that month's orders of its products."""
     closing = (

@@ -1,4 +1,4 @@
-"""Jobs that report the measures. Every one counts an order once per incident, as the fact does."""
+"""Jobs that report the measures. An order counts once per incident, as in the fact."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -52,6 +52,11 @@ def kpi_tier_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def kpis_by_grain(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Yearly measures as the fact gives them and with each order once, to size the double counting."""
+    return reports.measures_at_both_grains(Warehouse.open(spark, input_dir), by=["calendar_year"])
+
+
 def monthly_kpi_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly volume and revenue per category, with year-to-date and prior-year revenue."""
     return reports.monthly_comparison(Warehouse.open(spark, input_dir))

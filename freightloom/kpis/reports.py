@@ -8,7 +8,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import month_code
 from freightloom.functions.numbers import ratio
 from freightloom.kpis import measures
-from freightloom.kpis.measures import MEASURES, TOTALS
+from freightloom.kpis.measures import FACT_MEASURES, MEASURES, TOTALS
 from freightloom.operators.joins import lookup
 from freightloom.sources.scratch import materialize
 from freightloom.warehouse.fact import ROW_WEIGHT
@@ -54,6 +54,14 @@ def measures_with_order_counts(warehouse: Warehouse, by: Sequence[str]) -> DataF
     return rated.selectExpr(*by, "fact_rows", "distinct_orders", *MEASURES)
 
 
+def measures_at_both_grains(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
+    """The fact measures twice: an order counts once per incident at ``grain`` 'fact', else once."""
+    twice = assign(warehouse.weighted_orders(*by), grain="explode(array('fact', 'order'))")
+    weighted = assign(twice, **{ROW_WEIGHT: f"if(grain = 'fact', {ROW_WEIGHT}, 1)"})
+    rated = measures.with_rates(measures.totals(weighted, [*by, "grain"]))
+    return rated.selectExpr(*by, "grain", "fact_rows", *FACT_MEASURES)
+
+
 def monthly_comparison(warehouse: Warehouse, attribute: str = "product_category") -> DataFrame:
     """Volume and revenue for each value of an attribute in every month of the calendar."""
     rows = assign(warehouse.weighted_fact(attribute), month_no="year(date_sk) * 12 + month(date_sk) - 1")

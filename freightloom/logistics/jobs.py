@@ -32,6 +32,12 @@ def transit_time_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return transit.transit_percentiles(Warehouse.open(spark, input_dir).dated_orders())
 
 
+def on_time_in_full(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Service level per country and quarter that, unlike the perfect order rate, sees shortfalls."""
+    by = ["supplier_country", "calendar_year", "calendar_quarter"]
+    return transit.service_levels(Warehouse.open(spark, input_dir).dated_orders(*by), by)
+
+
 def open_order_aging(
     spark: SparkSession, input_dir: str, as_of: date = date(2025, 12, 31)
 ) -> DataFrame:

@@ -1,15 +1,16 @@
 """How long orders take, and how long they wait."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import date_literal
-from freightloom.functions.numbers import first_match, money, ratio
+from freightloom.functions.numbers import first_match, money, ratio, share_of_rows
 from freightloom.functions.text import lower_code
 from freightloom.operators import ordered
-from freightloom.warehouse.terms import IS_ACTIVE, IS_HELD_IN_CUSTOMS, IS_ON_TIME
+from freightloom.warehouse.terms import IS_ACTIVE, IS_DEMAND, IS_HELD_IN_CUSTOMS, IS_ON_TIME
 
 _AGE_BANDS = {
     "no_promise": "days_overdue IS NULL",
@@ -47,6 +48,28 @@ def transit_percentiles(orders: DataFrame) -> DataFrame:
     )
 
 
+def service_levels(orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """On time and in full, over the orders whose dates and received quantity are all known.
+
+    In full means that the undamaged units received cover the order. A surplus on one order makes
+    up for no other in ``unit_fill_rate``.
+    """
+    sound_units = "bigint(quantity_received) - greatest(quantity_damaged, 0)"
+    judged = assign(
+        orders.where(f"{IS_DEMAND} AND {IS_ON_TIME} IS NOT NULL AND quantity_received IS NOT NULL"),
+        filled=f"least(greatest({sound_units}, 0), quantity_ordered)",
+    )
+    return judged.groupBy(*by).agg(
+        *named(
+            judged_orders="count(*)",
+            on_time_rate=share_of_rows(IS_ON_TIME),
+            in_full_rate=share_of_rows("filled = quantity_ordered"),
+            on_time_in_full_rate=share_of_rows(f"{IS_ON_TIME} AND filled = quantity_ordered"),
+            unit_fill_rate="sum(filled) / sum(quantity_ordered)",
+        )
+    )
+
+
 def backlog_aging(orders: DataFrame, as_of: date) -> DataFrame:
     """Active orders per supplier and band of days past the promise. Needs ``unit_cost``."""
     today = date_literal(as_of)

@@ -4,9 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from freightloom.functions.columns import assign
 from freightloom.functions.dates import date_literal
-from freightloom.inventory.stock import BY_DAY, STOCK_COUNTS
+from freightloom.inventory.stock import STOCK_COUNTS, counted_usage
 from freightloom.models.linear import LinearModel
 from freightloom.sources.store import Store
 
@@ -36,13 +35,10 @@ def stocked_days(snapshots: DataFrame) -> DataFrame:
     Takes ``snapshots_with_repair_flag``. A count that is 0 only by repair is no stockout, and
     is left out.
     """
-    counted = snapshots.where("NOT count_repaired")
-    fall = f"greatest(lag(stock_on_hand) OVER ({BY_DAY}) - stock_on_hand, 0)"
-    gap = f"datediff(snapshot_date, lag(snapshot_date) OVER ({BY_DAY}))"
     days = "PARTITION BY product_id ORDER BY day_no"
     past = f"OVER ({days} RANGE {HISTORY_DAYS - 1} PRECEDING)"
     coming = f"OVER ({days} RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING)"
-    history = assign(counted, used=f"{fall} / {gap}", day_no="unix_date(snapshot_date)").selectExpr(
+    history = counted_usage(snapshots).selectExpr(
         *("product_id", "snapshot_date", *STOCK_COUNTS, "days_of_supply_remaining"),
         f"avg(used) {past} AS daily_usage",
         f"avg(int(stock_on_hand = 0)) {past} AS recently_out",

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.kpis import aggregates
 from freightloom.kpis.measures import MEASURES, evaluate
+from freightloom.operators.frames import literal_rows
 from freightloom.plans import build
 from freightloom.schemas import RAW_TABLES
 from freightloom.sources import backups, exports
 from freightloom.sources.database import Database
-from freightloom.sources.store import Store
+from freightloom.sources.store import PARTITION_PREFIX, Store
 from freightloom.sources.tables import InputTables
 from freightloom.streaming.arrivals import FactRows, IncidentMatch, ReorderAlerts
 from freightloom.streaming.base import StreamJob
@@ -56,6 +57,19 @@ def read_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     return Store(spark, output_dir)[table]
 
 
+def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rewrite a table that has grown by many small appends. Stop its stream first."""
+    store = Store(spark, output_dir)
+    partitions = [name for name in store[table].columns if name.startswith(PARTITION_PREFIX)]
+    return store.save(**{table: store[table].hint("rebalance", *partitions)})[table]
+
+
+def unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the data folders that the live release does not read. Nothing is removed."""
+    folders = Store(spark, output_dir).unused_folders()
+    return literal_rows(spark, ({"folder": folder} for folder in folders), "folder string")
+
+
 def measure(
     spark: SparkSession,
     input_dir: str,

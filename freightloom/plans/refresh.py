@@ -26,7 +26,8 @@ def refresh_window(
 
     Only months that overlap the window are rewritten, and their days outside it are carried
     over. Changed orders whose old or new date lies outside are listed in ``MISSED_CHANGES``:
-    the stored fact is wrong about them until the next full build.
+    the stored fact is wrong about them until the next full build. A stored calendar is extended
+    in the same release, so that new days don't become orphans.
     """
     if days < 1:
         raise ValueError("the window needs at least one day")
@@ -51,7 +52,11 @@ def refresh_window(
             MISSED_CHANGES: moves.where(f"NOT {in_window('old_date')} OR NOT {in_window('new_date')}"),
         }
     )
-    store.publish([store.with_partitions(written[FACT], months), written[MISSED_CHANGES]])
+    written[FACT] = store.with_partitions(written[FACT], months)
+    if "dim_date" in store:
+        calendar = dimensions.dim_date(store.read(written[FACT]), "date_sk")
+        written["dim_date"] = store.write("dim_date", calendar)
+    store.publish(written.values())
 
 
 def apply_product_changes(store: Store, product_changes: DataFrame) -> None:

@@ -61,6 +61,16 @@ def orphan_quarantine(
     return combine_labelled(broken, "table_name")
 
 
+def mistyped_order_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Suggest the product or supplier behind each unknown id, before its orders are dropped."""
+    raw = InputTables(spark, input_dir)
+    matches = {
+        key: links.likely_matches(raw["raw_orders"], raw[parent], key)
+        for key, parent in links.LINKS["raw_orders"].items()
+    }
+    return combine_labelled(matches, "column_name")
+
+
 def order_repair_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what cleaning changed in the orders, value by value."""
     raw = InputTables(spark, input_dir)

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from freightloom.functions.columns import assign
+from freightloom.functions.columns import assign, named
 from freightloom.operators.dedup import keep_first
-from freightloom.operators.joins import mark_orphans
+from freightloom.operators.joins import lookup, mark_orphans
 from freightloom.quality.duplicates import KEY, with_business_key
 from freightloom.sources.store import PARTITION_PREFIX
 
@@ -38,3 +38,25 @@ def check_links(raw: Mapping[str, DataFrame], table: str) -> DataFrame:
     lists = (f"CAST({finding} AS {_BROKEN_LINKS})" for finding in findings or ["array()"])
     checked = rows.selectExpr(*columns, f"concat({', '.join(lists)}) AS broken_links")
     return assign(checked, **{VERDICT: "if(size(broken_links) = 0, 'passed', 'quarantined')"})
+
+
+def likely_matches(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Per unknown, non-null key: its ``row_count``, and the parent id that was probably meant.
+
+    Ids are alike if they differ only in case, punctuation, spaces or zeros before a number.
+    ``candidates`` counts the parent ids that are; ``suggested_id`` is set if there is just one.
+    """
+    bare = rf"regexp_replace(upper({key}), r'[^\p{{L}}\p{{N}}]', '')"
+    likeness = rf"nullif(regexp_replace({bare}, r'(?<![0-9])0+(?=[0-9])', ''), '')"
+    known = parent.select(key).distinct()
+    used = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(row_count="count(*)"))
+    alike = known.groupBy(*named(likeness=likeness)).agg(
+        *named(candidates="count(*)", candidate=f"min({key})")
+    )
+    unknown = assign(used.join(known, key, "left_anti"), likeness=likeness)
+    return lookup(unknown, alike, ["likeness"]).selectExpr(
+        f"{key} AS key_value",
+        "row_count",
+        "coalesce(candidates, 0) AS candidates",
+        "CASE WHEN candidates = 1 THEN candidate END AS suggested_id",
+    )

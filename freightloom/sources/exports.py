@@ -13,7 +13,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.operators.joins import lookup
 from freightloom.schemas import RECORDS, TEXT
 from freightloom.sources.files import Location
-from freightloom.sources.scratch import materialize
+from freightloom.sources.scratch import materialize, work_folder
 from freightloom.sources.store import Store, WrittenTable
 
 # The kinds of export, and the raw table that each one fills.
@@ -56,13 +56,13 @@ def scan_exports(spark: SparkSession, folder: str, *, stream: bool = False) -> D
     )
 
 
-def number_lines(scan: DataFrame, lines_before: int = 0) -> DataFrame:
-    """Give scanned lines their ``LINE_LABELS``; files load in the order of their names.
+def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
+    """Give lines their ``LINE_LABELS`` from ``scanned``, a count that rises by one within a split.
 
-    Only one row per split goes through the windows, to learn how many lines precede it.
+    Files load in the order of their names. Only one row per split goes through the windows, to
+    learn how many lines precede it.
     """
     split = ["part", "split_start"]
-    lines = scan.withColumn("scanned", F.monotonically_increasing_id())
     earlier = "ORDER BY export, part, split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     splits = (
         lines.groupBy("export", *split)
@@ -154,19 +154,23 @@ def write_scan(store: Store, scan: DataFrame, labels: DataFrame | None = None) -
     A sender that numbers its own lines passes ``labels``: the ``LINE_LABELS`` to use for each
     ``export`` and ``position`` in it. Otherwise new lines are numbered after all loaded so far.
     """
+    lines, lines_before = scan.withColumn("scanned", F.monotonically_increasing_id()), 0
     loaded = store.get(FILE_ACCOUNTS)
-    if labels is None:
-        last_seq = None if loaded is None else loaded.agg(F.max("last_load_seq")).first()[0]
-        lines = number_lines(scan, lines_before=last_seq or 0)
-    else:
-        positioned = number_lines(scan).selectExpr("export", "line_no AS position", "line_text")
-        lines = positioned.join(labels, ["export", "position"], "left")
     if loaded is not None:
         lines = lookup(lines, loaded.select("export"), ["export"], "left_anti")
-    screened = materialize(screen_lines(lines))
-    if loaded is not None and screened.isEmpty():
-        return []
-    return [store.appended(more) for more in store.write_all(sorted_out(screened)).values()]
+        if labels is None:
+            lines_before = loaded.agg(F.max("last_load_seq")).first()[0] or 0
+    with work_folder(store.spark) as folder:
+        # Numbering reads the lines twice, and a second scan could split the files differently.
+        lines = materialize(lines, folder)
+        if loaded is not None and lines.isEmpty():
+            return []
+        lines = number_lines(lines, lines_before)
+        if labels is not None:
+            positioned = lines.selectExpr("export", "line_no AS position", "line_text")
+            lines = positioned.join(labels, ["export", "position"], "left")
+        written = store.write_all(sorted_out(materialize(screen_lines(lines), folder)))
+    return [store.appended(more) for more in written.values()]
 
 
 def load_exports(store: Store, folder: str, labels: DataFrame | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,11 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -65,9 +69,21 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_subfolder(self, prefix: str) -> Location:
-        """Make a subfolder with a new name, which alone is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A folder that this object makes under a new name, and that alone is ever removed.
+
+    It goes at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.sources.files import Location
+from freightloom.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Location(spark, shared).make_temporary_subfolder("freightloom").path
+    return TemporaryFolder(spark, shared, "freightloom").path
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,11 +34,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a written table.
+def work_folder(spark: SparkSession) -> TemporaryFolder:
+    """Scratch space for a ``with`` block, for steps that a long-lived application repeats."""
+    return TemporaryFolder(spark, _own_folder(spark, shared_folder(spark)), "work")
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once and return them as a table written to scratch space.
 
     This cuts the lineage, and gives the optimizer the table's true size for its join choices.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

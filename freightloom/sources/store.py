@@ -121,6 +121,16 @@ class Store(Mapping[str, DataFrame]):
         (self._log / f"{release['release']:010d}.json").create_text(json.dumps(release, indent=1))
         self.release, self.notes, self.tables = release["release"], release["notes"], listed
 
+    def unused_folders(self) -> list[str]:
+        """Folders that only earlier releases or failed writes use, for a retention job to judge."""
+        used = {folder.split("/")[1] for table in self.tables.values() for folder in table.folders}
+        return [
+            f"{self.folder}/{name}/{write}"
+            for name in self.tables
+            for write in Location(self.spark, f"{self.folder}/{name}").names("write_id=*")
+            if write not in used
+        ]
+
     def save(self, **tables: DataFrame) -> Store:
         """Write tables and publish them together, in place of any with the same names."""
         self.publish(self.write_all(tables).values())

@@ -27,17 +27,20 @@ def schema_problems(table: str, found: StructType) -> list[str]:
 
 
 class InputTables(Mapping[str, DataFrame]):
-    """The tables of an input folder by name, each opened on use with its declared schema."""
+    """The tables of an input folder by name, each opened once, on use, with its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
         return table in SCHEMAS

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from freightloom.operators.frames import literal_rows
 from freightloom.operators.joins import lookup
 from freightloom.schemas import SCHEMAS
+from freightloom.sources.files import Location
 from freightloom.sources.store import Store, WrittenTable
 
 
@@ -40,11 +41,15 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Look for files ``every`` so often, or stop when all are read."""
+        progress = Location(self.store.spark, f"{self.store.folder}/_stream")
         if "last_batch" not in self.store.notes:
             self.store.publish(self.prepare(), last_batch=-1)
+        elif self.store.notes["last_batch"] >= 0 and not progress.exists():
+            # Spark would count batches from 0 again, and they would be skipped as replays.
+            raise RuntimeError(f"the stream's saved progress in {progress.path} is missing")
         writer = self.read(landing_dir).writeStream.foreachBatch(self.apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.store.folder}/_stream").start()
+        return writer.option("checkpointLocation", progress.path).start()
 
     def drain(self, landing_dir: str) -> None:
         """Process everything that has landed, then stop."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.kpis import measures
-from freightloom.warehouse.dimensions import DELIVERY_RATE_AT_LEAST, supplier_tier
+from freightloom.warehouse.dimensions import DELIVERY_RATE_AT_LEAST, SUPPLIER_KEY, supplier_tier
 from freightloom.warehouse.terms import IS_ON_TIME
 
 
@@ -38,7 +38,11 @@ def trailing_rates(fact: DataFrame, days: int = 90) -> DataFrame:
 
 
 def _totals_by_supplier(fact: DataFrame, *by: str) -> DataFrame:
-    return measures.totals(fact.where("supplier_sk IS NOT NULL"), ["supplier_sk", *by])
+    if "supplier_id" not in fact.columns:
+        return measures.totals(fact.where("supplier_sk IS NOT NULL"), ["supplier_sk", *by])
+    # Where the id is at hand, its surrogate key is worked out per group and not per row.
+    totals = measures.totals(fact.where("supplier_id IS NOT NULL"), ["supplier_id", *by])
+    return totals.selectExpr(SUPPLIER_KEY, *by, *measures.TOTALS)
 
 
 def earned_tiers(orders: DataFrame) -> DataFrame:

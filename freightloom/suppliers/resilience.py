@@ -33,7 +33,8 @@ def resilience_features(orders: DataFrame, incidents: DataFrame, suppliers: Data
         .select("supplier_id", "supplier_tier", "risk_score")
         .join(_track_records(outcomes), "supplier_id", "left")
         .join(_recoveries(outcomes), "supplier_id", "left")
-        .fillna(0, ["order_count", "disrupted_orders", "tested", "absorbed", "setbacks", "setback_days"])
+        .fillna(0, ["order_count", "disrupted_orders", "incident_loss"])
+        .fillna(0, ["tested", "absorbed", "setbacks", "setback_days"])
     )
     overall = records.selectExpr(
         f"""named_struct(

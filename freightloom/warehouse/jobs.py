@@ -9,6 +9,7 @@ from freightloom.operators.frames import combine_labelled
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse import audit, cleaning, dimensions, order_repair
+from freightloom.warehouse.price_history import price_periods
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ACTIVE, IS_ON_TIME
 from freightloom.warehouse.views import publish_views
@@ -141,6 +142,12 @@ def combine_order_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
     return combine_labelled(extracts, "extract_name").selectExpr(*columns)
 
 
+def product_price_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the product master and its change log into periods of unchanged cost and price."""
+    inputs = InputTables(spark, input_dir)
+    return price_periods(Warehouse(inputs).products, inputs["product_changes"])
+
+
 def impute_variance_with_fallback(
     spark: SparkSession, input_dir: str, fallback: int = 0
 ) -> DataFrame:

@@ -211,7 +211,8 @@ class Warehouse:
         return self.tables[cleaned if self.holds(cleaned) else f"raw_{member}s"]
 
     def _wanted(self, member: str, key: str, attributes: Collection[str]) -> DataFrame | None:
-        columns = [name for name in _ATTRIBUTES[member] if name in attributes]
+        offered = (f"{member}_id", *_ATTRIBUTES[member])
+        columns = [name for name in offered if name in attributes and name != key]
         if not columns:
             return None
         dimension = self.dim_products if member == "product" else self.dim_suppliers

@@ -45,7 +45,17 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def files_read(rows: DataFrame, table_name: str) -> int:
+    """How many files of a stored table the query opens, after partition pruning."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(
+        scan.selectedPartitions().totalNumberOfFiles()
+        for scan in map(scans.apply, range(scans.size()))
+        if f"/{table_name}/" in scan.relation().location().rootPaths().head().toString()
+    )
 
 
 def files_under(folder: str | Path) -> dict[Path, int]:
