@@ -14,7 +14,7 @@ def inventory_health(
 ) -> DataFrame:
     """Class each stocked product as out of stock, below safety stock, due, overstocked or fine."""
     warehouse = Warehouse.open(spark, input_dir)
-    return stock.health(warehouse.inventory, warehouse.products, as_of)
+    return stock.health(warehouse.snapshots, warehouse.products, as_of)
 
 
 def inventory_daily_fill(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def days_of_supply_accuracy(spark: SparkSession, input_dir: str, days: int = 28)
 def month_end_stock_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The working capital tied up in stock per category and month, and how fast it turns over."""
     warehouse = Warehouse.open(spark, input_dir)
-    return stock.month_end_value(warehouse.inventory, warehouse.dated_orders(), warehouse.products)
+    return stock.month_end_value(warehouse.snapshots, warehouse.dated_orders(), warehouse.products)
 
 
 def orders_with_latest_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each order its product's last known stock, where a same-day match would show zero."""
     warehouse = Warehouse.open(spark, input_dir)
-    return matching.with_latest_snapshot(warehouse.dated_orders(), warehouse.inventory)
+    return matching.with_latest_snapshot(warehouse.dated_orders(), warehouse.snapshots)
 
 
 def in_transit_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def in_transit_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 def order_stock_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Share each day's stock out among that day's orders, so that no unit is promised twice."""
     warehouse = Warehouse.open(spark, input_dir)
-    return matching.stock_coverage(warehouse.dated_orders(), warehouse.inventory)
+    return matching.stock_coverage(warehouse.dated_orders(), warehouse.snapshots)
 
 
 def safety_stock_review(spark: SparkSession, input_dir: str, z: float = 1.645) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +51,12 @@ class LinearModel:
         effects = store.write_all(
             {self._table(name): _effects(examples, keys, mean) for name, keys in self.categories.items()}
         )
-        features = self._with_features(examples, store.read_all(effects))
+        features = self._with_features(examples, store.read_all(effects)).select("label", "features")
         regression = GeneralizedLinearRegression(family=self.family, regParam=RIDGE_PENALTY, tol=1e-3)
-        fitted = regression.fit(self._assembled(materialize(features.select("label", *self._features))))
+        try:
+            fitted = regression.fit(features.persist())
+        finally:
+            features.unpersist()
         path = f"{self.name}/{uuid.uuid4().hex}"
         fitted.save(f"{store.folder}/{path}")
         store.publish(effects.values(), **{self.name: {"path": path}})
@@ -64,13 +67,9 @@ class LinearModel:
         if "constant" in saved:
             return rows.withColumn("prediction", F.lit(float(saved["constant"])))
         fitted = GeneralizedLinearRegressionModel.load(f"{store.folder}/{saved['path']}")
-        scored = fitted.transform(self._assembled(self._with_features(assign(rows, _fold=str(FOLDS)), store)))
+        scored = fitted.transform(self._with_features(assign(rows, _fold=str(FOLDS)), store))
         return scored.selectExpr(*rows.columns, "prediction")
 
-    @property
-    def _features(self) -> list[str]:
-        return [f"_{name}" for name in (*self.numbers, *self.categories)]
-
     def _table(self, category: str) -> str:
         return f"{self.name}_{category}_effects"
 
@@ -78,10 +77,9 @@ class LinearModel:
         for name, keys in self.categories.items():
             joined = lookup(rows, tables[self._table(name)], keys, nulls_match=True)
             rows = assign(joined, **{f"_{name}": "coalesce(effects[_fold], 0)"}).drop("effects")
-        return assign(rows, **{f"_{name}": f"double({sql})" for name, sql in self.numbers.items()})
-
-    def _assembled(self, rows: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=self._features, outputCol="features").transform(rows)
+        features = (*self.numbers.values(), *(f"_{name}" for name in self.categories))
+        listed = ", ".join(f"double({feature})" for feature in features)
+        return rows.withColumn("features", array_to_vector(F.expr(f"array({listed})")))
 
 
 def _effects(examples: DataFrame, keys: list[str], mean: float) -> DataFrame:

@@ -7,11 +7,12 @@ Nothing here forces a broadcast. Spark broadcasts a side only while its size is
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHILDREN_PER_SLICE = 10_000
 MAX_SLICES = 4096
+_KNOWN = "true AS _known"
 
 
 def lookup(
@@ -30,9 +31,13 @@ def lookup(
     as well gives the join a partitioning of its own, and its sort a cheap numeric prefix.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    key_hash = f"xxhash64({', '.join(keys)})"
-    left = rows.selectExpr("*", f"{key_hash} AS _hash")
-    right = table.selectExpr("*", f"{key_hash} AS _their_hash").withColumnsRenamed(theirs)
+    listed = ", ".join(keys)
+    left = rows.selectExpr("*", f"xxhash64({listed}) AS _hash")
+    right = table.selectExpr(
+        f"* EXCEPT ({listed})",
+        f"xxhash64({listed}) AS _their_hash",
+        *(f"{key} AS {renamed}" for key, renamed in theirs.items()),
+    )
     equals = "<=>" if nulls_match else "="
     matches = ["_hash = _their_hash", *(f"{key} {equals} {theirs[key]}" for key in keys)]
     joined = left.join(right, F.expr(" AND ".join(matches)), how)
@@ -63,13 +68,7 @@ def attach_children(
 
 
 def mark_orphans(
-    rows: DataFrame,
-    master: DataFrame,
-    key: str,
-    flag: str,
-    *,
-    strict: bool = False,
-    attributes: DataFrame | None = None,
+    rows: DataFrame, master: DataFrame, key: str, flag: str, *, strict: bool = False
 ) -> DataFrame:
     """Add the boolean column ``flag``: does the row point at something the master lacks?
 
@@ -77,17 +76,9 @@ def mark_orphans(
     key is excused, a null in the master excuses every row, and an empty master excuses none.
     Spark's own ``NOT IN`` would broadcast the master whatever its size. With ``strict``, every
     row without a match is an orphan.
-
-    ``attributes`` has one row per master key; its columns are attached by the same join.
     """
-    known = master.select(key).distinct() if attributes is None else attributes
-    joined = lookup(rows, known.selectExpr("*", "true AS _known"), [key])
-    if strict:
-        return joined.withColumn(flag, F.expr("_known IS NULL")).drop("_known")
-    # The master is summarized once: 1 demands a link, 0 demands nothing, 2 cannot be met.
-    demanded = master.selectExpr(f"coalesce(min(int({key} IS NOT NULL)), 2)").scalar()
-    linked = F.expr(f"int(_known IS NOT NULL OR {key} IS NULL)")
-    return joined.withColumn(flag, linked < demanded).drop("_known")
+    joined = lookup(rows, master.groupBy(key).agg(F.expr(_KNOWN)), [key])
+    return joined.withColumn(flag, _is_orphan(master, key, strict)).drop("_known")
 
 
 def drop_orphans(
@@ -97,7 +88,27 @@ def drop_orphans(
     *,
     strict: bool = False,
     attributes: DataFrame | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
-    """Remove the rows that ``mark_orphans`` flags."""
-    marked = mark_orphans(rows, master, key, "_orphan", strict=strict, attributes=attributes)
-    return marked.where("NOT _orphan").drop("_orphan")
+    """Remove the rows that ``mark_orphans`` would flag.
+
+    ``attributes`` has one row per master key; its columns are attached by the same join. Rows
+    that cannot have ``hot_keys`` take a plain join, whose partitioning later steps can reuse.
+    """
+    if attributes is None:
+        known = master.groupBy(key).agg(F.expr(_KNOWN))
+    else:
+        known = attributes.selectExpr("*", _KNOWN)
+    if hot_keys:
+        joined = lookup(rows, known, [key])
+    else:
+        joined = rows.join(known, key, "left").selectExpr(*dict.fromkeys(rows.columns + known.columns))
+    return joined.where(~_is_orphan(master, key, strict)).drop("_known")
+
+
+def _is_orphan(master: DataFrame, key: str, strict: bool) -> Column:
+    if strict:
+        return F.expr("_known IS NULL")
+    # The master is summarized once: 1 demands a link, 0 demands nothing, 2 cannot be met.
+    demanded = master.selectExpr(f"coalesce(min(int({key} IS NOT NULL)), 2)").scalar()
+    return F.expr(f"int(_known IS NOT NULL OR {key} IS NULL)") < demanded

@@ -97,7 +97,7 @@ class WarehouseBuild:
         cleaned = Warehouse({name: self.progress[name] for name in STAGES["clean"]})
         if stage == "dimensions":
             return cleaned.dimension_tables()
-        return {FACT: layout.by_month(cleaned.fact, "date_sk")}
+        return {FACT: cleaned.fact_by_month()}
 
 
 def build_from_exports(store: Store, export_folder: str, labels: DataFrame | None = None) -> None:

@@ -139,10 +139,9 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Reload the trailing days of the stored fact from new and changed orders; return the fact."""
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    warehouse = Warehouse(inputs)
     if FACT not in store:
-        store.save(**{FACT: layout.by_month(warehouse.fact, "date_sk")})
-    refresh.refresh_window(store, warehouse, inputs["order_changes"], as_of, days)
+        store.save(**{FACT: Warehouse(inputs).fact_by_month()})
+    refresh.refresh_window(store, inputs, as_of, days)
     return store[FACT].drop(MONTH)
 
 
@@ -153,8 +152,7 @@ def restate_fact_prices(
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
     if FACT not in store or "dim_products" not in store:
         warehouse = Warehouse(inputs)
-        fact = layout.by_month(warehouse.fact, "date_sk")
-        store.save(dim_products=warehouse.dim_products, **{FACT: fact})
+        store.save(dim_products=warehouse.dim_products, **{FACT: warehouse.fact_by_month()})
     before, changes = Warehouse(Store(spark, store.folder)), inputs["product_changes"]
     refresh.apply_product_changes(store, changes)
     return refresh.restatement_report(before, Warehouse(store), changes.select("product_id"))

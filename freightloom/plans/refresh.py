@@ -1,14 +1,17 @@
 """Bringing a stored fact up to date without rebuilding it."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
+from freightloom.operators.frames import combine_tables
 from freightloom.operators.joins import lookup
 from freightloom.sources import layout
 from freightloom.sources.layout import MONTH
+from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
 from freightloom.warehouse import changes, cleaning, dimensions
 from freightloom.warehouse.fact import FACT, FINANCIALS, PRICES
@@ -19,10 +22,8 @@ APPLIED_PRODUCT_CHANGES = "applied_product_changes"
 PRODUCT_QUARANTINE = "product_changes_without_id"
 
 
-def refresh_window(
-    store: Store, warehouse: Warehouse, order_changes: DataFrame, as_of: date, days: int = 90
-) -> None:
-    """Reload the ``days`` up to ``as_of`` from the warehouse's orders as changed by the log.
+def refresh_window(store: Store, inputs: Mapping[str, DataFrame], as_of: date, days: int = 90) -> None:
+    """Reload the ``days`` up to ``as_of`` from the raw tables and the ``order_changes`` log.
 
     Only months that overlap the window are rewritten, and their days outside it are carried
     over. Changed orders whose old or new date lies outside are listed in ``MISSED_CHANGES``:
@@ -37,15 +38,19 @@ def refresh_window(
     def in_window(column: str) -> str:
         return layout.is_between(column, first, as_of)
 
-    loaded = warehouse.order_versions
-    latest = changes.latest_changes(cleaning.read_dates(order_changes), "order_id")
-    current = changes.overlay(loaded, latest, "order_id").where(in_window("order_date"))
+    raw = cleaning.read_dates(inputs["raw_orders"])
+    latest = changes.latest_changes(cleaning.read_dates(inputs["order_changes"]), "order_id")
+    # Of the history, just three columns are read, to tell which row stands for each order.
+    firsts = cleaning.first_loaded(raw.selectExpr("order_id", "load_seq", "order_date AS old_date"), "raw_orders")
+    moves = materialize(
+        firsts.join(latest.selectExpr("order_id", "change_seq", "order_date AS new_date"), "order_id", "full")
+        .where(f"change_seq IS NOT NULL OR {in_window('old_date')}")
+    )
+    unchanged = raw.join(moves.where("change_seq IS NULL"), "load_seq", "left_semi")
+    current = combine_tables([unchanged, latest]).where(in_window("order_date"))
     carried = _in_months(store[FACT], months).where(f"NOT {in_window('date_sk')}").drop(MONTH)
-    refreshed = carried.unionByName(warehouse.with_orders(current).fact)
+    refreshed = carried.unionByName(Warehouse(inputs).with_orders(current).fact)
 
-    moves = latest.selectExpr("order_id", "change_seq", "order_date AS new_date").join(
-        loaded.selectExpr("order_id", "order_date AS old_date"), "order_id", "left"
-    )
     written = store.write_all(
         {
             FACT: layout.by_month(refreshed, "date_sk"),

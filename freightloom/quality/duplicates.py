@@ -6,6 +6,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import leading_date
 from freightloom.operators.joins import lookup
 from freightloom.schemas import BUSINESS_KEYS, RECORDS
+from freightloom.sources.scratch import materialize
 
 KEY = ["_key_id", "_key_date"]
 
@@ -25,7 +26,7 @@ def repeated_keys(raw: DataFrame, table: str) -> DataFrame:
     """
     columns = sorted(field.name for field in RECORDS[table])
     rows = with_business_key(raw, table)
-    repeats = rows.groupBy(*KEY).count().where("count > 1").drop("count")
+    repeats = materialize(rows.groupBy(*KEY).count().where("count > 1").drop("count"))
     variants = (
         lookup(rows, repeats, KEY, "left_semi", nulls_match=True)
         .groupBy(*KEY, *columns)

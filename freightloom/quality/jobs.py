@@ -1,10 +1,13 @@
 """Jobs that examine the raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.operators.frames import combine_labelled
 from freightloom.quality import duplicates, links, profiling, repair_log, validation
 from freightloom.schemas import RAW_TABLES
+from freightloom.session import run_together
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables
 
@@ -40,8 +43,8 @@ def profile_source_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the business keys that repeat, and where keeping the first row discards other values."""
     raw = InputTables(spark, input_dir)
-    reports = {table: duplicates.repeated_keys(raw[table], table) for table in RAW_TABLES}
-    return combine_labelled(reports, "table_name")
+    reports = {table: partial(duplicates.repeated_keys, raw[table], table) for table in RAW_TABLES}
+    return combine_labelled(run_together(spark, reports), "table_name")
 
 
 def orphan_quarantine(

@@ -10,7 +10,7 @@ from freightloom.operators.joins import lookup
 from freightloom.schemas import BUSINESS_KEYS
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.streaming.base import StreamJob, unseen
-from freightloom.warehouse.cleaning import first_loaded, repair_inventory
+from freightloom.warehouse.cleaning import first_loaded, read_dates, repair_inventory
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.tables import Warehouse
 
@@ -138,7 +138,7 @@ class ReorderAlerts(StreamJob):
 
     def prepare(self) -> list[WrittenTable]:
         limits = self.warehouse.products.select("product_id", "reorder_point").dropna()
-        positions = self._positions(self.no_rows("raw_inventory"), limits)
+        positions = self._positions(read_dates(self.no_rows("raw_inventory")), limits)
         return [
             self.store.write(self.LIMITS, limits),
             WrittenTable.empty(self.POSITIONS, positions),
@@ -146,18 +146,17 @@ class ReorderAlerts(StreamJob):
         ]
 
     @staticmethod
-    def _positions(raw: DataFrame, limits: DataFrame) -> DataFrame:
-        snapshots = stock.identified(repair_inventory(first_loaded(raw, "raw_inventory")))
-        return snapshots.join(limits, "product_id").selectExpr(
+    def _positions(snapshots: DataFrame, limits: DataFrame) -> DataFrame:
+        repaired = stock.identified(repair_inventory(snapshots))
+        return repaired.join(limits, "product_id").selectExpr(
             "product_id", "snapshot_date", f"{stock.POSITION_UNITS} AS position_units", "reorder_point"
         )
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         store = self.store
-        arrivals = self._positions(batch, store[self.LIMITS])
-        new = store.write(
-            self.POSITIONS, unseen(arrivals, store[self.POSITIONS], BUSINESS_KEYS["raw_inventory"])
-        )
+        arrivals = first_loaded(batch, "raw_inventory")
+        snapshots = unseen(arrivals, store[self.POSITIONS], BUSINESS_KEYS["raw_inventory"])
+        new = store.write(self.POSITIONS, self._positions(snapshots, store[self.LIMITS]))
         positions = store.appended(new)
         touched = store.read(new).groupBy("product_id").agg(*named(since="min(snapshot_date)"))
 

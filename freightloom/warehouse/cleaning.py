@@ -180,7 +180,9 @@ def repair_inventory(snapshots: DataFrame) -> DataFrame:
 
 
 def clean_inventory(raw: DataFrame, products: DataFrame) -> DataFrame:
-    return drop_orphans(repair_inventory(first_loaded(raw, "raw_inventory")), products, "product_id")
+    # At one row a day, no product is a hot key any more.
+    snapshots = repair_inventory(first_loaded(raw, "raw_inventory"))
+    return drop_orphans(snapshots, products, "product_id", hot_keys=False)
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Writing a star schema to a store."""
 
-from freightloom.sources import layout
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse import dimensions
 from freightloom.warehouse.fact import FACT
@@ -13,7 +12,7 @@ def write_star(store: Store, warehouse: Warehouse) -> dict[str, WrittenTable]:
         {
             "dim_products": warehouse.dim_products,
             "dim_suppliers": warehouse.dim_suppliers,
-            FACT: layout.by_month(warehouse.fact, "date_sk"),
+            FACT: warehouse.fact_by_month(),
         }
     )
     # Every dated order is in the fact, so the calendar needs no second pass over the orders.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightloom.functions.columns import assign
 from freightloom.functions.dates import calendar_attributes
 from freightloom.operators.joins import drop_orphans, lookup
-from freightloom.sources.layout import MONTH
+from freightloom.sources.layout import MONTH, by_month
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse import cleaning, dimensions, fact
@@ -88,6 +88,14 @@ class Warehouse:
             lambda: cleaning.clean_inventory(self.tables["raw_inventory"], self._master("product")),
         )
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """``inventory`` for joins to orders or products, which spare it its own orphan check."""
+        if self.holds("clean_inventory"):
+            return self.inventory
+        firsts = cleaning.first_loaded(self.tables["raw_inventory"], "raw_inventory")
+        return cleaning.repair_inventory(firsts)
+
     @cached_property
     def incidents(self) -> DataFrame:
         return self._table(
@@ -140,12 +148,19 @@ class Warehouse:
         if self.holds(FACT):
             rows = self._stored_fact(attributes)
         else:
-            rows = self._derived_fact(fact.join_incidents, attributes)
+            rows = fact.order_figures(self._joined_orders(fact.join_incidents, attributes))
         return rows.selectExpr(*dict.fromkeys((*FACT_COLUMNS, *attributes)))
 
+    def fact_by_month(self) -> DataFrame:
+        """The fact, arranged to be stored by month. Its derived columns skip that shuffle."""
+        if self.holds(FACT):
+            return by_month(self.fact, "date_sk")
+        arranged = by_month(self._joined_orders(fact.join_incidents, ()), "order_date")
+        return fact.order_figures(arranged).selectExpr(*FACT_COLUMNS, MONTH)
+
     def order_grain_fact(self, *attributes: str) -> DataFrame:
         """The fact with exactly one row per order, its incidents added up."""
-        rows = self._derived_fact(fact.join_incident_totals, attributes)
+        rows = fact.order_figures(self._joined_orders(fact.join_incident_totals, attributes))
         return rows.selectExpr(*dict.fromkeys((*FACT_COLUMNS, "incident_count", *attributes)))
 
     def weighted_fact(self, *attributes: str) -> DataFrame:
@@ -174,12 +189,11 @@ class Warehouse:
     def _repaired_dated_orders(self) -> DataFrame:
         return self._repaired_orders.where("order_date IS NOT NULL")
 
-    def _derived_fact(self, with_incidents: Callable, attributes: Collection[str]) -> DataFrame:
+    def _joined_orders(self, with_incidents: Callable, attributes: Collection[str]) -> DataFrame:
         # Incidents join first, while orders are still partitioned by id from their deduplication.
-        # Figures and surrogate keys come last, so that they are never shuffled.
         orders = with_incidents(self._repaired_dated_orders, self.incidents)
         priced = self._linked(orders, (*PRICES, *attributes))
-        return fact.order_figures(fact.join_inventory(priced, self.inventory))
+        return fact.join_inventory(priced, self.snapshots)
 
     def _stored_fact(self, attributes: Collection[str]) -> DataFrame:
         rows = self.tables[FACT]

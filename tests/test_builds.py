@@ -114,7 +114,7 @@ def test_a_release_with_orphans_or_lost_rows_is_refused(spark, tmp_path, inputs_
     store = Store(spark, tmp_path)
     assert not release.offer_release(store, "orphaned", orphaned)
     assert release.offer_release(store, "good", good)
-    monkeypatch.setattr(layout, "by_month", lambda rows, column: rows.where("false"))
+    monkeypatch.setattr(good, "fact_by_month", lambda: good.fact.where("false"))
     assert not release.offer_release(store, "lossy", good)
 
     outcome = ("attempt", "orphan_product_keys", "counts_match", "published", "live_release", "live_fact_rows")
@@ -133,11 +133,11 @@ def test_a_refresh_rewrites_only_its_window(spark, tmp_path, inputs_of):
         raw_orders=[order(name, day) for name, day in days.items()],
         order_changes=[change(order(name, day, quantity=5)) for name, day in edits.items()],
     )
-    warehouse, store = Warehouse(inputs), Store(spark, tmp_path)
-    stored_star(warehouse, store)
+    store = Store(spark, tmp_path)
+    stored_star(Warehouse(inputs), store)
     june = store.tables[FACT].folders[0]
     for _ in range(2):
-        refresh.refresh_window(store, warehouse, inputs["order_changes"], date(2026, 1, 31))
+        refresh.refresh_window(store, inputs, date(2026, 1, 31))
         assert values(store[FACT], layout.MONTH, "order_id", "quantity_ordered") == [
             ("2025-06", "old", 1),
             ("2025-11", "edge", 1),
