@@ -7,8 +7,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 JOB_PACKAGES = (
-    *("plans", "warehouse", "quality", "kpis"),
-    *("logistics", "suppliers", "inventory", "estimates", "models"),
+    "plans", "warehouse", "quality", "kpis",
+    "logistics", "suppliers", "inventory", "estimates", "models",
 )
 
 

@@ -19,16 +19,22 @@ class _ListOrUnset(argparse.Action):
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="freightloom", description="Supply-chain analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="freightloom", description="Supply-chain analytics on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in (catalog.jobs() | catalog.public_functions("freightloom.operations")).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
-        command.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder")
+        command.add_argument(
+            "--save", metavar="DIR", help="write the result to this new Parquet folder"
+        )
         command.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
     return parser
 

@@ -14,10 +14,10 @@ from freightloom.warehouse.terms import IS_ON_TIME
 def approx_distinct_rollup(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct products and suppliers per country and period from stored monthly sketches."""
+    """Estimate distinct products and suppliers per country and period from stored sketches."""
     orders = Warehouse.open(spark, input_dir).dated_orders("supplier_country")
-    store = Store(spark, output_dir).save(monthly_sketches=sketches.monthly_sketches(orders))
-    return sketches.roll_up_sketches(store["monthly_sketches"])
+    months = Store(spark, output_dir).stored("monthly_sketches", sketches.monthly_sketches(orders))
+    return sketches.roll_up_sketches(months)
 
 
 def approx_freight_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,7 +39,9 @@ def stratified_audit_sample(
     """Draw a repeatable, weighted sample of orders from every country and year for audits."""
     strata = ["supplier_country", "calendar_year"]
     orders = Warehouse.open(spark, input_dir).dated_orders(*strata)
-    frame = materialize(orders.selectExpr("order_id", *strata, f"{IS_ON_TIME} IS TRUE AS is_on_time"))
+    frame = materialize(
+        orders.selectExpr("order_id", *strata, f"{IS_ON_TIME} IS TRUE AS is_on_time")
+    )
     return stratified_sample(frame, strata, "order_id", size, seed).selectExpr(
         "order_id", *strata, "stratum_size AS stratum_orders", "sample_weight", "is_on_time"
     )

@@ -18,7 +18,7 @@ _SKETCHES_PER_MERGE = 256
 
 
 def monthly_sketches(orders: DataFrame) -> DataFrame:
-    """Per ``supplier_country`` and month: the orders, and mergeable sets of products and suppliers."""
+    """Per ``supplier_country`` and month: an order count and sketches of products and suppliers."""
 
     def sketch(column: str) -> str:
         # Hashing first makes '' count, which the sketch would otherwise pass over like a null.
@@ -31,7 +31,7 @@ def monthly_sketches(orders: DataFrame) -> DataFrame:
 
 
 def roll_up_sketches(months: DataFrame) -> DataFrame:
-    """Estimates per country for each month, each year and 'all', from ``monthly_sketches`` alone."""
+    """Estimates per country for each month, each year and 'all', from the sketches alone."""
     periods = assign(months, period="explode(array(month, left(month, 4), 'all'))")
     return periods.groupBy("supplier_country", "period").agg(
         *named(
@@ -53,7 +53,8 @@ def freight_quantiles(orders: DataFrame) -> DataFrame:
                 order_count="count(*)",
                 min_cost="min(shipping_cost)",
                 max_cost="max(shipping_cost)",
-                found=f"percentile_approx(double(shipping_cost), array({shares}), {QUANTILE_ACCURACY})",
+                found=f"""percentile_approx(
+                    double(shipping_cost), array({shares}), {QUANTILE_ACCURACY})""",
             )
         )
     )
@@ -75,7 +76,10 @@ def heavy_values(rows: DataFrame, column: str, share: float, error: float) -> Da
         raise ValueError("error must be positive and smaller than share")
     counters = math.ceil(2 * _MISCOUNT_FACTOR / error)
     partial = (
-        assign(rows.where(f"{column} IS NOT NULL"), _merge=f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")
+        assign(
+            rows.where(f"{column} IS NOT NULL"),
+            _merge=f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}",
+        )
         .groupBy("_merge")
         .agg(*named(seen="count(*)", sketch=f"approx_top_k_accumulate({column}, {counters})"))
     )

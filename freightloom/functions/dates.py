@@ -38,7 +38,8 @@ def month_code(day: str) -> str:
 
 def days_between(first: str, last: str) -> str:
     """An array of every day from ``first`` to ``last``, both included."""
-    return f"transform(sequence(unix_date({first}), unix_date({last})), n -> date_from_unix_date(n))"
+    numbers = f"sequence(unix_date({first}), unix_date({last}))"
+    return f"transform({numbers}, number -> date_from_unix_date(number))"
 
 
 def hour_start(moment: str) -> str:

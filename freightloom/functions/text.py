@@ -17,7 +17,8 @@ def title_case(text: str) -> str:
     Spark's ``initcap`` starts a word only after a space.
     """
     runs = f"regexp_extract_all({text}, r'[{_WORD_CHARACTER}]+|[^{_WORD_CHARACTER}]+', 0)"
-    cased = f"if(run RLIKE r'^[{_WORD_CHARACTER}]', upper(left(run, 1)) || lower(substr(run, 2)), run)"
+    capitalized = "upper(left(run, 1)) || lower(substr(run, 2))"
+    cased = f"if(run RLIKE r'^[{_WORD_CHARACTER}]', {capitalized}, run)"
     return f"array_join(transform({runs}, run -> {cased}), '')"
 
 

@@ -63,7 +63,9 @@ def order_stock_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def safety_stock_review(spark: SparkSession, input_dir: str, z: float = 1.645) -> DataFrame:
     """Recompute safety stock from demand and lead-time variability, beside the level on file."""
     warehouse = Warehouse.open(spark, input_dir)
-    return planning.safety_stock(warehouse.dated_orders(), warehouse.products, warehouse.suppliers, z)
+    return planning.safety_stock(
+        warehouse.dated_orders(), warehouse.products, warehouse.suppliers, z
+    )
 
 
 def product_abc_classes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def with_latest_snapshot(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     matches = timeline.where("snapshot IS NULL AND latest IS NOT NULL")
     return lookup(orders, matches.selectExpr(*_PRODUCT_DAY, "latest.*"), _PRODUCT_DAY).selectExpr(
-        *("order_id", *_PRODUCT_DAY, "snapshot_date"),
+        "order_id", *_PRODUCT_DAY, "snapshot_date",
         "datediff(order_date, snapshot_date) AS snapshot_age_days",
         *STOCK_COUNTS,
     )
@@ -47,7 +47,7 @@ def reconcile_in_transit(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """
     ever_outstanding = orders.where(
         f"""product_id IS NOT NULL AND {IS_DEMAND}
-            AND coalesce(actual_delivery_date > order_date, order_status IS DISTINCT FROM 'delivered')"""
+            AND coalesce(actual_delivery_date > order_date, NOT order_status <=> 'delivered')"""
     )
     movements = ever_outstanding.selectExpr(
         "product_id",
@@ -58,7 +58,11 @@ def reconcile_in_transit(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     days = (
         combine_tables([movements, reported])
         .groupBy("product_id", "snapshot_date")
-        .agg(*named(stock_in_transit="max(stock_in_transit)", orders="sum(orders)", units="sum(units)"))
+        .agg(
+            *named(
+                stock_in_transit="max(stock_in_transit)", orders="sum(orders)", units="sum(units)"
+            )
+        )
     )
     balances = assign(
         days,

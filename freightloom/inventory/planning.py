@@ -43,7 +43,7 @@ def safety_stock(
     from_demand = "lead_time_days * pow(stddev_daily_units, 2)"
     from_lead_time = "pow(mean_daily_units * coalesce(lead_time_variance_days, 0), 2)"
     return lookup(demand.join(terms, "product_id"), deviations, ["supplier_id"]).selectExpr(
-        *("product_id", "span_days", "mean_daily_units", "stddev_daily_units"),
+        "product_id", "span_days", "mean_daily_units", "stddev_daily_units",
         f"{float(z)} * sqrt({from_demand} + {from_lead_time}) AS suggested_safety_stock",
         "safety_stock_level",
     )

@@ -43,7 +43,7 @@ def health(inventory: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     limits = products.select("product_id", "unit_cost", "safety_stock_level", "reorder_point")
     latest = keep_first(aged, ["product_id"], ["age_days"]).join(limits, "product_id")
     return latest.select(
-        *("product_id", "snapshot_date", "age_days"),
+        "product_id", "snapshot_date", "age_days",
         *named(
             available_units=AVAILABLE_UNITS,
             position_units=POSITION_UNITS,
@@ -72,7 +72,8 @@ def fill_missing_days(inventory: DataFrame) -> DataFrame:
 def stockout_episodes(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     """Unbroken runs of days without stock, from ``snapshots_with_repair_flag`` and dated orders."""
     followed = assign(
-        snapshots, has_next_day=f"lead(snapshot_date) OVER ({BY_DAY}) <=> date_add(snapshot_date, 1)"
+        snapshots,
+        has_next_day=f"lead(snapshot_date) OVER ({BY_DAY}) <=> date_add(snapshot_date, 1)",
     )
     # Along consecutive days the date and the row number rise together, so their gap names the run.
     empty_days = assign(
@@ -98,7 +99,7 @@ def stockout_episodes(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def counted_usage(snapshots: DataFrame) -> DataFrame:
-    """The really counted ``snapshots_with_repair_flag``, with the units ``used`` a day since the last.
+    """The unrepaired ``snapshots_with_repair_flag``, with the units ``used`` a day since the last.
 
     Only a fall in stock shows usage, so a day with a receipt reads as 0.
     """
@@ -115,7 +116,8 @@ def supply_estimate_errors(snapshots: DataFrame, days: int = 28) -> DataFrame:
     cut off at that horizon, since nothing is known of use beyond it.
     """
     days = int(days)
-    coming = f"PARTITION BY product_id ORDER BY day_no RANGE BETWEEN 1 FOLLOWING AND {days} FOLLOWING"
+    coming = f"""PARTITION BY product_id ORDER BY day_no
+                 RANGE BETWEEN 1 FOLLOWING AND {days} FOLLOWING"""
     rated = assign(counted_usage(snapshots), pace=f"avg(used) OVER ({coming})")
     reported = f"least(double(days_of_supply_remaining), {days})"
     errors = assign(

@@ -38,7 +38,8 @@ def measures_from_aggregates(
     """
     first_month = layout.month_of(detail_from)
     history = assign(
-        aggregate.where(f"{layout.MONTH} < '{first_month}'"), calendar_year=f"int(left({PERIOD}, 4))"
+        aggregate.where(f"{layout.MONTH} < '{first_month}'"),
+        calendar_year=f"int(left({PERIOD}, 4))",
     )
     recent = warehouse.weighted_fact(PERIOD, *by).where(f"{PERIOD} >= '{first_month}'")
     parts = history.selectExpr(*by, *TOTALS).unionByName(measures.totals(recent, by))

@@ -26,7 +26,9 @@ def visuals(warehouse: Warehouse, slicers: Slicers) -> dict[str, DataFrame]:
 
     overall = measures.with_risk(rolled_up(), measures.visible_suppliers(warehouse, slicers), by=())
     values = ", ".join(f"'{card}', double({card})" for card in CARDS)
-    cards = overall.selectExpr(f"stack({len(CARDS)}, {values}) AS (label, measure_value)", SAFETY_STATUS)
+    cards = overall.selectExpr(
+        f"stack({len(CARDS)}, {values}) AS (label, measure_value)", SAFETY_STATUS
+    )
     return {
         "card": assign(
             cards, safety_status=f"CASE WHEN label = '{RISK_INDEX}' THEN {SAFETY_STATUS} END"

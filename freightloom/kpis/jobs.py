@@ -53,7 +53,7 @@ def kpi_tier_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def kpis_by_grain(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Yearly measures as the fact gives them and with each order once, to size the double counting."""
+    """Yearly measures as the fact gives them and with each order once, to size the difference."""
     return reports.measures_at_both_grains(Warehouse.open(spark, input_dir), by=["calendar_year"])
 
 
@@ -97,7 +97,7 @@ def build_aggregate_table(
 ) -> DataFrame:
     """Store sums and counts per month, category, country and status, and return them as stored."""
     table = aggregates.aggregate_table(Warehouse.open(spark, input_dir))
-    return Store(spark, output_dir).save(**{AGGREGATE: table})[AGGREGATE].drop(MONTH)
+    return Store(spark, output_dir).stored(AGGREGATE, table).drop(MONTH)
 
 
 def kpis_from_aggregates(
@@ -106,10 +106,10 @@ def kpis_from_aggregates(
     output_dir: str | None = None,
     detail_from: date = date(2025, 10, 3),
 ) -> DataFrame:
-    """Yearly measures per country, from stored aggregates and only the recent months of the fact."""
+    """Yearly measures per country, from stored aggregates and only the fact's recent months."""
     store = Store(spark, output_dir)
     star = stored_star(Warehouse.open(spark, input_dir), store)
-    store.save(**{AGGREGATE: aggregates.aggregate_table(star)})
+    history = store.stored(AGGREGATE, aggregates.aggregate_table(star))
     return aggregates.measures_from_aggregates(
-        store[AGGREGATE], star, detail_from, by=["calendar_year", "supplier_country"]
+        history, star, detail_from, by=["calendar_year", "supplier_country"]
     )

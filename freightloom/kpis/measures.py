@@ -106,7 +106,9 @@ def with_rates(group_totals: DataFrame) -> DataFrame:
 
 
 def of_suppliers(attributes: Collection[str]) -> list[str]:
-    return [name for name in attributes if name in ("supplier_sk", "supplier_id", *SUPPLIER_ATTRIBUTES)]
+    return [
+        name for name in attributes if name in ("supplier_sk", "supplier_id", *SUPPLIER_ATTRIBUTES)
+    ]
 
 
 def risk_index() -> list[Column]:

@@ -64,7 +64,9 @@ def measures_at_both_grains(warehouse: Warehouse, by: Sequence[str]) -> DataFram
 
 def monthly_comparison(warehouse: Warehouse, attribute: str = "product_category") -> DataFrame:
     """Volume and revenue for each value of an attribute in every month of the calendar."""
-    rows = assign(warehouse.weighted_fact(attribute), month_no="year(date_sk) * 12 + month(date_sk) - 1")
+    rows = assign(
+        warehouse.weighted_fact(attribute), month_no="year(date_sk) * 12 + month(date_sk) - 1"
+    )
     amounts = {"quantity": "quantity_ordered", "revenue": "gross_expected_revenue"}
     monthly = materialize(measures.totals(rows, [attribute, "month_no"], amounts))
 
@@ -83,8 +85,10 @@ def monthly_comparison(warehouse: Warehouse, attribute: str = "product_category"
             financial_period_code=month_code("make_date(year, month_no - year * 12 + 1, 1)"),
             quantity="quantity",
             revenue="revenue",
-            revenue_year_to_date=f"sum(revenue) OVER (PARTITION BY {attribute}, year ORDER BY month_no)",
-            revenue_prior_year=f"lag(revenue, 12) OVER (PARTITION BY {attribute} ORDER BY month_no)",
+            revenue_year_to_date=f"""sum(revenue)
+                OVER (PARTITION BY {attribute}, year ORDER BY month_no)""",
+            revenue_prior_year=f"""lag(revenue, 12)
+                OVER (PARTITION BY {attribute} ORDER BY month_no)""",
         ),
     )
     return assign(compared, revenue_ratio=ratio("revenue", "revenue_prior_year"))

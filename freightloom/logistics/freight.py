@@ -31,7 +31,8 @@ def lane_scorecard(orders: DataFrame) -> DataFrame:
     rated = assign(carriers, cost_per_kg=ratio("freight_cost * 10000", "freight_kg * 10000"))
     cheapest_first = "PARTITION BY supplier_country, shipping_mode ORDER BY cost_per_kg NULLS LAST"
     return assign(
-        rated, cost_rank=f"CASE WHEN cost_per_kg IS NOT NULL THEN rank() OVER ({cheapest_first}) END"
+        rated,
+        cost_rank=f"CASE WHEN cost_per_kg IS NOT NULL THEN rank() OVER ({cheapest_first}) END",
     )
 
 

@@ -23,8 +23,10 @@ def freight_cost_outliers(
 
 
 def freight_rate_fit(spark: SparkSession, input_dir: str, min_orders: int = 30) -> DataFrame:
-    """Learn each carrier's tariff per mode, a base fee and a rate per kilogram, from its charges."""
-    return freight.fit_tariffs(Warehouse.open(spark, input_dir).dated_orders("weight_kg"), min_orders)
+    """Learn each carrier's base fee and rate per kilogram for each mode from its charges."""
+    return freight.fit_tariffs(
+        Warehouse.open(spark, input_dir).dated_orders("weight_kg"), min_orders
+    )
 
 
 def transit_time_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def transit_time_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def on_time_in_full(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Service level per country and quarter that, unlike the perfect order rate, sees shortfalls."""
+    """Service level per country and quarter. Unlike the perfect order rate, it sees shortfalls."""
     by = ["supplier_country", "calendar_year", "calendar_quarter"]
     return transit.service_levels(Warehouse.open(spark, input_dir).dated_orders(*by), by)
 
@@ -51,7 +53,7 @@ def order_status_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def margin_leakage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how freight, damage and incidents erode profit, by category, mode and customs trouble."""
+    """Show how freight, damage and incidents erode profit, by category, mode and customs delay."""
     warehouse = Warehouse.open(spark, input_dir)
     return losses.margin_leakage(warehouse.order_grain_fact("product_category", "unit_cost"))
 

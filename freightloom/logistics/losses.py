@@ -31,7 +31,7 @@ def margin_leakage(order_fact: DataFrame) -> DataFrame:
     return assign(
         groups,
         remaining_profit=money(f"projected_profit - {leaked}"),
-        leakage_share=f"CASE WHEN projected_profit > 0 THEN {ratio(leaked, 'projected_profit')} END",
+        leakage_share=ratio(leaked, "greatest(projected_profit, 0)"),
     )
 
 

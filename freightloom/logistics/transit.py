@@ -30,7 +30,7 @@ def transit_percentiles(orders: DataFrame) -> DataFrame:
         orders.where("actual_delivery_date >= order_date"),
         customs_disrupted=IS_HELD_IN_CUSTOMS,
         days="datediff(actual_delivery_date, order_date)",
-        delay=f"CASE WHEN NOT {IS_ON_TIME} THEN datediff(actual_delivery_date, promised_delivery_date) END",
+        delay="nullif(greatest(datediff(actual_delivery_date, promised_delivery_date), 0), 0)",
     )
     histogram = delivered.groupBy(*group, "days").agg(
         *named(orders="count(*)", late="count(delay)", delay="sum(delay)")

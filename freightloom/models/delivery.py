@@ -1,4 +1,4 @@
-"""Whether an order will be late, and how long it will take, as far as is known when it is placed."""
+"""Whether an order will be late and how long it will take, judged when it is placed."""
 
 from datetime import date
 
@@ -10,8 +10,8 @@ from freightloom.models.linear import LinearModel
 from freightloom.sources.store import Store
 
 MASTER_ATTRIBUTES = (
-    *("lead_time_days", "supplier_country", "supplier_tier"),
-    *("supplier_rating", "risk_score", "lead_time_variance_days"),
+    "lead_time_days", "supplier_country", "supplier_tier",
+    "supplier_rating", "risk_score", "lead_time_variance_days",
 )
 # Delays are clipped to this many days for training, so that rare disasters don't skew the fit.
 TYPICAL_DELAY_LIMIT = 14
@@ -43,7 +43,8 @@ LATENESS = LinearModel(
 DELAY = LinearModel(
     name="delay",
     family="gaussian",
-    label=f"greatest(least(actual_days - contract_days, {TYPICAL_DELAY_LIMIT}), -{TYPICAL_DELAY_LIMIT})",
+    label=f"""greatest(least(actual_days - contract_days, {TYPICAL_DELAY_LIMIT}),
+                       -{TYPICAL_DELAY_LIMIT})""",
     without_examples=0.0,
     numbers=_NUMBERS,
     categories=_CATEGORIES,
@@ -54,8 +55,8 @@ def promised_orders(orders: DataFrame) -> DataFrame:
     """Features and outcomes of the dated orders with a promise. Needs ``MASTER_ATTRIBUTES``."""
     transit = "datediff(actual_delivery_date, order_date)"
     return orders.where("promised_delivery_date IS NOT NULL").selectExpr(
-        *("order_id", "order_date", "actual_delivery_date"),
-        *("supplier_id", "carrier_name", "shipping_mode", "quantity_ordered", *MASTER_ATTRIBUTES),
+        "order_id", "order_date", "actual_delivery_date",
+        "supplier_id", "carrier_name", "shipping_mode", "quantity_ordered", *MASTER_ATTRIBUTES,
         "month(order_date) AS order_month",
         "datediff(promised_delivery_date, order_date) AS contract_days",
         f"CASE WHEN {transit} >= 0 THEN {transit} END AS actual_days",
@@ -77,7 +78,7 @@ def late_probabilities(store: Store, orders: DataFrame) -> DataFrame:
 
 def transit_predictions(store: Store, orders: DataFrame) -> DataFrame:
     return DELAY.score(store, orders).selectExpr(
-        *("order_id", "contract_days", "actual_days"),
+        "order_id", "contract_days", "actual_days",
         "greatest(contract_days + prediction, 0) AS predicted_days",
     )
 

@@ -35,11 +35,8 @@ def forecast(orders: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
         raise ValueError("the cut-off must be a Monday")
     views = materialize(_views_from_origins(orders, cut_off, weeks))
     observed = f"least(sum(following) / {weeks} / sum(level), {MAX_CARRY_OVER})"
-    carry_overs = (
-        views.where("origin < 0")
-        .groupBy(*_PATTERN)
-        .agg(*named(carry_over=f"(count(*) * {observed} + {PRIOR_PRODUCTS}) / (count(*) + {PRIOR_PRODUCTS})"))
-    )
+    damped = f"1 + ({observed} - 1) * count(*) / (count(*) + {PRIOR_PRODUCTS})"
+    carry_overs = views.where("origin < 0").groupBy(*_PATTERN).agg(*named(carry_over=damped))
     current = lookup(views.where("origin = 0"), carry_overs, _PATTERN)
     return current.selectExpr("*", "posexplode(actuals) AS (ahead, actual_units)").selectExpr(
         "product_id",
@@ -54,11 +51,15 @@ def _views_from_origins(orders: DataFrame, cut_off: date, weeks: int) -> DataFra
     """Each active product as seen from the cut-off, origin 0, and from each backtest's week."""
     weekly = (
         orders.where(f"product_id IS NOT NULL AND {IS_DEMAND}")
-        .groupBy("product_id", *named(week=f"floor(datediff(order_date, {date_literal(cut_off)}) / 7)"))
+        .groupBy(
+            "product_id", *named(week=f"floor(datediff(order_date, {date_literal(cut_off)}) / 7)")
+        )
         .agg(*named(units="sum(quantity_ordered)"))
     )
     from_origins = assign(weekly, origin=f"explode(sequence(0, {-BACKTESTS * weeks}, {-weeks}))")
-    aged = assign(from_origins, age="origin - week").where(f"age BETWEEN {1 - weeks} AND {2 * RECENT_WEEKS}")
+    aged = assign(from_origins, age="origin - week").where(
+        f"age BETWEEN {1 - weeks} AND {2 * RECENT_WEEKS}"
+    )
     recent = f"FILTER (WHERE age BETWEEN 1 AND {RECENT_WEEKS})"
     actuals = (f"sum(if(age = {-ahead}, units, 0))" for ahead in range(weeks))
     views = aged.groupBy("product_id", "origin").agg(
@@ -76,7 +77,7 @@ def _views_from_origins(orders: DataFrame, cut_off: date, weeks: int) -> DataFra
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """One row: the products' summed root mean squared errors and total units, model against naive."""
+    """One row: summed root mean squared errors of model and naive forecast, and total units."""
     products = forecasts.groupBy("product_id").agg(
         *named(
             model_error="sqrt(avg(pow(forecast_units - actual_units, 2)))",

@@ -16,7 +16,10 @@ from freightloom.warehouse.tables import Warehouse
 
 
 def late_delivery_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cut_off: date = date(2025, 1, 1)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cut_off: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Learn from deliveries before the cut-off how likely each later order is to be late."""
     store = Store(spark, output_dir)
@@ -27,7 +30,10 @@ def late_delivery_model(
 
 
 def transit_time_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cut_off: date = date(2025, 1, 1)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cut_off: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Predict how many days each order from the cut-off on will really take."""
     store = Store(spark, output_dir)
@@ -38,7 +44,10 @@ def transit_time_model(
 
 
 def stockout_risk_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cut_off: date = date(2025, 1, 1)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cut_off: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Learn from daily snapshots how likely a product in stock is to run out within a week."""
     raw, store = InputTables(spark, input_dir), Store(spark, output_dir)
@@ -46,7 +55,9 @@ def stockout_risk_model(
     known, new = stockouts.split_at(materialize(stockouts.stocked_days(snapshots)), cut_off)
     stockouts.STOCKOUT.train(store, known, "product_id")
     quality = partial(classifier_quality, label="runs_out", probability="stockout_probability")
-    return _publish(store, "stockout_probabilities", stockouts.stockout_probabilities(store, new), quality)
+    return _publish(
+        store, "stockout_probabilities", stockouts.stockout_probabilities(store, new), quality
+    )
 
 
 def demand_forecast(
@@ -62,12 +73,18 @@ def demand_forecast(
 
 
 def supplier_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, count: int = 4, seed: int = 1
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    count: int = 4,
+    seed: int = 1,
 ) -> DataFrame:
     """Segment suppliers by measured punctuality, damage, customs trouble and risk."""
     traits = segments.supplier_traits(Warehouse.open(spark, input_dir).dated_orders("risk_score"))
     segmented = segments.assign_segments(traits, count, seed)
-    return _publish(Store(spark, output_dir), "supplier_segments", segmented, segments.segment_profiles)
+    return _publish(
+        Store(spark, output_dir), "supplier_segments", segmented, segments.segment_profiles
+    )
 
 
 def _promised_orders(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import ratio
 from freightloom.operators.joins import lookup
-from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
 
 FOLDS = 4
@@ -42,17 +41,26 @@ class LinearModel:
     def train(self, store: Store, examples: DataFrame, example_id: str) -> None:
         """Fit the model, and publish it together with its tables of effects."""
         examples = assign(
-            examples, label=f"double({self.label})", _fold=f"int(pmod(xxhash64({example_id}), {FOLDS}))"
+            examples,
+            label=f"double({self.label})",
+            _fold=f"int(pmod(xxhash64({example_id}), {FOLDS}))",
         )
         mean, varies = examples.selectExpr("avg(label)", "min(label) < max(label)").first()
         if not varies:
-            store.publish([], **{self.name: {"constant": self.without_examples if mean is None else mean}})
+            constant = self.without_examples if mean is None else mean
+            store.publish([], **{self.name: {"constant": constant}})
             return
         effects = store.write_all(
-            {self._table(name): _effects(examples, keys, mean) for name, keys in self.categories.items()}
+            {
+                self._table(name): _effects(examples, keys, mean)
+                for name, keys in self.categories.items()
+            }
+        )
+        described = self._with_features(examples, store.read_all(effects))
+        features = described.select("label", "features")
+        regression = GeneralizedLinearRegression(
+            family=self.family, regParam=RIDGE_PENALTY, tol=1e-3
         )
-        features = self._with_features(examples, store.read_all(effects)).select("label", "features")
-        regression = GeneralizedLinearRegression(family=self.family, regParam=RIDGE_PENALTY, tol=1e-3)
         try:
             fitted = regression.fit(features.persist())
         finally:
@@ -85,14 +93,15 @@ class LinearModel:
 def _effects(examples: DataFrame, keys: list[str], mean: float) -> DataFrame:
     """Per value: its effect with each fold left out in turn, and last with none left out."""
     without_fold = (
-        f"sum(if(_fold = {fold}, 0, label - {mean}D)) / (count_if(_fold != {fold}) + {PRIOR_EXAMPLES})"
+        f"""sum(if(_fold = {fold}, 0, label - {mean}D))
+            / (count_if(_fold != {fold}) + {PRIOR_EXAMPLES})"""
         for fold in range(FOLDS + 1)
     )
     return examples.groupBy(*keys).agg(*named(effects=f"array({', '.join(without_fold)})"))
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row on the labelled rows: their number, positives, Brier score and area under the ROC curve.
+    """One row on the labelled rows: their counts, Brier score and area under the ROC curve.
 
     The area is taken over probabilities cut to four places, so its window sees few rows.
     """

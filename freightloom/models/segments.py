@@ -39,7 +39,10 @@ def assign_segments(suppliers: DataFrame, segments: int = 4, seed: int = 1) -> D
     suppliers = materialize(suppliers)
     scales = suppliers.agg(
         *named(
-            **{name: f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in TRAITS},
+            **{
+                name: f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))"
+                for name in TRAITS
+            },
             points=f"count(DISTINCT {', '.join(TRAITS)})",
         )
     ).first()
@@ -55,7 +58,12 @@ def assign_segments(suppliers: DataFrame, segments: int = 4, seed: int = 1) -> D
     points = suppliers.withColumn("features", array_to_vector(point))
     for start in range(MAX_STARTS):
         model = KMeans(
-            k=wanted, seed=seed + start, initSteps=2 + 2 * start, maxIter=50, tol=0.01, predictionCol="segment"
+            k=wanted,
+            seed=seed + start,
+            initSteps=2 + 2 * start,
+            maxIter=50,
+            tol=0.01,
+            predictionCol="segment",
         ).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(points).drop("features")

@@ -39,7 +39,7 @@ def stocked_days(snapshots: DataFrame) -> DataFrame:
     past = f"OVER ({days} RANGE {HISTORY_DAYS - 1} PRECEDING)"
     coming = f"OVER ({days} RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING)"
     history = counted_usage(snapshots).selectExpr(
-        *("product_id", "snapshot_date", *STOCK_COUNTS, "days_of_supply_remaining"),
+        "product_id", "snapshot_date", *STOCK_COUNTS, "days_of_supply_remaining",
         f"avg(used) {past} AS daily_usage",
         f"avg(int(stock_on_hand = 0)) {past} AS recently_out",
         f"int(min(stock_on_hand) {coming} = 0) AS runs_out",

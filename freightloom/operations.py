@@ -61,7 +61,7 @@ def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame
     """Rewrite a table that has grown by many small appends. Stop its stream first."""
     store = Store(spark, output_dir)
     partitions = [name for name in store[table].columns if name.startswith(PARTITION_PREFIX)]
-    return store.save(**{table: store[table].hint("rebalance", *partitions)})[table]
+    return store.stored(table, store[table].hint("rebalance", *partitions))
 
 
 def unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:

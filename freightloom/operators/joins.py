@@ -102,7 +102,8 @@ def drop_orphans(
     if hot_keys:
         joined = lookup(rows, known, [key])
     else:
-        joined = rows.join(known, key, "left").selectExpr(*dict.fromkeys(rows.columns + known.columns))
+        in_order = dict.fromkeys(rows.columns + known.columns)
+        joined = rows.join(known, key, "left").selectExpr(*in_order)
     return joined.where(~_is_orphan(master, key, strict)).drop("_known")
 
 

@@ -63,7 +63,7 @@ def running_totals(
     summaries = blocks.groupBy(*block_key).agg(*named(**own))
     is_cut = f"count(*) {_over(groups, [BLOCK], _WHOLE)} > 1"
     carries = summaries.select(*block_key, *named(**carried, _is_cut=is_cut)).where("_is_cut")
-    # Only groups that were cut carry anything. Once written, these few rows need no shuffle to join.
+    # Only groups that were cut carry anything. Once written, so few rows join without a shuffle.
     joined = lookup(assign(blocks, **inside), materialize(carries), block_key, nulls_match=True)
     return assign(joined, **combined).drop(BLOCK, "_is_cut", *carried)
 

@@ -12,7 +12,7 @@ from freightloom.operators.joins import lookup
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], row_id: str, size: int, seed: int
 ) -> DataFrame:
-    """Draw ``size`` rows from each stratum, or all it has; add ``stratum_size`` and ``sample_weight``.
+    """Draw up to ``size`` rows from each stratum; add ``stratum_size`` and ``sample_weight``.
 
     The rows whose unique ``row_id`` hashes lowest under the seed are drawn, so the sample does
     not depend on how the input is stored. For sizes within

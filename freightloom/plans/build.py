@@ -14,6 +14,7 @@ from freightloom.sources.backups import backup_name, backup_tables
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse import audit
+from freightloom.warehouse.changes import ChangeLog
 from freightloom.warehouse.cleaning import LOAD_RUN, read_dates
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.star import write_star
@@ -81,8 +82,16 @@ class WarehouseBuild:
                 finished[stage] = run
                 self.progress.publish(tables, inputs=self.inputs_id, run=run, stages=dict(finished))
         if self.store.notes.get("progress") != self.progress.release:
-            audited = write_audit(self.store, self.progress)
-            self.store.publish([*self.progress.tables.values(), audited], progress=self.progress.release)
+            self._release()
+
+    def _release(self) -> None:
+        store = self.store
+        tables = [*self.progress.tables.values(), write_audit(store, self.progress)]
+        # The new star has none of the product changes that were applied to the old one.
+        applied = ChangeLog(store, "product").applied
+        if applied in store:
+            tables.append(WrittenTable.empty(applied, store[applied]))
+        store.publish(tables, progress=self.progress.release)
 
     def write_stage(self, stage: str) -> Iterable[WrittenTable]:
         if stage == "backup":
@@ -101,7 +110,7 @@ class WarehouseBuild:
 
 
 def build_from_exports(store: Store, export_folder: str, labels: DataFrame | None = None) -> None:
-    """Load a folder of CSV exports into the store and build the warehouse from all it has loaded."""
+    """Load a folder of CSV exports, and build the warehouse from all that the store has loaded."""
     exports.load_exports(store, export_folder, labels)
     WarehouseBuild.of_exports(store).run()
 
@@ -123,7 +132,7 @@ def table_summary(store: Store) -> DataFrame:
 
 
 def clean_with_accounts(store: Store, raw: Mapping[str, DataFrame]) -> None:
-    """Publish the five cleaned tables with ``ROW_ACCOUNTS``, but only if every raw row is explained.
+    """Publish the five cleaned tables with ``ROW_ACCOUNTS``, if every raw row is explained.
 
     Removals are counted apart from the cleaning, so that the two are a check on each other.
     """
@@ -136,7 +145,8 @@ def clean_with_accounts(store: Store, raw: Mapping[str, DataFrame]) -> None:
     )
     stored = dict(audit.row_counts(store.read_all(done["written"])).collect())
     accounts = [
-        row.asDict() | {"clean_rows": stored[CLEAN_NAMES[row.table_name]]} for row in done["removals"]
+        row.asDict() | {"clean_rows": stored[CLEAN_NAMES[row.table_name]]}
+        for row in done["removals"]
     ]
     parts = (*audit.REMOVAL_COUNTS, "clean_rows")
     for account in accounts:

@@ -79,7 +79,8 @@ def gated_release(
     """
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
     for candidate in candidates:
-        release.offer_release(store, candidate, Warehouse(inputs, strict=CANDIDATE_IS_STRICT[candidate]))
+        warehouse = Warehouse(inputs, strict=CANDIDATE_IS_STRICT[candidate])
+        release.offer_release(store, candidate, warehouse)
     return release.decisions(store).drop("counts_match")
 
 
@@ -105,7 +106,9 @@ def write_partitioned_tables(
         "clean_inventory": (MONTH, "snapshot_date AS day", "product_id AS join_key"),
         "clean_incidents": ("order_id AS join_key",),
     }
-    rows = combine_labelled({name: store[name].selectExpr(*keys[name]) for name in keys}, "table_name")
+    rows = combine_labelled(
+        {name: store[name].selectExpr(*keys[name]) for name in keys}, "table_name"
+    )
     return rows.groupBy("table_name", MONTH).agg(
         *named(
             row_count="count(*)",
@@ -123,7 +126,7 @@ def merge_order_changes(
     inputs, book = InputTables(spark, input_dir), OrderBook(Store(spark, output_dir))
     warehouse, changes = Warehouse(inputs), inputs["order_changes"]
     if book.LOADED not in book.store:
-        book.store.save(**{book.LOADED: warehouse.order_versions})
+        book.store.stored(book.LOADED, warehouse.order_versions)
     batch = batch_number(changes, "received_at", batches)
     for number in range(batches):
         book.apply(changes.where(batch == number))
@@ -140,7 +143,7 @@ def incremental_fact_refresh(
     """Reload the trailing days of the stored fact from new and changed orders; return the fact."""
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
     if FACT not in store:
-        store.save(**{FACT: Warehouse(inputs).fact_by_month()})
+        store.stored(FACT, Warehouse(inputs).fact_by_month())
     refresh.refresh_window(store, inputs, as_of, days)
     return store[FACT].drop(MONTH)
 
@@ -152,7 +155,7 @@ def restate_fact_prices(
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
     if FACT not in store or "dim_products" not in store:
         warehouse = Warehouse(inputs)
-        store.save(dim_products=warehouse.dim_products, **{FACT: warehouse.fact_by_month()})
+        store.save(dim_products=warehouse.dim_products, fact_supply_chain=warehouse.fact_by_month())
     before, changes = Warehouse(Store(spark, store.folder)), inputs["product_changes"]
     refresh.apply_product_changes(store, changes)
     return refresh.restatement_report(before, Warehouse(store), changes.select("product_id"))

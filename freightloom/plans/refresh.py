@@ -1,7 +1,8 @@
 """Bringing a stored fact up to date without rebuilding it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,45 +19,30 @@ from freightloom.warehouse.fact import FACT, FINANCIALS, PRICES
 from freightloom.warehouse.tables import Warehouse
 
 MISSED_CHANGES = "changes_outside_window"
-APPLIED_PRODUCT_CHANGES = "applied_product_changes"
-PRODUCT_QUARANTINE = "product_changes_without_id"
 
 
-def refresh_window(store: Store, inputs: Mapping[str, DataFrame], as_of: date, days: int = 90) -> None:
-    """Reload the ``days`` up to ``as_of`` from the raw tables and the ``order_changes`` log.
+def refresh_window(
+    store: Store, inputs: Mapping[str, DataFrame], as_of: date, days: int = 90
+) -> None:
+    """Reload the fact's ``days`` up to ``as_of`` from the raw tables and the ``order_changes`` log.
 
     Only months that overlap the window are rewritten, and their days outside it are carried
-    over. Changed orders whose old or new date lies outside are listed in ``MISSED_CHANGES``:
-    the stored fact is wrong about them until the next full build. A stored calendar is extended
-    in the same release, so that new days don't become orphans.
+    over. Changed orders whose old or new date lies outside are listed in ``MISSED_CHANGES``,
+    because the stored fact is wrong about them. A stored calendar is extended in the same
+    release, so that new days don't become orphans.
     """
     if days < 1:
         raise ValueError("the window needs at least one day")
     first = as_of - timedelta(days=days - 1)
     months = layout.months_between(first, as_of)
+    in_window = partial(layout.is_between, first=first, last=as_of)
 
-    def in_window(column: str) -> str:
-        return layout.is_between(column, first, as_of)
-
-    raw = cleaning.read_dates(inputs["raw_orders"])
-    latest = changes.latest_changes(cleaning.read_dates(inputs["order_changes"]), "order_id")
-    # Of the history, just three columns are read, to tell which row stands for each order.
-    firsts = cleaning.first_loaded(raw.selectExpr("order_id", "load_seq", "order_date AS old_date"), "raw_orders")
-    moves = materialize(
-        firsts.join(latest.selectExpr("order_id", "change_seq", "order_date AS new_date"), "order_id", "full")
-        .where(f"change_seq IS NOT NULL OR {in_window('old_date')}")
-    )
-    unchanged = raw.join(moves.where("change_seq IS NULL"), "load_seq", "left_semi")
-    current = combine_tables([unchanged, latest]).where(in_window("order_date"))
+    current, moves = _orders_in_window(inputs, in_window)
     carried = _in_months(store[FACT], months).where(f"NOT {in_window('date_sk')}").drop(MONTH)
     refreshed = carried.unionByName(Warehouse(inputs).with_orders(current).fact)
+    missed = moves.where(f"NOT {in_window('old_date')} OR NOT {in_window('new_date')}")
 
-    written = store.write_all(
-        {
-            FACT: layout.by_month(refreshed, "date_sk"),
-            MISSED_CHANGES: moves.where(f"NOT {in_window('old_date')} OR NOT {in_window('new_date')}"),
-        }
-    )
+    written = store.write_all({FACT: layout.by_month(refreshed, "date_sk"), MISSED_CHANGES: missed})
     written[FACT] = store.with_partitions(written[FACT], months)
     if "dim_date" in store:
         calendar = dimensions.dim_date(store.read(written[FACT]), "date_sk")
@@ -64,51 +50,54 @@ def refresh_window(store: Store, inputs: Mapping[str, DataFrame], as_of: date, d
     store.publish(written.values())
 
 
-def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
-    """Upsert changes into the stored product dimension, and restate the fact at the new prices.
+def _orders_in_window(
+    inputs: Mapping[str, DataFrame], in_window: Callable[[str], str]
+) -> tuple[DataFrame, DataFrame]:
+    """The latest versions dated in the window, and the old and new dates of all that may be.
 
-    Both switch in one release. Only months with a changed product are rewritten, and changes
-    that have been applied before, or are older than one that has, do nothing.
+    Of the history just three columns are shuffled, to tell which row stands for each order.
     """
-    key = "product_id"
-    logged = store.write_all(
-        {
-            APPLIED_PRODUCT_CHANGES: changes.newer_changes(
-                product_changes, store.get(APPLIED_PRODUCT_CHANGES), key
-            ),
-            PRODUCT_QUARANTINE: changes.unidentified_changes(
-                product_changes, store.get(PRODUCT_QUARANTINE), key
-            ),
-        }
+    raw = cleaning.read_dates(inputs["raw_orders"])
+    latest = changes.latest_changes(cleaning.read_dates(inputs["order_changes"]), "order_id")
+    old_dates = raw.selectExpr("order_id", "load_seq", "order_date AS old_date")
+    new_dates = latest.selectExpr("order_id", "change_seq", "order_date AS new_date")
+    moves = materialize(
+        cleaning.first_loaded(old_dates, "raw_orders")
+        .join(new_dates, "order_id", "full")
+        .where(f"change_seq IS NOT NULL OR {in_window('old_date')}")
     )
-    winners = store.read(logged[APPLIED_PRODUCT_CHANGES])
-    changed = dimensions.dim_products(cleaning.repair_products(cleaning.standardize_products(winners)))
-    prices = changed.select("product_sk", *PRICES)
+    unchanged = raw.join(moves.where("change_seq IS NULL"), "load_seq", "left_semi")
+    return combine_tables([unchanged, latest]).where(in_window("order_date")), moves
+
 
-    fact = store[FACT]
+def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
+    """Upsert changes into the stored products, and restate the fact at the new prices.
+
+    All switch in one release. Only months with a changed product are rewritten, and changes
+    that have been applied before, or are older than one that has, do nothing.
+    """
+    winners, logged = changes.ChangeLog(store, "product").write_batch(product_changes)
+    cleaned = cleaning.clean_products(assign(winners, load_seq="change_seq"))
+    changed = {"clean_products": cleaned, "dim_products": dimensions.dim_products(cleaned)}
+    upserted = {
+        name: changes.overlay(store[name], rows, "product_id").select(store[name].columns)
+        for name, rows in changed.items()
+        if name in store
+    }
+
+    fact, prices = store[FACT], changed["dim_products"].select("product_sk", *PRICES)
     affected = lookup(fact, prices, ["product_sk"], "left_semi").select(MONTH).distinct()
     months = [month for (month,) in affected.collect()]
-    restated = assign(
-        lookup(_in_months(fact, months), prices, ["product_sk"]),
-        **{name: f"if(unit_cost IS NULL, {name}, {amount})" for name, amount in FINANCIALS.items()},
-    )
-    written = store.write_all(
-        {
-            "dim_products": changes.overlay(store["dim_products"], changed, key).select(changed.columns),
-            FACT: layout.by_month(restated.drop(*PRICES), "date_sk"),
-        }
-    )
-    store.publish(
-        [
-            written["dim_products"],
-            store.with_partitions(written[FACT], months),
-            *(store.appended(more) for more in logged.values()),
-        ]
-    )
+    amounts = {name: f"if(unit_cost IS NULL, {name}, {new})" for name, new in FINANCIALS.items()}
+    restated = assign(lookup(_in_months(fact, months), prices, ["product_sk"]), **amounts)
+
+    written = store.write_all(upserted | {FACT: layout.by_month(restated.drop(*PRICES), "date_sk")})
+    written[FACT] = store.with_partitions(written[FACT], months)
+    store.publish([*written.values(), *logged])
 
 
 def restatement_report(before: Warehouse, after: Warehouse, product_ids: DataFrame) -> DataFrame:
-    """For each listed product: its new prices, and its fact's revenue and profit before and after."""
+    """For each listed product: its new prices, and its revenue and profit before and after."""
     products = after.dim_products.join(product_ids.distinct(), "product_id", "left_semi")
 
     def sums(warehouse: Warehouse, age: str) -> DataFrame:
@@ -126,9 +115,9 @@ def restatement_report(before: Warehouse, after: Warehouse, product_ids: DataFra
     return products.selectExpr(
         "product_id",
         "if(known, 'update', 'insert') AS change_kind",
-        *(*PRICES, "price_tier", "margin_category"),
+        *PRICES, "price_tier", "margin_category",
         "coalesce(new_rows, 0) AS fact_rows",
-        *("old_revenue", "new_revenue", "old_profit", "new_profit"),
+        "old_revenue", "new_revenue", "old_profit", "new_profit",
     )
 
 

@@ -26,7 +26,10 @@ def offer_release(store: Store, candidate: str, warehouse: Warehouse) -> bool:
     spark = store.spark
     first = run_together(
         spark,
-        {"written": lambda: write_star(store, warehouse), "expected": lambda: _expected_sizes(warehouse)},
+        {
+            "written": lambda: write_star(store, warehouse),
+            "expected": lambda: _expected_sizes(warehouse),
+        },
     )
     star = store.read_all(first["written"])
     found = run_together(
@@ -40,7 +43,9 @@ def offer_release(store: Store, candidate: str, warehouse: Warehouse) -> bool:
     published = counts_match and found["audit"]["passed"]
     if published:
         store.publish(first["written"].values(), candidate=candidate)
-    _record(store, candidate=candidate, counts_match=counts_match, published=published, **found["audit"])
+    _record(
+        store, candidate=candidate, counts_match=counts_match, published=published, **found["audit"]
+    )
     return published
 
 
@@ -50,14 +55,16 @@ def decisions(store: Store) -> DataFrame:
 
 
 def _expected_sizes(warehouse: Warehouse) -> dict[str, int]:
-    """What the four tables should hold, worked out from the cleaned tables without building them."""
+    """How many rows the four tables should have, worked out without building them."""
     from_orders = warehouse.weighted_orders().agg(
         *named(
             dim_date="coalesce(bigint(datediff(max(order_date), min(order_date))) + 1, 0)",
             **{FACT: f"coalesce(sum({ROW_WEIGHT}), 0)"},
         )
     )
-    masters = audit.row_counts({"dim_products": warehouse.products, "dim_suppliers": warehouse.suppliers})
+    masters = audit.row_counts(
+        {"dim_products": warehouse.products, "dim_suppliers": warehouse.suppliers}
+    )
     return dict(masters.union(from_orders.unpivot([], None, "table_name", "row_count")).collect())
 
 

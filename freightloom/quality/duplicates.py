@@ -33,7 +33,7 @@ def repeated_keys(raw: DataFrame, table: str) -> DataFrame:
         .agg(*named(copies="count(*)", first_seq="min(load_seq)"))
     )
     if_differing = (
-        f"CASE WHEN min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)) THEN '{name}' END"
+        f"if(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in columns
     )
     report = variants.groupBy(*KEY).agg(

@@ -19,14 +19,9 @@ def validate_source_tables(
 
     With ``strict``, an unreadable date fails the run, after the evidence has been stored.
     """
-    raw = InputTables(spark, input_dir)
-    raw.checked()
-    store = Store(spark, output_dir).save(
-        **{
-            f"{table}_violations": validation.violations(raw[table], validation.rules_of(table))
-            for table in RAW_TABLES
-        }
-    )
+    raw = InputTables(spark, input_dir).checked()
+    found = {f"{table}_violations": validation.violations(raw[table], table) for table in raw}
+    store = Store(spark, output_dir).save(**found)
     summary = validation.summarize({table: store[f"{table}_violations"] for table in RAW_TABLES})
     if strict:
         validation.refuse_blocking(summary)
@@ -36,7 +31,9 @@ def validate_source_tables(
 def profile_source_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count nulls, blanks, distinct values and spelling variants in every raw column."""
     raw = InputTables(spark, input_dir)
-    profiles = {table: profiling.profile_columns(raw[table].drop("load_seq")) for table in RAW_TABLES}
+    profiles = {
+        table: profiling.profile_columns(raw[table].drop("load_seq")) for table in RAW_TABLES
+    }
     return combine_labelled(profiles, "table_name")
 
 
@@ -74,8 +71,10 @@ def mistyped_order_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return combine_labelled(matches, "column_name")
 
 
-def order_repair_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_repair_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store what cleaning changed in the orders, value by value."""
     raw = InputTables(spark, input_dir)
     log = repair_log.order_repairs(raw["raw_orders"], raw["raw_products"], raw["raw_suppliers"])
-    return Store(spark, output_dir).save(order_repair_log=log)["order_repair_log"]
+    return Store(spark, output_dir).stored("order_repair_log", log)

@@ -54,14 +54,16 @@ def rules_of(table: str) -> list[Rule]:
     return rules
 
 
-def violations(rows: DataFrame, rules: list[Rule]) -> DataFrame:
+def violations(rows: DataFrame, table: str, rules: list[Rule] | None = None) -> DataFrame:
     """Each failing row, whole, once per rule it breaks, with ``column_name`` and ``rule_name``."""
-    dates = {f"{name}_read": leading_date(name) for name in rows.columns if name.endswith("_date")}
+    rules = rules or rules_of(table)
+    dated = [field.name for field in RECORDS[table] if field.name.endswith("_date")]
+    dates = {f"{name}_read": leading_date(name) for name in dated}
     verdicts = ", ".join(f"'{rule.column}', '{rule.name}', {rule.fails_when}" for rule in rules)
     checked = assign(rows, **dates).selectExpr(
-        *rows.columns, f"stack({len(rules)}, {verdicts}) AS (column_name, rule_name, _fails)"
+        "*", f"stack({len(rules)}, {verdicts}) AS (column_name, rule_name, _fails)"
     )
-    return checked.where("_fails").drop("_fails")
+    return checked.where("_fails").drop("_fails", *dates)
 
 
 def unreadable_dates(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,7 +73,7 @@ def unreadable_dates(raw: Mapping[str, DataFrame]) -> DataFrame:
         rules = [rule for rule in rules_of(table) if rule.name == BLOCKING_RULE]
         if rules:
             texts = " ".join(f"WHEN '{rule.column}' THEN {rule.column}" for rule in rules)
-            listed[table] = violations(raw[table], rules).selectExpr(
+            listed[table] = violations(raw[table], table, rules).selectExpr(
                 "load_seq", "column_name", f"CASE column_name {texts} END AS date_text"
             )
     return combine_labelled(listed, "table_name")
@@ -88,7 +90,11 @@ def summarize(found: Mapping[str, DataFrame]) -> DataFrame:
     )
     all_rules = literal_rows(
         failures.sparkSession,
-        (dict(zip(_RULE_KEY, (name, rule.column, rule.name))) for name in found for rule in rules_of(name)),
+        (
+            dict(zip(_RULE_KEY, (name, rule.column, rule.name)))
+            for name in found
+            for rule in rules_of(name)
+        ),
         "table_name string, column_name string, rule_name string",
     )
     return assign(

@@ -22,7 +22,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings; the jobs also run in any other session."""
-    builder = SparkSession.builder.appName("freightloom").config(map=SETTINGS | dict(settings or {}))
+    chosen = SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("freightloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -63,4 +63,4 @@ def read_backup(store: Store, table: str) -> DataFrame:
 
 def restore_table(store: Store, table: str, target: Store | None = None) -> None:
     """Replace the working table in ``target``, by default the same store, with its backup."""
-    (store if target is None else target).save(**{table: read_backup(store, table)})
+    (store if target is None else target).stored(table, read_backup(store, table))

@@ -148,7 +148,9 @@ def sorted_out(screened: DataFrame) -> dict[str, DataFrame]:
     return typed_tables(screened) | {QUARANTINE: rejected, FILE_ACCOUNTS: accounts}
 
 
-def write_scan(store: Store, scan: DataFrame, labels: DataFrame | None = None) -> list[WrittenTable]:
+def write_scan(
+    store: Store, scan: DataFrame, labels: DataFrame | None = None
+) -> list[WrittenTable]:
     """Write the scanned exports that the store has no account of; return the tables to publish.
 
     A sender that numbers its own lines passes ``labels``: the ``LINE_LABELS`` to use for each
@@ -169,8 +171,7 @@ def write_scan(store: Store, scan: DataFrame, labels: DataFrame | None = None) -
         if labels is not None:
             positioned = lines.selectExpr("export", "line_no AS position", "line_text")
             lines = positioned.join(labels, ["export", "position"], "left")
-        written = store.write_all(sorted_out(materialize(screen_lines(lines), folder)))
-    return [store.appended(more) for more in written.values()]
+        return store.append_all(sorted_out(materialize(screen_lines(lines), folder)))
 
 
 def load_exports(store: Store, folder: str, labels: DataFrame | None = None) -> None:

@@ -30,7 +30,7 @@ def _own_folder(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    """An unused path in the shared folder, whose contents last as long as the application."""
     return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -103,8 +103,12 @@ class Store(Mapping[str, DataFrame]):
         """The published table of the same name, if any, with these rows added."""
         return self.with_partitions(more, replacing=())
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> list[WrittenTable]:
+        """Write more rows for several tables; return the enlarged tables, ready to publish."""
+        return [self.appended(more) for more in self.write_all(tables).values()]
+
     def with_partitions(self, fresh: WrittenTable, replacing: Iterable[str]) -> WrittenTable:
-        """The published table with these rows in place of some partitions, which may end up empty."""
+        """The published table with ``fresh`` in place of some partitions, even if it is empty."""
         endings = tuple(f"={value}" for value in replacing)
         published = self.tables[fresh.name].folders if fresh.name in self else []
         kept = [folder for folder in published if not folder.endswith(endings)]
@@ -135,3 +139,8 @@ class Store(Mapping[str, DataFrame]):
         """Write tables and publish them together, in place of any with the same names."""
         self.publish(self.write_all(tables).values())
         return self
+
+    def stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write and publish one table, and return it as read back."""
+        self.publish([self.write(name, rows)])
+        return self[name]

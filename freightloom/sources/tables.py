@@ -52,14 +52,16 @@ class InputTables(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
     def as_stored(self, tables: Iterable[str]) -> dict[str, DataFrame]:
-        """The tables with every column their files have, declared or not, as a backup needs them."""
+        """The tables with every column their files have, declared or not, as backups need them."""
         reads = {name: partial(self.spark.read.parquet, self.path(name)) for name in tables}
         return run_together(self.spark, reads)
 
     def checked(self, tables: Collection[str] = RAW_TABLES) -> dict[str, DataFrame]:
-        """The tables ``as_stored``; raises ``SchemaMismatch``, naming every problem, if any has one."""
+        """The tables ``as_stored``, or a ``SchemaMismatch`` that names every problem."""
         paths = [self.path(name) for name in tables]
-        problems = [f"{path} does not exist" for path in paths if not Location(self.spark, path).exists()]
+        problems = [
+            f"{path} does not exist" for path in paths if not Location(self.spark, path).exists()
+        ]
         stored = {} if problems else self.as_stored(tables)
         for name, rows in stored.items():
             problems += schema_problems(name, rows.schema)

@@ -9,7 +9,7 @@ from freightloom.operators.frames import combine_labelled, combine_tables
 from freightloom.operators.joins import lookup
 from freightloom.schemas import BUSINESS_KEYS
 from freightloom.sources.store import Store, WrittenTable
-from freightloom.streaming.base import StreamJob, unseen
+from freightloom.streaming.base import StreamJob, empty_tables, unseen
 from freightloom.warehouse.cleaning import first_loaded, read_dates, repair_inventory
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.tables import Warehouse
@@ -39,12 +39,11 @@ class FactRows(StreamJob):
         )
         none_yet = first_loaded(self.no_rows("raw_orders"), "raw_orders")
         outputs = self._outputs(Warehouse(self.store.read_all(fixed)), none_yet)
-        return [*fixed.values(), *(WrittenTable.empty(name, rows) for name, rows in outputs.items())]
+        return [*fixed.values(), *empty_tables(outputs)]
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         orders = unseen(first_loaded(batch, "raw_orders"), self.store[self.SEEN], ["order_id"])
-        written = self.store.write_all(self._outputs(Warehouse(self.store), orders))
-        return [self.store.appended(more) for more in written.values()]
+        return self.store.append_all(self._outputs(Warehouse(self.store), orders))
 
     def _outputs(self, fixed: Warehouse, orders: DataFrame) -> dict[str, DataFrame]:
         # An order is remembered even if it makes no fact row, so a later copy cannot replace it.
@@ -55,7 +54,7 @@ class FactRows(StreamJob):
 
 
 class IncidentMatch(StreamJob):
-    """Match incident reports to orders placed up to ``max_days`` before, whichever arrives first."""
+    """Match incident reports to orders placed up to ``max_days`` before, whichever comes first."""
 
     ORDERS, INCIDENTS = "seen_orders", "seen_incidents"
     MATCHES, UNMATCHED = "matched_incidents", "unmatched_incidents"
@@ -81,7 +80,7 @@ class IncidentMatch(StreamJob):
             for name, (table, columns) in self._KEPT.items()
         }
         kept[self.MATCHES] = self._matches(kept[self.INCIDENTS], kept[self.ORDERS])
-        return [WrittenTable.empty(name, rows) for name, rows in kept.items()]
+        return empty_tables(kept)
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         store, firsts = self.store, {}
@@ -95,7 +94,8 @@ class IncidentMatch(StreamJob):
         found = self._matches(new[self.INCIDENTS], all_orders).union(
             self._matches(store[self.INCIDENTS], new[self.ORDERS])
         )
-        return [store.appended(more) for more in (*written.values(), store.write(self.MATCHES, found))]
+        written[self.MATCHES] = store.write(self.MATCHES, found)
+        return list(map(store.appended, written.values()))
 
     def _matches(self, incidents: DataFrame, orders: DataFrame) -> DataFrame:
         pairs = assign(
@@ -113,10 +113,11 @@ class IncidentMatch(StreamJob):
 
     def result(self) -> DataFrame:
         """Every incident so far, with its order's details if it is matched."""
-        sides = assign(self.store[self.MATCHES], matched="true"), assign(self._unmatched(), matched="false")
-        return combine_tables(sides).selectExpr(
-            *("load_seq", "incident_id", "order_id", "financial_loss_amount"),
-            *("matched", "supplier_id", "order_date", "days_after_order"),
+        matched = assign(self.store[self.MATCHES], matched="true")
+        unmatched = assign(self._unmatched(), matched="false")
+        return combine_tables([matched, unmatched]).selectExpr(
+            "load_seq", "incident_id", "order_id", "financial_loss_amount",
+            "matched", "supplier_id", "order_date", "days_after_order",
         )
 
 
@@ -139,17 +140,17 @@ class ReorderAlerts(StreamJob):
     def prepare(self) -> list[WrittenTable]:
         limits = self.warehouse.products.select("product_id", "reorder_point").dropna()
         positions = self._positions(read_dates(self.no_rows("raw_inventory")), limits)
-        return [
-            self.store.write(self.LIMITS, limits),
-            WrittenTable.empty(self.POSITIONS, positions),
-            WrittenTable.empty(self.ALERTS, stock.reorder_alerts(positions)),
-        ]
+        outputs = {self.POSITIONS: positions, self.ALERTS: stock.reorder_alerts(positions)}
+        return [self.store.write(self.LIMITS, limits), *empty_tables(outputs)]
 
     @staticmethod
     def _positions(snapshots: DataFrame, limits: DataFrame) -> DataFrame:
         repaired = stock.identified(repair_inventory(snapshots))
         return repaired.join(limits, "product_id").selectExpr(
-            "product_id", "snapshot_date", f"{stock.POSITION_UNITS} AS position_units", "reorder_point"
+            "product_id",
+            "snapshot_date",
+            f"{stock.POSITION_UNITS} AS position_units",
+            "reorder_point",
         )
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:

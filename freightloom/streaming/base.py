@@ -1,7 +1,7 @@
 """What all streaming jobs share: their input, their progress, and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,15 +40,15 @@ class StreamJob(ABC):
         """The job's output as it stands."""
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
-        """Resume from saved progress. Look for files ``every`` so often, or stop when all are read."""
+        """Resume from saved progress. Look for files ``every`` so often, or stop when done."""
         progress = Location(self.store.spark, f"{self.store.folder}/_stream")
         if "last_batch" not in self.store.notes:
             self.store.publish(self.prepare(), last_batch=-1)
         elif self.store.notes["last_batch"] >= 0 and not progress.exists():
             # Spark would count batches from 0 again, and they would be skipped as replays.
             raise RuntimeError(f"the stream's saved progress in {progress.path} is missing")
-        writer = self.read(landing_dir).writeStream.foreachBatch(self.apply_once)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.read(landing_dir).writeStream.foreachBatch(self.apply_once).trigger(**trigger)
         return writer.option("checkpointLocation", progress.path).start()
 
     def drain(self, landing_dir: str) -> None:
@@ -69,11 +69,17 @@ class StreamJob(ABC):
         return literal_rows(self.store.spark, [], SCHEMAS[table].toDDL())
 
 
+def empty_tables(examples: Mapping[str, DataFrame]) -> list[WrittenTable]:
+    """Tables without rows yet, with the names and columns of the examples."""
+    return [WrittenTable.empty(name, rows) for name, rows in examples.items()]
+
+
 def unseen(arrivals: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals, one per key, whose key is not among those seen. Null keys match each other.
 
     The long history is first narrowed to the batch's keys. While a batch is small, Spark does
     that by broadcast, and the history is scanned but never shuffled.
     """
-    repeats = lookup(seen.select(*keys), arrivals.select(*keys), keys, "left_semi", nulls_match=True)
+    history, batch_keys = seen.select(*keys), arrivals.select(*keys)
+    repeats = lookup(history, batch_keys, keys, "left_semi", nulls_match=True)
     return lookup(arrivals, repeats, keys, "left_anti", nulls_match=True)

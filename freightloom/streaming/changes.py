@@ -11,7 +11,7 @@ from freightloom.functions.text import lower_code
 from freightloom.kpis import measures
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.streaming.base import StreamJob
-from freightloom.warehouse.changes import OrderBook
+from freightloom.warehouse.changes import ChangeLog, OrderBook
 from freightloom.warehouse.fact import ROW_WEIGHT
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ACTIVE
@@ -26,8 +26,8 @@ class ActiveOrders(StreamJob):
 
     ACTIVE = "active_orders"
     _DETAILS = (
-        *("order_id", "product_id", "supplier_id"),
-        *("order_status", "quantity_ordered", "promised_delivery_date"),
+        "order_id", "product_id", "supplier_id",
+        "order_status", "quantity_ordered", "promised_delivery_date",
     )
 
     def __init__(self, store: Store, warehouse: Warehouse, as_of: date = date(2026, 1, 31)):
@@ -40,7 +40,9 @@ class ActiveOrders(StreamJob):
 
     def prepare(self) -> list[WrittenTable]:
         untouched = self.warehouse.orders.where(IS_ACTIVE).selectExpr(
-            *self._DETAILS, "bigint(NULL) AS change_seq", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at"
+            *self._DETAILS,
+            "bigint(NULL) AS change_seq",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
         )
         tables = {
             "clean_products": self.warehouse.products.select("product_id"),
@@ -50,7 +52,7 @@ class ActiveOrders(StreamJob):
         return list(self.store.write_all(tables).values())
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
-        winners, tables = OrderBook(self.store).write_batch(batch)
+        winners, tables = ChangeLog(self.store, "order").write_batch(batch)
         unchanged = self.store[self.ACTIVE].join(winners, "order_id", "left_anti")
         still_active = Warehouse(self.store).with_orders(winners).orders.where(IS_ACTIVE)
         active = unchanged.union(still_active.selectExpr(*unchanged.columns))
@@ -59,7 +61,10 @@ class ActiveOrders(StreamJob):
     def result(self) -> DataFrame:
         overdue = f"datediff({date_literal(self.as_of)}, promised_delivery_date)"
         return self.store[self.ACTIVE].selectExpr(
-            *self._DETAILS, f"if({overdue} < 0, 0, {overdue}) AS days_overdue", "change_seq", "changed_at"
+            *self._DETAILS,
+            f"if({overdue} < 0, 0, {overdue}) AS days_overdue",
+            "change_seq",
+            "changed_at",
         )
 
 
@@ -156,7 +161,7 @@ class HourlyActivity(StreamJob):
         merged = store[self.COUNTS].union(outputs[self.COUNTS]).groupBy(*self.GROUPS)
         outputs[self.COUNTS] = merged.agg(*named(**{name: f"sum({name})" for name in self._COUNTS}))
         written = store.write_all(outputs)
-        return [written.pop(self.COUNTS), *(store.appended(more) for more in written.values())]
+        return [written.pop(self.COUNTS), *map(store.appended, written.values())]
 
     def _outputs(self, changes: DataFrame) -> dict[str, DataFrame]:
         is_late = f"received_at - changed_at > INTERVAL {self.allowed_hours} HOURS"

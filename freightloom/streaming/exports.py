@@ -6,7 +6,7 @@ from freightloom.functions.columns import named
 from freightloom.operators.frames import combine_labelled, combine_tables
 from freightloom.sources import exports
 from freightloom.sources.store import Store, WrittenTable
-from freightloom.streaming.base import StreamJob
+from freightloom.streaming.base import StreamJob, empty_tables
 
 
 class ExportIngest(StreamJob):
@@ -25,7 +25,7 @@ class ExportIngest(StreamJob):
     def prepare(self) -> list[WrittenTable]:
         lines = self.no_rows("export_lines").selectExpr("file_name AS export", "*")
         tables = exports.sorted_out(exports.screen_lines(lines))
-        return [self.store.appended(WrittenTable.empty(name, rows)) for name, rows in tables.items()]
+        return [table for table in empty_tables(tables) if table.name not in self.store]
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         return exports.write_scan(self.store, batch, self.labels)

@@ -24,17 +24,21 @@ def clusters(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("product_id", "supplier_id"))
     products = links.groupBy("product_id").agg(*named(hub="min(supplier_id)", sources="count(*)"))
-    edges = lookup(links, products, ["product_id"], "inner").selectExpr("supplier_id AS a", "hub AS b")
+    edges = lookup(links, products, ["product_id"], "inner").selectExpr(
+        "supplier_id AS a", "hub AS b"
+    )
     stood_for = products.groupBy(*named(vertex="hub")).agg(
         *named(products="count(*)", sole="count_if(sources = 1)")
     )
     members = materialize(connected_components(edges).join(stood_for, "vertex", "left"))
     sizes = members.groupBy("leader").agg(
-        *named(cluster_id="min(vertex)", cluster_suppliers="count(*)", cluster_products="sum(products)")
+        *named(
+            cluster_id="min(vertex)", cluster_suppliers="count(*)", cluster_products="sum(products)"
+        )
     )
     return lookup(members, sizes, ["leader"]).selectExpr(
         "vertex AS supplier_id",
-        *("cluster_id", "cluster_suppliers", "cluster_products"),
+        "cluster_id", "cluster_suppliers", "cluster_products",
         "coalesce(sole, 0) AS sole_source_products",
     )
 
@@ -66,7 +70,9 @@ def risk_exposure(links: DataFrame, spread: float = 0.5, tolerance: float = 5e-7
     for momentum in islice(_chebyshev_weights(spread), MAX_SWEEPS):
         progress = Observation()
         swept = _sweep(state, shared, spread, momentum)
-        state = materialize(swept.observe(progress, *named(residual="max(abs(exposure - earlier))")))
+        state = materialize(
+            swept.observe(progress, *named(residual="max(abs(exposure - earlier))"))
+        )
         if (progress.get["residual"] or 0) * spread <= tolerance * (1 - spread):
             return state.select("supplier_id", "own_risk", "exposure")
     raise RuntimeError(f"risk exposure has not converged after {MAX_SWEEPS} sweeps")
@@ -96,7 +102,7 @@ def _sweep(state: DataFrame, shared: DataFrame, spread: float, momentum: float)
 
 
 def _chebyshev_weights(spread: float) -> Iterator[float]:
-    """Weights of the semi-iterative method (Golub and Varga, 1961) for eigenvalues in [0, spread]."""
+    """Semi-iterative weights (Golub and Varga, 1961) for eigenvalues from 0 to ``spread``."""
     radius_squared = (spread / (2 - spread)) ** 2
     yield 1.0
     weight = 1 / (1 - radius_squared / 2)

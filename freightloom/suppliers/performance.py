@@ -12,10 +12,10 @@ def scorecard(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every row of the supplier dimension, with or without orders, beside its fact measures."""
     measured = suppliers.join(_totals_by_supplier(fact), "supplier_sk", "left")
     return measures.with_rates(measured).selectExpr(
-        *("supplier_id", "supplier_name", "supplier_country", "supplier_tier", "risk_category"),
+        "supplier_id", "supplier_name", "supplier_country", "supplier_tier", "risk_category",
         "coalesce(fact_rows, 0) AS fact_rows",
-        *("total_quantity_ordered", "total_units_damaged"),
-        *("logistics_defect_rate", "on_time_delivery_rate", "perfect_order_rate"),
+        "total_quantity_ordered", "total_units_damaged",
+        "logistics_defect_rate", "on_time_delivery_rate", "perfect_order_rate",
     )
 
 
@@ -32,8 +32,8 @@ def trailing_rates(fact: DataFrame, days: int = 90) -> DataFrame:
         **{name: f"sum({name}) {trailing}" for name in measures.TOTALS},
     )
     return measures.with_rates(windows).selectExpr(
-        *("supplier_sk", "date_sk", "day_rows", "fact_rows AS window_rows"),
-        *("on_time_delivery_rate", "logistics_defect_rate"),
+        "supplier_sk", "date_sk", "day_rows", "fact_rows AS window_rows",
+        "on_time_delivery_rate", "logistics_defect_rate",
     )
 
 
@@ -46,18 +46,21 @@ def _totals_by_supplier(fact: DataFrame, *by: str) -> DataFrame:
 
 
 def earned_tiers(orders: DataFrame) -> DataFrame:
-    """The tier that each supplier earned in each year. Needs dated orders with ``supplier_tier``."""
+    """The tier each supplier earned in each year. Needs dated orders with ``supplier_tier``."""
     yearly = (
         orders.where(f"{IS_ON_TIME} IS NOT NULL AND supplier_tier IS NOT NULL")
-        .groupBy("supplier_id", *named(calendar_year="year(order_date)", declared_tier="supplier_tier"))
+        .groupBy(
+            "supplier_id", *named(calendar_year="year(order_date)", declared_tier="supplier_tier")
+        )
         .agg(*named(judged_orders="count(*)", on_time=f"count_if({IS_ON_TIME})"))
     )
-    year_before = "PARTITION BY supplier_id ORDER BY calendar_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    year_before = """PARTITION BY supplier_id ORDER BY calendar_year
+                     RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"""
     best_first = "array({})".format(", ".join(f"'{tier}'" for tier in DELIVERY_RATE_AT_LEAST))
     return assign(yearly, earned_tier=supplier_tier("on_time", "judged_orders")).selectExpr(
-        *("supplier_id", "calendar_year", "judged_orders"),
+        "supplier_id", "calendar_year", "judged_orders",
         "on_time / judged_orders AS observed_rate",
-        *("earned_tier", "declared_tier"),
+        "earned_tier", "declared_tier",
         f"max(earned_tier) OVER ({year_before}) AS previous_tier",
         f"""array_position({best_first}, earned_tier)
             > array_position({best_first}, declared_tier) AS below_declared""",

@@ -52,7 +52,8 @@ def resilience_features(orders: DataFrame, incidents: DataFrame, suppliers: Data
         mean_recovery_days=ratio("setback_days", "setbacks"),
         avoidance_score=f"1 - {blended('disrupted_orders', 'order_count', 'disrupted')}",
         absorption_score=blended("absorbed", "tested", "absorbed"),
-        recovery_score=f"pow(0.5, {blended('setback_days', 'setbacks', 'days')} / {RECOVERY_HALF_DAYS})",
+        recovery_score=f"""pow(0.5, {blended("setback_days", "setbacks", "days")}
+                                    / {RECOVERY_HALF_DAYS})""",
         standing_score="1 - coalesce(risk_score, 50) / 100",
     )
     blend = " + ".join(f"{weight} * {name}_score" for name, weight in SCORE_WEIGHTS.items())
@@ -67,7 +68,7 @@ def _order_outcomes(orders: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     placed = orders.where(f"supplier_id IS NOT NULL AND {IS_NOT_CANCELLED}")
     return placed.join(per_order, "order_id", "left").select(
-        *("supplier_id", "actual_delivery_date", "incidents", "loss"),
+        "supplier_id", "actual_delivery_date", "incidents", "loss",
         *named(
             disrupted=f"incidents IS NOT NULL OR {IS_HELD_IN_CUSTOMS}",
             damaged=HAS_DAMAGE,

@@ -30,7 +30,9 @@ def orphan_audit(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     dimensions meet in one aggregation by key, which a hot key cannot unbalance.
     """
     links = ", ".join(f"{number}, {key}" for number, key in enumerate(_LINKS.values()))
-    keys = fact.selectExpr(f"stack({len(_LINKS)}, {links}) AS (link, key)", "1 AS uses", "false AS known")
+    keys = fact.selectExpr(
+        f"stack({len(_LINKS)}, {links}) AS (link, key)", "1 AS uses", "false AS known"
+    )
     for number, (name, key) in enumerate(_LINKS.items()):
         keys = keys.union(dimensions[name].selectExpr(str(number), key, "0", f"{key} IS NOT NULL"))
     per_key = keys.groupBy("link", "key").agg(*named(uses="sum(uses)", known="bool_or(known)"))

@@ -43,7 +43,29 @@ def overlay(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
     return combine_tables([rows.join(replacements.select(key), key, "left_anti"), replacements])
 
 
-class OrderBook:
+class ChangeLog:
+    """The changes that a store has applied to one kind of record, and those it could not."""
+
+    def __init__(self, store: Store, record: str):
+        self.store = store
+        self.key = f"{record}_id"
+        self.applied = f"applied_{record}_changes"
+        self.quarantine = f"{record}_changes_without_id"
+
+    def write_batch(self, batch: DataFrame) -> tuple[DataFrame, list[WrittenTable]]:
+        """Write a batch without publishing it: its winning changes, and the tables to publish."""
+        store = self.store
+        winners = newer_changes(read_dates(batch), store.get(self.applied), self.key)
+        keyless = unidentified_changes(batch, store.get(self.quarantine), self.key)
+        written = store.write_all({self.applied: winners, self.quarantine: keyless})
+        return store.read(written[self.applied]), list(map(store.appended, written.values()))
+
+    def compact(self) -> None:
+        """Shed superseded changes and small files. No record's version changes."""
+        self.store.stored(self.applied, latest_changes(self.store[self.applied], self.key))
+
+
+class OrderBook(ChangeLog):
     """A stored order table that takes changes without being rewritten.
 
     Corrections hit orders of any age, so rewriting the partitions that a batch touches would
@@ -53,22 +75,9 @@ class OrderBook:
     """
 
     LOADED = "loaded_orders"
-    APPLIED = "applied_order_changes"
-    QUARANTINE = "order_changes_without_id"
 
     def __init__(self, store: Store):
-        self.store = store
-
-    def write_batch(self, batch: DataFrame) -> tuple[DataFrame, list[WrittenTable]]:
-        """Write a batch without publishing it: its winning changes, and the tables to publish."""
-        store = self.store
-        written = store.write_all(
-            {
-                self.APPLIED: newer_changes(read_dates(batch), store.get(self.APPLIED), "order_id"),
-                self.QUARANTINE: unidentified_changes(batch, store.get(self.QUARANTINE), "order_id"),
-            }
-        )
-        return store.read(written[self.APPLIED]), [store.appended(more) for more in written.values()]
+        super().__init__(store, "order")
 
     def apply(self, batch: DataFrame) -> None:
         """Apply a batch of changes, all of it or none."""
@@ -76,16 +85,13 @@ class OrderBook:
         self.store.publish(tables)
 
     def versions(self, of: DataFrame | None = None) -> DataFrame:
-        """The published version of every order, or only of the orders listed once each in ``of``."""
-        loaded, applied = self.store[self.LOADED], self.store.get(self.APPLIED)
-        if of is not None:
-            loaded = loaded.join(of.select("order_id"), "order_id", "left_semi")
-        if applied is None:
-            return loaded
-        if of is not None:
-            applied = applied.join(of.select("order_id"), "order_id", "left_semi")
-        return overlay(loaded, latest_changes(applied, "order_id"), "order_id")
+        """The published version of every order, or only of the orders that occur in ``of``."""
 
-    def compact(self) -> None:
-        """Shed superseded changes and small files. No order's version changes."""
-        self.store.save(**{self.APPLIED: latest_changes(self.store[self.APPLIED], "order_id")})
+        def wanted(name: str) -> DataFrame:
+            rows = self.store[name]
+            return rows if of is None else rows.join(of.select(self.key), self.key, "left_semi")
+
+        if self.applied not in self.store:
+            return wanted(self.LOADED)
+        changed = latest_changes(wanted(self.applied), self.key)
+        return overlay(wanted(self.LOADED), changed, self.key)

@@ -42,7 +42,9 @@ def load_order(rows: DataFrame) -> list[str]:
 
 def date_text_columns(rows: DataFrame) -> list[str]:
     return [
-        field.name for field in rows.schema if field.name.endswith("_date") and field.dataType == TEXT
+        field.name
+        for field in rows.schema
+        if field.name.endswith("_date") and field.dataType == TEXT
     ]
 
 

@@ -59,8 +59,8 @@ _DISRUPTION = {
 _INCIDENT_COLUMNS = [source for source, _ in _DISRUPTION.values()]
 
 FACT_COLUMNS = (
-    *("order_id", "product_sk", "supplier_sk", "date_sk"),
-    *(*_COPIED, *FINANCIALS, *_FULFILMENT, *_STOCK, *_DISRUPTION),
+    "order_id", "product_sk", "supplier_sk", "date_sk",
+    *_COPIED, *FINANCIALS, *_FULFILMENT, *_STOCK, *_DISRUPTION,
 )
 JOINED_COLUMNS = frozenset((*_STOCK, *_DISRUPTION))
 
@@ -85,7 +85,7 @@ def join_incidents(orders: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def join_incident_totals(orders: DataFrame, incidents: DataFrame) -> DataFrame:
-    """One row per order: its ``incident_count``, their total loss and the costliest one's labels."""
+    """One row per order: its ``incident_count``, their loss and the costliest one's labels."""
     loss = "coalesce(financial_loss_amount, 0)"
     costliest_first = f"struct(-{loss}, incident_id IS NULL, incident_id)"
     totals = incidents.groupBy("order_id").agg(
@@ -108,5 +108,7 @@ def weigh_by_incidents(orders: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def _disruption(rows: DataFrame) -> DataFrame:
-    filled = {name: f"coalesce({source}, {absent})" for name, (source, absent) in _DISRUPTION.items()}
+    filled = {
+        name: f"coalesce({source}, {absent})" for name, (source, absent) in _DISRUPTION.items()
+    }
     return assign(rows, **filled).drop(*_INCIDENT_COLUMNS)

@@ -24,15 +24,15 @@ WIDE_FACT_COLUMNS = (
     "disruption_financial_loss",
 )
 WIDE_ATTRIBUTES = (
-    *("product_category", "brand_name", "price_tier", "margin_category"),
-    *("supplier_country", "supplier_tier", "risk_category"),
-    *("financial_period_code", "is_weekend_flag"),
+    "product_category", "brand_name", "price_tier", "margin_category",
+    "supplier_country", "supplier_tier", "risk_category",
+    "financial_period_code", "is_weekend_flag",
 )
 _ORDER_DATES = ("order_date", "promised_delivery_date", "actual_delivery_date")
 
 
 def clean_products(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per product, with standard text and repaired costs, prices, lead times and weights."""
+    """One row per product, with standard text and repaired amounts, lead times and weights."""
     return Warehouse.open(spark, input_dir).products
 
 
@@ -119,7 +119,7 @@ def publish_star_views(spark: SparkSession, input_dir: str, deployments: int = 2
 def active_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the orders that are neither delivered nor cancelled, for operational dashboards."""
     active = clean_orders(spark, input_dir).where(IS_ACTIVE)
-    return Store(spark, output_dir).save(active_orders=active)["active_orders"]
+    return Store(spark, output_dir).stored("active_orders", active)
 
 
 def star_wide_extract(
@@ -131,7 +131,7 @@ def star_wide_extract(
     """Store a flat table for reporting tools: every fact row with chosen dimension attributes."""
     wide = Warehouse.open(spark, input_dir).fact_with(*attributes)
     flat = wide.select(*dict.fromkeys((*WIDE_FACT_COLUMNS, *attributes)))
-    return Store(spark, output_dir).save(star_wide_extract=flat)["star_wide_extract"]
+    return Store(spark, output_dir).stored("star_wide_extract", flat)
 
 
 def combine_order_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def impute_variance_with_fallback(
 
 
 def chronological_order_dates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Repair dates so that nothing precedes its order, and show where the default repair differs."""
+    """Repair dates so that none precedes its order, and show where the default repair differs."""
     dates = order_repair.DELIVERY_DATES
     orders = Warehouse.open(spark, input_dir).unrepaired_orders().where("order_date IS NOT NULL")
     by_default = order_repair.repair_order_dates(assign(orders, loaded=dates)).selectExpr(

@@ -44,7 +44,8 @@ def repair_chronologically(orders: DataFrame) -> DataFrame:
     """Repair every order, the promise first, so that no date is left before the order date."""
     return assign(
         assign(orders, promised_delivery_date=_REPAIRED_PROMISE),
-        actual_delivery_date=f"if({_DELIVERED_EARLY}, promised_delivery_date, actual_delivery_date)",
+        actual_delivery_date=f"""if({_DELIVERED_EARLY},
+                                    promised_delivery_date, actual_delivery_date)""",
     )
 
 

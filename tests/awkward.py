@@ -15,8 +15,8 @@ LARGEST_INT = 2**31 - 1
 LARGEST_DECIMAL = Decimal("99999999999999.9999")
 BUSY_DAY = date(2025, 11, 3)
 NO_DATES = (
-    *(None, "", "  ", "TBD", "2024-02-30", "2025-13-01", "0000-01-01"),
-    *("2025", "2025-1-5", "\t2025-01-05", "+025-01-05", "٢٠٢٥-01-05", "45292"),
+    None, "", "  ", "TBD", "2024-02-30", "2025-13-01", "0000-01-01",
+    "2025", "2025-1-5", "\t2025-01-05", "+025-01-05", "٢٠٢٥-01-05", "45292",
 )
 BROKEN_NUMBERS = ("many", "1e3", " 5", "5 ", "1.5.", "--1", '""', "99999999999999999999", "0x10")
 
@@ -33,7 +33,9 @@ class _Maker:
 
     def key(self, prefix: str, count: int):
         number = 1 if self.random.random() < 1 / 3 else self.random.randint(1, count)
-        return self.mostly(f"{prefix}{number}", None, "", f"{prefix.lower()}1", f"{prefix}1 ", chance=0.06)
+        return self.mostly(
+            f"{prefix}{number}", None, "", f"{prefix.lower()}1", f"{prefix}1 ", chance=0.06
+        )
 
     def code(self, *words: str):
         word = self.one_of(*words)
@@ -47,7 +49,9 @@ class _Maker:
         return self.mostly(Decimal(self.random.randint(1, top * 10_000)) / 10_000, None, 0, -2)
 
     def date_text(self, day: date):
-        spelling = self.mostly(day.isoformat(), f" {day} ", f"{day} 00:00:00", f"{day}T10:00", f"{day}9")
+        spelling = self.mostly(
+            day.isoformat(), f" {day} ", f"{day} 00:00:00", f"{day}T10:00", f"{day}9"
+        )
         return self.mostly(spelling, *NO_DATES, chance=0.08)
 
     def day(self) -> date:
@@ -57,7 +61,9 @@ class _Maker:
     def product(self) -> dict:
         return {
             "product_id": self.mostly(f"P{self.random.randint(1, 24)}", "P1", "", "Pé"),
-            "product_name": self.one_of(None, ' Fan, 12" ', "C:\\new\\", "標準 " * 700, '""', "Kettle"),
+            "product_name": self.one_of(
+                None, ' Fan, 12" ', "C:\\new\\", "標準 " * 700, '""', "Kettle"
+            ),
             "product_category": self.code("kitchen", "télévision"),
             "product_sub_category": self.code("fan", "узел"),
             "brand_name": self.code("norvik", "lumé"),
@@ -85,7 +91,9 @@ class _Maker:
             "payment_terms": self.code("net 60"),
             "risk_score": self.one_of(None, -1, 0, 25, 26, 65, 66, 100, 101),
             "lead_time_variance_days": self.one_of(None, None, -1, 2, 3, 4, 9),
-            "on_time_delivery_rate": self.one_of(None, -1, *map(Decimal, ("0.88", "0.9599", "0.96")), 97),
+            "on_time_delivery_rate": self.one_of(
+                None, -1, *map(Decimal, ("0.88", "0.9599", "0.96")), 97
+            ),
             "minimum_order_quantity": self.whole(50),
         }
 
@@ -97,12 +105,18 @@ class _Maker:
             "product_id": self.key("P", 27),
             "supplier_id": self.key("S", 13),
             "order_date": self.date_text(day),
-            "promised_delivery_date": self.date_text(self.mostly(promised, date.min, date.max, chance=0.02)),
+            "promised_delivery_date": self.date_text(
+                self.mostly(promised, date.min, date.max, chance=0.02)
+            ),
             "actual_delivery_date": self.date_text(actual),
-            "quantity_ordered": self.mostly(self.whole(40), LARGEST_INT, -LARGEST_INT - 1, chance=0.01),
+            "quantity_ordered": self.mostly(
+                self.whole(40), LARGEST_INT, -LARGEST_INT - 1, chance=0.01
+            ),
             "quantity_received": self.mostly(self.whole(40), -LARGEST_INT, chance=0.02),
             "quantity_damaged": self.mostly(self.one_of(0, 0, 1, None), 50, LARGEST_INT),
-            "order_status": self.code("delivered", "delivered", "pending", "cancelled", "in_transit"),
+            "order_status": self.code(
+                "delivered", "delivered", "pending", "cancelled", "in_transit"
+            ),
             "shipping_mode": self.code("sea", "road"),
             "carrier_name": self.code("hale & sons", "övra"),
             "shipping_cost": self.amount(300),
@@ -139,7 +153,9 @@ class _Maker:
         """Changes around an hour that clocks skip in some zones, with ties, delays and copies."""
         changes = []
         for position, record in enumerate(records):
-            offset = timedelta(minutes=20 * self.random.randint(0, 12), microseconds=self.one_of(0, 0, 999_999))
+            offset = timedelta(
+                minutes=20 * self.random.randint(0, 12), microseconds=self.one_of(0, 0, 999_999)
+            )
             changed = datetime(2026, 3, 8, 0, 0) + offset
             delay = timedelta(hours=self.one_of(0, 1, 48, 300), microseconds=self.one_of(0, 1))
             change = {"change_seq": position, "changed_at": changed, "received_at": changed + delay}
@@ -155,7 +171,9 @@ class _Maker:
     def csv_line(self, record: dict):
         fields = [self.csv_field(value) for value in record.values()]
         if self.random.random() < 0.15:
-            oddity = self.one_of(*BROKEN_NUMBERS, "+7", "007", "2147483648", "1.23455", 'a"b', '"a"b', '"a')
+            oddity = self.one_of(
+                *BROKEN_NUMBERS, "+7", "007", "2147483648", "1.23455", 'a"b', '"a"b', '"a'
+            )
             fields[self.random.randrange(len(fields))] = oddity
         line = ",".join(fields)
         return self.mostly(line, None, "", " ", line[:20], line + ",", "END OF FILE", chance=0.06)
@@ -175,7 +193,10 @@ def make_tables(seed: int = 7) -> dict[str, list[dict]]:
         [maker.order() | {"order_id": maker.key("O", maker.one_of(30, 1000))} for _ in range(400)]
     )
     tables["product_changes"] = maker.logged(
-        [maker.product() | {"product_id": maker.mostly(maker.key("P", 30), None)} for _ in range(30)]
+        [
+            maker.product() | {"product_id": maker.mostly(maker.key("P", 30), None)}
+            for _ in range(30)
+        ]
     )
 
     lines = []

@@ -14,7 +14,7 @@ from freightloom.sources.store import Store
 from freightloom.sources.tables import SchemaMismatch
 from freightloom.statements import statement
 from freightloom.warehouse import cleaning
-from freightloom.warehouse.changes import OrderBook
+from freightloom.warehouse.changes import ChangeLog, OrderBook
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.star import stored_star
 from freightloom.warehouse.tables import Warehouse
@@ -39,12 +39,16 @@ def change(record, hour=0):
 class DiesInFactStage(build.WarehouseBuild):
     def write_stage(self, stage):
         if stage == "fact":
-            self.store.write(FACT, self.stage_tables(stage)[FACT].where("order_status = 'delivered'"))
+            self.store.write(
+                FACT, self.stage_tables(stage)[FACT].where("order_status = 'delivered'")
+            )
             raise InterruptedError
         return super().write_stage(stage)
 
 
-def test_an_interrupted_build_resumes_without_redoing_or_showing_anything(spark, tmp_path, awkward_inputs):
+def test_an_interrupted_build_resumes_without_redoing_or_showing_anything(
+    spark, tmp_path, awkward_inputs
+):
     with pytest.raises(InterruptedError):
         DiesInFactStage.of_inputs(Store(spark, tmp_path), awkward_inputs).run()
     assert set(Store(spark, tmp_path)) == set(build.STAGES["backup"])
@@ -66,7 +70,11 @@ def test_an_interrupted_build_resumes_without_redoing_or_showing_anything(spark,
 def test_changed_inputs_are_built_anew_but_not_backed_up_again(spark, tmp_path, inputs_of):
     inputs = inputs_of(**MASTERS, raw_orders=[order("O1", "2025-01-01")])
     jobs.build_warehouse(spark, inputs.folder, tmp_path)
-    write_table(Path(inputs.path("raw_orders")), "raw_orders", [order("O2", "2025-01-02"), order("O3", "soon")])
+    write_table(
+        Path(inputs.path("raw_orders")),
+        "raw_orders",
+        [order("O2", "2025-01-02"), order("O3", "soon")],
+    )
     jobs.build_warehouse(spark, inputs.folder, tmp_path)
 
     store = Store(spark, tmp_path)
@@ -77,13 +85,17 @@ def test_changed_inputs_are_built_anew_but_not_backed_up_again(spark, tmp_path,
 
 def test_inputs_with_other_columns_or_types_are_refused(spark, tmp_path, inputs_of):
     inputs = inputs_of()
-    retyped = assign(inputs["raw_orders"], shipping_cost="double(shipping_cost)").drop("carrier_name")
+    retyped = assign(
+        inputs["raw_orders"], shipping_cost="double(shipping_cost)"
+    ).drop("carrier_name")
     retyped.limit(0).write.parquet(str(tmp_path / "retyped"))
     Path(inputs.path("raw_orders")).rename(tmp_path / "original")
     with pytest.raises(SchemaMismatch, match="raw_orders.parquet does not exist"):
         jobs.build_warehouse(spark, inputs.folder, tmp_path / "out")
     (tmp_path / "retyped").rename(inputs.path("raw_orders"))
-    with pytest.raises(SchemaMismatch, match="carrier_name .* missing; raw_orders.shipping_cost .* double"):
+    with pytest.raises(
+        SchemaMismatch, match="carrier_name .* missing; raw_orders.shipping_cost .* double"
+    ):
         jobs.build_warehouse(spark, inputs.folder, tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
@@ -102,9 +114,13 @@ def test_each_recurring_load_ranks_behind_the_ones_before(spark, tmp_path, input
     jobs.build_warehouse(spark, inputs.folder, tmp_path)
     store = Store(spark, tmp_path)
     for run in (1, 2):
-        sent = [order(f"O{number}", "2025-01-01", quantity=10 * run) for number in range(run + 1, 0, -1)]
+        sent = [
+            order(f"O{number}", "2025-01-01", quantity=10 * run) for number in range(run + 1, 0, -1)
+        ]
         assert build.append_and_rebuild(store, inputs_of(raw_orders=sent)) == run
-    assert values(store[FACT], "order_id", "quantity_ordered") == [("O1", 1), ("O2", 10), ("O3", 20)]
+    assert values(store[FACT], "order_id", "quantity_ordered") == [
+        ("O1", 1), ("O2", 10), ("O3", 20)
+    ]
     assert store["raw_orders_backup"].count() == 1
 
 
@@ -117,7 +133,14 @@ def test_a_release_with_orphans_or_lost_rows_is_refused(spark, tmp_path, inputs_
     monkeypatch.setattr(good, "fact_by_month", lambda: good.fact.where("false"))
     assert not release.offer_release(store, "lossy", good)
 
-    outcome = ("attempt", "orphan_product_keys", "counts_match", "published", "live_release", "live_fact_rows")
+    outcome = (
+        "attempt",
+        "orphan_product_keys",
+        "counts_match",
+        "published",
+        "live_release",
+        "live_fact_rows",
+    )
     assert values(release.decisions(store), *outcome) == [
         (1, 1, True, False, None, None),
         (2, 0, True, True, "good", 1),
@@ -126,8 +149,12 @@ def test_a_release_with_orphans_or_lost_rows_is_refused(spark, tmp_path, inputs_
 
 
 def test_a_refresh_rewrites_only_its_window(spark, tmp_path, inputs_of):
-    days = {"old": "2025-06-01", "edge": "2025-11-02", "moves": "2025-12-10", "leaves": "2025-11-03"}
-    edits = {"old": "2025-06-01", "moves": "2026-01-31", "leaves": "2026-02-01", "new": "2025-11-03"}
+    days = {
+        "old": "2025-06-01", "edge": "2025-11-02", "moves": "2025-12-10", "leaves": "2025-11-03"
+    }
+    edits = {
+        "old": "2025-06-01", "moves": "2026-01-31", "leaves": "2026-02-01", "new": "2025-11-03"
+    }
     inputs = inputs_of(
         **MASTERS,
         raw_orders=[order(name, day) for name, day in days.items()],
@@ -150,9 +177,16 @@ def test_a_refresh_rewrites_only_its_window(spark, tmp_path, inputs_of):
 
 
 def test_prices_are_restated_once_and_never_by_an_older_change(spark, tmp_path, inputs_of):
-    orders = [order("O1", "2025-01-01", "P1", 10), order("O2", "2025-01-01", "P2"), order("O3", "2025-02-01", "P2")]
+    orders = [
+        order("O1", "2025-01-01", "P1", 10),
+        order("O2", "2025-01-01", "P2"),
+        order("O3", "2025-02-01", "P2"),
+    ]
     store = Store(spark, tmp_path)
-    keys = values(stored_star(Warehouse(inputs_of(**MASTERS, raw_orders=orders)), store).dim_products, "product_sk")
+    keys = values(
+        stored_star(Warehouse(inputs_of(**MASTERS, raw_orders=orders)), store).dim_products,
+        "product_sk",
+    )
     february = store.tables[FACT].folders[1]
     newer = [change({"product_id": "P1", "unit_price": 7}, hour=5), change({"product_id": None})]
     older = [change({"change_seq": 9, "product_id": "P1", "unit_price": 3}, hour=4)]
@@ -162,15 +196,20 @@ def test_prices_are_restated_once_and_never_by_an_older_change(spark, tmp_path,
         refresh.apply_product_changes(store, inputs_of(product_changes=batch)["product_changes"])
         fact_folders.add(tuple(store.tables[FACT].folders))
     assert len(fact_folders) == 1 and february in store.tables[FACT].folders
-    assert values(store[FACT], "order_id", "gross_projected_profit") == [("O1", 70), ("O2", 1), ("O3", 1)]
+    assert values(store[FACT], "order_id", "gross_projected_profit") == [
+        ("O1", 70), ("O2", 1), ("O3", 1)
+    ]
     assert values(store["dim_products"], "product_sk") == keys
-    assert store[refresh.PRODUCT_QUARANTINE].count() == 1
+    assert store[ChangeLog(store, "product").quarantine].count() == 1
 
 
-def test_the_order_book_ignores_arrival_order_replays_failures_and_compaction(spark, awkward_inputs):
+def test_the_order_book_ignores_arrival_order_replays_failures_and_compaction(
+    spark, awkward_inputs
+):
     warehouse, changes = Warehouse(awkward_inputs), awkward_inputs["order_changes"]
     at_once, piecemeal = (
-        OrderBook(Store(spark).save(**{OrderBook.LOADED: warehouse.order_versions})) for _ in range(2)
+        OrderBook(Store(spark).save(**{OrderBook.LOADED: warehouse.order_versions}))
+        for _ in range(2)
     )
     at_once.apply(changes)
     for part in ("change_seq >= 200", "change_seq < 250", "change_seq >= 200"):
@@ -180,8 +219,10 @@ def test_the_order_book_ignores_arrival_order_replays_failures_and_compaction(sp
     piecemeal = OrderBook(Store(spark, piecemeal.store.folder))
     assert_same_tables(piecemeal.versions(), at_once.versions())
     piecemeal.compact()
-    assert_same_tables(piecemeal.store[OrderBook.APPLIED], at_once.store[OrderBook.APPLIED])
-    assert_same_tables(piecemeal.store[OrderBook.QUARANTINE], changes.where("order_id IS NULL").distinct())
+    assert_same_tables(piecemeal.store[piecemeal.applied], at_once.store[at_once.applied])
+    assert_same_tables(
+        piecemeal.store[piecemeal.quarantine], changes.where("order_id IS NULL").distinct()
+    )
 
 
 def test_one_month_of_the_aggregate_table_is_rebuilt_alone(spark, tmp_path, inputs_of):
@@ -189,7 +230,19 @@ def test_one_month_of_the_aggregate_table_is_rebuilt_alone(spark, tmp_path, inpu
         orders = [order(f"O{month}", f"2025-0{month}-01", quantity=quantity) for month in (1, 2)]
         return Warehouse(inputs_of(**MASTERS, raw_orders=orders))
 
-    store = Store(spark, tmp_path).save(**{aggregates.AGGREGATE: aggregates.aggregate_table(warehouse(1))})
+    store = Store(spark, tmp_path).save(
+        **{aggregates.AGGREGATE: aggregates.aggregate_table(warehouse(1))}
+    )
     aggregates.rebuild_months(store, warehouse(9), ["2025-02"])
     totals = values(store[aggregates.AGGREGATE], aggregates.PERIOD, "total_quantity_ordered")
     assert totals == [("2025-01", 1), ("2025-02", 9)]
+
+
+def test_price_changes_reach_the_master_and_can_follow_a_rebuild(spark, tmp_path, inputs_of):
+    repriced = [change({"product_id": "P1", "unit_price": 7})]
+    inputs = inputs_of(**MASTERS, raw_orders=[order("O1", "2025-01-01")], product_changes=repriced)
+    for _ in range(2):
+        jobs.build_warehouse(spark, inputs.folder, tmp_path, afresh=True)
+        report = jobs.restate_fact_prices(spark, inputs.folder, tmp_path)
+        assert values(report, "old_revenue", "new_revenue") == [(2, 7)]
+    assert values(Warehouse.open(spark, tmp_path).products, "unit_price") == [(2,), (7,)]

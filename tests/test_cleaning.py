@@ -24,7 +24,9 @@ def test_the_stored_order_of_rows_does_not_matter(awkward_inputs):
 
 def test_results_are_the_same_without_ansi_mode(awkward_inputs, settings):
     settings({"spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(Warehouse(awkward_inputs).fact, statement("fact_supply_chain"), awkward_inputs.folder)
+    assert_matches_sql(
+        Warehouse(awkward_inputs).fact, statement("fact_supply_chain"), awkward_inputs.folder
+    )
 
 
 @pytest.mark.parametrize("master", ["raw_products", "raw_suppliers"])

@@ -15,7 +15,9 @@ def run(spark, monkeypatch):
 def test_options_follow_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     dashboard = parse("dashboard_refresh --input-dir in --countries --years 2024 2025".split())
-    assert (dashboard.countries, dashboard.years, dashboard.statuses) == (None, [2024, 2025], ("delivered",))
+    assert (dashboard.countries, dashboard.years, dashboard.statuses) == (
+        None, [2024, 2025], ("delivered",)
+    )
     refresh = parse("incremental_fact_refresh --input-dir in --as-of 2026-02-01 --days 7".split())
     assert (refresh.as_of, refresh.days, refresh.output_dir) == (date(2026, 2, 1), 7, None)
     assert parse("validate_source_tables --input-dir in --strict".split()).strict is True
@@ -26,11 +28,15 @@ def test_every_command_explains_itself():
 
 
 def test_a_result_is_shown_or_saved(spark, run, small_dir, tmp_path, capsys):
-    question = ("measure", "--input-dir", small_dir, "--measures", "fact_rows", "--by", "calendar_year")
+    question = (
+        "measure", "--input-dir", small_dir, "--measures", "fact_rows", "--by", "calendar_year"
+    )
     run(*question, "--years", 2024)
     assert "|2024" in capsys.readouterr().out
     run(*question, "--save", tmp_path / "answer")
-    assert values(spark.read.parquet(f"{tmp_path}/answer"), "calendar_year") == [(2023,), (2024,), (2025,)]
+    assert values(spark.read.parquet(f"{tmp_path}/answer"), "calendar_year") == [
+        (2023,), (2024,), (2025,)
+    ]
 
 
 def test_back_up_restore_and_read(run, small_dir, tmp_path, capsys):

@@ -30,7 +30,9 @@ def test_distinct_counts(spark, folder, orders):
         for period in (f"{row.order_date:%Y-%m}", str(row.order_date.year), "all"):
             groups[row.supplier_country, period].append(row)
     found = jobs.approx_distinct_rollup(spark, folder).collect()
-    assert {(row[0], row[1]): row.order_count for row in found} == {k: len(g) for k, g in groups.items()}
+    assert {(row[0], row[1]): row.order_count for row in found} == {
+        k: len(g) for k, g in groups.items()
+    }
     for country, period, _, products, suppliers in found:
         for estimate, column in ((products, "product_id"), (suppliers, "supplier_id")):
             exact = len({row[column] for row in groups[country, period]} - {None})
@@ -53,7 +55,9 @@ def test_freight_quantiles(spark, folder, orders):
 
 
 def test_the_largest_cost_stays_within_range(spark):
-    one = spark.sql(f"SELECT 'sea' shipping_mode, current_date() order_date, {LARGEST_DECIMAL} shipping_cost")
+    one = spark.sql(
+        f"SELECT 'sea' shipping_mode, current_date() order_date, {LARGEST_DECIMAL} shipping_cost"
+    )
     assert values(sketches.freight_quantiles(one), "p50_cost") == [(LARGEST_DECIMAL,)]
 
 
@@ -62,7 +66,9 @@ def test_heavy_products(spark, folder):
     exact = Counter(product for (product,) in ids.collect())
     total = exact.total()
     found = jobs.approx_heavy_products(spark, folder).collect()
-    assert {row.product_id for row in found} >= {key for key, n in exact.items() if n >= 0.002 * total}
+    assert {row.product_id for row in found} >= {
+        key for key, n in exact.items() if n >= 0.002 * total
+    }
     for product, estimate, reported_total in found:
         assert reported_total == total and exact[product] >= 0.0015 * total
         assert abs(estimate - exact[product]) <= 0.0005 * total
@@ -71,7 +77,9 @@ def test_heavy_products(spark, folder):
 def test_heavy_values_among_far_more_values_than_counters(spark):
     heavy = "CASE WHEN id < 100000 THEN 'a' WHEN id < 100600 THEN 'b' WHEN id < 101040 THEN 'c'"
     rows = spark.range(300_000).selectExpr(f"{heavy} ELSE string(id) END AS v").repartition(300)
-    (a, a_rows, _), (b, b_rows, _) = values(sketches.heavy_values(rows, "v", share=0.002, error=0.0005))
+    (a, a_rows, _), (b, b_rows, _) = values(
+        sketches.heavy_values(rows, "v", share=0.002, error=0.0005)
+    )
     assert (a, b) == ("a", "b")
     assert (a_rows, b_rows) == pytest.approx((100_000, 600), abs=150)
 

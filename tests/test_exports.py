@@ -36,18 +36,24 @@ def awkward_files(awkward_tables):
     """The awkward lines by file name, numbered as loading the files in name order numbers them."""
     lines = [line for line in awkward_tables["export_lines"] if line["file_name"].endswith(".csv")]
     files = defaultdict(list)
-    for position, line in enumerate(sorted(lines, key=lambda x: (x["file_name"], x["line_no"])), start=1):
+    for position, line in enumerate(
+        sorted(lines, key=lambda x: (x["file_name"], x["line_no"])), start=1
+    ):
         files[line["file_name"]].append(line | {"load_seq": position})
     return files
 
 
 def deliver(folder, files):
     for name, lines in files.items():
-        (folder / name).write_text("".join(f"{line['line_text'] or ''}\n" for line in lines), "utf-8")
+        (folder / name).write_text(
+            "".join(f"{line['line_text'] or ''}\n" for line in lines), "utf-8"
+        )
 
 
 def test_every_line_is_loaded_skipped_or_quarantined_with_a_reason(landing, store):
-    lines = [HEADER, 'I1,,TBD,1.5,"", a ', "", "I2,O2", "I3,O3,,1,,,", 'I4,"O4,,1,,', "I5,O5,,lots,,"]
+    lines = [
+        HEADER, 'I1,,TBD,1.5,"", a ', "", "I2,O2", "I3,O3,,1,,,", 'I4,"O4,,1,,', "I5,O5,,lots,,"
+    ]
     (landing / "delivery_incidents 1+.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (landing / "notes.csv").write_text("title\nhello\n")
     exports.load_exports(store, landing)
@@ -89,7 +95,9 @@ def test_only_new_files_are_added_and_they_come_last(landing, store):
         (landing / day).mkdir(exist_ok=True)
         (landing / day / "delivery_incidents.csv").write_text(f"{HEADER}\n{day},,,,,\n")
         exports.load_exports(store, landing)
-    assert values(store["raw_incidents"], "load_seq", "incident_id") == [(2, "tuesday"), (4, "monday")]
+    assert values(store["raw_incidents"], "load_seq", "incident_id") == [
+        (2, "tuesday"), (4, "monday")
+    ]
     assert store.release == 2
 
 
@@ -106,7 +114,9 @@ def test_from_files_to_the_star(spark, tmp_path, landing, store, awkward_files):
     assert_same_tables(Warehouse.open(spark, store.folder).fact, from_loaded.fact)
 
 
-def test_a_restarted_stream_loads_what_one_batch_load_does(spark, tmp_path, landing, store, awkward_files):
+def test_a_restarted_stream_loads_what_one_batch_load_does(
+    spark, tmp_path, landing, store, awkward_files
+):
     names = sorted(awkward_files)
     for wave in (names[:5], [], names[5:]):
         deliver(landing, {name: awkward_files[name] for name in wave})

@@ -29,14 +29,18 @@ def apply(spark):
 def plain_date(text):
     start = text.lstrip(" ")[:10]
     try:
-        return date.fromisoformat(start) if re.fullmatch(r"\d{4}-\d\d-\d\d", start, re.ASCII) else None
+        return date.fromisoformat(start) if re.fullmatch(
+            r"\d{4}-\d\d-\d\d", start, re.ASCII
+        ) else None
     except ValueError:
         return None
 
 
 def test_dates_are_read_as_strictly_as_by_the_plain_rule(apply):
     # Made-up corruptions: every way to replace two characters of a real date.
-    texts = {"", "2024", " 2024-02-29 00:00:00", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31"}
+    texts = {
+        "", "2024", " 2024-02-29 00:00:00", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31"
+    }
     for first, second in itertools.combinations(range(11), 2):
         for one, other in itertools.product(("", *"019-+ T\t\x7fé٣"), repeat=2):
             letters = list("2024-01-12x")
@@ -71,10 +75,14 @@ def test_codes_lose_spaces_but_not_tabs(apply):
 
 def test_calendar_uses_iso_weeks_within_plain_years(spark):
     def described(day):
-        return tuple(spark.range(1).selectExpr(*calendar_attributes(f"DATE '{day}'").values()).first())
+        return tuple(
+            spark.range(1).selectExpr(*calendar_attributes(f"DATE '{day}'").values()).first()
+        )
 
     assert described("2023-01-01") == (2023, 1, 1, "January  ", 52, 0, "Sunday   ", True, "2023-01")
-    assert described("2024-12-30") == (2024, 4, 12, "December ", 1, 1, "Monday   ", False, "2024-12")
+    assert described("2024-12-30") == (
+        2024, 4, 12, "December ", 1, 1, "Monday   ", False, "2024-12"
+    )
 
 
 def test_an_hour_that_local_clocks_skip_keeps_its_place(spark):
@@ -101,14 +109,19 @@ def test_csv_fields_keep_blank_apart_from_null_and_refuse_bad_quotes(apply):
         '"': None,
     }
     written = csv_fields.leading_fields("x")
-    read = f"CASE WHEN {csv_fields.is_well_quoted('x', written)} THEN {csv_fields.field_values(written)} END"
+    is_whole = csv_fields.is_well_quoted("x", written)
+    read = f"CASE WHEN {is_whole} THEN {csv_fields.field_values(written)} END"
     assert apply(read, expected) == expected
 
 
 @pytest.mark.parametrize(
     ("data_type", "fit", "unfit"),
     [
-        (INT, {"+7": 7, "-2147483648": -(2**31), "007": 7}, ["2147483648", "1.0", " 1", "1\n", "", "1e3"]),
+        (
+            INT,
+            {"+7": 7, "-2147483648": -(2**31), "007": 7},
+            ["2147483648", "1.0", " 1", "1\n", "", "1e3"],
+        ),
         (
             DECIMAL,
             {"-1.23455": Decimal("-1.2346"), ".5": Decimal("0.5"), "9" * 14: Decimal("9" * 14)},
@@ -118,4 +131,6 @@ def test_csv_fields_keep_blank_apart_from_null_and_refuse_bad_quotes(apply):
     ],
 )
 def test_csv_values_must_be_plainly_written(apply, data_type, fit, unfit):
-    assert apply(csv_fields.typed_value("x", data_type), [*fit, *unfit]) == fit | dict.fromkeys(unfit)
+    assert apply(
+        csv_fields.typed_value("x", data_type), [*fit, *unfit]
+    ) == fit | dict.fromkeys(unfit)

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from freightloom.models import jobs, segments
@@ -22,7 +21,10 @@ def area_under_roc(labels, scores):
 
 @pytest.mark.parametrize(
     ("job", "stored", "floor"),
-    [(jobs.late_delivery_model, "late_probabilities", 0.75), (jobs.stockout_risk_model, "stockout_probabilities", 0.95)],
+    [
+        (jobs.late_delivery_model, "late_probabilities", 0.75),
+        (jobs.stockout_risk_model, "stockout_probabilities", 0.95),
+    ],
 )
 def test_classifiers_rank_held_out_rows_well(spark, medium_dir, tmp_path, job, stored, floor):
     scored = job(spark, medium_dir, tmp_path).toPandas()
@@ -30,14 +32,21 @@ def test_classifiers_rank_held_out_rows_well(spark, medium_dir, tmp_path, job, s
     area = area_under_roc(labels, probabilities)
     assert area >= floor
     assert probabilities.between(0, 1).all()
-    assert Store(spark, tmp_path)[f"{stored}_summary"].first().area_under_roc == pytest.approx(area, abs=0.005)
+    assert Store(spark, tmp_path)[f"{stored}_summary"].first().area_under_roc == pytest.approx(
+        area, abs=0.005
+    )
 
 
 def test_transit_predictions_beat_the_promises(spark, medium_dir, tmp_path):
     scored = jobs.transit_time_model(spark, medium_dir, tmp_path).toPandas()
-    errors = [(scored[guess] - scored.actual_days).abs().mean() for guess in ("predicted_days", "contract_days")]
+    errors = [
+        (scored[guess] - scored.actual_days).abs().mean()
+        for guess in ("predicted_days", "contract_days")
+    ]
     assert errors[0] <= 0.85 * errors[1]
-    assert Store(spark, tmp_path)["transit_predictions_summary"].first()[1:] == pytest.approx(errors)
+    assert Store(spark, tmp_path)["transit_predictions_summary"].first()[1:] == pytest.approx(
+        errors
+    )
 
 
 def test_forecasts_beat_the_naive_ones_without_bias(spark, medium_dir, tmp_path):
@@ -48,7 +57,9 @@ def test_forecasts_beat_the_naive_ones_without_bias(spark, medium_dir, tmp_path)
     )
     assert model <= 0.95 * naive
     assert 0.75 <= found.forecast_units.sum() / found.actual_units.sum() <= 1.33
-    assert Store(spark, tmp_path)["demand_forecasts_summary"].first()[1:3] == pytest.approx((model, naive))
+    assert Store(spark, tmp_path)["demand_forecasts_summary"].first()[1:3] == pytest.approx(
+        (model, naive)
+    )
 
 
 def test_segments_are_tight(spark, medium_dir, tmp_path):
@@ -66,7 +77,9 @@ def test_segments_are_tight(spark, medium_dir, tmp_path):
 @pytest.mark.parametrize("risks", [[5], [5, 5, 9], [0] * 300 + [1, 2, 100]])
 def test_equal_points_share_a_segment_and_no_segment_is_empty(spark, risks):
     records = table(" ".join(segments.TRAITS), *((0.1, 0.0, 0.3, risk) for risk in risks))
-    suppliers = literal_rows(spark, records, ", ".join(f"{name} double" for name in segments.TRAITS))
+    suppliers = literal_rows(
+        spark, records, ", ".join(f"{name} double" for name in segments.TRAITS)
+    )
     found = set(values(segments.assign_segments(suppliers), "risk_score", "segment"))
     assert sorted(segment for _, segment in found) == list(range(len(set(risks))))
 
@@ -92,19 +105,44 @@ def test_every_due_row_gets_a_sound_prediction(spark, request, data, job, predic
 @pytest.mark.parametrize(
     ("job", "name", "date_column", "since", "altered", "compared"),
     [
-        (jobs.late_delivery_model, "raw_orders", "order_date", "2025", "actual_delivery_date", "true"),
-        (jobs.transit_time_model, "raw_orders", "order_date", "2025", "actual_delivery_date", "true"),
+        (
+            jobs.late_delivery_model,
+            "raw_orders",
+            "order_date",
+            "2025",
+            "actual_delivery_date",
+            "true",
+        ),
+        (
+            jobs.transit_time_model,
+            "raw_orders",
+            "order_date",
+            "2025",
+            "actual_delivery_date",
+            "true",
+        ),
         (jobs.demand_forecast, "raw_orders", "order_date", "2025-12", "quantity_ordered", "true"),
-        (jobs.stockout_risk_model, "raw_inventory", "snapshot_date", "2025-07", "stock_on_hand", "month(snapshot_date) < 7"),
+        (
+            jobs.stockout_risk_model,
+            "raw_inventory",
+            "snapshot_date",
+            "2025-07",
+            "stock_on_hand",
+            "month(snapshot_date) < 7",
+        ),
     ],
 )
-def test_the_future_changes_no_prediction(spark, medium_dir, tmp_path, job, name, date_column, since, altered, compared):
+def test_the_future_changes_no_prediction(
+    spark, medium_dir, tmp_path, job, name, date_column, since, altered, compared
+):
     for other in {"raw_products", "raw_suppliers", "raw_orders", "raw_inventory"} - {name}:
         (tmp_path / f"{other}.parquet").symlink_to(f"{medium_dir}/{other}.parquet")
     rows = spark.read.parquet(f"{medium_dir}/{name}.parquet")
     outcome = "'2024-06-01'" if altered.endswith("_date") else "0"
     changed = f"if(trim({date_column}) >= '{since}', {outcome}, {altered}) AS {altered}"
-    rows.selectExpr(*(changed if c == altered else c for c in rows.columns)).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows.selectExpr(*(changed if c == altered else c for c in rows.columns)).write.parquet(
+        f"{tmp_path}/{name}.parquet"
+    )
 
     def predictions(folder):
         found = job(spark, str(folder)).where(compared)

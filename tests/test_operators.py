@@ -54,7 +54,9 @@ def groups(records):
 
 def test_keep_first_with_and_without_a_sort(rows, groups):
     assert_same_rows(keep_first(rows, ["k"], ["seq"]).collect(), (g[0] for g in groups.values()))
-    assert_same_rows(keep_first(rows, ["k"], ["seq DESC"]).collect(), (g[-1] for g in groups.values()))
+    assert_same_rows(
+        keep_first(rows, ["k"], ["seq DESC"]).collect(), (g[-1] for g in groups.values())
+    )
     numbers = rows.selectExpr("k", "seq", "if(n > 2, n, NULL) AS n")
     firsts = ((k, seq, n if n > 2 else None) for (k, seq, n, _), *_ in groups.values())
     assert_same_rows(keep_first(numbers, ["k"], ["seq"]).collect(), firsts)
@@ -78,7 +80,9 @@ def test_running_totals_cross_block_borders(rows, groups, many_tasks, cut):
 def test_pareto_ranks_a_whole_table_with_many_ties(rows, records, many_tasks):
     ranking = sorted(records, key=lambda record: (-record[2], record[1]))
     totals = list(itertools.accumulate(record[2] for record in ranking))
-    expected = [(*record, place + 1, totals[place], totals[-1]) for place, record in enumerate(ranking)]
+    expected = [
+        (*record, place + 1, totals[place], totals[-1]) for place, record in enumerate(ranking)
+    ]
     assert_same_rows(ordered.pareto(rows, [], "n", "seq").collect(), expected)
 
 
@@ -94,7 +98,9 @@ def test_value_runs_are_joined_up_across_blocks(rows, groups, bits):
     for key, group in groups.items():
         runs = [list(run) for _, run in itertools.groupby(group, key=lambda record: record[3])]
         starts = [run[0][1] for run in runs] + [None]
-        expected += [(key, n + 1, run[0][3], len(run), *starts[n : n + 2]) for n, run in enumerate(runs)]
+        expected += [
+            (key, n + 1, run[0][3], len(run), *starts[n : n + 2]) for n, run in enumerate(runs)
+        ]
     blocks = ordered.sequence_blocks(rows, ["seq"], bits)
     assert_same_rows(ordered.value_runs(blocks, ["k"], ["seq"], "label").collect(), expected)
 
@@ -131,11 +137,20 @@ def test_orphans_follow_the_rules_of_not_in(frame, master, strict, kept):
 
 @pytest.mark.parametrize(
     ("known", "fallback", "filled"),
-    [([2, 3], None, 2), ([3, 4], None, 4), ([-2, -3], 0, -2), ([1, 1, 9], None, 1), ([], None, None), ([], 0, 0)],
+    [
+        ([2, 3], None, 2),
+        ([3, 4], None, 4),
+        ([-2, -3], 0, -2),
+        ([1, 1, 9], None, 1),
+        ([], None, None),
+        ([], 0, 0),
+    ],
 )
 def test_the_imputed_median_is_exact_and_goes_half_to_even(frame, known, fallback, filled):
     days = frame("wanted boolean, days int", (True, None), *((False, value) for value in known))
-    assert values(impute_median(days, "days", fallback=fallback).where("wanted"), "days") == [(filled,)]
+    assert values(
+        impute_median(days, "days", fallback=fallback).where("wanted"), "days"
+    ) == [(filled,)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_loner(frame):
@@ -148,21 +163,29 @@ def test_components_of_a_long_chain_a_star_and_a_loner(frame):
 
 
 @pytest.mark.parametrize("limit_threshold", ["1000", "1"])
-def test_a_stratified_sample_is_exact_in_size_and_repeatable(rows, groups, settings, limit_threshold):
+def test_a_stratified_sample_is_exact_in_size_and_repeatable(
+    rows, groups, settings, limit_threshold
+):
     settings({"spark.sql.optimizer.windowGroupLimitThreshold": limit_threshold})
     drawn = stratified_sample(rows, ["k"], "seq", 25, seed=4).collect()
     assert Counter(row.k for row in drawn) == {k: min(len(g), 25) for k, g in groups.items()}
     assert sum(row.sample_weight for row in drawn) == pytest.approx(600)
-    assert_same_rows(stratified_sample(rows.repartition(2), ["k"], "seq", 25, seed=4).collect(), drawn)
+    assert_same_rows(
+        stratified_sample(rows.repartition(2), ["k"], "seq", 25, seed=4).collect(), drawn
+    )
     assert set(stratified_sample(rows, ["k"], "seq", 25, seed=5).collect()) != set(drawn)
 
 
 def test_batches_are_consecutive_and_of_similar_size(rows):
-    batches = [batch for _, batch in values(rows.withColumn("b", batch_number(rows, "seq", 3)), "seq", "b")]
+    batches = [
+        batch for _, batch in values(rows.withColumn("b", batch_number(rows, "seq", 3)), "seq", "b")
+    ]
     assert batches == sorted(batches)
     assert all(170 <= batches.count(batch) <= 230 for batch in range(3))
 
 
 def test_tables_are_appended_by_column_name(frame):
     tables = {"old": frame("a int, b int", (1, 2), (1, 2)), "new": frame("c int, a int", (3, 4))}
-    assert values(combine_labelled(tables, "t")) == [("new", 4, None, 3), *[("old", 1, 2, None)] * 2]
+    assert values(combine_labelled(tables, "t")) == [
+        ("new", 4, None, 3), *[("old", 1, 2, None)] * 2
+    ]

@@ -13,16 +13,31 @@ from tests.rows import table, values
 def test_empty_tables_still_list_every_rule_and_column(spark, empty_dir):
     rules = jobs.validate_source_tables(spark, empty_dir, strict=True)
     assert values(rules, "failed_rows", "first_load_seq", "blocking") == [(0, None, False)] * 47
-    profile = values(jobs.profile_source_columns(spark, empty_dir).drop("table_name", "column_name"))
+    profile = values(
+        jobs.profile_source_columns(spark, empty_dir).drop("table_name", "column_name")
+    )
     assert len(profile) == 55
     assert set(profile) == {(0, 0, 0, 0, 0, None), (0, 0, 0, None, None, None)}
 
 
-def test_a_strict_run_fails_on_an_unreadable_date_but_keeps_the_evidence(spark, tmp_path, inputs_of):
-    incidents = table("incident_id order_id incident_date", ("I1", "O1", "2025-01-01"), ("I2", " ", "TBD"))
-    with pytest.raises(ValidationFailed, match="raw_incidents.incident_date is unreadable in 1 rows"):
-        jobs.validate_source_tables(spark, inputs_of(raw_incidents=incidents).folder, tmp_path, strict=True)
-    assert values(Store(spark, tmp_path)["raw_incidents_violations"], "incident_id", "column_name", "rule_name") == [
+def test_a_strict_run_fails_on_an_unreadable_date_but_keeps_the_evidence(
+    spark, tmp_path, inputs_of
+):
+    incidents = table(
+        "incident_id order_id incident_date", ("I1", "O1", "2025-01-01"), ("I2", " ", "TBD")
+    )
+    with pytest.raises(
+        ValidationFailed, match="raw_incidents.incident_date is unreadable in 1 rows"
+    ):
+        jobs.validate_source_tables(
+            spark, inputs_of(raw_incidents=incidents).folder, tmp_path, strict=True
+        )
+    assert values(
+        Store(spark, tmp_path)["raw_incidents_violations"],
+        "incident_id",
+        "column_name",
+        "rule_name",
+    ) == [
         ("I2", "incident_date", "unreadable"),
         ("I2", "order_id", "missing"),
     ]

@@ -37,19 +37,28 @@ def eager_skew_handling(settings):
 
 
 def test_a_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, eager_skew_handling):
-    rows = spark.range(60_000).selectExpr("if(id < 20000, 0, id) AS k", "md5(string(id)) AS payload")
+    rows = spark.range(60_000).selectExpr(
+        "if(id < 20000, 0, id) AS k", "md5(string(id)) AS payload"
+    )
     rows = rows.repartition(8, "payload").sortWithinPartitions("payload").dropDuplicates()
     master = spark.range(60_000).selectExpr("id DIV 50 AS k").groupBy("k").count()
     assert "skew=true" not in executed_plan(rows.join(master, "k", "left"))
     assert "skew=true" in executed_plan(lookup(rows, master, ["k"]))
 
 
-def test_every_master_and_stock_join_of_the_fact_splits_a_hot_key(spark, medium_dir, eager_skew_handling):
+def test_every_master_and_stock_join_of_the_fact_splits_a_hot_key(
+    spark, medium_dir, eager_skew_handling
+):
     inputs = InputTables(spark, medium_dir)
-    hot = {"product_id": "'PRD-00000042'", "supplier_id": "'SUP-0000017'", "order_date": "'2024-03-05'"}
+    hot = {
+        "product_id": "'PRD-00000042'", "supplier_id": "'SUP-0000017'", "order_date": "'2024-03-05'"
+    }
     orders = inputs["raw_orders"]
     skewed = orders.selectExpr(
-        *(f"if(load_seq < 8000, {hot[name]}, {name}) AS {name}" if name in hot else name for name in orders.columns)
+        *(
+            f"if(load_seq < 8000, {hot[name]}, {name}) AS {name}" if name in hot else name
+            for name in orders.columns
+        )
     )
     plan = executed_plan(Warehouse({**inputs, "raw_orders": skewed}).fact)
     assert plan.count("skew=true") == 3
@@ -78,7 +87,9 @@ def test_a_stored_star_joins_only_the_dimensions_asked_for(star):
 def test_date_filters_open_only_their_months(star):
     fact = star.tables[FACT]
     assert files_read(fact, FACT) == 36
-    assert files_read(layout.between_dates(fact, "date_sk", date(2024, 1, 31), date(2024, 3, 1)), FACT) == 3
+    assert files_read(
+        layout.between_dates(fact, "date_sk", date(2024, 1, 31), date(2024, 3, 1)), FACT
+    ) == 3
     assert files_read(evaluate(star, ["fact_rows"], slicers={"calendar_year": [2024]}), FACT) == 12
 
 

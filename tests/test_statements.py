@@ -22,6 +22,8 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), statement(name), empty_dir)
 
 
-@pytest.mark.parametrize("name", ["fact_supply_chain", "dim_products", "dim_suppliers", "kpi_slicer_cube"])
+@pytest.mark.parametrize(
+    "name", ["fact_supply_chain", "dim_products", "dim_suppliers", "kpi_slicer_cube"]
+)
 def test_on_sample_data_without_broadcasts(spark, small_dir, many_tasks, name):
     assert_matches_sql(JOBS[name](spark, small_dir), statement(name), small_dir)

@@ -33,7 +33,9 @@ def test_written_tables_stay_hidden_until_they_are_published_together(spark, tmp
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     store = Store(spark, tmp_path).save(a=spark.range(1))
     with pytest.raises(PySparkException):
-        store.save(a=spark.range(5), b=spark.range(1).selectExpr("int(raise_error(string(id))) AS n"))
+        store.save(
+            a=spark.range(5), b=spark.range(1).selectExpr("int(raise_error(string(id))) AS n")
+        )
     assert list(Store(spark, tmp_path)) == ["a"]
     assert Store(spark, tmp_path)["a"].count() == 1
 
@@ -51,19 +53,29 @@ def test_partitions_are_replaced_cleared_or_left_alone(spark, tmp_path):
         rows = spark.sql(f"SELECT explode(array({', '.join(dates)})) AS day, {version} AS version")
         return layout.by_month(rows, "day")
 
-    store = Store(spark, tmp_path).save(t=days(1, "DATE '2025-01-05'", "DATE '2025-02-05'", "DATE '2025-03-05'", "NULL"))
+    store = Store(spark, tmp_path).save(
+        t=days(1, "DATE '2025-01-05'", "DATE '2025-02-05'", "DATE '2025-03-05'", "NULL")
+    )
     before = files_under(tmp_path)
     fresh = store.write("t", days(2, "DATE '2025-02-09'"))
     store.publish([store.with_partitions(fresh, ["2025-02", "2025-03"])])
-    assert values(store["t"], layout.MONTH, "version") == [(None, 1), ("2025-01", 1), ("2025-02", 2)]
+    assert values(store["t"], layout.MONTH, "version") == [
+        (None, 1), ("2025-01", 1), ("2025-02", 2)
+    ]
     assert before.items() <= files_under(tmp_path).items()
 
 
 def test_a_backup_is_written_once(spark, tmp_path, awkward_inputs):
     products = awkward_inputs["raw_products"]
-    Store(spark, tmp_path).write(backups.backup_name("raw_products"), products.where("unit_cost > 50"))
-    assert backups.backup_tables(Store(spark, tmp_path), {"raw_products": products}) == ["raw_products"]
-    assert backups.backup_tables(Store(spark, tmp_path), {"raw_products": products.where("false")}) == []
+    Store(spark, tmp_path).write(
+        backups.backup_name("raw_products"), products.where("unit_cost > 50")
+    )
+    assert backups.backup_tables(
+        Store(spark, tmp_path), {"raw_products": products}
+    ) == ["raw_products"]
+    assert backups.backup_tables(
+        Store(spark, tmp_path), {"raw_products": products.where("false")}
+    ) == []
     assert_same_tables(backups.read_backup(Store(spark, tmp_path), "raw_products"), products)
 
 
@@ -117,7 +129,9 @@ def test_a_database_filters_dates_itself_and_loses_no_row(spark, awkward_dir, se
     Database(url).create_table("orders", orders, {"customs_clearance_status": "VARCHAR(40)"})
     expected = orders.where(layout.is_between("order_date", first, last)).collect()
     for connections in (1, 5):
-        found = Database(url, connections=connections).read_dates(spark, "orders", "order_date", first, last)
+        found = Database(url, connections=connections).read_dates(
+            spark, "orders", "order_date", first, last
+        )
         assert_same_rows(found.collect(), expected)
         assert f"numPartitions={connections}" in executed_plan(found)
         assert "*LessThanOrEqual(order_date,2025-11-03)" in executed_plan(found)

@@ -25,7 +25,9 @@ WAVES = ((0, 0.5), (0.5, 0.6), (0.6, 1))
 @pytest.fixture
 def land(tmp_path, awkward_tables):
     def land_wave(name, wave):
-        records = sorted(awkward_tables[name], key=lambda row: row.get("received_at") or row["load_seq"])
+        records = sorted(
+            awkward_tables[name], key=lambda row: row.get("received_at") or row["load_seq"]
+        )
         first, last = (int(share * len(records)) for share in WAVES[wave])
         write_table(tmp_path / "landing" / name / f"{wave}.parquet", name, records[first:last])
         return tmp_path / "landing"
@@ -57,14 +59,21 @@ def merged(warehouse, awkward_inputs):
 
 
 def test_fact_rows(replay, warehouse):
-    assert_same_tables(replay(partial(FactRows, warehouse=warehouse), "raw_orders").result(), warehouse.fact)
+    assert_same_tables(
+        replay(partial(FactRows, warehouse=warehouse), "raw_orders").result(), warehouse.fact
+    )
 
 
 def test_reorder_alerts(replay, warehouse):
     positions = (
         stock.identified(warehouse.inventory)
         .join(warehouse.products.select("product_id", "reorder_point"), "product_id")
-        .selectExpr("product_id", "snapshot_date", f"{stock.POSITION_UNITS} AS position_units", "reorder_point")
+        .selectExpr(
+            "product_id",
+            "snapshot_date",
+            f"{stock.POSITION_UNITS} AS position_units",
+            "reorder_point",
+        )
     )
     job = replay(partial(ReorderAlerts, warehouse=warehouse), "raw_inventory")
     assert_same_tables(job.result(), stock.reorder_alerts(positions))
@@ -73,7 +82,9 @@ def test_reorder_alerts(replay, warehouse):
 def test_incident_match(replay, warehouse):
     job = replay(IncidentMatch, "raw_orders", "raw_incidents")
     job.close()
-    orders = {row.order_id: row for row in warehouse.order_versions.collect() if row.order_id is not None}
+    orders = {
+        row.order_id: row for row in warehouse.order_versions.collect() if row.order_id is not None
+    }
     expected = []
     for incident in warehouse.incidents.collect():
         order = orders.get(incident.order_id)
@@ -81,12 +92,18 @@ def test_incident_match(replay, warehouse):
         days = (incident.incident_date - order.order_date).days if dated else -1
         match = (True, order.supplier_id, days) if 0 <= days <= 90 else (False, None, None)
         expected.append((incident.load_seq, *match))
-    assert_same_rows(values(job.result(), "load_seq", "matched", "supplier_id", "days_after_order"), expected)
-    assert 0 < job.store[job.UNMATCHED].count() == sum(not row[1] for row in expected) < len(expected)
+    assert_same_rows(
+        values(job.result(), "load_seq", "matched", "supplier_id", "days_after_order"), expected
+    )
+    assert 0 < job.store[job.UNMATCHED].count() == sum(
+        not row[1] for row in expected
+    ) < len(expected)
 
 
 def test_active_orders(replay, warehouse, merged):
-    found = replay(partial(ActiveOrders, warehouse=warehouse), "order_changes").result().drop("days_overdue")
+    found = replay(
+        partial(ActiveOrders, warehouse=warehouse), "order_changes"
+    ).result().drop("days_overdue")
     assert_same_tables(found, merged.orders.where(IS_ACTIVE).select(found.columns))
 
 
@@ -109,7 +126,9 @@ def hourly_by_hand(log):
 
 
 def test_hourly_activity(replay, awkward_tables):
-    job, expected = replay(HourlyActivity, "order_changes"), hourly_by_hand(awkward_tables["order_changes"])
+    job, expected = replay(HourlyActivity, "order_changes"), hourly_by_hand(
+        awkward_tables["order_changes"]
+    )
     assert_same_rows(job.result().collect(), expected)
     assert job.store[job.LATE].count() == sum(row[-1] for row in expected)
 

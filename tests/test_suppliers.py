@@ -15,20 +15,35 @@ def solved_exposure(links, spread):
     units = links.pivot(index="supplier_id", columns="product_id", values="units").fillna(0)
     own = (links.groupby("supplier_id").risk_score.max() / 100).fillna(0.5)[units.index]
     mixing = units.div(units.sum(axis=1), axis=0).to_numpy() @ (units / units.sum()).to_numpy().T
-    return dict(zip(units.index, np.linalg.solve(np.eye(len(own)) - spread * mixing, (1 - spread) * own)))
+    return dict(
+        zip(units.index, np.linalg.solve(np.eye(len(own)) - spread * mixing, (1 - spread) * own))
+    )
 
 
 def test_risk_exposure_solves_its_equations(spark, awkward_dir):
-    links = sourcing.supply_links(Warehouse.open(spark, awkward_dir).dated_orders("risk_score"), "risk_score")
-    found = {row.supplier_id: row.exposure for row in jobs.network_risk_exposure(spark, awkward_dir).collect()}
+    links = sourcing.supply_links(
+        Warehouse.open(spark, awkward_dir).dated_orders("risk_score"), "risk_score"
+    )
+    found = {
+        row.supplier_id: row.exposure
+        for row in jobs.network_risk_exposure(spark, awkward_dir).collect()
+    }
     assert found == pytest.approx(solved_exposure(links, 0.5), abs=1e-6)
 
 
 def test_risk_spreads_along_a_chain_but_not_to_a_sole_source(spark):
-    chain = [(f"S{n}", f"P{n + step}", 10**step, 100 if n == 0 else 0) for n in range(12) for step in (0, 1)]
+    chain = [
+        (f"S{n}", f"P{n + step}", 10**step, 100 if n == 0 else 0)
+        for n in range(12)
+        for step in (0, 1)
+    ]
     records = table("supplier_id product_id units risk_score", *chain, ("alone", "own", 5, None))
-    links = literal_rows(spark, records, "supplier_id string, product_id string, units bigint, risk_score int")
-    found = {row.supplier_id: row.exposure for row in network.risk_exposure(links, spread=0.8).collect()}
+    links = literal_rows(
+        spark, records, "supplier_id string, product_id string, units bigint, risk_score int"
+    )
+    found = {
+        row.supplier_id: row.exposure for row in network.risk_exposure(links, spread=0.8).collect()
+    }
     assert found == pytest.approx(solved_exposure(links, 0.8), abs=1e-6)
     assert found["alone"] == 0.5
 
@@ -45,7 +60,15 @@ def test_resilience_rewards_absorbing_disruptions_and_recovering_fast(spark, inp
         return table(
             columns,
             *(
-                (f"{supplier}{actual}", "P", supplier, "2025-01-01", f"2025-01-{due}", f"2025-01-{actual}", customs)
+                (
+                    f"{supplier}{actual}",
+                    "P",
+                    supplier,
+                    "2025-01-01",
+                    f"2025-01-{due}",
+                    f"2025-01-{actual}",
+                    customs,
+                )
                 for due, actual, customs in outcomes
             ),
         )
@@ -57,16 +80,27 @@ def test_resilience_rewards_absorbing_disruptions_and_recovering_fast(spark, inp
             *deliveries("firm", (10, 10, "delayed"), (12, 12, None), (30, 30, None)),
             *deliveries("frail", (10, 16, None), (12, 18, None), (30, 30, None)),
         ],
-        raw_incidents=table("incident_id order_id financial_loss_amount", ("1", "frail16", 70), ("2", "frail16", -5)),
+        raw_incidents=table(
+            "incident_id order_id financial_loss_amount", ("1", "frail16", 70), ("2", "frail16", -5)
+        ),
+    )
+    found = {
+        row.supplier_id: row
+        for row in jobs.supplier_resilience_features(spark, inputs.folder).collect()
+    }
+    record = (
+        "order_count",
+        "disrupted_orders",
+        "incident_loss",
+        "on_time_rate_when_disrupted",
+        "mean_recovery_days",
     )
-    found = {row.supplier_id: row for row in jobs.supplier_resilience_features(spark, inputs.folder).collect()}
-    record = ("order_count", "disrupted_orders", "incident_loss", "on_time_rate_when_disrupted", "mean_recovery_days")
     assert {name: tuple(row[column] for column in record) for name, row in found.items()} == {
         "firm": (3, 1, 0, 1, 2),
         "frail": (3, 1, 70, 0, 14),
         "new": (0, 0, 0, None, None),
     }
-    assert found["firm"].resilience_score > found["new"].resilience_score > found["frail"].resilience_score
+    assert sorted(found, key=lambda name: found[name].resilience_score) == ["frail", "new", "firm"]
     typical = 0.25 * (2 / 3) + 0.3 * 0.5 + 0.3 * 0.5 ** (8 / 14) + 0.15 * 0.6
     assert found["new"].resilience_score == pytest.approx(100 * typical)
 

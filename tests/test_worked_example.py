@@ -97,7 +97,12 @@ def test_products(warehouse):
 
 def test_suppliers(warehouse):
     columns = ("supplier_id", "supplier_country", "supplier_city", "supplier_rating", "risk_score")
-    filled = ("lead_time_variance_days", "minimum_order_quantity", "left(risk_category, 3)", "supplier_tier")
+    filled = (
+        "lead_time_variance_days",
+        "minimum_order_quantity",
+        "left(risk_category, 3)",
+        "supplier_tier",
+    )
     assert values(warehouse.dim_suppliers, *columns, *filled) == [
         ("V1", "AR", "Kell'S Point", 3, 25, 2, 100, "Low", "Elite Gold Vendor"),
         ("V2", "BE", "Mira", None, 50, 3, 0, "Med", "Restricted Bronze Vendor"),
@@ -108,12 +113,12 @@ def test_suppliers(warehouse):
 def test_fact(warehouse):
     found = values(
         warehouse.fact,
-        *("order_id", "day(promised_delivery_date)", "day(actual_delivery_date)"),
-        *("quantity_damaged", "shipping_cost", "cost_of_goods_sold", "gross_expected_revenue"),
-        *("warehouse_backlog_volume", "net_perfect_fulfillment_volume"),
-        *("actual_transit_duration_days", "contractual_transit_duration_days"),
-        *("binary_is_on_time", "binary_contains_damage", "binary_customs_disrupted"),
-        *("snapshot_stock_on_hand", "disruption_financial_loss", "disruption_severity_index"),
+        "order_id", "day(promised_delivery_date)", "day(actual_delivery_date)",
+        "quantity_damaged", "shipping_cost", "cost_of_goods_sold", "gross_expected_revenue",
+        "warehouse_backlog_volume", "net_perfect_fulfillment_volume",
+        "actual_transit_duration_days", "contractual_transit_duration_days",
+        "binary_is_on_time", "binary_contains_damage", "binary_customs_disrupted",
+        "snapshot_stock_on_hand", "disruption_financial_loss", "disruption_severity_index",
     )
     assert found == [
         ("O1", 5, 5, 0, 10, 1000, 1400, 0, 0, 4, 4, 1, 0, 0, 0, 0, "no_incident"),
@@ -134,7 +139,9 @@ def test_order_grain(warehouse):
 
 def test_calendar_audit_and_active_orders(warehouse):
     assert values(warehouse.dim_date, "date_sk") == [(date(2024, 1, day),) for day in range(1, 8)]
-    assert values(orphan_audit(warehouse.fact, warehouse.dimension_tables())) == [(6, 1, 0, 0, False)]
+    assert values(orphan_audit(warehouse.fact, warehouse.dimension_tables())) == [
+        (6, 1, 0, 0, False)
+    ]
     assert values(warehouse.orders.where(IS_ACTIVE), "order_id") == [("O3",)]
 
 
@@ -161,7 +168,10 @@ def test_the_ten_measures(warehouse):
         ({"supplier_country": ["BE"]}, (10, 0.5, "🔴 HIGH ALERT")),
         ({"supplier_country": []}, (None, None, "⚪ EXCELLENT OPTIMAL STATE")),
         ({"calendar_year": [2024], "order_status": ["pending"]}, (5, 0.375, "🟢 STABLE")),
-        ({"product_category": ["tv"], "disruption_root_cause": ["weather"]}, (4, 0.375, "🟢 STABLE")),
+        (
+            {"product_category": ["tv"], "disruption_root_cause": ["weather"]},
+            (4, 0.375, "🟢 STABLE"),
+        ),
     ],
 )
 def test_only_supplier_slicers_reach_the_risk_index(warehouse, slicers, expected):
@@ -186,13 +196,17 @@ def test_the_variants_of_the_date_repair(derived):
 
 def test_class_limits_are_exact(spark):
     def initials(rule, *cases):
-        return "".join(label[0] for label in spark.range(1).selectExpr(*(rule(*c) for c in cases)).first())
+        return "".join(
+            label[0] for label in spark.range(1).selectExpr(*(rule(*c) for c in cases)).first()
+        )
 
     def each(*numbers):
         return [(Decimal(number),) for number in numbers]
 
     assert initials(dimensions.price_tier, *each("49.99", "50", "249.99", "250")) == "BMMP"
     assert initials(dimensions.risk_category, *each(25, 26, 65, 66), ("NULL",)) == "LMMHH"
-    assert initials(dimensions.supplier_tier, (24, 25), (959, 1000), (22, 25), (879, 1000)) == "ESSR"
+    assert initials(
+        dimensions.supplier_tier, (24, 25), (959, 1000), (22, 25), (879, 1000)
+    ) == "ESSR"
     markups = [("0.14", "0.10"), ("0.1401", "0.10"), (115, 100), ("115.01", 100), (9, 0)]
     assert initials(dimensions.margin_category, *markups) == "MHLML"
