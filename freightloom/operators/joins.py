@@ -15,6 +15,12 @@ MAX_SLICES = 4096
 _KNOWN = "true AS _known"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer puts the table's size within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

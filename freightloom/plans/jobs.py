@@ -78,9 +78,8 @@ def gated_release(
     By default the safe, strict star goes live first, and the fuller one replaces it if it can.
     """
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    for candidate in candidates:
-        warehouse = Warehouse(inputs, strict=CANDIDATE_IS_STRICT[candidate])
-        release.offer_release(store, candidate, warehouse)
+    stars = {name: Warehouse(inputs, strict=CANDIDATE_IS_STRICT[name]) for name in candidates}
+    release.offer_releases(store, stars)
     return release.decisions(store).drop("counts_match")
 
 
@@ -92,10 +91,9 @@ def write_partitioned_tables(
     Returns the size, dates and distinct join keys of each stored partition.
     """
     warehouse = Warehouse.open(spark, input_dir)
+    orders = layout.with_bloom_filter(warehouse.orders, "supplier_id")
     store = Store(spark, output_dir).save(
-        clean_orders=layout.by_month(
-            warehouse.orders, "order_date", ["product_id", "supplier_id", "load_seq"]
-        ),
+        clean_orders=layout.by_month(orders, "order_date", ["product_id", "load_seq"]),
         clean_inventory=layout.by_month(
             warehouse.inventory, "snapshot_date", ["product_id", "snapshot_date"]
         ),

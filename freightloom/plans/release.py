@@ -1,15 +1,18 @@
 """Releasing a star only after it has passed its checks."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import named
 from freightloom.operators.frames import literal_rows
 from freightloom.session import run_together
-from freightloom.sources.store import Store
+from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse import audit
 from freightloom.warehouse.fact import FACT, ROW_WEIGHT
 from freightloom.warehouse.star import write_star
-from freightloom.warehouse.tables import Warehouse
+from freightloom.warehouse.tables import DIMENSIONS, Warehouse
 
 DECISIONS = "release_decisions"
 _DECISION_COLUMNS = """attempt int, candidate string, fact_row_count bigint,
@@ -17,35 +20,19 @@ _DECISION_COLUMNS = """attempt int, candidate string, fact_row_count bigint,
     counts_match boolean, published boolean, live_release string, live_fact_rows bigint"""
 
 
-def offer_release(store: Store, candidate: str, warehouse: Warehouse) -> bool:
-    """Write the warehouse's star, and publish it if it is complete and has no orphan at all.
+def offer_releases(store: Store, candidates: Mapping[str, Warehouse]) -> list[str]:
+    """Publish each candidate's star in turn, if it is complete and has no orphan at all.
 
     Readers switch to all four tables at once, or keep the previous release. Either way the
-    decision is recorded. Returns whether the candidate was published.
+    decision is recorded. Returns the names of the candidates that were published.
     """
-    spark = store.spark
-    first = run_together(
-        spark,
-        {
-            "written": lambda: write_star(store, warehouse),
-            "expected": lambda: _expected_sizes(warehouse),
-        },
-    )
-    star = store.read_all(first["written"])
-    found = run_together(
-        spark,
-        {
-            "sizes": lambda: dict(audit.row_counts(star).collect()),
-            "audit": lambda: audit.orphan_audit(star[FACT], star).first().asDict(),
-        },
-    )
-    counts_match = found["sizes"] == first["expected"]
-    published = counts_match and found["audit"]["passed"]
-    if published:
-        store.publish(first["written"].values(), candidate=candidate)
-    _record(
-        store, candidate=candidate, counts_match=counts_match, published=published, **found["audit"]
-    )
+    trials = {name: partial(_write_and_check, store, star) for name, star in candidates.items()}
+    published = []
+    for name, (tables, findings) in run_together(store.spark, trials).items():
+        if findings["counts_match"] and findings["passed"]:
+            store.publish(tables, candidate=name)
+            published.append(name)
+        _record(store, candidate=name, published=name in published, **findings)
     return published
 
 
@@ -54,6 +41,22 @@ def decisions(store: Store) -> DataFrame:
     return _decision_log(store)[DECISIONS]
 
 
+def _write_and_check(store: Store, warehouse: Warehouse) -> tuple[list[WrittenTable], dict]:
+    """Write a star apart from the live one; return it with its audit and ``counts_match``."""
+    written, expected = run_together(
+        store.spark,
+        {
+            "written": lambda: write_star(store, warehouse),
+            "expected": lambda: _expected_sizes(warehouse),
+        },
+    ).values()
+    star = store.read_all(written)
+    findings = audit.orphan_audit(star[FACT], star).first().asDict()
+    sizes = dict(audit.row_counts({name: star[name] for name in DIMENSIONS}).collect())
+    findings["counts_match"] = sizes | {FACT: findings["fact_row_count"]} == expected
+    return list(written.values()), findings
+
+
 def _expected_sizes(warehouse: Warehouse) -> dict[str, int]:
     """How many rows the four tables should have, worked out without building them."""
     from_orders = warehouse.weighted_orders().agg(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from freightloom.functions.dates import date_literal, month_code
-from freightloom.sources.store import PARTITION_PREFIX
+from freightloom.sources.store import BLOOM_FILTER, PARTITION_PREFIX
 
 MONTH = f"{PARTITION_PREFIX}month"
 
@@ -30,6 +30,11 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
+def with_bloom_filter(rows: DataFrame, column: str) -> DataFrame:
+    """Ask for Parquet Bloom filters, which let lookups by an unsorted column skip row groups."""
+    return rows.withMetadata(column, {BLOOM_FILTER: True})
+
+
 def month_of(day: date) -> str:
     return day.isoformat()[:7]
 

@@ -20,6 +20,7 @@ from freightloom.sources.files import Location
 from freightloom.sources.scratch import scratch_folder
 
 PARTITION_PREFIX = "partition_"
+BLOOM_FILTER = "bloom_filter"
 
 
 def columns_of(rows: DataFrame) -> str:
@@ -57,6 +58,8 @@ class Store(Mapping[str, DataFrame]):
         self.release: int = release.get("release", 0)
         self.notes: dict = release.get("notes", {})
         self.tables = {entry["name"]: WrittenTable(**entry) for entry in release.get("tables", [])}
+        # Written tables never change, so their files need listing only once.
+        self._last_read: dict[str, tuple[WrittenTable, DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(self.tables[name])
@@ -72,22 +75,31 @@ class Store(Mapping[str, DataFrame]):
 
     def read(self, table: WrittenTable) -> DataFrame:
         """The rows of a written table, published or not."""
-        reader = self.spark.read.schema(table.schema)
-        if table.folders:
-            reader = reader.option("basePath", f"{self.folder}/{table.name}")
-        paths = [f"{self.folder}/{folder}" for folder in table.folders]
-        return reader.parquet(*paths).drop("write_id")
+        opened, rows = self._last_read.get(table.name, (None, None))
+        if table != opened:
+            reader = self.spark.read.schema(table.schema)
+            if table.folders:
+                reader = reader.option("basePath", f"{self.folder}/{table.name}")
+            paths = [f"{self.folder}/{folder}" for folder in table.folders]
+            rows = reader.parquet(*paths).drop("write_id")
+            self._last_read[table.name] = table, rows
+        return rows
 
     def write(self, name: str, rows: DataFrame) -> WrittenTable:
-        """Write rows without publishing them. A last column named ``partition_…`` splits them."""
+        """Write rows without publishing them, in the arrangement that ``layout`` gave them.
+
+        A last column named ``partition_…`` partitions the table.
+        """
         folder = f"{name}/write_id=w{uuid.uuid4().hex}"
         path = f"{self.folder}/{folder}"
+        indexed = [field.name for field in rows.schema if field.metadata.get(BLOOM_FILTER)]
+        writer = rows.write.options(**{f"parquet.bloom.filter.enabled#{c}": True for c in indexed})
         last = rows.columns[-1]
         if last.startswith(PARTITION_PREFIX):
-            rows.write.partitionBy(last).parquet(path)
+            writer.partitionBy(last).parquet(path)
             folders = [f"{folder}/{part}" for part in Location(self.spark, path).names(f"{last}=*")]
         else:
-            rows.write.parquet(path)
+            writer.parquet(path)
             folders = [folder]
         return WrittenTable(name, columns_of(rows), folders)
 

@@ -10,6 +10,7 @@ from freightloom.operators.joins import lookup
 from freightloom.schemas import BUSINESS_KEYS
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.streaming.base import StreamJob, empty_tables, unseen
+from freightloom.streaming.enrichment import warehouse_around
 from freightloom.warehouse.cleaning import first_loaded, read_dates, repair_inventory
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.tables import Warehouse
@@ -38,16 +39,17 @@ class FactRows(StreamJob):
             }
         )
         none_yet = first_loaded(self.no_rows("raw_orders"), "raw_orders")
-        outputs = self._outputs(Warehouse(self.store.read_all(fixed)), none_yet)
+        outputs = self._outputs(Warehouse(self.store.read_all(fixed)).with_orders(none_yet))
         return [*fixed.values(), *empty_tables(outputs)]
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         orders = unseen(first_loaded(batch, "raw_orders"), self.store[self.SEEN], ["order_id"])
-        return self.store.append_all(self._outputs(Warehouse(self.store), orders))
+        with warehouse_around(orders, self.store, batch) as arrived:
+            return self.store.append_all(self._outputs(arrived))
 
-    def _outputs(self, fixed: Warehouse, orders: DataFrame) -> dict[str, DataFrame]:
+    def _outputs(self, arrived: Warehouse) -> dict[str, DataFrame]:
         # An order is remembered even if it makes no fact row, so a later copy cannot replace it.
-        return {FACT: fixed.with_orders(orders).fact, self.SEEN: orders.select("order_id")}
+        return {FACT: arrived.fact, self.SEEN: arrived.order_versions.select("order_id")}
 
     def result(self) -> DataFrame:
         return self.store[FACT]

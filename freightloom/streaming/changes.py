@@ -11,6 +11,7 @@ from freightloom.functions.text import lower_code
 from freightloom.kpis import measures
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.streaming.base import StreamJob
+from freightloom.streaming.enrichment import warehouse_around
 from freightloom.warehouse.changes import ChangeLog, OrderBook
 from freightloom.warehouse.fact import ROW_WEIGHT
 from freightloom.warehouse.tables import Warehouse
@@ -54,9 +55,9 @@ class ActiveOrders(StreamJob):
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         winners, tables = ChangeLog(self.store, "order").write_batch(batch)
         unchanged = self.store[self.ACTIVE].join(winners, "order_id", "left_anti")
-        still_active = Warehouse(self.store).with_orders(winners).orders.where(IS_ACTIVE)
-        active = unchanged.union(still_active.selectExpr(*unchanged.columns))
-        return [*tables, self.store.write(self.ACTIVE, active)]
+        with warehouse_around(winners, self.store, batch) as changed:
+            still_active = changed.orders.where(IS_ACTIVE).selectExpr(*unchanged.columns)
+            return [*tables, self.store.write(self.ACTIVE, unchanged.union(still_active))]
 
     def result(self) -> DataFrame:
         overdue = f"datediff({date_literal(self.as_of)}, promised_delivery_date)"
@@ -99,7 +100,8 @@ class LiveKpis(StreamJob):
             }
         )
         stored = self.store.read_all(written)
-        opening = self._signed_totals(Warehouse(stored), assign(stored[OrderBook.LOADED], sign="1"))
+        loaded = Warehouse(stored).with_orders(assign(stored[OrderBook.LOADED], sign="1"))
+        opening = self._signed_totals(loaded)
         return [*written.values(), self.store.write(self.TOTALS, opening)]
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
@@ -107,16 +109,13 @@ class LiveKpis(StreamJob):
         winners, tables = book.write_batch(batch)
         replaced = assign(book.versions(of=winners), sign="-1")
         versions = assign(winners, sign="1").unionByName(replaced, allowMissingColumns=True)
-        totals = (
-            self.store[self.TOTALS]
-            .unionByName(self._signed_totals(Warehouse(self.store), versions))
-            .groupBy(*self.GROUPS)
-            .agg(*measures.added_totals(self._AMOUNTS))
-        )
-        return [*tables, self.store.write(self.TOTALS, totals.where("fact_rows > 0"))]
+        with warehouse_around(versions, self.store, batch) as changed:
+            parts = self.store[self.TOTALS].unionByName(self._signed_totals(changed))
+            totals = parts.groupBy(*self.GROUPS).agg(*measures.added_totals(self._AMOUNTS))
+            return [*tables, self.store.write(self.TOTALS, totals.where("fact_rows > 0"))]
 
-    def _signed_totals(self, fixed: Warehouse, versions: DataFrame) -> DataFrame:
-        rows = fixed.with_orders(versions).weighted_orders(*self.GROUPS)
+    def _signed_totals(self, signed_versions: Warehouse) -> DataFrame:
+        rows = signed_versions.weighted_orders(*self.GROUPS)
         signed = assign(rows, **{ROW_WEIGHT: f"sign * {ROW_WEIGHT}"})
         return measures.totals(signed, self.GROUPS, self._AMOUNTS)
 

@@ -1,7 +1,8 @@
-SELECT * EXCLUDE (lead_time_variance_days, on_time_delivery_rate),
-       lead_time_variance_days,
-       ['High Strategic Risk Tier', 'Medium Risk Operational Tier', 'Low Risk Tier']
-           [1 + ifnull((risk_score <= 65)::INT + (risk_score <= 25)::INT, 0)] AS risk_category,
-       ['Restricted Bronze Vendor', 'Standard Silver Vendor', 'Elite Gold Vendor']
-           [1 + (on_time_delivery_rate >= 0.88)::INT + (on_time_delivery_rate >= 0.96)::INT] AS supplier_tier
+SELECT * EXCLUDE (on_time_delivery_rate),
+       CASE WHEN risk_score <= 25 THEN 'Low Risk Tier'
+            WHEN risk_score <= 65 THEN 'Medium Risk Operational Tier'
+            ELSE 'High Strategic Risk Tier' END AS risk_category,
+       CASE WHEN on_time_delivery_rate >= 0.96 THEN 'Elite Gold Vendor'
+            WHEN on_time_delivery_rate >= 0.88 THEN 'Standard Silver Vendor'
+            ELSE 'Restricted Bronze Vendor' END AS supplier_tier
 FROM stage_suppliers

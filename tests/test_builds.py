@@ -128,10 +128,9 @@ def test_a_release_with_orphans_or_lost_rows_is_refused(spark, tmp_path, inputs_
     good = Warehouse(inputs_of(**MASTERS, raw_orders=[order("O1", "2025-01-01")]))
     orphaned = Warehouse(inputs_of(**MASTERS, raw_orders=[order("O2", "2025-01-01", product=None)]))
     store = Store(spark, tmp_path)
-    assert not release.offer_release(store, "orphaned", orphaned)
-    assert release.offer_release(store, "good", good)
+    assert release.offer_releases(store, {"orphaned": orphaned, "good": good}) == ["good"]
     monkeypatch.setattr(good, "fact_by_month", lambda: good.fact.where("false"))
-    assert not release.offer_release(store, "lossy", good)
+    assert release.offer_releases(store, {"lossy": good}) == []
 
     outcome = (
         "attempt",

@@ -5,6 +5,8 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -135,3 +137,22 @@ def test_a_database_filters_dates_itself_and_loses_no_row(spark, awkward_dir, se
         assert_same_rows(found.collect(), expected)
         assert f"numPartitions={connections}" in executed_plan(found)
         assert "*LessThanOrEqual(order_date,2025-11-03)" in executed_plan(found)
+
+
+def test_clustered_files_are_sorted_disjoint_and_indexed(spark, tmp_path, many_tasks):
+    rows = spark.range(40_000).selectExpr(
+        "id",
+        "if(id < 15000, 0, xxhash64(id)) AS k",
+        "md5(string(id)) AS other",
+        "current_date() AS day",
+    )
+    arranged = layout.by_month(layout.with_bloom_filter(rows, "other"), "day", ["k", "id"])
+    Store(spark, tmp_path).stored("t", arranged)
+    files = [pq.ParquetFile(path) for path in sorted(tmp_path.rglob("*.parquet"))]
+    keys = [key for file in files for key in file.read()["k"].to_pylist()]
+    assert keys == sorted(keys)
+    assert max(file.metadata.num_rows for file in files) < 10_000
+    chunks = f"parquet_metadata('{tmp_path}/**/*.parquet') WHERE bloom_filter_offset IS NOT NULL"
+    assert duckdb.sql(
+        f"SELECT path_in_schema FROM {chunks}"
+    ).fetchall() == [("other",)] * len(files)

@@ -9,7 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from freightloom.inventory import stock
 from freightloom.kpis.measures import FACT_MEASURES, evaluate
+from freightloom.operators.joins import fits_broadcast
+from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
+from freightloom.streaming import enrichment
 from freightloom.streaming.arrivals import FactRows, IncidentMatch, ReorderAlerts
 from freightloom.streaming.changes import ActiveOrders, HourlyActivity, LiveKpis
 from freightloom.warehouse import changes
@@ -17,7 +20,7 @@ from freightloom.warehouse.cleaning import read_dates
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ACTIVE
 from tests.comparison import assert_same_rows, assert_same_tables
-from tests.rows import values, write_table
+from tests.rows import executed_plan, values, write_table
 
 WAVES = ((0, 0.5), (0.5, 0.6), (0.6, 1))
 
@@ -161,3 +164,40 @@ def test_a_stream_refuses_to_go_on_without_its_saved_progress(spark, tmp_path, l
     (tmp_path / "store/_stream").rename(tmp_path / "misplaced")
     with pytest.raises(RuntimeError, match="saved progress"):
         HourlyActivity(Store(spark, tmp_path / "store")).drain(landing)
+
+
+@pytest.mark.parametrize("master", ["plain", "with a null id", "without a match"])
+def test_a_small_batch_meets_large_tables_without_shuffling_them(
+    spark, inputs_of, awkward_tables, monkeypatch, master
+):
+    products = {
+        "plain": awkward_tables["raw_products"],
+        "with a null id": [*awkward_tables["raw_products"], {"load_seq": -5000}],
+        "without a match": [{"product_id": "never ordered"}],
+    }
+    whole = Warehouse(inputs_of(**awkward_tables | {"raw_products": products[master]}))
+    store = Store(spark).save(**whole.clean_tables())
+    orders = materialize(whole.order_versions.where("order_status = 'pending'"))
+    monkeypatch.setattr(enrichment, "fits_broadcast", lambda rows: rows is orders)
+    with enrichment.warehouse_around(orders, store, batch=orders) as narrowed:
+        assert_same_tables(narrowed.fact, whole.with_orders(orders).fact)
+        assert 0 < narrowed.incidents.count() < whole.incidents.count()
+    plan = executed_plan(
+        enrichment.matching_rows("clean_incidents", store["clean_incidents"], orders)
+    )
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_micro_batch_knows_its_size_and_is_planned_adaptively(spark, tmp_path, land):
+    seen = []
+
+    class Probing(HourlyActivity):
+        def write_batch(self, batch):
+            seen.extend(
+                [fits_broadcast(batch), "AdaptiveSparkPlan" in executed_plan(batch.distinct())]
+            )
+            return []
+
+    Probing(Store(spark, tmp_path / "store")).drain(land("order_changes", 0))
+    assert seen == [True, True]
+    assert not fits_broadcast(spark.range(10**9))
