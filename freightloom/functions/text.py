@@ -3,12 +3,17 @@
 _WORD_CHARACTER = r"\p{L}\p{N}"
 
 
+def _recased(function: str, text: str) -> str:
+    # Without a collation, Spark would change the case of non-ASCII text by the JVM's locale.
+    return f"CAST({function}({text} COLLATE UNICODE) AS STRING)"
+
+
 def lower_code(text: str) -> str:
-    return f"lower(trim({text}))"
+    return _recased("lower", f"trim({text})")
 
 
 def upper_code(text: str) -> str:
-    return f"upper(trim({text}))"
+    return _recased("upper", f"trim({text})")
 
 
 def title_case(text: str) -> str:
@@ -17,7 +22,7 @@ def title_case(text: str) -> str:
     Spark's ``initcap`` starts a word only after a space.
     """
     runs = f"regexp_extract_all({text}, r'[{_WORD_CHARACTER}]+|[^{_WORD_CHARACTER}]+', 0)"
-    capitalized = "upper(left(run, 1)) || lower(substr(run, 2))"
+    capitalized = f"{_recased('upper', 'left(run, 1)')} || {_recased('lower', 'substr(run, 2)')}"
     cased = f"if(run RLIKE r'^[{_WORD_CHARACTER}]', {capitalized}, run)"
     return f"array_join(transform({runs}, run -> {cased}), '')"
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.inventory import matching, planning, stock
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import open_tables
 from freightloom.warehouse.tables import Warehouse
 
 
@@ -24,14 +24,14 @@ def inventory_daily_fill(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stockout_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each unbroken run of days without stock, and count the orders placed meanwhile."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     snapshots = stock.snapshots_with_repair_flag(raw["raw_inventory"], raw["raw_products"])
     return stock.stockout_episodes(snapshots, Warehouse(raw).dated_orders())
 
 
 def days_of_supply_accuracy(spark: SparkSession, input_dir: str, days: int = 28) -> DataFrame:
     """Measure, month by month, how far the ERP's days of supply are from how long stock lasts."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     snapshots = stock.snapshots_with_repair_flag(raw["raw_inventory"], raw["raw_products"])
     return stock.supply_estimate_errors(snapshots, days)
 

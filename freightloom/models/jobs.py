@@ -11,7 +11,7 @@ from freightloom.models import delivery, demand, segments, stockouts
 from freightloom.models.linear import classifier_quality
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import open_tables
 from freightloom.warehouse.tables import Warehouse
 
 
@@ -50,7 +50,7 @@ def stockout_risk_model(
     cut_off: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Learn from daily snapshots how likely a product in stock is to run out within a week."""
-    raw, store = InputTables(spark, input_dir), Store(spark, output_dir)
+    raw, store = open_tables(spark, input_dir), Store(spark, output_dir)
     snapshots = snapshots_with_repair_flag(raw["raw_inventory"], raw["raw_products"])
     known, new = stockouts.split_at(materialize(stockouts.stocked_days(snapshots)), cut_off)
     stockouts.STOCKOUT.train(store, known, "product_id")

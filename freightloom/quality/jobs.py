@@ -9,7 +9,7 @@ from freightloom.quality import duplicates, links, profiling, repair_log, valida
 from freightloom.schemas import RAW_TABLES
 from freightloom.session import run_together
 from freightloom.sources.store import Store
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import InputTables, open_tables
 
 
 def validate_source_tables(
@@ -30,7 +30,7 @@ def validate_source_tables(
 
 def profile_source_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count nulls, blanks, distinct values and spelling variants in every raw column."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     profiles = {
         table: profiling.profile_columns(raw[table].drop("load_seq")) for table in RAW_TABLES
     }
@@ -39,7 +39,7 @@ def profile_source_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the business keys that repeat, and where keeping the first row discards other values."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     reports = {table: partial(duplicates.repeated_keys, raw[table], table) for table in RAW_TABLES}
     return combine_labelled(run_together(spark, reports), "table_name")
 
@@ -48,7 +48,7 @@ def orphan_quarantine(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Enforce every link strictly, store passing and offending rows apart, and list the breaks."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     store = Store(spark, output_dir).save(
         **{f"{table}_checked": links.check_links(raw, table) for table in RAW_TABLES}
     )
@@ -63,7 +63,7 @@ def orphan_quarantine(
 
 def mistyped_order_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest the product or supplier behind each unknown id, before its orders are dropped."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     matches = {
         key: links.likely_matches(raw["raw_orders"], raw[parent], key)
         for key, parent in links.LINKS["raw_orders"].items()
@@ -75,6 +75,6 @@ def order_repair_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store what cleaning changed in the orders, value by value."""
-    raw = InputTables(spark, input_dir)
+    raw = open_tables(spark, input_dir)
     log = repair_log.order_repairs(raw["raw_orders"], raw["raw_products"], raw["raw_suppliers"])
     return Store(spark, output_dir).stored("order_repair_log", log)

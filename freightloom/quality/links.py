@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
+from freightloom.functions.text import upper_code
 from freightloom.operators.dedup import keep_first
 from freightloom.operators.joins import lookup, mark_orphans
 from freightloom.quality.duplicates import KEY, with_business_key
@@ -46,7 +47,7 @@ def likely_matches(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     Ids are alike if they differ only in case, punctuation, spaces or zeros before a number.
     ``candidates`` counts the parent ids that are; ``suggested_id`` is set if there is just one.
     """
-    bare = rf"regexp_replace(upper({key}), r'[^\p{{L}}\p{{N}}]', '')"
+    bare = rf"regexp_replace({upper_code(key)}, r'[^\p{{L}}\p{{N}}]', '')"
     likeness = rf"nullif(regexp_replace({bare}, r'(?<![0-9])0+(?=[0-9])', ''), '')"
     known = parent.select(key).distinct()
     used = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(row_count="count(*)"))

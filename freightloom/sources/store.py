@@ -62,6 +62,8 @@ class Store(Mapping[str, DataFrame]):
         self._last_read: dict[str, tuple[WrittenTable, DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise KeyError(f"release {self.release} of {self.folder} has no table {name}")
         return self.read(self.tables[name])
 
     def __contains__(self, name: object) -> bool:

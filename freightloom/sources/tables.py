@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from freightloom.schemas import RAW_TABLES, SCHEMAS
 from freightloom.session import run_together
 from freightloom.sources.files import Location
+from freightloom.sources.store import Store
 
 
 class SchemaMismatch(ValueError):
@@ -75,3 +76,9 @@ class InputTables(Mapping[str, DataFrame]):
             [self.path(table) for table in tables], format="binaryFile", recursiveFileLookup=True
         )
         return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def open_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
+    """The live release of an output folder, or else the folder's input tables."""
+    store = Store(spark, folder)
+    return store if store.release else InputTables(spark, folder)

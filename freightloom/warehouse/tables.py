@@ -11,8 +11,7 @@ from freightloom.functions.columns import assign
 from freightloom.functions.dates import calendar_attributes
 from freightloom.operators.joins import drop_orphans, lookup
 from freightloom.sources.layout import MONTH, by_month
-from freightloom.sources.store import Store
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import open_tables
 from freightloom.warehouse import cleaning, dimensions, fact
 from freightloom.warehouse.fact import FACT, FACT_COLUMNS, PRICES
 
@@ -50,8 +49,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Open the live release of an output folder, or else a folder of input tables."""
-        store = Store(spark, folder)
-        return cls(store if store.release else InputTables(spark, folder))
+        return cls(open_tables(spark, folder))
 
     def with_orders(self, versions: DataFrame) -> Warehouse:
         """The same warehouse around other orders: one uncleaned row each, with dates read."""

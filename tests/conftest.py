@@ -16,8 +16,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Far from UTC and with daylight saving, to show that no result depends on the zone.
+            # No result may depend on daylight saving, or on a language's own rules of case.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
         },
     )
     session.sparkContext.setLogLevel("OFF")
