@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.estimates import sketches
+from freightloom.operators.frequent import heavy_values
 from freightloom.operators.sampling import stratified_sample
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
@@ -30,7 +31,7 @@ def approx_heavy_products(
 ) -> DataFrame:
     """Find the products that dominate the raw order load, before it is cleaned and joined."""
     orders = InputTables(spark, input_dir)["raw_orders"]
-    return sketches.heavy_values(orders, "product_id", share, error)
+    return heavy_values(orders, "product_id", share, error)
 
 
 def stratified_audit_sample(

@@ -1,6 +1,4 @@
-"""Distinct counts, quantiles and frequent values from summaries of bounded size."""
-
-import math
+"""Distinct counts and quantiles from summaries of bounded size."""
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +10,6 @@ REGISTER_BITS = 14
 # An estimated quantile is off by at most the group's size over this many ranks.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50_cost": 0.5, "p90_cost": 0.9, "p99_cost": 0.99}
-# A frequent-items sketch miscounts by at most this many times the rows over its counters.
-_MISCOUNT_FACTOR = 3.5
-_SKETCHES_PER_MERGE = 256
 
 
 def monthly_sketches(orders: DataFrame) -> DataFrame:
@@ -64,31 +59,3 @@ def freight_quantiles(orders: DataFrame) -> DataFrame:
         for place, name in enumerate(QUANTILES)
     }
     return assign(groups, **estimates).drop("found")
-
-
-def heavy_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The values that hold at least ``share`` of the non-null rows, in one pass.
-
-    None below ``share - error`` is returned, and ``approx_rows`` is within ``error`` times
-    ``total_rows`` of the truth. Only sketches are shuffled, and they are merged in two levels.
-    """
-    if not 0 < error < share:
-        raise ValueError("error must be positive and smaller than share")
-    counters = math.ceil(2 * _MISCOUNT_FACTOR / error)
-    partial = (
-        assign(
-            rows.where(f"{column} IS NOT NULL"),
-            _merge=f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}",
-        )
-        .groupBy("_merge")
-        .agg(*named(seen="count(*)", sketch=f"approx_top_k_accumulate({column}, {counters})"))
-    )
-    # Grouping by a constant gives no row for an empty table, where there is no sketch to combine.
-    merged = partial.groupBy(*named(_all="true")).agg(
-        *named(total_rows="sum(seen)", sketch=f"approx_top_k_combine(sketch, {counters})")
-    )
-    candidates = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))}))", "total_rows"
-    )
-    heavy = candidates.where(f"count >= {share - error / 2} * total_rows")
-    return heavy.selectExpr(f"item AS {column}", "count AS approx_rows", "total_rows")

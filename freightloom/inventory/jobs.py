@@ -57,7 +57,9 @@ def in_transit_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 def order_stock_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Share each day's stock out among that day's orders, so that no unit is promised twice."""
     warehouse = Warehouse.open(spark, input_dir)
-    return matching.stock_coverage(warehouse.dated_orders(), warehouse.snapshots)
+    return matching.stock_coverage(
+        warehouse.dated_orders(), warehouse.snapshots, warehouse.order_spread
+    )
 
 
 def safety_stock_review(spark: SparkSession, input_dir: str, z: float = 1.645) -> DataFrame:

@@ -6,7 +6,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.inventory.stock import AVAILABLE_UNITS, BY_DAY, STOCK_COUNTS, identified
 from freightloom.operators import ordered
 from freightloom.operators.frames import combine_tables
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.sources.scratch import materialize
 from freightloom.warehouse.cleaning import load_order
 from freightloom.warehouse.terms import IS_DEMAND
@@ -31,8 +31,9 @@ def with_latest_snapshot(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         combine_tables([order_days, snapshots]),
         latest=f"last(snapshot) IGNORE NULLS OVER ({snapshots_first} ROWS UNBOUNDED PRECEDING)",
     )
-    matches = timeline.where("snapshot IS NULL AND latest IS NOT NULL")
-    return lookup(orders, matches.selectExpr(*_PRODUCT_DAY, "latest.*"), _PRODUCT_DAY).selectExpr(
+    matched_days = timeline.where("snapshot IS NULL AND latest IS NOT NULL")
+    matches = matched_days.selectExpr(*_PRODUCT_DAY, "latest.*")
+    return lookup(orders, matches, _PRODUCT_DAY, spread=Spread(orders, "order_id")).selectExpr(
         "order_id", *_PRODUCT_DAY, "snapshot_date",
         "datediff(order_date, snapshot_date) AS snapshot_age_days",
         *STOCK_COUNTS,
@@ -73,7 +74,9 @@ def reconcile_in_transit(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     return assign(on_snapshot_days, unit_gap="stock_in_transit - open_units")
 
 
-def stock_coverage(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+def stock_coverage(
+    orders: DataFrame, inventory: DataFrame, spread: Spread | None = None
+) -> DataFrame:
     """Let a product's orders of one day draw on that day's free stock, in load order."""
     arrival = load_order(orders)
     demand = orders.where(IS_DEMAND).select(*arrival, "order_id", *_PRODUCT_DAY, "quantity_ordered")
@@ -81,7 +84,7 @@ def stock_coverage(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         "product_id",
         *named(order_date="snapshot_date", available_units=f"greatest({AVAILABLE_UNITS}, 0)"),
     )
-    drawing = materialize(lookup(demand, stock, _PRODUCT_DAY, "inner"))
+    drawing = materialize(lookup(demand, stock, _PRODUCT_DAY, "inner", spread=spread))
     queued = ordered.running_totals(
         ordered.sequence_blocks(drawing, arrival), _PRODUCT_DAY, arrival, drawn="quantity_ordered"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import first_match, money
 from freightloom.operators import ordered
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.warehouse.terms import IS_DEMAND
 
 # A product is in a class while the products ranked before it hold under this percentage of value.
@@ -42,7 +42,8 @@ def safety_stock(
     deviations = suppliers.select("supplier_id", "lead_time_variance_days")
     from_demand = "lead_time_days * pow(stddev_daily_units, 2)"
     from_lead_time = "pow(mean_daily_units * coalesce(lead_time_variance_days, 0), 2)"
-    return lookup(demand.join(terms, "product_id"), deviations, ["supplier_id"]).selectExpr(
+    sourced = lookup(terms, deviations, ["supplier_id"], spread=Spread(terms, "product_id"))
+    return demand.join(sourced, "product_id").selectExpr(
         "product_id", "span_days", "mean_daily_units", "stddev_daily_units",
         f"{float(z)} * sqrt({from_demand} + {from_lead_time}) AS suggested_safety_stock",
         "safety_stock_level",

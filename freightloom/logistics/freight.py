@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import money, ratio, share_of_rows
 from freightloom.operators import ordered
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.warehouse.terms import HAS_DAMAGE, HAS_FREIGHT_CHARGE, IS_ON_TIME
 
 _IS_PRICED = f"({HAS_FREIGHT_CHARGE} AND weight_kg IS NOT NULL)"
@@ -55,8 +55,10 @@ def cost_outliers(orders: DataFrame, min_peers: int = 10, factor: float = 5.0) -
         .where(f"group_size >= {int(min_peers)}")
         .selectExpr(*peers, "group_size AS peer_orders", "median AS median_cost_per_unit")
     )
-    compared = lookup(blocks.drop(ordered.BLOCK), usual, peers, "inner", nulls_match=True)
-    return compared.where(f"cost_per_unit > {float(factor)} * median_cost_per_unit")
+    spread = Spread(blocks, "order_id")
+    compared = lookup(blocks, usual, peers, "inner", nulls_match=True, spread=spread)
+    outliers = compared.where(f"cost_per_unit > {float(factor)} * median_cost_per_unit")
+    return outliers.drop(ordered.BLOCK)
 
 
 def fit_tariffs(orders: DataFrame, min_orders: int = 30) -> DataFrame:

@@ -35,6 +35,7 @@ _CATEGORIES = {
 LATENESS = LinearModel(
     name="lateness",
     family="binomial",
+    example_id="order_id",
     label="is_late",
     without_examples=0.5,
     numbers=_NUMBERS,
@@ -43,6 +44,7 @@ LATENESS = LinearModel(
 DELAY = LinearModel(
     name="delay",
     family="gaussian",
+    example_id="order_id",
     label=f"""greatest(least(actual_days - contract_days, {TYPICAL_DELAY_LIMIT}),
                        -{TYPICAL_DELAY_LIMIT})""",
     without_examples=0.0,

@@ -24,7 +24,7 @@ def late_delivery_model(
     """Learn from deliveries before the cut-off how likely each later order is to be late."""
     store = Store(spark, output_dir)
     known, new = delivery.split_at(_promised_orders(spark, input_dir), cut_off)
-    delivery.LATENESS.train(store, known, "order_id")
+    delivery.LATENESS.train(store, known)
     quality = partial(classifier_quality, label="is_late", probability="late_probability")
     return _publish(store, "late_probabilities", delivery.late_probabilities(store, new), quality)
 
@@ -38,7 +38,7 @@ def transit_time_model(
     """Predict how many days each order from the cut-off on will really take."""
     store = Store(spark, output_dir)
     known, new = delivery.split_at(_promised_orders(spark, input_dir), cut_off)
-    delivery.DELAY.train(store, known.where("actual_days IS NOT NULL"), "order_id")
+    delivery.DELAY.train(store, known.where("actual_days IS NOT NULL"))
     predictions = delivery.transit_predictions(store, new)
     return _publish(store, "transit_predictions", predictions, delivery.transit_errors)
 
@@ -53,7 +53,7 @@ def stockout_risk_model(
     raw, store = open_tables(spark, input_dir), Store(spark, output_dir)
     snapshots = snapshots_with_repair_flag(raw["raw_inventory"], raw["raw_products"])
     known, new = stockouts.split_at(materialize(stockouts.stocked_days(snapshots)), cut_off)
-    stockouts.STOCKOUT.train(store, known, "product_id")
+    stockouts.STOCKOUT.train(store, known)
     quality = partial(classifier_quality, label="runs_out", probability="stockout_probability")
     return _publish(
         store, "stockout_probabilities", stockouts.stockout_probabilities(store, new), quality

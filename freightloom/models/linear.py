@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import ratio
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.sources.store import Store
 
 FOLDS = 4
@@ -33,17 +33,18 @@ class LinearModel:
 
     name: str
     family: str
+    example_id: str
     label: str
     without_examples: float
     numbers: Mapping[str, str]
     categories: Mapping[str, list[str]] = field(default_factory=dict)
 
-    def train(self, store: Store, examples: DataFrame, example_id: str) -> None:
+    def train(self, store: Store, examples: DataFrame) -> None:
         """Fit the model, and publish it together with its tables of effects."""
         examples = assign(
             examples,
             label=f"double({self.label})",
-            _fold=f"int(pmod(xxhash64({example_id}), {FOLDS}))",
+            _fold=f"int(pmod(xxhash64({self.example_id}), {FOLDS}))",
         )
         mean, varies = examples.selectExpr("avg(label)", "min(label) < max(label)").first()
         if not varies:
@@ -82,8 +83,9 @@ class LinearModel:
         return f"{self.name}_{category}_effects"
 
     def _with_features(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+        spread = Spread(rows, self.example_id)
         for name, keys in self.categories.items():
-            joined = lookup(rows, tables[self._table(name)], keys, nulls_match=True)
+            joined = lookup(rows, tables[self._table(name)], keys, nulls_match=True, spread=spread)
             rows = assign(joined, **{f"_{name}": "coalesce(effects[_fold], 0)"}).drop("effects")
         features = (*self.numbers.values(), *(f"_{name}" for name in self.categories))
         listed = ", ".join(f"double({feature})" for feature in features)

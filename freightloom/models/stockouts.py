@@ -15,6 +15,7 @@ HISTORY_DAYS = 28
 STOCKOUT = LinearModel(
     name="stockout",
     family="binomial",
+    example_id="product_id",
     label="runs_out",
     without_examples=0.5,
     numbers={

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.sources.scratch import materialize
 
 
@@ -18,13 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b").distinct())
     while not passes or not edges.isEmpty():
         leaders = materialize(_elect_leaders(edges, seed=len(passes)))
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
+        one_end = _follow(edges, "a", leaders, Spread(edges, "b"))
+        merged = _follow(one_end, "b", leaders, Spread(edges, "a")).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         passes.append(leaders)
 
     final = passes.pop()
     for earlier in reversed(passes):
-        final = _follow(earlier, "leader", final)
+        final = _follow(earlier, "leader", final, Spread(earlier, "vertex"))
     return final
 
 
@@ -36,8 +37,8 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(*named(leader=f"min_by(offer, xxhash64({seed}, offer))"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread: Spread) -> DataFrame:
     """Replace the vertex in ``column`` by its leader, where it has one."""
     moves = leaders.selectExpr(f"vertex AS {column}", "leader AS _moved")
-    moved = lookup(rows, moves, [column])
+    moved = lookup(rows, moves, [column], spread=spread)
     return assign(moved, **{column: f"coalesce(_moved, {column})"}).drop("_moved")

@@ -7,18 +7,48 @@ Nothing here forces a broadcast. Spark broadcasts a side only while its size is
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHILDREN_PER_SLICE = 10_000
-MAX_SLICES = 4096
-_KNOWN = "true AS _known"
+from freightloom.operators.frequent import heavy_values
 
+# A key is salted from this share of the rows on, so there are at most a few hundred such keys.
+HOT_SHARE = 0.005
+MAX_SALTS = 4096
+CHILDREN_PER_SALT = 10_000
+# About how much larger rows are in memory than in Parquet.
+_UNPACKING_FACTOR = 10
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer puts the table's size within the session's broadcast threshold."""
+
+def fits_broadcast(rows: DataFrame, margin: int = 1) -> bool:
+    """Whether the optimizer's size of the table, times ``margin``, is small enough to broadcast."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * margin <= threshold
+
+
+class Spread:
+    """How to find the hot keys of some rows, and spread each over many tasks.
+
+    ``like`` is a table that is cheap to scan and has much the same keys, such as the one the rows
+    were derived from. ``row_id`` is a column of the rows that varies within a key. A poor choice
+    of either costs balance, but never changes a result.
+    """
+
+    def __init__(self, like: DataFrame, row_id: str):
+        self.like = like
+        self.row_id = row_id
+        self._is_small = fits_broadcast(like)
+        self._found: dict[str, list[int]] = {}
+
+    def hot_hashes(self, key_hash: str, table: DataFrame) -> list[int]:
+        """The hashes worth salting in a join to ``table``. If both are large, this runs a scan."""
+        if self._is_small or fits_broadcast(table, _UNPACKING_FACTOR):
+            return []
+        if key_hash not in self._found:
+            hashes = self.like.selectExpr(f"{key_hash} AS hash")
+            heavy = heavy_values(hashes, "hash", HOT_SHARE, error=HOT_SHARE / 2)
+            self._found[key_hash] = [row.hash for row in heavy.collect()]
+        return self._found[key_hash]
 
 
 def lookup(
@@ -28,26 +58,39 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to few ``table`` rows per key. Key types must be equal on both sides.
 
-    Adaptive execution splits a hot key over many tasks only if both sides are shuffled for
-    this very join and nothing downstream relies on that shuffle. A table just deduplicated on
-    the key, or a later grouping by it, silently rules the split out. Joining on the key's hash
-    as well gives the join a partitioning of its own, and its sort a cheap numeric prefix.
+    With ``spread``, the rows of hot keys are salted, and only those keys' table rows are copied
+    for every salt.
+
+    Any skew that is left is up to adaptive execution. That splits a partition only if both sides
+    were shuffled for this very join, which a table just deduplicated on the key was not. Joining
+    on the key's hash as well gives the join its own shuffle, and its sort a cheap prefix.
     """
-    theirs = {key: f"_their_{key}" for key in keys}
     listed = ", ".join(keys)
-    left = rows.selectExpr("*", f"xxhash64({listed}) AS _hash")
+    our_hash = their_hash = key_hash = f"xxhash64({listed})"
+    hot = spread.hot_hashes(key_hash, table) if spread else []
+    if hot:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+        salts = f"if({is_hot}, {min(8 * partitions, MAX_SALTS)}, 1)"
+        our_hash = f"{key_hash} ^ pmod(xxhash64({spread.row_id}), {salts})"
+        their_hash = f"{key_hash} ^ _salt"
+        table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+
+    theirs = {key: f"_their_{key}" for key in keys}
+    left = rows.selectExpr("*", f"{our_hash} AS _hash")
     right = table.selectExpr(
         f"* EXCEPT ({listed})",
-        f"xxhash64({listed}) AS _their_hash",
+        f"{their_hash} AS _their_hash",
         *(f"{key} AS {renamed}" for key, renamed in theirs.items()),
     )
     equals = "<=>" if nulls_match else "="
     matches = ["_hash = _their_hash", *(f"{key} {equals} {theirs[key]}" for key in keys)]
     joined = left.join(right, F.expr(" AND ".join(matches)), how)
-    return joined.drop("_hash", "_their_hash", *theirs.values())
+    return joined.drop("_hash", "_their_hash", "_salt", *theirs.values())
 
 
 def attach_children(
@@ -55,7 +98,7 @@ def attach_children(
     children: DataFrame,
     key: str,
     child_id: str,
-    children_per_slice: int = CHILDREN_PER_SLICE,
+    children_per_salt: int = CHILDREN_PER_SALT,
 ) -> DataFrame:
     """Left join parents with a unique key to all their children, however many one has.
 
@@ -65,57 +108,9 @@ def attach_children(
     """
     children = children.where(f"{key} IS NOT NULL")
     largest = children.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= children_per_slice:
+    if largest <= children_per_salt:
         return parents.join(children, key, "left")
-    slices = min(math.ceil(largest / children_per_slice), MAX_SLICES)
-    salted = children.selectExpr("*", f"pmod(xxhash64({child_id}), {slices}) AS _salt")
+    salts = min(math.ceil(largest / children_per_salt), MAX_SALTS)
+    salted = children.selectExpr("*", f"pmod(xxhash64({child_id}), {salts}) AS _salt")
     repeated = parents.join(salted.select(key, "_salt").distinct(), key, "left")
     return repeated.join(salted, [key, "_salt"], "left").drop("_salt")
-
-
-def mark_orphans(
-    rows: DataFrame, master: DataFrame, key: str, flag: str, *, strict: bool = False
-) -> DataFrame:
-    """Add the boolean column ``flag``: does the row point at something the master lacks?
-
-    By default an orphan is a row for which SQL's ``key NOT IN (master keys)`` is true. So a null
-    key is excused, a null in the master excuses every row, and an empty master excuses none.
-    Spark's own ``NOT IN`` would broadcast the master whatever its size. With ``strict``, every
-    row without a match is an orphan.
-    """
-    joined = lookup(rows, master.groupBy(key).agg(F.expr(_KNOWN)), [key])
-    return joined.withColumn(flag, _is_orphan(master, key, strict)).drop("_known")
-
-
-def drop_orphans(
-    rows: DataFrame,
-    master: DataFrame,
-    key: str,
-    *,
-    strict: bool = False,
-    attributes: DataFrame | None = None,
-    hot_keys: bool = True,
-) -> DataFrame:
-    """Remove the rows that ``mark_orphans`` would flag.
-
-    ``attributes`` has one row per master key; its columns are attached by the same join. Rows
-    that cannot have ``hot_keys`` take a plain join, whose partitioning later steps can reuse.
-    """
-    if attributes is None:
-        known = master.groupBy(key).agg(F.expr(_KNOWN))
-    else:
-        known = attributes.selectExpr("*", _KNOWN)
-    if hot_keys:
-        joined = lookup(rows, known, [key])
-    else:
-        in_order = dict.fromkeys(rows.columns + known.columns)
-        joined = rows.join(known, key, "left").selectExpr(*in_order)
-    return joined.where(~_is_orphan(master, key, strict)).drop("_known")
-
-
-def _is_orphan(master: DataFrame, key: str, strict: bool) -> Column:
-    if strict:
-        return F.expr("_known IS NULL")
-    # The master is summarized once: 1 demands a link, 0 demands nothing, 2 cannot be met.
-    demanded = master.selectExpr(f"coalesce(min(int({key} IS NOT NULL)), 2)").scalar()
-    return F.expr(f"int(_known IS NOT NULL OR {key} IS NULL)") < demanded

@@ -128,7 +128,8 @@ def merge_order_changes(
     batch = batch_number(changes, "received_at", batches)
     for number in range(batches):
         book.apply(changes.where(batch == number))
-    return warehouse.with_orders(book.versions()).orders.selectExpr(*ORDER_COLUMNS, "change_seq")
+    merged = warehouse.with_orders(book.versions(), like=book.store[book.LOADED])
+    return merged.orders.selectExpr(*ORDER_COLUMNS, "change_seq")
 
 
 def incremental_fact_refresh(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.operators.frames import combine_tables
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.sources import layout
 from freightloom.sources.layout import MONTH
 from freightloom.sources.scratch import materialize
@@ -39,7 +39,8 @@ def refresh_window(
 
     current, moves = _orders_in_window(inputs, in_window)
     carried = _in_months(store[FACT], months).where(f"NOT {in_window('date_sk')}").drop(MONTH)
-    refreshed = carried.unionByName(Warehouse(inputs).with_orders(current).fact)
+    fresh = Warehouse(inputs).with_orders(current, like=inputs["raw_orders"])
+    refreshed = carried.unionByName(fresh.fact)
     missed = moves.where(f"NOT {in_window('old_date')} OR NOT {in_window('new_date')}")
 
     written = store.write_all({FACT: layout.by_month(refreshed, "date_sk"), MISSED_CHANGES: missed})
@@ -86,10 +87,13 @@ def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
     }
 
     fact, prices = store[FACT], changed["dim_products"].select("product_sk", *PRICES)
-    affected = lookup(fact, prices, ["product_sk"], "left_semi").select(MONTH).distinct()
+    occurrences = fact.select("product_sk", MONTH).distinct()
+    affected = occurrences.join(prices, "product_sk", "left_semi").select(MONTH).distinct()
     months = [month for (month,) in affected.collect()]
     amounts = {name: f"if(unit_cost IS NULL, {name}, {new})" for name, new in FINANCIALS.items()}
-    restated = assign(lookup(_in_months(fact, months), prices, ["product_sk"]), **amounts)
+    rows = _in_months(fact, months)
+    priced = lookup(rows, prices, ["product_sk"], spread=Spread(rows, "order_id"))
+    restated = assign(priced, **amounts)
 
     written = store.write_all(upserted | {FACT: layout.by_month(restated.drop(*PRICES), "date_sk")})
     written[FACT] = store.with_partitions(written[FACT], months)
@@ -101,13 +105,12 @@ def restatement_report(before: Warehouse, after: Warehouse, product_ids: DataFra
     products = after.dim_products.join(product_ids.distinct(), "product_id", "left_semi")
 
     def sums(warehouse: Warehouse, age: str) -> DataFrame:
-        rows = lookup(warehouse.fact, products.select("product_sk"), ["product_sk"], "left_semi")
         amounts = {
             f"{age}_rows": "count(*)",
             f"{age}_revenue": "sum(gross_expected_revenue)",
             f"{age}_profit": "sum(gross_projected_profit)",
         }
-        return rows.groupBy("product_sk").agg(*named(**amounts))
+        return warehouse.fact.groupBy("product_sk").agg(*named(**amounts))
 
     known = before.dim_products.selectExpr("product_sk", "true AS known")
     for addition in (known, sums(before, "old"), sums(after, "new")):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import leading_date
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.schemas import BUSINESS_KEYS, RECORDS
 from freightloom.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def repeated_keys(raw: DataFrame, table: str) -> DataFrame:
     rows = with_business_key(raw, table)
     repeats = materialize(rows.groupBy(*KEY).count().where("count > 1").drop("count"))
     variants = (
-        lookup(rows, repeats, KEY, "left_semi", nulls_match=True)
+        lookup(rows, repeats, KEY, "left_semi", nulls_match=True, spread=Spread(rows, "load_seq"))
         .groupBy(*KEY, *columns)
         .agg(*named(copies="count(*)", first_seq="min(load_seq)"))
     )

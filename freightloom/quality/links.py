@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from freightloom.functions.columns import assign, named
 from freightloom.functions.text import upper_code
 from freightloom.operators.dedup import keep_first
-from freightloom.operators.joins import lookup, mark_orphans
+from freightloom.operators.joins import Spread, lookup
+from freightloom.operators.orphans import mark_orphans
 from freightloom.quality.duplicates import KEY, with_business_key
 from freightloom.sources.store import PARTITION_PREFIX
 
@@ -30,10 +31,10 @@ def check_links(raw: Mapping[str, DataFrame], table: str) -> DataFrame:
     add up to the deduplicated input.
     """
     rows = keep_first(with_business_key(raw[table], table), KEY, ["load_seq"]).drop(*KEY)
-    columns = rows.columns
+    columns, spread = rows.columns, Spread(raw[table], "load_seq")
     findings = []
     for key, parent in LINKS[table].items():
-        rows = mark_orphans(rows, raw[parent], key, f"_broken_{key}", strict=True)
+        rows = mark_orphans(rows, raw[parent], key, f"_broken_{key}", strict=True, spread=spread)
         reason = f"if({key} IS NULL, 'null_key', 'unknown_key')"
         findings.append(f"if(_broken_{key}, array(struct('{key}', {key}, {reason})), array())")
     lists = (f"CAST({finding} AS {_BROKEN_LINKS})" for finding in findings or ["array()"])

@@ -6,7 +6,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.inventory import stock
 from freightloom.operators.dedup import keep_first
 from freightloom.operators.frames import combine_labelled, combine_tables
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.schemas import BUSINESS_KEYS
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.streaming.base import StreamJob, empty_tables, unseen
@@ -101,7 +101,7 @@ class IncidentMatch(StreamJob):
 
     def _matches(self, incidents: DataFrame, orders: DataFrame) -> DataFrame:
         pairs = assign(
-            lookup(incidents, orders, ["order_id"], "inner"),
+            lookup(incidents, orders, ["order_id"], "inner", spread=Spread(incidents, "load_seq")),
             days_after_order="datediff(incident_date, order_date)",
         )
         return pairs.where(f"days_after_order BETWEEN 0 AND {self.max_days}")

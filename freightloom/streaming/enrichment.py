@@ -33,7 +33,7 @@ def warehouse_around(
     tables = {name: stored[name] for name in _JOIN_KEYS if name in stored}
     large = [name for name, rows in tables.items() if not fits_broadcast(rows)]
     if not large or not fits_broadcast(batch):
-        yield Warehouse(tables).with_orders(orders)
+        yield Warehouse(tables).with_orders(orders, like=batch)
         return
     with work_folder(orders.sparkSession) as folder:
         orders = materialize(orders, folder)

@@ -40,9 +40,9 @@ def supply_network_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     return network.clusters(_links(spark, input_dir))
 
 
-def network_risk_exposure(spark: SparkSession, input_dir: str, spread: float = 0.5) -> DataFrame:
+def network_risk_exposure(spark: SparkSession, input_dir: str, contagion: float = 0.5) -> DataFrame:
     """Blend each supplier's risk with that of the suppliers it would have to stand in for."""
-    return network.risk_exposure(_links(spark, input_dir, "risk_score"), spread)
+    return network.risk_exposure(_links(spark, input_dir, "risk_score"), contagion)
 
 
 def _links(spark: SparkSession, input_dir: str, *supplier_attributes: str) -> DataFrame:

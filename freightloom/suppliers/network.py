@@ -10,13 +10,28 @@ from pyspark.sql import DataFrame, Observation
 
 from freightloom.functions.columns import assign, named
 from freightloom.operators.components import connected_components
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.sources.scratch import materialize
 
 UNKNOWN_RISK = 0.5
 MAX_SWEEPS = 500
 
 
+class _Links:
+    """Written links, to be joined on either end. One product or supplier may have most of them."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._over_suppliers = Spread(rows, "supplier_id")
+        self._over_products = Spread(rows, "product_id")
+
+    def with_products(self, products: DataFrame) -> DataFrame:
+        return lookup(self.rows, products, ["product_id"], "inner", spread=self._over_suppliers)
+
+    def with_suppliers(self, suppliers: DataFrame) -> DataFrame:
+        return lookup(self.rows, suppliers, ["supplier_id"], "inner", spread=self._over_products)
+
+
 def clusters(links: DataFrame) -> DataFrame:
     """Each linked supplier's cluster, named by its lowest supplier id, and the cluster's size.
 
@@ -24,9 +39,7 @@ def clusters(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("product_id", "supplier_id"))
     products = links.groupBy("product_id").agg(*named(hub="min(supplier_id)", sources="count(*)"))
-    edges = lookup(links, products, ["product_id"], "inner").selectExpr(
-        "supplier_id AS a", "hub AS b"
-    )
+    edges = _Links(links).with_products(products).selectExpr("supplier_id AS a", "hub AS b")
     stood_for = products.groupBy(*named(vertex="hub")).agg(
         *named(products="count(*)", sole="count_if(sources = 1)")
     )
@@ -36,15 +49,15 @@ def clusters(links: DataFrame) -> DataFrame:
             cluster_id="min(vertex)", cluster_suppliers="count(*)", cluster_products="sum(products)"
         )
     )
-    return lookup(members, sizes, ["leader"]).selectExpr(
+    return lookup(members, sizes, ["leader"], spread=Spread(members, "vertex")).selectExpr(
         "vertex AS supplier_id",
         "cluster_id", "cluster_suppliers", "cluster_products",
         "coalesce(sole, 0) AS sole_source_products",
     )
 
 
-def risk_exposure(links: DataFrame, spread: float = 0.5, tolerance: float = 5e-7) -> DataFrame:
-    """Solve ``exposure = (1 - spread) * own_risk + spread * level`` for every linked supplier.
+def risk_exposure(links: DataFrame, contagion: float = 0.5, tolerance: float = 5e-7) -> DataFrame:
+    """Solve ``exposure = (1 - contagion) * own_risk + contagion * level`` for each supplier.
 
     ``level`` is the unit-weighted mean, over the supplier's products, of the unit-weighted mean
     exposure of each product's suppliers. Needs links with ``risk_score``.
@@ -52,13 +65,14 @@ def risk_exposure(links: DataFrame, spread: float = 0.5, tolerance: float = 5e-7
     The equation is a contraction, so the largest residual bounds every supplier's error. Sweeps
     stop when that bound is within ``tolerance``; Chebyshev's weights about halve their number.
     """
-    if not 0 <= spread < 1:
-        raise ValueError("spread must be at least 0 and below 1")
+    if not 0 <= contagion < 1:
+        raise ValueError("contagion must be at least 0 and below 1")
     links = materialize(links)
     products = links.groupBy("product_id").agg(*named(product_units="sum(units)"))
     # A product with one source pulls that source nowhere, so sweeps can leave it out.
     shared = materialize(
-        lookup(links, products, ["product_id"], "inner")
+        _Links(links)
+        .with_products(products)
         .where("units < product_units")
         .selectExpr("product_id", "supplier_id", "units", "units / product_units AS share")
     )
@@ -67,43 +81,44 @@ def risk_exposure(links: DataFrame, spread: float = 0.5, tolerance: float = 5e-7
     )
     state = materialize(assign(suppliers, guess="own_risk", earlier="own_risk"))
 
-    for momentum in islice(_chebyshev_weights(spread), MAX_SWEEPS):
+    shared_links = _Links(shared)
+    for momentum in islice(_chebyshev_weights(contagion), MAX_SWEEPS):
         progress = Observation()
-        swept = _sweep(state, shared, spread, momentum)
+        swept = _sweep(state, shared_links, contagion, momentum)
         state = materialize(
             swept.observe(progress, *named(residual="max(abs(exposure - earlier))"))
         )
-        if (progress.get["residual"] or 0) * spread <= tolerance * (1 - spread):
+        if (progress.get["residual"] or 0) * contagion <= tolerance * (1 - contagion):
             return state.select("supplier_id", "own_risk", "exposure")
     raise RuntimeError(f"risk exposure has not converged after {MAX_SWEEPS} sweeps")
 
 
-def _sweep(state: DataFrame, shared: DataFrame, spread: float, momentum: float) -> DataFrame:
+def _sweep(state: DataFrame, shared: _Links, contagion: float, momentum: float) -> DataFrame:
     """Apply the equation to ``guess``, giving ``exposure``, and extrapolate to the next guess."""
     levels = (
-        lookup(shared, state.select("supplier_id", "guess"), ["supplier_id"], "inner")
+        shared.with_suppliers(state.select("supplier_id", "guess"))
         .groupBy("product_id")
         .agg(*named(level="sum(share * guess)"))
     )
     pulls = (
-        lookup(shared, levels, ["product_id"], "inner")
+        shared.with_products(levels)
         .groupBy("supplier_id")
         .agg(*named(pull="sum(units * level)", shared_units="sum(units)"))
     )
     level = "guess + coalesce((pull - shared_units * guess) / all_units, 0)"
     updated = assign(
         state.join(pulls, "supplier_id", "left"),
-        exposure=f"own_risk + {spread}D * ({level} - own_risk)",
+        exposure=f"own_risk + {contagion}D * ({level} - own_risk)",
     )
-    stepped = f"guess + {2 / (2 - spread)}D * (exposure - guess)"
+    stepped = f"guess + {2 / (2 - contagion)}D * (exposure - guess)"
     return assign(
         updated, guess=f"earlier + {momentum}D * ({stepped} - earlier)", earlier="guess"
     ).drop("pull", "shared_units")
 
 
-def _chebyshev_weights(spread: float) -> Iterator[float]:
-    """Semi-iterative weights (Golub and Varga, 1961) for eigenvalues from 0 to ``spread``."""
-    radius_squared = (spread / (2 - spread)) ** 2
+def _chebyshev_weights(contagion: float) -> Iterator[float]:
+    """Semi-iterative weights (Golub and Varga, 1961) for eigenvalues from 0 to ``contagion``."""
+    radius_squared = (contagion / (2 - contagion)) ** 2
     yield 1.0
     weight = 1 / (1 - radius_squared / 2)
     while True:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.operators.frames import combine_labelled
-from freightloom.operators.joins import mark_orphans
+from freightloom.operators.joins import Spread
+from freightloom.operators.orphans import mark_orphans
 from freightloom.schemas import RAW_TABLES
 from freightloom.warehouse.cleaning import first_loaded
 
@@ -70,7 +71,8 @@ def removal_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     for table in RAW_TABLES:
         kept = assign(first_loaded(raw[table], table), no_product="false", no_supplier="false")
         for member in _CHECKED_AGAINST.get(table, ()):
-            kept = mark_orphans(kept, raw[f"raw_{member}s"], f"{member}_id", f"no_{member}")
+            master, spread = raw[f"raw_{member}s"], Spread(raw[table], "load_seq")
+            kept = mark_orphans(kept, master, f"{member}_id", f"no_{member}", spread=spread)
         reports[table] = kept.agg(
             *named(
                 kept_rows="count(*)",

@@ -10,7 +10,8 @@ from freightloom.functions.dates import leading_date
 from freightloom.functions.text import lower_code, title_case, upper_code
 from freightloom.operators.dedup import keep_first
 from freightloom.operators.imputation import impute_median
-from freightloom.operators.joins import drop_orphans
+from freightloom.operators.joins import Spread
+from freightloom.operators.orphans import drop_orphans
 from freightloom.schemas import BUSINESS_KEYS, TEXT
 from freightloom.warehouse.order_repair import fill_order_amounts, repair_order_dates
 
@@ -158,18 +159,24 @@ def repair_orders(orders: DataFrame) -> DataFrame:
 
 
 def purge_orphan_orders(
-    orders: DataFrame, products: DataFrame, suppliers: DataFrame, *, strict: bool = False
+    orders: DataFrame,
+    products: DataFrame,
+    suppliers: DataFrame,
+    spread: Spread,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Remove orders of unknown products or suppliers. The masters may be raw or cleaned."""
-    of_known_products = drop_orphans(orders, products, "product_id", strict=strict)
-    return drop_orphans(of_known_products, suppliers, "supplier_id", strict=strict)
+    for master, key in ((products, "product_id"), (suppliers, "supplier_id")):
+        orders = drop_orphans(orders, master, key, strict=strict, spread=spread)
+    return orders
 
 
 def clean_orders(
     raw: DataFrame, products: DataFrame, suppliers: DataFrame, *, strict: bool = False
 ) -> DataFrame:
-    repaired = repair_orders(first_loaded(raw, "raw_orders"))
-    return purge_orphan_orders(repaired, products, suppliers, strict=strict)
+    orders = repair_orders(first_loaded(raw, "raw_orders"))
+    return purge_orphan_orders(orders, products, suppliers, Spread(raw, "order_id"), strict=strict)
 
 
 def repair_inventory(snapshots: DataFrame) -> DataFrame:
@@ -184,7 +191,7 @@ def repair_inventory(snapshots: DataFrame) -> DataFrame:
 def clean_inventory(raw: DataFrame, products: DataFrame) -> DataFrame:
     # At one row a day, no product is a hot key any more.
     snapshots = repair_inventory(first_loaded(raw, "raw_inventory"))
-    return drop_orphans(snapshots, products, "product_id", hot_keys=False)
+    return drop_orphans(snapshots, products, "product_id")
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:

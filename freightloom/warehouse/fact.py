@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import money
-from freightloom.operators.joins import attach_children, lookup
+from freightloom.operators.joins import Spread, attach_children, lookup
 from freightloom.warehouse.dimensions import PRODUCT_KEY, SUPPLIER_KEY
 from freightloom.warehouse.terms import HAS_DAMAGE, IS_HELD_IN_CUSTOMS, IS_ON_TIME
 
@@ -71,10 +71,10 @@ def order_figures(orders: DataFrame) -> DataFrame:
     return assign(keyed, **FINANCIALS, **_FULFILMENT)
 
 
-def join_inventory(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+def join_inventory(orders: DataFrame, inventory: DataFrame, spread: Spread) -> DataFrame:
     """Attach the product's snapshot of exactly the order date; without one, stock reads 0."""
     snapshots = inventory.select("product_id", *named(order_date="snapshot_date", **_STOCK))
-    joined = lookup(orders, snapshots, ["product_id", "order_date"])
+    joined = lookup(orders, snapshots, ["product_id", "order_date"], spread=spread)
     return assign(joined, **{name: f"coalesce({name}, 0)" for name in _STOCK})
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.functions.columns import assign
 from freightloom.functions.dates import calendar_attributes
-from freightloom.operators.joins import drop_orphans, lookup
+from freightloom.operators.joins import Spread, lookup
+from freightloom.operators.orphans import drop_orphans
 from freightloom.sources.layout import MONTH, by_month
 from freightloom.sources.tables import open_tables
 from freightloom.warehouse import cleaning, dimensions, fact
@@ -35,30 +36,30 @@ class Warehouse:
     Methods that take ``attributes`` attach those dimension columns and join no other dimension.
     """
 
-    def __init__(
-        self,
-        tables: Mapping[str, DataFrame],
-        *,
-        strict: bool = False,
-        order_versions: DataFrame | None = None,
-    ):
+    def __init__(self, tables: Mapping[str, DataFrame], *, strict: bool = False):
         self.tables = tables
         self._strict = strict
-        self._order_versions = order_versions
+        self._superseded: Collection[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Open the live release of an output folder, or else a folder of input tables."""
         return cls(open_tables(spark, folder))
 
-    def with_orders(self, versions: DataFrame) -> Warehouse:
-        """The same warehouse around other orders: one uncleaned row each, with dates read."""
-        return Warehouse(self.tables, strict=self._strict, order_versions=versions)
+    def with_orders(self, versions: DataFrame, like: DataFrame | None = None) -> Warehouse:
+        """The same warehouse around other orders: one uncleaned row each, with dates read.
+
+        If the versions are costly to compute, ``like`` is a similar table to find hot keys in.
+        """
+        other = Warehouse(self.tables, strict=self._strict)
+        other._superseded = _MADE_FROM_ORDERS
+        other.order_versions = versions
+        other.order_spread = _spread_of(versions if like is None else like)
+        return other
 
     def holds(self, name: str) -> bool:
         """Whether a table is given, rather than derived."""
-        superseded = self._order_versions is not None and name in _MADE_FROM_ORDERS
-        return name in self.tables and not superseded
+        return name in self.tables and name not in self._superseded
 
     def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return self.tables[name].drop(MONTH) if self.holds(name) else derive()
@@ -139,7 +140,9 @@ class Warehouse:
     def unrepaired_orders(self) -> DataFrame:
         """The orders that survive cleaning, with their dates read and nothing else changed."""
         masters = self._master("product"), self._master("supplier")
-        return cleaning.purge_orphan_orders(self.order_versions, *masters, strict=self._strict)
+        return cleaning.purge_orphan_orders(
+            self.order_versions, *masters, self.order_spread, strict=self._strict
+        )
 
     def fact_with(self, *attributes: str) -> DataFrame:
         """The fact: one row per dated order and incident, or one for an order without any."""
@@ -175,10 +178,14 @@ class Warehouse:
     @cached_property
     def order_versions(self) -> DataFrame:
         """The row that stands for each order, before cleaning and with orphans."""
-        if self._order_versions is not None:
-            return self._order_versions
         return cleaning.first_loaded(self.tables["raw_orders"], "raw_orders")
 
+    @cached_property
+    def order_spread(self) -> Spread:
+        """How to balance a join of these orders on product, supplier or day."""
+        source = "clean_orders" if self.holds("clean_orders") else "raw_orders"
+        return _spread_of(self.tables[source])
+
     @cached_property
     def _repaired_orders(self) -> DataFrame:
         return self._table("clean_orders", lambda: cleaning.repair_orders(self.order_versions))
@@ -191,14 +198,15 @@ class Warehouse:
         # Incidents join first, while orders are still partitioned by id from their deduplication.
         orders = with_incidents(self._repaired_dated_orders, self.incidents)
         priced = self._linked(orders, (*PRICES, *attributes))
-        return fact.join_inventory(priced, self.snapshots)
+        return fact.join_inventory(priced, self.snapshots, self.order_spread)
 
     def _stored_fact(self, attributes: Collection[str]) -> DataFrame:
         rows = self.tables[FACT]
+        spread = Spread(rows, "order_id")
         for member in _ATTRIBUTES:
             wanted = self._wanted(member, f"{member}_sk", attributes)
             if wanted is not None:
-                rows = lookup(rows, wanted, [f"{member}_sk"])
+                rows = lookup(rows, wanted, [f"{member}_sk"], spread=spread)
         calendar = calendar_attributes("date_sk")
         if MONTH in rows.columns:
             calendar |= _MONTH_ATTRIBUTES
@@ -210,10 +218,16 @@ class Warehouse:
             key = f"{member}_id"
             wanted = self._wanted(member, key, attributes)
             if not self.holds("clean_orders"):
-                master = self._master(member)
-                orders = drop_orphans(orders, master, key, strict=self._strict, attributes=wanted)
+                orders = drop_orphans(
+                    orders,
+                    self._master(member),
+                    key,
+                    strict=self._strict,
+                    spread=self.order_spread,
+                    attributes=wanted,
+                )
             elif wanted is not None:
-                orders = lookup(orders, wanted, [key])
+                orders = lookup(orders, wanted, [key], spread=self.order_spread)
         calendar = calendar_attributes("order_date")
         return assign(orders, **{name: calendar[name] for name in attributes if name in calendar})
 
@@ -229,3 +243,7 @@ class Warehouse:
             return None
         dimension = self.dim_products if member == "product" else self.dim_suppliers
         return dimension.selectExpr(key, *columns)
+
+
+def _spread_of(orders: DataFrame) -> Spread:
+    return Spread(cleaning.read_dates(orders), "order_id")

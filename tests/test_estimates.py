@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from freightloom.estimates import jobs, sketches
+from freightloom.operators.frequent import heavy_values
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ON_TIME
@@ -78,7 +79,7 @@ def test_heavy_values_among_far_more_values_than_counters(spark):
     heavy = "CASE WHEN id < 100000 THEN 'a' WHEN id < 100600 THEN 'b' WHEN id < 101040 THEN 'c'"
     rows = spark.range(300_000).selectExpr(f"{heavy} ELSE string(id) END AS v").repartition(300)
     (a, a_rows, _), (b, b_rows, _) = values(
-        sketches.heavy_values(rows, "v", share=0.002, error=0.0005)
+        heavy_values(rows, "v", share=0.002, error=0.0005)
     )
     assert (a, b) == ("a", "b")
     assert (a_rows, b_rows) == pytest.approx((100_000, 600), abs=150)

@@ -6,6 +6,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightloom.operators import ordered
 from freightloom.operators.batches import batch_number
@@ -13,7 +14,8 @@ from freightloom.operators.components import connected_components
 from freightloom.operators.dedup import keep_first
 from freightloom.operators.frames import combine_labelled, literal_rows
 from freightloom.operators.imputation import impute_median
-from freightloom.operators.joins import attach_children, drop_orphans, lookup
+from freightloom.operators.joins import Spread, attach_children, lookup
+from freightloom.operators.orphans import drop_orphans
 from freightloom.operators.sampling import stratified_sample
 from tests.comparison import assert_same_rows
 from tests.rows import table, values
@@ -113,9 +115,18 @@ def test_lookup_matches_nulls_only_on_request(frame):
     assert values(lookup(left, right, ["k"], "left_anti", nulls_match=True)) == [("b",)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_a_lookup_changes_no_row(frame, rows, many_tasks, how, nulls_match):
+    master = frame("k string, v int", ("hot", 1), ("hot", 2), ("a", 3), ("unused", 4), (None, 5))
+    plain = rows.join(master.toDF("m", "v"), F.expr("k <=> m" if nulls_match else "k = m"), how)
+    salted = lookup(rows, master, ["k"], how, nulls_match=nulls_match, spread=Spread(rows, "seq"))
+    assert_same_rows(salted.collect(), plain.drop("m").collect())
+
+
 def test_salting_children_changes_no_row(frame, rows, many_tasks):
     parents = frame("k string, p int", ("hot", 1), ("a", 2), ("childless", 3), (None, 4))
-    salted = attach_children(parents, rows, "k", "seq", children_per_slice=5)
+    salted = attach_children(parents, rows, "k", "seq", children_per_salt=5)
     assert_same_rows(salted.collect(), parents.join(rows, "k", "left").collect())
     assert len(set(values(salted.where("k = 'hot'"), "spark_partition_id()"))) >= 6
 

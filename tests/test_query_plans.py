@@ -1,10 +1,12 @@
 """What has to hold in the physical plans for the jobs to scale."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 
+from freightloom.functions.columns import assign
 from freightloom.kpis import aggregates
 from freightloom.kpis.measures import evaluate
 from freightloom.operators.joins import lookup
@@ -46,22 +48,26 @@ def test_a_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(spark, eager_s
     assert "skew=true" in executed_plan(lookup(rows, master, ["k"]))
 
 
-def test_every_master_and_stock_join_of_the_fact_splits_a_hot_key(
-    spark, medium_dir, eager_skew_handling
-):
+@pytest.fixture
+def skewed(spark, medium_dir):
+    """A warehouse in which a third of the orders share one product, supplier and day."""
     inputs = InputTables(spark, medium_dir)
-    hot = {
-        "product_id": "'PRD-00000042'", "supplier_id": "'SUP-0000017'", "order_date": "'2024-03-05'"
-    }
-    orders = inputs["raw_orders"]
-    skewed = orders.selectExpr(
-        *(
-            f"if(load_seq < 8000, {hot[name]}, {name}) AS {name}" if name in hot else name
-            for name in orders.columns
-        )
-    )
-    plan = executed_plan(Warehouse({**inputs, "raw_orders": skewed}).fact)
-    assert plan.count("skew=true") == 3
+    hot = {"product_id": "PRD-00000042", "supplier_id": "SUP-0000017", "order_date": "2024-03-05"}
+    changes = {name: f"if(load_seq < 8000, '{value}', {name})" for name, value in hot.items()}
+    return Warehouse({**inputs, "raw_orders": assign(inputs["raw_orders"], **changes)})
+
+
+def test_salting_alone_balances_the_joins_of_the_fact(skewed, many_tasks, settings):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    for rows in (skewed.orders, skewed.fact):
+        tasks = Counter(row.task for row in assign(rows, task="spark_partition_id()").collect())
+        assert max(tasks.values()) < 0.2 * tasks.total()
+    assert executed_plan(skewed.fact).count("pmod(xxhash64(order_id") == 3
+
+
+def test_a_hot_key_that_salting_missed_is_split_in_every_join(skewed, eager_skew_handling):
+    unsalted = skewed.with_orders(skewed.order_versions, like=skewed.order_versions.where("false"))
+    assert executed_plan(unsalted.fact).count("skew=true") == 3
 
 
 def test_the_fact_needs_no_python_no_nested_loop_and_no_broadcast(awkward_inputs, many_tasks):

@@ -9,14 +9,17 @@ from freightloom.warehouse.tables import Warehouse
 from tests.rows import table
 
 
-def solved_exposure(links, spread):
+def solved_exposure(links, contagion):
     """The equations written out as a matrix and solved directly."""
     links = links.toPandas()
     units = links.pivot(index="supplier_id", columns="product_id", values="units").fillna(0)
     own = (links.groupby("supplier_id").risk_score.max() / 100).fillna(0.5)[units.index]
     mixing = units.div(units.sum(axis=1), axis=0).to_numpy() @ (units / units.sum()).to_numpy().T
     return dict(
-        zip(units.index, np.linalg.solve(np.eye(len(own)) - spread * mixing, (1 - spread) * own))
+        zip(
+            units.index,
+            np.linalg.solve(np.eye(len(own)) - contagion * mixing, (1 - contagion) * own),
+        )
     )
 
 
@@ -42,7 +45,8 @@ def test_risk_spreads_along_a_chain_but_not_to_a_sole_source(spark):
         spark, records, "supplier_id string, product_id string, units bigint, risk_score int"
     )
     found = {
-        row.supplier_id: row.exposure for row in network.risk_exposure(links, spread=0.8).collect()
+        row.supplier_id: row.exposure
+        for row in network.risk_exposure(links, contagion=0.8).collect()
     }
     assert found == pytest.approx(solved_exposure(links, 0.8), abs=1e-6)
     assert found["alone"] == 0.5
