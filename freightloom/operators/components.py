@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components, by hooking and contracting in a pseudo-random order of the vertices."""
 
 from pyspark.sql import DataFrame
 
@@ -6,18 +6,22 @@ from freightloom.functions.columns import assign, named
 from freightloom.operators.joins import Spread, lookup
 from freightloom.sources.scratch import materialize
 
+# Chains of ever lower hashes are short, so a few hops nearly always reach their end.
+_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``vertex`` of the undirected edges ``(a, b)`` a ``leader`` from its component.
 
-    In each pass every vertex merges into whichever of itself and its neighbours hashes lowest.
-    A fixed share of the vertices is expected to vanish per pass, so even a long chain takes a
-    logarithmic number of passes. Neighbours are only ever aggregated, never listed.
+    In each pass every vertex picks whichever of itself and its neighbours hashes lowest, follows
+    the picks for a few hops, and merges into the vertex it reaches. A fixed share of the vertices
+    is expected to vanish per pass, so even a long chain takes a logarithmic number of passes.
+    Neighbours are only ever aggregated, never listed.
     """
     passes = []
     edges = materialize(edges.select("a", "b").distinct())
     while not passes or not edges.isEmpty():
-        leaders = materialize(_elect_leaders(edges, seed=len(passes)))
+        leaders = _elect_leaders(edges)
         one_end = _follow(edges, "a", leaders, Spread(edges, "b"))
         merged = _follow(one_end, "b", leaders, Spread(edges, "a")).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -29,12 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _elect_leaders(edges: DataFrame) -> DataFrame:
     offers = edges.selectExpr(
         "explode(array(a, b)) AS vertex",
-        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer",
+        "if(xxhash64(a) < xxhash64(b), a, b) AS offer",
     )
-    return offers.groupBy("vertex").agg(*named(leader=f"min_by(offer, xxhash64({seed}, offer))"))
+    lowest = named(leader="min_by(offer, xxhash64(offer))")
+    leaders = picks = materialize(offers.groupBy("vertex").agg(*lowest))
+    spread = Spread(picks, "vertex")
+    for _ in range(_HOPS):
+        leaders = _follow(leaders, "leader", picks, spread)
+    return materialize(leaders)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread: Spread) -> DataFrame:
