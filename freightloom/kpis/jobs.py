@@ -12,7 +12,7 @@ from freightloom.operators.frames import combine_labelled
 from freightloom.sources.layout import MONTH
 from freightloom.sources.store import Store
 from freightloom.warehouse.star import stored_star
-from freightloom.warehouse.tables import STAR_TABLES, Warehouse
+from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.views import publish_views
 
 
@@ -65,10 +65,14 @@ def monthly_kpi_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 def yearly_category_extract(spark: SparkSession, input_dir: str, year: int = 2025) -> DataFrame:
     """Units ordered per category in one year, grouped from the published views by Spark."""
     publish_views(Warehouse.open(spark, input_dir))
-    published = Warehouse({name: spark.table(name) for name in STAR_TABLES})
-    return evaluate(
-        published, ["total_quantity_ordered"], ["product_category"], {"calendar_year": [year]}
-    ).withColumnRenamed("total_quantity_ordered", "total_qty")
+    return spark.sql(
+        """SELECT product_category, sum(units) AS total_qty
+           FROM (SELECT product_sk, sum(quantity_ordered) AS units
+                 FROM fact_supply_chain WHERE year(date_sk) = :year GROUP BY product_sk)
+           LEFT JOIN dim_products USING (product_sk)
+           GROUP BY product_category""",
+        args={"year": year},
+    )
 
 
 def dashboard_refresh(

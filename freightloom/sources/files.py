@@ -18,7 +18,7 @@ class Location:
 
     @cached_property
     def _files(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,8 @@ from freightloom.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -24,19 +25,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return TemporaryFolder(spark, shared, "freightloom").path
+def _own_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _own_folders:
+        _own_folders[key] = TemporaryFolder(spark, shared, "freightloom").path
+    return _own_folders[key]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, whose contents last as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def work_folder(spark: SparkSession) -> TemporaryFolder:
     """Scratch space for a ``with`` block, for steps that a long-lived application repeats."""
-    return TemporaryFolder(spark, _own_folder(spark, shared_folder(spark)), "work")
+    return TemporaryFolder(spark, _own_folder(spark), "work")
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 
 from freightloom import cli
-from tests.rows import values
+from freightloom.sources.store import Store
+from tests.comparison import assert_same_tables
+from tests.rows import values, write_table
 
 
 @pytest.fixture
@@ -45,3 +47,17 @@ def test_back_up_restore_and_read(run, small_dir, tmp_path, capsys):
     capsys.readouterr()
     run("read_table", "--output-dir", tmp_path, "--table", "raw_suppliers")
     assert "SUP-" in capsys.readouterr().out
+
+
+def test_follow_a_stream_then_compact_its_appends(spark, run, awkward_tables, tmp_path, capsys):
+    log, output = awkward_tables["order_changes"], tmp_path / "out"
+    for wave, records in enumerate((log[:200], log[200:])):
+        write_table(tmp_path / f"landing/order_changes/{wave}.parquet", "order_changes", records)
+        run("follow_hourly_activity", "--landing-dir", tmp_path / "landing", "--output-dir", output)
+    before = Store(spark, output)
+    run("compact_table", "--output-dir", output, "--table", "late_changes")
+    after = Store(spark, output)
+    assert [len(store.tables["late_changes"].folders) for store in (before, after)] == [2, 1]
+    assert_same_tables(after["late_changes"], before["late_changes"])
+    run("unused_folders", "--output-dir", output)
+    assert capsys.readouterr().out.count("late_changes/write_id") == 2
