@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.logistics import freight, losses, transit
 from freightloom.sources.tables import InputTables
+from freightloom.warehouse.fact import OWN_COLUMNS
 from freightloom.warehouse.tables import Warehouse
 
 
@@ -54,8 +55,8 @@ def order_status_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def margin_leakage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how freight, damage and incidents erode profit, by category, mode and customs delay."""
-    warehouse = Warehouse.open(spark, input_dir)
-    return losses.margin_leakage(warehouse.order_grain_fact("product_category", "unit_cost"))
+    columns = (*OWN_COLUMNS, "disruption_financial_loss", "product_category", "unit_cost")
+    return losses.margin_leakage(Warehouse.open(spark, input_dir).order_grain_fact(*columns))
 
 
 def incident_cause_pareto(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -38,17 +38,28 @@ class Spread:
         self.like = like
         self.row_id = row_id
         self._is_small = fits_broadcast(like)
-        self._found: dict[str, list[int]] = {}
+        self._conditions: dict[tuple[str, ...], str | None] = {}
 
-    def hot_hashes(self, key_hash: str, table: DataFrame) -> list[int]:
-        """The hashes worth salting in a join to ``table``. If both are large, this runs a scan."""
+    def is_hot(self, keys: Sequence[str], table: DataFrame) -> str | None:
+        """A SQL condition for the keys worth salting in a join to ``table``, if there are any.
+
+        If neither side can be broadcast, finding out takes a scan.
+        """
         if self._is_small or fits_broadcast(table, _UNPACKING_FACTOR):
-            return []
-        if key_hash not in self._found:
-            hashes = self.like.selectExpr(f"{key_hash} AS hash")
-            heavy = heavy_values(hashes, "hash", HOT_SHARE, error=HOT_SHARE / 2)
-            self._found[key_hash] = [row.hash for row in heavy.collect()]
-        return self._found[key_hash]
+            return None
+        keys = tuple(keys)
+        if keys not in self._conditions:
+            # A compound key can only be hot where its first part is.
+            suspects = self.like.where(self._conditions.get(keys[:1], "true") or "false")
+            hashes = suspects.selectExpr(f"{_key_hash(keys)} AS hash")
+            heavy = heavy_values(hashes, "hash", HOT_SHARE, error=HOT_SHARE / 2).collect()
+            listed = ", ".join(f"{row.hash}L" for row in heavy)
+            self._conditions[keys] = f"{_key_hash(keys)} IN ({listed})" if heavy else None
+        return self._conditions[keys]
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
 
 
 def lookup(
@@ -69,12 +80,10 @@ def lookup(
     were shuffled for this very join, which a table just deduplicated on the key was not. Joining
     on the key's hash as well gives the join its own shuffle, and its sort a cheap prefix.
     """
-    listed = ", ".join(keys)
-    our_hash = their_hash = key_hash = f"xxhash64({listed})"
-    hot = spread.hot_hashes(key_hash, table) if spread else []
-    if hot:
+    our_hash = their_hash = key_hash = _key_hash(keys)
+    is_hot = spread and spread.is_hot(keys, table)
+    if is_hot:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
         salts = f"if({is_hot}, {min(8 * partitions, MAX_SALTS)}, 1)"
         our_hash = f"{key_hash} ^ pmod(xxhash64({spread.row_id}), {salts})"
         their_hash = f"{key_hash} ^ _salt"
@@ -83,7 +92,7 @@ def lookup(
     theirs = {key: f"_their_{key}" for key in keys}
     left = rows.selectExpr("*", f"{our_hash} AS _hash")
     right = table.selectExpr(
-        f"* EXCEPT ({listed})",
+        f"* EXCEPT ({', '.join(keys)})",
         f"{their_hash} AS _their_hash",
         *(f"{key} AS {renamed}" for key, renamed in theirs.items()),
     )

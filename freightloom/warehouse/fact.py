@@ -58,11 +58,11 @@ _DISRUPTION = {
 }
 _INCIDENT_COLUMNS = [source for source, _ in _DISRUPTION.values()]
 
-FACT_COLUMNS = (
-    "order_id", "product_sk", "supplier_sk", "date_sk",
-    *_COPIED, *FINANCIALS, *_FULFILMENT, *_STOCK, *_DISRUPTION,
-)
-JOINED_COLUMNS = frozenset((*_STOCK, *_DISRUPTION))
+KEY_COLUMNS = ("order_id", "product_sk", "supplier_sk", "date_sk")
+OWN_COLUMNS = (*KEY_COLUMNS, *_COPIED, *FINANCIALS, *_FULFILMENT)
+STOCK_COLUMNS = tuple(_STOCK)
+DISRUPTION_COLUMNS = tuple(_DISRUPTION)
+FACT_COLUMNS = OWN_COLUMNS + STOCK_COLUMNS + DISRUPTION_COLUMNS
 
 
 def order_figures(orders: DataFrame) -> DataFrame:

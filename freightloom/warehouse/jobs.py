@@ -9,6 +9,7 @@ from freightloom.operators.frames import combine_labelled
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse import audit, cleaning, dimensions, order_repair
+from freightloom.warehouse.fact import KEY_COLUMNS
 from freightloom.warehouse.price_history import price_periods
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ACTIVE, IS_ON_TIME
@@ -99,7 +100,7 @@ def order_grain_fact(spark: SparkSession, input_dir: str) -> DataFrame:
 def orphan_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the fact's rows, and those whose product, supplier or date has no dimension row."""
     warehouse = Warehouse.open(spark, input_dir)
-    return audit.orphan_audit(warehouse.fact, warehouse.dimension_tables())
+    return audit.orphan_audit(warehouse.fact_rows(*KEY_COLUMNS), warehouse.dimension_tables())
 
 
 def publish_star_views(spark: SparkSession, input_dir: str, deployments: int = 2) -> DataFrame:
@@ -129,8 +130,7 @@ def star_wide_extract(
     attributes: Sequence[str] = WIDE_ATTRIBUTES,
 ) -> DataFrame:
     """Store a flat table for reporting tools: every fact row with chosen dimension attributes."""
-    wide = Warehouse.open(spark, input_dir).fact_with(*attributes)
-    flat = wide.select(*dict.fromkeys((*WIDE_FACT_COLUMNS, *attributes)))
+    flat = Warehouse.open(spark, input_dir).fact_rows(*WIDE_FACT_COLUMNS, *attributes)
     return Store(spark, output_dir).stored("star_wide_extract", flat)
 
 

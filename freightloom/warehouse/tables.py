@@ -115,7 +115,7 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.fact_with()
+        return self.fact_rows(*FACT_COLUMNS)
 
     def clean_tables(self) -> dict[str, DataFrame]:
         return {
@@ -144,31 +144,32 @@ class Warehouse:
             self.order_versions, *masters, self.order_spread, strict=self._strict
         )
 
-    def fact_with(self, *attributes: str) -> DataFrame:
-        """The fact: one row per dated order and incident, or one for an order without any."""
+    def fact_rows(self, *columns: str) -> DataFrame:
+        """These fact columns and attributes, per dated order and incident, or once without any."""
         if self.holds(FACT):
-            rows = self._stored_fact(attributes)
+            rows = self._stored_fact(columns)
         else:
-            rows = fact.order_figures(self._joined_orders(fact.join_incidents, attributes))
-        return rows.selectExpr(*dict.fromkeys((*FACT_COLUMNS, *attributes)))
+            rows = fact.order_figures(self._joined_orders(fact.join_incidents, columns))
+        return rows.selectExpr(*dict.fromkeys(columns))
 
     def fact_by_month(self) -> DataFrame:
         """The fact, arranged to be stored by month. Its derived columns skip that shuffle."""
         if self.holds(FACT):
             return by_month(self.fact, "date_sk")
-        arranged = by_month(self._joined_orders(fact.join_incidents, ()), "order_date")
+        arranged = by_month(self._joined_orders(fact.join_incidents, FACT_COLUMNS), "order_date")
         return fact.order_figures(arranged).selectExpr(*FACT_COLUMNS, MONTH)
 
-    def order_grain_fact(self, *attributes: str) -> DataFrame:
-        """The fact with exactly one row per order, its incidents added up."""
-        rows = fact.order_figures(self._joined_orders(fact.join_incident_totals, attributes))
-        return rows.selectExpr(*dict.fromkeys((*FACT_COLUMNS, "incident_count", *attributes)))
+    def order_grain_fact(self, *columns: str) -> DataFrame:
+        """Like ``fact_rows``, but once per order with its incidents added up; by default whole."""
+        columns = columns or (*FACT_COLUMNS, "incident_count")
+        rows = fact.order_figures(self._joined_orders(fact.join_incident_totals, columns))
+        return rows.selectExpr(*columns)
 
-    def weighted_fact(self, *attributes: str) -> DataFrame:
-        """The cheapest rows to take measures over, given the attributes or fact columns needed."""
-        if self.holds(FACT) or fact.JOINED_COLUMNS.intersection(attributes):
-            return self.fact_with(*attributes)
-        return self.weighted_orders(*attributes)
+    def weighted_fact(self, *columns: str) -> DataFrame:
+        """The cheapest rows to take measures over that also have these columns or attributes."""
+        if self.holds(FACT) or {*fact.STOCK_COLUMNS, *fact.DISRUPTION_COLUMNS} & set(columns):
+            return self.fact_rows(*fact.OWN_COLUMNS, *columns)
+        return self.weighted_orders(*columns)
 
     def weighted_orders(self, *attributes: str) -> DataFrame:
         """Each dated order once, with its fact figures and the number of fact rows it makes."""
@@ -194,10 +195,12 @@ class Warehouse:
     def _repaired_dated_orders(self) -> DataFrame:
         return self._repaired_orders.where("order_date IS NOT NULL")
 
-    def _joined_orders(self, with_incidents: Callable, attributes: Collection[str]) -> DataFrame:
+    def _joined_orders(self, with_incidents: Callable, columns: Collection[str]) -> DataFrame:
         # Incidents join first, while orders are still partitioned by id from their deduplication.
         orders = with_incidents(self._repaired_dated_orders, self.incidents)
-        priced = self._linked(orders, (*PRICES, *attributes))
+        priced = self._linked(orders, (*PRICES, *columns))
+        if set(fact.STOCK_COLUMNS).isdisjoint(columns):
+            return priced
         return fact.join_inventory(priced, self.snapshots, self.order_spread)
 
     def _stored_fact(self, attributes: Collection[str]) -> DataFrame:
