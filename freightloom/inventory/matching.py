@@ -84,10 +84,9 @@ def stock_coverage(
         "product_id",
         *named(order_date="snapshot_date", available_units=f"greatest({AVAILABLE_UNITS}, 0)"),
     )
-    drawing = materialize(lookup(demand, stock, _PRODUCT_DAY, "inner", spread=spread))
-    queued = ordered.running_totals(
-        ordered.sequence_blocks(drawing, arrival), _PRODUCT_DAY, arrival, drawn="quantity_ordered"
-    )
+    drawing = lookup(demand, stock, _PRODUCT_DAY, "inner", spread=spread)
+    blocks = ordered.range_blocks(drawing, _PRODUCT_DAY, arrival)
+    queued = ordered.running_totals(blocks, _PRODUCT_DAY, arrival, drawn="quantity_ordered")
     waiting = queued.selectExpr(*drawing.columns, "drawn - quantity_ordered AS units_before")
     covered = "least(greatest(available_units - units_before, 0), quantity_ordered)"
     return assign(waiting, covered_units=covered, short_units=f"quantity_ordered - {covered}")

@@ -6,7 +6,8 @@ bought AS (
     SELECT product_id, strftime(order_date, '%Y-%m') AS financial_period_code,
            sum(quantity_ordered)::BIGINT AS ordered
     FROM stage_orders GROUP BY ALL)
-SELECT financial_period_code, product_category, count(*) AS product_count, sum(units)::BIGINT AS closing_units,
+SELECT financial_period_code, product_category, count(*) AS product_count,
+       sum(units)::BIGINT AS closing_units,
        sum(unit_cost::DECIMAL(38, 4) * units) AS closing_value,
        ifnull(sum(unit_cost::DECIMAL(38, 4) * ordered), 0) AS goods_cost,
        goods_cost::DOUBLE / nullif(closing_value, 0) AS turnover

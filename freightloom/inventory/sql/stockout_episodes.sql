@@ -1,6 +1,7 @@
 WITH empty_days AS (
     SELECT s.product_id, s.snapshot_date, ifnull(r.stock_on_hand, -1) < 0 AS repaired,
-           s.snapshot_date - (row_number() OVER (PARTITION BY s.product_id ORDER BY s.snapshot_date))::INT AS run
+           s.snapshot_date - (row_number()
+               OVER (PARTITION BY s.product_id ORDER BY s.snapshot_date))::INT AS run
     FROM identified_snapshots s JOIN raw_inventory r USING (load_seq)
     WHERE s.stock_on_hand = 0),
 episodes AS (
@@ -11,5 +12,6 @@ SELECT *,
        EXISTS (FROM identified_snapshots s
                WHERE s.product_id = e.product_id AND snapshot_date = end_date + 1) AS recovered,
        (SELECT count(*) FROM stage_orders o
-        WHERE o.product_id = e.product_id AND order_date BETWEEN start_date AND end_date) AS orders_placed
+        WHERE o.product_id = e.product_id AND order_date BETWEEN start_date AND end_date)
+            AS orders_placed
 FROM episodes e

@@ -15,5 +15,6 @@ UNION ALL SELECT 'card', 'total_quantity_ordered', sum(quantity_ordered)::DOUBLE
 UNION ALL SELECT 'card', 'on_time_delivery_rate', ifnull(avg(on_time), 0), NULL FROM visible
 UNION ALL SELECT 'card', 'gross_margin_pct', margin, NULL FROM margins WHERE overall
 UNION ALL SELECT 'bar', product_category, margin, NULL FROM margins WHERE NOT overall
-UNION ALL SELECT 'trend', calendar_year || '-Q' || calendar_quarter, sum(quantity_ordered)::DOUBLE, NULL
+UNION ALL SELECT 'trend', calendar_year || '-Q' || calendar_quarter,
+                 sum(quantity_ordered)::DOUBLE, NULL
           FROM visible GROUP BY calendar_year, calendar_quarter

@@ -1,9 +1,13 @@
 -- The fact measures at every grouping that a report uses, which is named in grain.
 SELECT concat_ws(' ',
-           if(grouping(supplier_country) = 0, 'country', NULL), if(grouping(calendar_year) = 0, 'year', NULL),
-           if(grouping(calendar_quarter) = 0, 'quarter', NULL), if(grouping(financial_period_code) = 0, 'month', NULL),
-           if(grouping(order_status) = 0, 'status', NULL), if(grouping(product_category) = 0, 'category', NULL),
-           if(grouping(price_tier) = 0, 'tiers', NULL), if(grouping(supplier_sk) = 0, 'supplier', NULL)) AS grain,
+           if(grouping(supplier_country) = 0, 'country', NULL),
+           if(grouping(calendar_year) = 0, 'year', NULL),
+           if(grouping(calendar_quarter) = 0, 'quarter', NULL),
+           if(grouping(financial_period_code) = 0, 'month', NULL),
+           if(grouping(order_status) = 0, 'status', NULL),
+           if(grouping(product_category) = 0, 'category', NULL),
+           if(grouping(price_tier) = 0, 'tiers', NULL),
+           if(grouping(supplier_sk) = 0, 'supplier', NULL)) AS grain,
        supplier_country, calendar_year, calendar_quarter, financial_period_code, order_status,
        product_category, price_tier, margin_category, supplier_tier, risk_category, supplier_sk,
        count(*) AS fact_rows,

@@ -1,5 +1,6 @@
 WITH causes AS (
-    SELECT shipping_mode, ifnull(nullif(lower(trim(root_cause_category, ' ')), ''), 'unknown') AS root_cause,
+    SELECT shipping_mode,
+           ifnull(nullif(lower(trim(root_cause_category, ' ')), ''), 'unknown') AS root_cause,
            count(*) AS incident_count, count(DISTINCT order_id) AS affected_orders,
            ifnull(sum(financial_loss_amount) FILTER (financial_loss_amount > 0), 0) AS total_loss
     FROM clean_incidents JOIN stage_orders USING (order_id)

@@ -1,4 +1,5 @@
-SELECT shipping_mode, customs_clearance_status IN ('delayed', 'pending_inspection') AS customs_disrupted,
+SELECT shipping_mode,
+       customs_clearance_status IN ('delayed', 'pending_inspection') AS customs_disrupted,
        count(*) AS order_count,
        quantile_cont(days, 0.5) AS p50_days, quantile_cont(days, 0.9) AS p90_days,
        quantile_cont(days, 0.99) AS p99_days, max(days) AS max_days,

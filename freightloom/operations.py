@@ -58,7 +58,7 @@ def read_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """Rewrite a table that has grown by many small appends. Stop its stream first."""
+    """Rewrite a table that has grown by many small loads into files of a good size."""
     store = Store(spark, output_dir)
     partitions = [name for name in store[table].columns if name.startswith(PARTITION_PREFIX)]
     return store.stored(table, store[table].hint("rebalance", *partitions))

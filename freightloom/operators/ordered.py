@@ -34,14 +34,6 @@ def range_blocks(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -
     return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
-def sequence_blocks(rows: DataFrame, order: Sequence[str], bits: int = 16) -> DataFrame:
-    """Cut rows whose order ends in a unique integer into blocks of at most ``2 ** bits`` rows."""
-    *leading, sequence = order
-    stretch = f"shiftright({sequence}, {bits})"
-    block = f"struct({', '.join(leading)}, {stretch})" if leading else stretch
-    return rows.selectExpr("*", f"{block} AS {BLOCK}")
-
-
 def running_totals(
     blocks: DataFrame, groups: Sequence[str], order: Sequence[str], **amounts: str
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH broken AS (
-    SELECT 'raw_orders' AS table_name, load_seq, 'product_id' AS column_name, product_id AS key_value
+    SELECT 'raw_orders' AS table_name, load_seq, 'product_id' AS column_name,
+           product_id AS key_value
     FROM first_orders ANTI JOIN raw_products USING (product_id)
     UNION ALL SELECT 'raw_orders', load_seq, 'supplier_id', supplier_id
     FROM first_orders ANTI JOIN raw_suppliers USING (supplier_id)

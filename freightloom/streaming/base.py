@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,8 @@ class StreamJob(ABC):
     either published already and skipped, or left no visible trace and is done again.
     """
 
+    appends_per_merge = 16
+
     def __init__(self, store: Store):
         self.store = store
 
@@ -57,7 +60,23 @@ class StreamJob(ABC):
 
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.store.notes["last_batch"]:
-            self.store.publish(self.write_batch(batch), last_batch=batch_id)
+            tables = [self._merged(table, batch_id + 1) for table in self.write_batch(batch)]
+            self.store.publish(tables, last_batch=batch_id)
+
+    def _merged(self, table: WrittenTable, batches: int) -> WrittenTable:
+        """Merge a table's latest appends the way a counter carries digits.
+
+        Its number of folders, and how often a row is rewritten, then grow only logarithmically.
+        """
+        latest = 1
+        while batches % self.appends_per_merge == 0:
+            batches //= self.appends_per_merge
+            latest += self.appends_per_merge - 1
+        older, recent = table.folders[:-latest], table.folders[-latest:]
+        if len(recent) < 2:
+            return table
+        merged = self.store.write(table.name, self.store.read(replace(table, folders=recent)))
+        return replace(table, folders=older + merged.folders)
 
     def landed(self, landing_dir: str, table: str) -> DataFrame:
         """A stream of the Parquet files that land anywhere under ``<landing_dir>/<table>``."""

@@ -9,7 +9,8 @@ WITH RECURSIVE reach AS (
 members AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) = 1 AS sole
     FROM supply_links
-    JOIN (SELECT supplier_id, min(origin) AS cluster_id FROM reach GROUP BY ALL) USING (supplier_id)),
+    JOIN (SELECT supplier_id, min(origin) AS cluster_id FROM reach GROUP BY ALL)
+        USING (supplier_id)),
 sizes AS (
     SELECT cluster_id, count(DISTINCT supplier_id) AS cluster_suppliers,
            count(DISTINCT product_id) AS cluster_products

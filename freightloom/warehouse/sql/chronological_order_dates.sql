@@ -1,6 +1,7 @@
 WITH repaired AS (
     SELECT load_seq,
-           if(promised_delivery_date < order_date, order_date + 7, promised_delivery_date) AS promised,
+           if(promised_delivery_date < order_date, order_date + 7, promised_delivery_date)
+               AS promised,
            if(actual_delivery_date < order_date, promised, actual_delivery_date) AS actual
     FROM first_orders)
 SELECT order_id, order_date, promised AS promised_delivery_date, actual AS actual_delivery_date,

@@ -16,5 +16,6 @@ SELECT load_seq, order_id, product_id, supplier_id, order_date,
        upper(trim(carrier_name, ' ')) AS carrier_name,
        if(repairable, ifnull(shipping_cost, 0), shipping_cost) AS shipping_cost,
        tracking_number,
-       ifnull(lower(trim(customs_clearance_status, ' ')), 'not_applicable') AS customs_clearance_status
+       ifnull(lower(trim(customs_clearance_status, ' ')), 'not_applicable')
+           AS customs_clearance_status
 FROM judged o

@@ -1,8 +1,8 @@
 WITH medians AS (
     SELECT c.supplier_id, c.supplier_country, r.lead_time_variance_days AS reported_days,
            round_even(median(r.lead_time_variance_days) OVER (), 0)::INT AS of_all,
-           round_even(median(r.lead_time_variance_days) OVER (PARTITION BY c.supplier_country), 0)::INT
-               AS of_country
+           round_even(median(r.lead_time_variance_days)
+               OVER (PARTITION BY c.supplier_country), 0)::INT AS of_country
     FROM clean_suppliers c JOIN raw_suppliers r USING (load_seq))
 SELECT supplier_id, supplier_country, reported_days,
        coalesce(reported_days, of_all, 0) AS overall_days,

@@ -11,9 +11,11 @@ SELECT order_id, o.product_sk, supplier_sk, order_date AS date_sk,
            AS net_perfect_fulfillment_volume,
        date_diff('day', order_date, actual_delivery_date) AS actual_transit_duration_days,
        date_diff('day', order_date, promised_delivery_date) AS contractual_transit_duration_days,
-       (actual_transit_duration_days <= contractual_transit_duration_days)::INT AS binary_is_on_time,
+       (actual_transit_duration_days <= contractual_transit_duration_days)::INT
+           AS binary_is_on_time,
        if(quantity_damaged > 0, 1, 0) AS binary_contains_damage,
-       if(customs_clearance_status IN ('delayed', 'pending_inspection'), 1, 0) AS binary_customs_disrupted,
+       if(customs_clearance_status IN ('delayed', 'pending_inspection'), 1, 0)
+           AS binary_customs_disrupted,
        ifnull(stock_on_hand, 0) AS snapshot_stock_on_hand,
        ifnull(stock_allocated, 0) AS snapshot_stock_allocated,
        ifnull(stock_in_transit, 0) AS snapshot_stock_in_transit,

@@ -54,6 +54,11 @@ def groups(records):
     return grouped
 
 
+def sequence_blocks(rows, bits):
+    """Blocks that cut through every group, and not only the large ones."""
+    return rows.selectExpr("*", f"shiftright(seq, {bits}) AS {ordered.BLOCK}")
+
+
 def test_keep_first_with_and_without_a_sort(rows, groups):
     assert_same_rows(keep_first(rows, ["k"], ["seq"]).collect(), (g[0] for g in groups.values()))
     assert_same_rows(
@@ -69,7 +74,7 @@ def test_running_totals_cross_block_borders(rows, groups, many_tasks, cut):
     if cut == "by range":
         blocks = ordered.range_blocks(rows, ["k"], ["seq"])
     else:
-        blocks = ordered.sequence_blocks(rows, ["seq"], bits=6)
+        blocks = sequence_blocks(rows, bits=6)
     assert blocks.where("k = 'hot'").select(ordered.BLOCK).distinct().count() >= 3
     expected = [
         (*record, so_far, sum(other[2] for other in group))
@@ -103,7 +108,7 @@ def test_value_runs_are_joined_up_across_blocks(rows, groups, bits):
         expected += [
             (key, n + 1, run[0][3], len(run), *starts[n : n + 2]) for n, run in enumerate(runs)
         ]
-    blocks = ordered.sequence_blocks(rows, ["seq"], bits)
+    blocks = sequence_blocks(rows, bits)
     assert_same_rows(ordered.value_runs(blocks, ["k"], ["seq"], "label").collect(), expected)
 
 

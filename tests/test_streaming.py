@@ -201,3 +201,15 @@ def test_a_micro_batch_knows_its_size_and_is_planned_adaptively(spark, tmp_path,
     Probing(Store(spark, tmp_path / "store")).drain(land("order_changes", 0))
     assert seen == [True, True]
     assert not fits_broadcast(spark.range(10**9))
+
+
+def test_appends_are_merged_as_a_stream_goes_on(spark, tmp_path, awkward_tables):
+    log, job = awkward_tables["order_changes"], HourlyActivity(Store(spark, tmp_path / "store"))
+    job.appends_per_merge = 2
+    folders = []
+    for wave in range(5):
+        write_table(tmp_path / f"order_changes/{wave}.parquet", "order_changes", log[wave::5])
+        job.drain(tmp_path)
+        folders.append(len(job.store.tables[job.SEEN].folders))
+    assert folders == [1, 1, 2, 1, 2]
+    assert_same_rows(job.result().collect(), hourly_by_hand(log))
