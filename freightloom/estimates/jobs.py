@@ -7,7 +7,7 @@ from freightloom.operators.frequent import heavy_values
 from freightloom.operators.sampling import stratified_sample
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import open_tables
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ON_TIME
 
@@ -30,7 +30,7 @@ def approx_heavy_products(
     spark: SparkSession, input_dir: str, share: float = 0.002, error: float = 0.0005
 ) -> DataFrame:
     """Find the products that dominate the raw order load, before it is cleaned and joined."""
-    orders = InputTables(spark, input_dir)["raw_orders"]
+    orders = open_tables(spark, input_dir)["raw_orders"]
     return heavy_values(orders, "product_id", share, error)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from freightloom.operators.frequent import heavy_values
 
-# A key is salted from this share of the rows on, so there are at most a few hundred such keys.
-HOT_SHARE = 0.005
+# A key is hot if it fills half a shuffle partition. This floor on its share bounds their number.
+MIN_HOT_SHARE = 0.001
 MAX_SALTS = 4096
 CHILDREN_PER_SALT = 10_000
 # About how much larger rows are in memory than in Parquet.
@@ -52,12 +52,17 @@ class Spread:
             # A compound key can only be hot where its first part is.
             suspects = self.like.where(self._conditions.get(keys[:1], "true") or "false")
             hashes = suspects.selectExpr(f"{_key_hash(keys)} AS hash")
-            heavy = heavy_values(hashes, "hash", HOT_SHARE, error=HOT_SHARE / 2).collect()
+            share = max(0.5 / _shuffle_partitions(table), MIN_HOT_SHARE)
+            heavy = heavy_values(hashes, "hash", share, error=share / 2).collect()
             listed = ", ".join(f"{row.hash}L" for row in heavy)
             self._conditions[keys] = f"{_key_hash(keys)} IN ({listed})" if heavy else None
         return self._conditions[keys]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
@@ -83,8 +88,7 @@ def lookup(
     our_hash = their_hash = key_hash = _key_hash(keys)
     is_hot = spread and spread.is_hot(keys, table)
     if is_hot:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = f"if({is_hot}, {min(8 * partitions, MAX_SALTS)}, 1)"
+        salts = f"if({is_hot}, {min(8 * _shuffle_partitions(rows), MAX_SALTS)}, 1)"
         our_hash = f"{key_hash} ^ pmod(xxhash64({spread.row_id}), {salts})"
         their_hash = f"{key_hash} ^ _salt"
         table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
@@ -111,12 +115,14 @@ def attach_children(
 ) -> DataFrame:
     """Left join parents with a unique key to all their children, however many one has.
 
-    Adaptive execution cannot split the right side of a left join. So the largest family is
-    counted first, which runs a Spark job. If it is too large for one task, children are salted
-    by ``child_id`` and each parent is repeated once per salt that its children really have.
+    Adaptive execution cannot split the right side of a left join. So unless all children together
+    are few, a Spark job first counts the largest family. If that is too large for one task,
+    children are salted by ``child_id`` and each parent is repeated once per salt they really have.
     """
     children = children.where(f"{key} IS NOT NULL")
-    largest = children.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    largest = 0
+    if not fits_broadcast(children, _UNPACKING_FACTOR):
+        largest = children.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if largest <= children_per_salt:
         return parents.join(children, key, "left")
     salts = min(math.ceil(largest / children_per_salt), MAX_SALTS)

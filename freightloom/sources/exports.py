@@ -56,11 +56,11 @@ def scan_exports(spark: SparkSession, folder: str, *, stream: bool = False) -> D
     )
 
 
-def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
+def number_lines(lines: DataFrame, lines_before: int, folder: str) -> DataFrame:
     """Give lines their ``LINE_LABELS`` from ``scanned``, a count that rises by one within a split.
 
     Files load in the order of their names. Only one row per split goes through the windows, to
-    learn how many lines precede it.
+    learn how many lines precede it. Written to ``folder``, so few rows join without a shuffle.
     """
     split = ["part", "split_start"]
     earlier = "ORDER BY export, part, split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -76,7 +76,7 @@ def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
             f"regexp_extract(export, '(?:^|/)({'|'.join(EXPORT_KINDS)})[^/]*$') AS source_table",
         )
     )
-    return lookup(lines, splits, split).selectExpr(
+    return lookup(lines, materialize(splits, folder), split).selectExpr(
         "export",
         "before_in_load + scanned - first_scanned + 1 AS load_seq",
         "source_table",
@@ -167,7 +167,7 @@ def write_scan(
         lines = materialize(lines, folder)
         if loaded is not None and lines.isEmpty():
             return []
-        lines = number_lines(lines, lines_before)
+        lines = number_lines(lines, lines_before, folder)
         if labels is not None:
             positioned = lines.selectExpr("export", "line_no AS position", "line_text")
             lines = positioned.join(labels, ["export", "position"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightloom.functions.columns import assign
 from freightloom.operators.frames import combine_labelled
 from freightloom.sources.store import Store
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import InputTables, open_tables
 from freightloom.warehouse import audit, cleaning, dimensions, order_repair
 from freightloom.warehouse.fact import KEY_COLUMNS
 from freightloom.warehouse.price_history import price_periods
@@ -152,7 +152,7 @@ def impute_variance_with_fallback(
     spark: SparkSession, input_dir: str, fallback: int = 0
 ) -> DataFrame:
     """Fill missing lead-time variance with the overall and the country's median, or a fallback."""
-    return cleaning.variance_estimates(InputTables(spark, input_dir)["raw_suppliers"], fallback)
+    return cleaning.variance_estimates(open_tables(spark, input_dir)["raw_suppliers"], fallback)
 
 
 def chronological_order_dates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -27,3 +27,23 @@ def test_on_empty_tables(spark, empty_dir, name):
 )
 def test_on_sample_data_without_broadcasts(spark, small_dir, many_tasks, name):
     assert_matches_sql(JOBS[name](spark, small_dir), statement(name), small_dir)
+
+
+@pytest.fixture(scope="module")
+def built_dir(spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("built")
+    JOBS["build_warehouse"](spark, awkward_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_orders", "order_grain_fact", "star_wide_extract", "orphan_audit",
+        "kpi_slicer_cube", "kpi_tier_matrix", "monthly_kpi_comparison", "dashboard_refresh",
+        "supplier_scorecard", "rolling_supplier_on_time", "carrier_lane_scorecard",
+        "order_stock_coverage", "inventory_health",
+    ],
+)
+def test_on_a_built_warehouse(spark, awkward_dir, built_dir, name):
+    assert_matches_sql(JOBS[name](spark, built_dir), statement(name), awkward_dir)
