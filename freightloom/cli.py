@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -18,12 +18,12 @@ class _ListOrUnset(argparse.Action):
         setattr(namespace, self.dest, values or None)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="freightloom", description="Supply-chain analytics on Spark."
-    )
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser for the given jobs, by default those of the supply-chain warehouse."""
+    jobs = jobs or catalog.jobs() | catalog.public_functions("freightloom.operations")
+    parser = argparse.ArgumentParser(prog="freightloom", description="Data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in (catalog.jobs() | catalog.public_functions("freightloom.operations")).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -57,8 +57,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"type": date.fromisoformat if kind is date else kind}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job: Callable = options.pop("job")
     target, master = options.pop("save"), options.pop("master")
     result = job(build_session(master), **options)

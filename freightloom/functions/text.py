@@ -8,8 +8,12 @@ def _recased(function: str, text: str) -> str:
     return f"CAST({function}({text} COLLATE UNICODE) AS STRING)"
 
 
+def lower(text: str) -> str:
+    return _recased("lower", text)
+
+
 def lower_code(text: str) -> str:
-    return _recased("lower", f"trim({text})")
+    return lower(f"trim({text})")
 
 
 def upper_code(text: str) -> str:

@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def url(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def url_path(self) -> str:
         """The absolute, percent-encoded path, as it appears in the URLs that Spark reports."""
         return self._files.makeQualified(self._path).toUri().getRawPath()
@@ -49,12 +53,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_file(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -136,7 +136,8 @@ class Store(Mapping[str, DataFrame]):
             "notes": self.notes | notes,
             "tables": [asdict(table) for table in listed.values()],
         }
-        (self._log / f"{release['release']:010d}.json").create_text(json.dumps(release, indent=1))
+        content = json.dumps(release, indent=1).encode()
+        (self._log / f"{release['release']:010d}.json").create_file(content)
         self.release, self.notes, self.tables = release["release"], release["notes"], listed
 
     def unused_folders(self) -> list[str]:
