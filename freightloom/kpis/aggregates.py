@@ -9,12 +9,16 @@ from freightloom.functions.columns import assign
 from freightloom.kpis import measures
 from freightloom.kpis.measures import FACT_MEASURES, TOTALS
 from freightloom.sources import layout
-from freightloom.sources.store import Store
+from freightloom.sources.store import Store, partition_of
+from freightloom.warehouse.fact import FACT
+from freightloom.warehouse.star import MEMBER_DIMENSIONS
 from freightloom.warehouse.tables import Warehouse
 
 AGGREGATE = "monthly_totals"
 PERIOD = "financial_period_code"
 GRAIN = (PERIOD, "product_category", "supplier_country", "order_status")
+# The note that lists the folders of the star from which the stored aggregate was computed.
+_SOURCES = "aggregated_folders"
 
 
 def aggregate_table(warehouse: Warehouse, months: Sequence[str] | None = None) -> DataFrame:
@@ -23,10 +27,30 @@ def aggregate_table(warehouse: Warehouse, months: Sequence[str] | None = None) -
     return layout.by_month(totals, PERIOD)
 
 
-def rebuild_months(store: Store, warehouse: Warehouse, months: Sequence[str]) -> None:
-    """Recompute some months, given as YYYY-MM, and leave the files of all others alone."""
+def rebuild_months(
+    store: Store,
+    warehouse: Warehouse,
+    months: Sequence[str] | None = None,
+    sources: Sequence[str] = (),
+) -> None:
+    """Recompute some months, given as YYYY-MM, or all, and leave the files of the others alone."""
     rebuilt = store.write(AGGREGATE, aggregate_table(warehouse, months))
-    store.publish([store.with_partitions(rebuilt, months)])
+    table = rebuilt if months is None else store.with_partitions(rebuilt, months)
+    store.publish([table], **{_SOURCES: list(sources)})
+
+
+def renew(store: Store, star: Store) -> None:
+    """Bring the aggregate up to date with a stored star, writing nothing if it already is.
+
+    Written folders never change, so comparing their names tells which months of the fact have.
+    A changed dimension can move any row to another group, and renews every month.
+    """
+    sources = [
+        folder for name in (FACT, *MEMBER_DIMENSIONS) for folder in star.tables[name].folders
+    ]
+    changed = {partition_of(folder) for folder in {*sources} ^ {*store.notes.get(_SOURCES, ())}}
+    if changed:
+        rebuild_months(store, Warehouse(star), None if "" in changed else sorted(changed), sources)
 
 
 def measures_from_aggregates(

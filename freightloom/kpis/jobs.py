@@ -9,11 +9,12 @@ from freightloom.kpis import aggregates, dashboard, reports
 from freightloom.kpis.aggregates import AGGREGATE
 from freightloom.kpis.measures import evaluate
 from freightloom.operators.frames import combine_labelled
-from freightloom.sources.layout import MONTH
+from freightloom.sources.layout import MONTH, is_between, month_of
 from freightloom.sources.store import Store
-from freightloom.warehouse.star import stored_star
+from freightloom.warehouse.fact import FACT
+from freightloom.warehouse.star import has_star, stored_star
 from freightloom.warehouse.tables import Warehouse
-from freightloom.warehouse.views import publish_views
+from freightloom.warehouse.views import FACT_BY_MONTH, publish_views
 
 
 def kpi_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,14 +65,17 @@ def monthly_kpi_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def yearly_category_extract(spark: SparkSession, input_dir: str, year: int = 2025) -> DataFrame:
     """Units ordered per category in one year, grouped from the published views by Spark."""
-    publish_views(Warehouse.open(spark, input_dir))
+    publish_views(Warehouse.open(spark, input_dir), [FACT, "dim_products"])
+    first, last = date(year, 1, 1), date(year, 12, 31)
     return spark.sql(
-        """SELECT product_category, sum(units) AS total_qty
-           FROM (SELECT product_sk, sum(quantity_ordered) AS units
-                 FROM fact_supply_chain WHERE year(date_sk) = :year GROUP BY product_sk)
-           LEFT JOIN dim_products USING (product_sk)
-           GROUP BY product_category""",
-        args={"year": year},
+        f"""SELECT product_category, sum(units) AS total_qty
+            FROM (SELECT product_sk, sum(quantity_ordered) AS units
+                  FROM {FACT_BY_MONTH}
+                  WHERE financial_period_code BETWEEN '{month_of(first)}' AND '{month_of(last)}'
+                    AND {is_between("date_sk", first, last)}
+                  GROUP BY product_sk)
+            LEFT JOIN dim_products USING (product_sk)
+            GROUP BY product_category"""
     )
 
 
@@ -85,7 +89,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store the dashboard's cards, quarterly trend and margin bars under the given slicers.
 
-    A slicer set to None passes everything. The star is stored first, unless the input is one.
+    A slicer set to None passes everything. The star is that of the input folder, or else that of
+    the output folder. Only if neither has one is it built from the raw tables.
     """
     store = Store(spark, output_dir)
     star = stored_star(Warehouse.open(spark, input_dir), store)
@@ -100,8 +105,12 @@ def build_aggregate_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store sums and counts per month, category, country and status, and return them as stored."""
-    table = aggregates.aggregate_table(Warehouse.open(spark, input_dir))
-    return Store(spark, output_dir).stored(AGGREGATE, table).drop(MONTH)
+    warehouse, store = Warehouse.open(spark, input_dir), Store(spark, output_dir)
+    if has_star(warehouse.tables) or has_star(store):
+        aggregates.renew(store, stored_star(warehouse, store).tables)
+    else:
+        aggregates.rebuild_months(store, warehouse)
+    return store[AGGREGATE].drop(MONTH)
 
 
 def kpis_from_aggregates(
@@ -110,10 +119,13 @@ def kpis_from_aggregates(
     output_dir: str | None = None,
     detail_from: date = date(2025, 10, 3),
 ) -> DataFrame:
-    """Yearly measures per country, from stored aggregates and only the fact's recent months."""
+    """Yearly measures per country, from stored aggregates and only the fact's recent months.
+
+    The aggregates are renewed first, for just those months in which the fact has changed.
+    """
     store = Store(spark, output_dir)
     star = stored_star(Warehouse.open(spark, input_dir), store)
-    history = store.stored(AGGREGATE, aggregates.aggregate_table(star))
+    aggregates.renew(store, star.tables)
     return aggregates.measures_from_aggregates(
-        history, star, detail_from, by=["calendar_year", "supplier_country"]
+        store[AGGREGATE], star, detail_from, by=["calendar_year", "supplier_country"]
     )

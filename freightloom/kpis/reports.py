@@ -47,9 +47,11 @@ def slicer_cube(warehouse: Warehouse, open_flags: Mapping[str, str] = OPEN_FLAGS
 
 def measures_with_order_counts(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
     """All measures per group, with its numbers of fact rows and of distinct orders."""
-    orders = warehouse.weighted_orders(*by)
-    sums = {name: f"sum(({amount}) * {ROW_WEIGHT})" for name, amount in TOTALS.items()}
-    groups = orders.groupBy(*by).agg(*named(**sums, distinct_orders="count(order_id)"))
+    rows = warehouse.weighted_fact(*by)
+    is_per_order = ROW_WEIGHT in rows.columns
+    weight, orders = (ROW_WEIGHT, "order_id") if is_per_order else ("1", "DISTINCT order_id")
+    sums = {name: f"sum(({amount}) * {weight})" for name, amount in TOTALS.items()}
+    groups = rows.groupBy(*by).agg(*named(**sums, distinct_orders=f"count({orders})"))
     rated = measures.with_risk(measures.with_rates(groups), warehouse.dim_suppliers, by)
     return rated.selectExpr(*by, "fact_rows", "distinct_orders", *MEASURES)
 

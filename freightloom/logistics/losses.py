@@ -6,7 +6,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import money, ratio
 from freightloom.functions.text import lower_code
 from freightloom.operators import ordered
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 from freightloom.warehouse.terms import IS_NOT_CANCELLED
 
 
@@ -44,8 +44,9 @@ def cause_pareto(orders: DataFrame, incidents: DataFrame) -> DataFrame:
     per_order = incidents.groupBy("order_id", *named(root_cause=cause)).agg(
         *named(incidents="count(*)", loss="sum(greatest(financial_loss_amount, 0))")
     )
+    modes = orders.select("order_id", "shipping_mode")
     causes = (
-        lookup(per_order, orders.select("order_id", "shipping_mode"), ["order_id"], "inner")
+        lookup(per_order, modes, ["order_id"], "inner", spread=Spread(incidents, "root_cause"))
         .groupBy("shipping_mode", "root_cause")
         .agg(
             *named(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.functions.columns import named
-from freightloom.operators.joins import lookup
+from freightloom.operators.joins import Spread, lookup
 
 
 def impute_median(
@@ -23,7 +23,8 @@ def impute_median(
         *named(_median=f"int(bround(percentile({column}, 0.5, count)))")
     )
     if within:
-        rows = lookup(rows, medians, within, nulls_match=True)
+        spread = Spread(rows, ", ".join(rows.columns))
+        rows = lookup(rows, medians, within, nulls_match=True, spread=spread)
     else:
         rows = rows.withColumn("_median", medians.scalar())
     return rows.withColumn(column, F.coalesce(column, "_median", F.lit(fallback))).drop("_median")

@@ -31,33 +31,44 @@ class Spread:
 
     ``like`` is a table that is cheap to scan and has much the same keys, such as the one the rows
     were derived from. ``row_id`` is a column of the rows that varies within a key. A poor choice
-    of either costs balance, but never changes a result.
+    of either costs balance, but never changes a result. ``expected`` lists the keys of the joins
+    to come, so that one scan finds the hot ones for them all.
     """
 
-    def __init__(self, like: DataFrame, row_id: str):
+    def __init__(self, like: DataFrame, row_id: str, expected: Sequence[tuple[str, ...]] = ()):
         self.like = like
         self.row_id = row_id
+        self.expected = expected
         self._is_small = fits_broadcast(like)
         self._conditions: dict[tuple[str, ...], str | None] = {}
 
+    def needs_shuffle(self, table: DataFrame) -> bool:
+        """Whether both sides of a join to ``table`` are too large to broadcast."""
+        return not self._is_small and not fits_broadcast(table, _UNPACKING_FACTOR)
+
     def is_hot(self, keys: Sequence[str], table: DataFrame) -> str | None:
         """A SQL condition for the keys worth salting in a join to ``table``, if there are any.
 
         If neither side can be broadcast, finding out takes a scan.
         """
-        if self._is_small or fits_broadcast(table, _UNPACKING_FACTOR):
+        if not self.needs_shuffle(table):
             return None
         keys = tuple(keys)
         if keys not in self._conditions:
-            # A compound key can only be hot where its first part is.
-            suspects = self.like.where(self._conditions.get(keys[:1], "true") or "false")
-            hashes = suspects.selectExpr(f"{_key_hash(keys)} AS hash")
-            share = max(0.5 / _shuffle_partitions(table), MIN_HOT_SHARE)
-            heavy = heavy_values(hashes, "hash", share, error=share / 2).collect()
-            listed = ", ".join(f"{row.hash}L" for row in heavy)
-            self._conditions[keys] = f"{_key_hash(keys)} IN ({listed})" if heavy else None
+            self._sketch(sorted({keys, *self.expected} - self._conditions.keys()))
         return self._conditions[keys]
 
+    def _sketch(self, key_sets: list[tuple[str, ...]]) -> None:
+        # The last bits of a hash give way to the number of its set of keys.
+        tags = 1 << (len(key_sets) - 1).bit_length()
+        tagged = [f"({_key_hash(keys)} & {-tags} | {tag})" for tag, keys in enumerate(key_sets)]
+        hashes = self.like.selectExpr(f"explode(array({', '.join(tagged)})) AS hash")
+        share = max(0.5 / _shuffle_partitions(hashes), MIN_HOT_SHARE) / len(key_sets)
+        heavy = heavy_values(hashes, "hash", share, error=share / 2).collect()
+        for tag, keys in enumerate(key_sets):
+            listed = ", ".join(f"{row.hash}L" for row in heavy if row.hash % tags == tag)
+            self._conditions[keys] = f"{tagged[tag]} IN ({listed})" if listed else None
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.operators.joins import Spread, lookup
+from freightloom.sources.scratch import materialize
+
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+# About what a key takes in a broadcast table beside its own bytes.
+_ENTRY_BYTES = 64
 
 
 def mark_orphans(
@@ -47,6 +52,23 @@ def drop_orphans(
     return joined.where(~_is_orphan(master, key, strict)).drop("_known")
 
 
+def drop_orphans_by_keys(
+    rows: DataFrame, master: DataFrame, key: str, spread: Spread, *, strict: bool = False
+) -> DataFrame:
+    """Like ``drop_orphans``, for wide rows all of whose keys occur in ``spread.like``.
+
+    Only the distinct keys meet a large master. If the offending ones are few enough to broadcast,
+    the rows themselves are not shuffled at all.
+    """
+    if spread.needs_shuffle(master):
+        keys = mark_orphans(spread.like.select(key).distinct(), master, key, "_bad", strict=strict)
+        offending = materialize(keys.where("_bad").selectExpr(f"{key} AS _offending"))
+        size = f"sum(zeroifnull(octet_length(_offending)) + {_ENTRY_BYTES})"
+        if (offending.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(offending), F.expr(f"{key} <=> _offending"), "left_anti")
+    return drop_orphans(rows, master, key, strict=strict, spread=spread)
+
+
 def _join_known(rows: DataFrame, known: DataFrame, key: str, spread: Spread | None) -> DataFrame:
     known = known.selectExpr("*", "true AS _known")
     if spread:

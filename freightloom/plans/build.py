@@ -1,5 +1,6 @@
 """Building the stored warehouse, in stages that survive an interruption."""
 
+from collections import ChainMap
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,12 @@ from freightloom.sources.backups import backup_name, backup_tables
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse import audit
-from freightloom.warehouse.changes import ChangeLog
+from freightloom.warehouse.changes import MERGED_ORDER_CHANGES, MISSED_CHANGES, ChangeLog
 from freightloom.warehouse.cleaning import LOAD_RUN, read_dates
 from freightloom.warehouse.fact import FACT
-from freightloom.warehouse.star import write_star
-from freightloom.warehouse.tables import DIMENSIONS, Warehouse
+from freightloom.warehouse.star import AUDIT, arranged, has_star, publish_star, write_star
+from freightloom.warehouse.tables import DIMENSIONS, STRICT, Warehouse
 
-AUDIT = "orphan_audit"
 UNREADABLE_DATES = "unreadable_dates"
 ROW_ACCOUNTS = "row_accounts"
 
@@ -85,13 +85,12 @@ class WarehouseBuild:
             self._release()
 
     def _release(self) -> None:
-        store = self.store
-        tables = [*self.progress.tables.values(), write_audit(store, self.progress)]
-        # The new star has none of the product changes that were applied to the old one.
-        applied = ChangeLog(store, "product").applied
-        if applied in store:
-            tables.append(WrittenTable.empty(applied, store[applied]))
-        store.publish(tables, progress=self.progress.release)
+        store, star = self.store, self.progress
+        findings = store.write(AUDIT, audit.orphan_audit(star[FACT], star))
+        # The new tables have none of the changes that were applied to the old ones.
+        logs = (ChangeLog(store, "product").applied, MERGED_ORDER_CHANGES, MISSED_CHANGES)
+        tables = [*star.tables.values(), findings, *store.emptied(logs).values()]
+        publish_star(store, tables, progress=star.release, **{STRICT: False})
 
     def write_stage(self, stage: str) -> Iterable[WrittenTable]:
         if stage == "backup":
@@ -102,7 +101,8 @@ class WarehouseBuild:
     def stage_tables(self, stage: str) -> dict[str, DataFrame]:
         if stage == "clean":
             raw = {table: self.raw[table].selectExpr(*SCHEMAS[table].names) for table in RAW_TABLES}
-            return Warehouse(raw).clean_tables() | {UNREADABLE_DATES: unreadable_dates(raw)}
+            tables = arranged(Warehouse(raw).clean_tables())
+            return tables | {UNREADABLE_DATES: unreadable_dates(raw)}
         cleaned = Warehouse({name: self.progress[name] for name in STAGES["clean"]})
         if stage == "dimensions":
             return cleaned.dimension_tables()
@@ -115,8 +115,23 @@ def build_from_exports(store: Store, export_folder: str, labels: DataFrame | Non
     WarehouseBuild.of_exports(store).run()
 
 
-def write_audit(store: Store, star: Mapping[str, DataFrame]) -> WrittenTable:
-    return store.write(AUDIT, audit.orphan_audit(star[FACT], star))
+def write_missing_cleaned(store: Store, raw: Mapping[str, DataFrame]) -> dict[str, WrittenTable]:
+    """The store's five cleaned tables. Those it lacks are written, but not published."""
+    cleaned = {name: store.tables[name] for name in STAGES["clean"] if name in store}
+    if len(cleaned) < len(STAGES["clean"]):
+        tables = Warehouse(ChainMap(store, raw)).clean_tables()
+        missing = {name: rows for name, rows in tables.items() if name not in cleaned}
+        cleaned |= store.write_all(arranged(missing))
+    return cleaned
+
+
+def complete_warehouse(store: Store, raw: Mapping[str, DataFrame]) -> None:
+    """Give a store the cleaned tables and the star, where it lacks them. Nothing is replaced."""
+    tables = write_missing_cleaned(store, raw)
+    if not has_star(store):
+        tables |= write_star(store, Warehouse(ChainMap(store.read_all(tables), store)))
+    if any(name not in store for name in tables):
+        publish_star(store, tables.values())
 
 
 def table_summary(store: Store) -> DataFrame:
@@ -136,10 +151,12 @@ def clean_with_accounts(store: Store, raw: Mapping[str, DataFrame]) -> None:
 
     Removals are counted apart from the cleaning, so that the two are a check on each other.
     """
+    if has_star(store):
+        raise ValueError(f"the star in {store.folder} rests on its cleaned tables; build it afresh")
     done = run_together(
         store.spark,
         {
-            "written": lambda: store.write_all(Warehouse(raw).clean_tables()),
+            "written": lambda: store.write_all(arranged(Warehouse(raw).clean_tables())),
             "removals": lambda: audit.removal_counts(raw).collect(),
         },
     )
@@ -157,19 +174,27 @@ def clean_with_accounts(store: Store, raw: Mapping[str, DataFrame]) -> None:
     store.publish([*done["written"].values(), report])
 
 
+def behind_stored(
+    store: Store, arrivals: Mapping[str, DataFrame]
+) -> tuple[int, dict[str, DataFrame]]:
+    """The next ``load_run``, and each raw table's stored rows followed by its arrivals."""
+    run = store.notes.get(LOAD_RUN, 0) + 1
+    enlarged = {}
+    for table, rows in arrivals.items():
+        new = read_dates(rows).selectExpr(*SCHEMAS[table].names, f"{run} AS {LOAD_RUN}")
+        both = combine_tables([store[CLEAN_NAMES[table]].drop(layout.MONTH), new])
+        enlarged[table] = assign(both, **{LOAD_RUN: f"coalesce({LOAD_RUN}, 0)"})
+    return run, enlarged
+
+
 def append_and_rebuild(store: Store, arrivals: Mapping[str, DataFrame]) -> int:
     """Add new raw rows behind the stored cleaned ones, clean again and rebuild the star.
 
     Returns the number that the new rows carry in ``load_run``; the first load is run 0.
     """
-    run = store.notes.get(LOAD_RUN, 0) + 1
-    enlarged = {}
-    for table, cleaned in CLEAN_NAMES.items():
-        new = read_dates(arrivals[table]).selectExpr(*SCHEMAS[table].names, f"{run} AS {LOAD_RUN}")
-        rows = combine_tables([store[cleaned].drop(layout.MONTH), new])
-        enlarged[table] = assign(rows, **{LOAD_RUN: f"coalesce({LOAD_RUN}, 0)"})
-    clean = store.write_all(Warehouse(enlarged).clean_tables())
-    star = write_star(store, Warehouse(store.read_all(clean)))
-    audited = write_audit(store, store.read_all(star))
-    store.publish([*clean.values(), *star.values(), audited], **{LOAD_RUN: run})
+    run, enlarged = behind_stored(store, {table: arrivals[table] for table in RAW_TABLES})
+    clean = store.write_all(arranged(Warehouse(enlarged).clean_tables()))
+    star = write_star(store, Warehouse.of_store(store, store.read_all(clean)))
+    tables = clean | star | store.emptied([MISSED_CHANGES])
+    publish_star(store, tables.values(), **{LOAD_RUN: run})
     return run

@@ -1,8 +1,10 @@
 """Jobs that build and maintain a stored warehouse.
 
-A job that maintains a table first creates it from the inputs if the output folder lacks it.
+They can follow each other in one output folder. A job works on the tables that the folder holds,
+and first creates from the inputs only those that it lacks.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,38 +12,86 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.functions.columns import named
 from freightloom.operators.batches import batch_number
-from freightloom.operators.frames import combine_labelled
-from freightloom.plans import build, refresh, release
+from freightloom.operators.frames import combine_labelled, combine_tables
+from freightloom.plans import backfill, build, readings, refresh, release
 from freightloom.schemas import ORDER_COLUMNS
-from freightloom.sources import exports, layout
-from freightloom.sources.backups import backup_tables
+from freightloom.sources import exports
+from freightloom.sources.backups import backup_name, backup_tables
 from freightloom.sources.layout import MONTH
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
-from freightloom.sources.tables import InputTables
+from freightloom.sources.tables import InputTables, open_tables
 from freightloom.warehouse.changes import OrderBook
 from freightloom.warehouse.fact import FACT
+from freightloom.warehouse.star import arranged
 from freightloom.warehouse.tables import Warehouse
-from freightloom.warehouse.views import publish_views
+from freightloom.warehouse.views import publish_lasting_views, publish_views
 
 # The ways to build a release candidate, by whether orders with a null link are dropped.
 CANDIDATE_IS_STRICT = {"strict": True, "default": False}
 
 
 def build_warehouse(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, afresh: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    afresh: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Back up and clean the five source tables, store and audit the star, and publish its views.
 
     An interrupted build resumes where it stopped, and unchanged inputs are not built twice unless
-    ``afresh`` is set. Orphans are reported in the returned summary and don't stop the run.
+    ``afresh`` is set. Orphans are reported in the returned summary and don't stop the run. With a
+    ``database``, the views are also put into the catalog, where other sessions find them.
     """
     store = Store(spark, output_dir)
     build.WarehouseBuild.of_inputs(store, InputTables(spark, input_dir)).run(afresh=afresh)
-    publish_views(Warehouse(store))
+    publish_views(Warehouse.of_store(store))
+    if database:
+        publish_lasting_views(store, database)
     return build.table_summary(store)
 
 
+def maintain_warehouse(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = date(2026, 1, 31),
+    days: int = 90,
+) -> DataFrame:
+    """Build, load the exports, restate prices and refresh orders; report the state after each."""
+    inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
+    stages = {
+        "build": lambda: build.WarehouseBuild.of_inputs(store, inputs).run(),
+        "load": lambda: build.append_and_rebuild(store, _exported(inputs)),
+        "prices": lambda: refresh.apply_product_changes(store, inputs["product_changes"]),
+        "refresh": lambda: refresh.refresh_window(store, inputs["order_changes"], as_of, days),
+    }
+    states = []
+    for number, (name, run) in enumerate(stages.items(), start=1):
+        run()
+        state = readings.warehouse_state(store)
+        states.append(state.selectExpr(f"{number} AS stage_no", f"'{name}' AS stage_name", "*"))
+    return combine_tables(states)
+
+
+def share_star_catalog(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    database: str = "supply_chain",
+) -> DataFrame:
+    """Build the star into a catalog database and restate its prices, as another session sees it."""
+    inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
+    build.WarehouseBuild.of_inputs(store, inputs).run()
+    publish_lasting_views(store, database)
+    reader = spark.newSession()
+    built = store.write("catalog_reading", readings.revenue_by_tier(reader, database))
+    refresh.apply_product_changes(store, inputs["product_changes"])
+    restated = store.write("catalog_reading", readings.revenue_by_tier(reader, database))
+    return combine_labelled(store.read_all({"built": built, "restated": restated}), "reading")
+
+
 def clean_source_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,9 +109,8 @@ def recurring_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
     if "clean_orders" not in store:
         backup_tables(store, inputs.checked())
-        store.save(**Warehouse(inputs).clean_tables())
-    arrivals = exports.typed_tables(materialize(exports.screen_lines(inputs["export_lines"])))
-    run = build.append_and_rebuild(store, arrivals)
+        store.publish(build.write_missing_cleaned(store, inputs).values())
+    run = build.append_and_rebuild(store, _exported(inputs))
     return store["clean_orders"].selectExpr(
         f"if(load_run = {run}, 'export', 'existing') AS origin", "load_seq", *ORDER_COLUMNS
     )
@@ -78,8 +127,10 @@ def gated_release(
     By default the safe, strict star goes live first, and the fuller one replaces it if it can.
     """
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    stars = {name: Warehouse(inputs, strict=CANDIDATE_IS_STRICT[name]) for name in candidates}
-    release.offer_releases(store, stars)
+    sources = build.write_missing_cleaned(store, inputs)
+    cleaned = store.read_all(sources)
+    stars = {name: Warehouse(cleaned, strict=CANDIDATE_IS_STRICT[name]) for name in candidates}
+    release.offer_releases(store, stars, sources.values())
     return release.decisions(store).drop("counts_match")
 
 
@@ -90,20 +141,14 @@ def write_partitioned_tables(
 
     Returns the size, dates and distinct join keys of each stored partition.
     """
-    warehouse = Warehouse.open(spark, input_dir)
-    orders = layout.with_bloom_filter(warehouse.orders, "supplier_id")
-    store = Store(spark, output_dir).save(
-        clean_orders=layout.by_month(orders, "order_date", ["product_id", "load_seq"]),
-        clean_inventory=layout.by_month(
-            warehouse.inventory, "snapshot_date", ["product_id", "snapshot_date"]
-        ),
-        clean_incidents=layout.clustered(warehouse.incidents, ["order_id", "load_seq"]),
-    )
+    store = Store(spark, output_dir)
     keys = {
         "clean_orders": (MONTH, "order_date AS day", "product_id AS join_key"),
         "clean_inventory": (MONTH, "snapshot_date AS day", "product_id AS join_key"),
         "clean_incidents": ("order_id AS join_key",),
     }
+    cleaned = Warehouse(ChainMap(store, open_tables(spark, input_dir))).clean_tables()
+    store.save(**arranged({name: cleaned[name] for name in keys}))
     rows = combine_labelled(
         {name: store[name].selectExpr(*keys[name]) for name in keys}, "table_name"
     )
@@ -141,20 +186,46 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Reload the trailing days of the stored fact from new and changed orders; return the fact."""
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    if FACT not in store:
-        store.stored(FACT, Warehouse(inputs).fact_by_month())
-    refresh.refresh_window(store, inputs, as_of, days)
+    build.complete_warehouse(store, inputs)
+    refresh.refresh_window(store, inputs["order_changes"], as_of, days)
     return store[FACT].drop(MONTH)
 
 
+def reconcile_fact_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = date(2026, 1, 31),
+    days: int = 90,
+) -> DataFrame:
+    """Refresh the fact, list the orders on which its history has drifted, and backfill them."""
+    inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
+    build.complete_warehouse(store, inputs)
+    refresh.refresh_window(store, inputs["order_changes"], as_of, days)
+    return backfill.reconcile_fact(store)
+
+
+def readmit_orphans(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the exported masters, and restore from the backup the rows dropped for lack of them."""
+    inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
+    if backup_name("raw_orders") not in store:
+        backup_tables(store, inputs.checked())
+    build.complete_warehouse(store, inputs)
+    return backfill.readmit_orphans(store, _exported(inputs))
+
+
 def restate_fact_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert product changes, restate the stored fact at current prices, and report the effect."""
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    if FACT not in store or "dim_products" not in store:
-        warehouse = Warehouse(inputs)
-        store.save(dim_products=warehouse.dim_products, fact_supply_chain=warehouse.fact_by_month())
+    build.complete_warehouse(store, inputs)
     before, changes = Warehouse(Store(spark, store.folder)), inputs["product_changes"]
     refresh.apply_product_changes(store, changes)
     return refresh.restatement_report(before, Warehouse(store), changes.select("product_id"))
+
+
+def _exported(inputs: InputTables) -> dict[str, DataFrame]:
+    return exports.typed_tables(materialize(exports.screen_lines(inputs["export_lines"])))

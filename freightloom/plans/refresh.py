@@ -1,35 +1,37 @@
-"""Bringing a stored fact up to date without rebuilding it."""
+"""Bringing a stored warehouse up to date from change logs, without rebuilding it."""
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.operators.frames import combine_tables
 from freightloom.operators.joins import Spread, lookup
+from freightloom.schemas import CLEAN_NAMES
 from freightloom.sources import layout
 from freightloom.sources.layout import MONTH
 from freightloom.sources.scratch import materialize
-from freightloom.sources.store import Store
+from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse import changes, cleaning, dimensions
+from freightloom.warehouse.changes import MERGED_ORDER_CHANGES, MISSED_CHANGES
 from freightloom.warehouse.fact import FACT, FINANCIALS, PRICES
+from freightloom.warehouse.star import MEMBER_DIMENSIONS, amend_star, arranged
 from freightloom.warehouse.tables import Warehouse
 
-MISSED_CHANGES = "changes_outside_window"
+# Cuts a table that is stored by month down to some days of the named date column.
+Period = Callable[[DataFrame, str], DataFrame]
 
 
-def refresh_window(
-    store: Store, inputs: Mapping[str, DataFrame], as_of: date, days: int = 90
-) -> None:
-    """Reload the fact's ``days`` up to ``as_of`` from the raw tables and the ``order_changes`` log.
+def refresh_window(store: Store, order_changes: DataFrame, as_of: date, days: int = 90) -> None:
+    """Merge changes into the stored orders, and rebuild the fact's ``days`` up to ``as_of``.
 
-    Only months that overlap the window are rewritten, and their days outside it are carried
-    over. Changed orders whose old or new date lies outside are listed in ``MISSED_CHANGES``,
-    because the stored fact is wrong about them. A stored calendar is extended in the same
-    release, so that new days don't become orphans.
+    Everything else comes from the store, so loaded orders and restated prices stay. Of the orders,
+    only months with a changed one are rewritten, and unchanged ones are not cleaned again. Of the
+    snapshots and the fact, only the window's months are touched. Changed orders whose old or new
+    date lies outside are listed in ``MISSED_CHANGES``, because the fact is wrong about them.
     """
     if days < 1:
         raise ValueError("the window needs at least one day")
@@ -37,47 +39,70 @@ def refresh_window(
     months = layout.months_between(first, as_of)
     in_window = partial(layout.is_between, first=first, last=as_of)
 
-    current, moves = _orders_in_window(inputs, in_window)
-    carried = _in_months(store[FACT], months).where(f"NOT {in_window('date_sk')}").drop(MONTH)
-    fresh = Warehouse(inputs).with_orders(current, like=inputs["raw_orders"])
-    refreshed = carried.unionByName(fresh.fact)
+    log = changes.ChangeLog(store, "order", MERGED_ORDER_CHANGES)
+    winners, logged = log.write_batch(order_changes)
+    stored = store["clean_orders"]
+    dates = ["order_id", "order_date"]
+    replaced = materialize(stored.select(dates).join(winners, "order_id", "left_semi"))
+    touched = layout.months_in(replaced.union(winners.select(dates)), "order_date")
+    cleaned = Warehouse(store).with_orders(assign(winners, load_seq="change_seq")).orders
+    unchanged = stored.join(replaced, "order_id", "left_anti")
+    merged = combine_tables([unchanged, layout.with_month(cleaned, "order_date")])
+    orders = merged.select(stored.columns)
+
+    window = partial(layout.between_dates, first=first, last=as_of)
+    fresh = fresh_fact(store, ChainMap({"clean_orders": orders}, store), window)
+    carried = layout.in_months(store[FACT], months).where(f"NOT {in_window('date_sk')}").drop(MONTH)
+    moves = winners.selectExpr("order_id", "change_seq", "order_date AS new_date").join(
+        replaced.toDF("order_id", "old_date"), "order_id", "left"
+    )
+    if MISSED_CHANGES in store:
+        moves = moves.union(store[MISSED_CHANGES].select(moves.columns))
     missed = moves.where(f"NOT {in_window('old_date')} OR NOT {in_window('new_date')}")
 
-    written = store.write_all({FACT: layout.by_month(refreshed, "date_sk"), MISSED_CHANGES: missed})
+    written = store.write_all(
+        arranged({"clean_orders": layout.in_months(orders, touched)})
+        | {FACT: layout.by_month(carried.unionByName(fresh), "date_sk"), MISSED_CHANGES: missed}
+    )
+    written["clean_orders"] = store.with_partitions(written["clean_orders"], touched)
     written[FACT] = store.with_partitions(written[FACT], months)
-    if "dim_date" in store:
-        calendar = dimensions.dim_date(store.read(written[FACT]), "date_sk")
-        written["dim_date"] = store.write("dim_date", calendar)
-    store.publish(written.values())
-
+    amend_star(store, written | {table.name: table for table in logged})
+
+
+def fresh_fact(
+    store: Store, tables: Mapping[str, DataFrame], period: Period | None = None
+) -> DataFrame:
+    """The fact rows that the cleaned ``tables`` of a store give, for a period or for all time."""
+    names = (*MEMBER_DIMENSIONS, *CLEAN_NAMES.values())
+    sources = {name: tables[name] for name in names}
+    if period:
+        orders = period(sources["clean_orders"], "order_date")
+        sources |= {
+            "clean_orders": orders,
+            "clean_inventory": period(sources["clean_inventory"], "snapshot_date"),
+            "clean_incidents": sources["clean_incidents"].join(orders, "order_id", "left_semi"),
+        }
+    return Warehouse.of_store(store, sources).fact
 
-def _orders_in_window(
-    inputs: Mapping[str, DataFrame], in_window: Callable[[str], str]
-) -> tuple[DataFrame, DataFrame]:
-    """The latest versions dated in the window, and the old and new dates of all that may be.
 
-    Of the history just three columns are shuffled, to tell which row stands for each order.
-    """
-    raw = cleaning.read_dates(inputs["raw_orders"])
-    latest = changes.latest_changes(cleaning.read_dates(inputs["order_changes"]), "order_id")
-    old_dates = raw.selectExpr("order_id", "load_seq", "order_date AS old_date")
-    new_dates = latest.selectExpr("order_id", "change_seq", "order_date AS new_date")
-    moves = materialize(
-        cleaning.first_loaded(old_dates, "raw_orders")
-        .join(new_dates, "order_id", "full")
-        .where(f"change_seq IS NOT NULL OR {in_window('old_date')}")
-    )
-    unchanged = raw.join(moves.where("change_seq IS NULL"), "load_seq", "left_semi")
-    return combine_tables([unchanged, latest]).where(in_window("order_date")), moves
+def rewrite_months(
+    store: Store, tables: Mapping[str, DataFrame], months: Collection[str]
+) -> WrittenTable:
+    """The store's fact, unpublished, with whole months rebuilt from the cleaned ``tables``."""
+    rows = fresh_fact(store, tables, lambda table, _: layout.in_months(table, months))
+    return store.with_partitions(store.write(FACT, layout.by_month(rows, "date_sk")), months)
 
 
 def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
     """Upsert changes into the stored products, and restate the fact at the new prices.
 
-    All switch in one release. Only months with a changed product are rewritten, and changes
+    All switch in one audited release. Only months with a changed product are rewritten, and changes
     that have been applied before, or are older than one that has, do nothing.
     """
     winners, logged = changes.ChangeLog(store, "product").write_batch(product_changes)
+    if winners.isEmpty():
+        store.publish(logged)
+        return
     cleaned = cleaning.clean_products(assign(winners, load_seq="change_seq"))
     changed = {"clean_products": cleaned, "dim_products": dimensions.dim_products(cleaned)}
     upserted = {
@@ -91,13 +116,13 @@ def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
     affected = occurrences.join(prices, "product_sk", "left_semi").select(MONTH).distinct()
     months = [month for (month,) in affected.collect()]
     amounts = {name: f"if(unit_cost IS NULL, {name}, {new})" for name, new in FINANCIALS.items()}
-    rows = _in_months(fact, months)
+    rows = layout.in_months(fact, months)
     priced = lookup(rows, prices, ["product_sk"], spread=Spread(rows, "order_id"))
     restated = assign(priced, **amounts)
 
     written = store.write_all(upserted | {FACT: layout.by_month(restated.drop(*PRICES), "date_sk")})
     written[FACT] = store.with_partitions(written[FACT], months)
-    store.publish([*written.values(), *logged])
+    amend_star(store, written | {table.name: table for table in logged})
 
 
 def restatement_report(before: Warehouse, after: Warehouse, product_ids: DataFrame) -> DataFrame:
@@ -122,7 +147,3 @@ def restatement_report(before: Warehouse, after: Warehouse, product_ids: DataFra
         "coalesce(new_rows, 0) AS fact_rows",
         "old_revenue", "new_revenue", "old_profit", "new_profit",
     )
-
-
-def _in_months(fact: DataFrame, months: list[str]) -> DataFrame:
-    return fact.where(F.col(MONTH).isin(months))

@@ -1,6 +1,6 @@
 """Releasing a star only after it has passed its checks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from freightloom.operators.frames import literal_rows
 from freightloom.session import run_together
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse import audit
+from freightloom.warehouse.changes import MISSED_CHANGES
 from freightloom.warehouse.fact import FACT, ROW_WEIGHT
-from freightloom.warehouse.star import write_star
-from freightloom.warehouse.tables import DIMENSIONS, Warehouse
+from freightloom.warehouse.star import AUDIT, publish_star, write_star
+from freightloom.warehouse.tables import DIMENSIONS, STRICT, Warehouse
 
 DECISIONS = "release_decisions"
 _DECISION_COLUMNS = """attempt int, candidate string, fact_row_count bigint,
@@ -20,17 +21,21 @@ _DECISION_COLUMNS = """attempt int, candidate string, fact_row_count bigint,
     counts_match boolean, published boolean, live_release string, live_fact_rows bigint"""
 
 
-def offer_releases(store: Store, candidates: Mapping[str, Warehouse]) -> list[str]:
+def offer_releases(
+    store: Store, candidates: Mapping[str, Warehouse], sources: Iterable[WrittenTable] = ()
+) -> list[str]:
     """Publish each candidate's star in turn, if it is complete and has no orphan at all.
 
-    Readers switch to all four tables at once, or keep the previous release. Either way the
-    decision is recorded. Returns the names of the candidates that were published.
+    Readers switch to all four tables, their audit and the ``sources`` at once, or keep the previous
+    release. Either way the decision is recorded. Returns the names of the published candidates.
     """
+    companions = [*sources, *store.emptied([MISSED_CHANGES]).values()]
     trials = {name: partial(_write_and_check, store, star) for name, star in candidates.items()}
     published = []
     for name, (tables, findings) in run_together(store.spark, trials).items():
         if findings["counts_match"] and findings["passed"]:
-            store.publish(tables, candidate=name)
+            rule = {STRICT: candidates[name].strict}
+            publish_star(store, [*companions, *tables], candidate=name, **rule)
             published.append(name)
         _record(store, candidate=name, published=name in published, **findings)
     return published
@@ -51,7 +56,7 @@ def _write_and_check(store: Store, warehouse: Warehouse) -> tuple[list[WrittenTa
         },
     ).values()
     star = store.read_all(written)
-    findings = audit.orphan_audit(star[FACT], star).first().asDict()
+    findings = star[AUDIT].first().asDict()
     sizes = dict(audit.row_counts({name: star[name] for name in DIMENSIONS}).collect())
     findings["counts_match"] = sizes | {FACT: findings["fact_row_count"]} == expected
     return list(written.values()), findings

@@ -56,7 +56,7 @@ def likely_matches(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         *named(candidates="count(*)", candidate=f"min({key})")
     )
     unknown = assign(used.join(known, key, "left_anti"), likeness=likeness)
-    return lookup(unknown, alike, ["likeness"]).selectExpr(
+    return lookup(unknown, alike, ["likeness"], spread=Spread(unknown, key)).selectExpr(
         f"{key} AS key_value",
         "row_count",
         "coalesce(candidates, 0) AS candidates",

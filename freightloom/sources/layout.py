@@ -1,14 +1,24 @@
 """Arranging rows before they are stored, so that date filters and key lookups read little."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightloom.functions.dates import date_literal, month_code
+from freightloom.operators.joins import fits_broadcast
 from freightloom.sources.store import BLOOM_FILTER, PARTITION_PREFIX
 
 MONTH = f"{PARTITION_PREFIX}month"
+# Up to so many keys are sought one by one; more are sought by their range.
+MAX_LISTED_KEYS = 64
+
+
+def with_month(rows: DataFrame, date_column: str) -> DataFrame:
+    return rows.drop(MONTH).selectExpr("*", f"{month_code(date_column)} AS {MONTH}")
 
 
 def by_month(rows: DataFrame, date_column: str, clustered_by: Sequence[str] = ()) -> DataFrame:
@@ -16,7 +26,7 @@ def by_month(rows: DataFrame, date_column: str, clustered_by: Sequence[str] = ()
 
     A busy month is spread over as many tasks as it needs, and a quiet one makes a single file.
     """
-    monthly = rows.drop(MONTH).selectExpr("*", f"{month_code(date_column)} AS {MONTH}")
+    monthly = with_month(rows, date_column)
     if clustered_by:
         return clustered(monthly, [MONTH, *clustered_by])
     return monthly.hint("rebalance", MONTH)
@@ -53,3 +63,31 @@ def between_dates(table: DataFrame, date_column: str, first: date, last: date) -
     """Filter a table stored ``by_month``, opening only the months that the range touches."""
     months = table.where(f"{MONTH} BETWEEN '{month_of(first)}' AND '{month_of(last)}'")
     return months.where(is_between(date_column, first, last))
+
+
+def months_in(rows: DataFrame, date_column: str) -> list[str | None]:
+    """The months that the rows' dates fall in, with None for undated rows."""
+    return [month for (month,) in rows.selectExpr(month_code(date_column)).distinct().collect()]
+
+
+def in_months(table: DataFrame, months: Collection[str | None]) -> DataFrame:
+    """These months of a table stored ``by_month``, opening no others."""
+    chosen = F.col(MONTH).isin([month for month in months if month])
+    return table.where(chosen | F.isnull(MONTH) if None in months else chosen)
+
+
+def around_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A part of a table that has all its matches for some rows' ``key``, null keys included.
+
+    The keys become constants of the scan. If the table is stored ``clustered`` by the key, Parquet
+    statistics then skip the files and pages that lie elsewhere. A small table is left whole.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = rows.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        matches = [F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())]
+    else:
+        matches = [F.col(key) == value for value in listed]
+    return table.where(reduce(or_, matches, F.isnull(key)))

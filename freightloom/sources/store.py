@@ -21,6 +21,7 @@ from freightloom.sources.scratch import scratch_folder
 
 PARTITION_PREFIX = "partition_"
 BLOOM_FILTER = "bloom_filter"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def columns_of(rows: DataFrame) -> str:
@@ -40,6 +41,15 @@ class WrittenTable:
         """A table without rows or files, with the columns of ``like``."""
         return cls(name, columns_of(like), [])
 
+    def without(self, other: WrittenTable) -> WrittenTable:
+        """The part of this table whose folders another version of it doesn't have."""
+        return replace(self, folders=sorted(set(self.folders) - set(other.folders)))
+
+
+def partition_of(folder: str) -> str:
+    """The value of a table folder's partition as it is written, or '' if there is none."""
+    return folder.partition(f"/{PARTITION_PREFIX}")[2].partition("=")[2]
+
 
 class Store(Mapping[str, DataFrame]):
     """The tables of one release by name: the latest at opening, or the one published here since.
@@ -121,13 +131,17 @@ class Store(Mapping[str, DataFrame]):
         """Write more rows for several tables; return the enlarged tables, ready to publish."""
         return [self.appended(more) for more in self.write_all(tables).values()]
 
-    def with_partitions(self, fresh: WrittenTable, replacing: Iterable[str]) -> WrittenTable:
+    def with_partitions(self, fresh: WrittenTable, replacing: Iterable) -> WrittenTable:
         """The published table with ``fresh`` in place of some partitions, even if it is empty."""
-        endings = tuple(f"={value}" for value in replacing)
+        replaced = {_NULL_PARTITION if value is None else str(value) for value in replacing}
         published = self.tables[fresh.name].folders if fresh.name in self else []
-        kept = [folder for folder in published if not folder.endswith(endings)]
+        kept = [folder for folder in published if partition_of(folder) not in replaced]
         return replace(fresh, folders=kept + fresh.folders)
 
+    def emptied(self, names: Iterable[str]) -> dict[str, WrittenTable]:
+        """Those of the tables that exist, without their rows, ready to publish."""
+        return {name: replace(self.tables[name], folders=[]) for name in names if name in self}
+
     def publish(self, tables: Iterable[WrittenTable], **notes) -> None:
         """Show readers all these tables at once. Other tables and notes stay as they are."""
         listed = self.tables | {table.name: table for table in tables}

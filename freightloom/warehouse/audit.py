@@ -9,7 +9,10 @@ from freightloom.operators.frames import combine_labelled
 from freightloom.operators.joins import Spread
 from freightloom.operators.orphans import mark_orphans
 from freightloom.schemas import RAW_TABLES
+from freightloom.sources.scratch import materialize
 from freightloom.warehouse.cleaning import first_loaded
+from freightloom.warehouse.dimensions import dim_date
+from freightloom.warehouse.fact import ROW_WEIGHT
 
 ORPHAN_COUNTS = ("orphan_product_keys", "orphan_supplier_keys", "orphan_date_keys")
 REMOVAL_COUNTS = ("duplicates_removed", "unknown_product_removed", "unknown_supplier_removed")
@@ -28,12 +31,19 @@ def orphan_audit(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     """One row: the fact's size, its rows without a match in each dimension, and ``passed``.
 
     A null key is always an orphan. The fact is read once and nothing is joined: fact and
-    dimensions meet in one aggregation by key, which a hot key cannot unbalance.
+    dimensions meet in one aggregation by key, which a hot key cannot unbalance. A row with a
+    ``ROW_WEIGHT`` counts that many times. Without ``dim_date``, the calendar is built from the
+    fact's own dates.
     """
     links = ", ".join(f"{number}, {key}" for number, key in enumerate(_LINKS.values()))
-    keys = fact.selectExpr(
-        f"stack({len(_LINKS)}, {links}) AS (link, key)", "1 AS uses", "false AS known"
-    )
+    weight = ROW_WEIGHT if ROW_WEIGHT in fact.columns else "1"
+    keys = fact.selectExpr(f"stack({len(_LINKS)}, {links}) AS (link, key)", f"{weight} AS uses")
+    if "dim_date" not in dimensions:
+        keys = materialize(keys.groupBy("link", "key").agg(*named(uses="sum(uses)")))
+        dates = keys.where(f"link = {list(_LINKS).index('dim_date')}")
+        days = dates.selectExpr("date_from_unix_date(int(key)) AS day")
+        dimensions = {**dimensions, "dim_date": dim_date(days, "day")}
+    keys = assign(keys, known="false")
     for number, (name, key) in enumerate(_LINKS.items()):
         keys = keys.union(dimensions[name].selectExpr(str(number), key, "0", f"{key} IS NOT NULL"))
     per_key = keys.groupBy("link", "key").agg(*named(uses="sum(uses)", known="bool_or(known)"))
@@ -41,9 +51,17 @@ def orphan_audit(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
         name: f"coalesce(sum(uses) FILTER (WHERE link = {number} AND NOT known), 0)"
         for number, name in enumerate(ORPHAN_COUNTS)
     }
-    counts = per_key.agg(
-        *named(fact_row_count="coalesce(sum(uses) FILTER (WHERE link = 0), 0)", **orphans)
-    )
+    size = "coalesce(sum(uses) FILTER (WHERE link = 0), 0)"
+    return _judged(per_key.agg(*named(fact_row_count=size, **orphans)))
+
+
+def added_audits(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The audit of a fact from those of two parts of it."""
+    sums = {name: f"sum({name})" for name in ("fact_row_count", *ORPHAN_COUNTS)}
+    return _judged(first.union(second).agg(*named(**sums)))
+
+
+def _judged(counts: DataFrame) -> DataFrame:
     return assign(counts, passed=" + ".join(ORPHAN_COUNTS) + " = 0")
 
 
@@ -62,6 +80,17 @@ def filled_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return combine_labelled(reports, "table_name")
 
 
+def mark_broken_links(
+    rows: DataFrame, table: str, masters: Mapping[str, DataFrame], spread: Spread
+) -> DataFrame:
+    """Set ``no_product`` and ``no_supplier`` where cleaning would drop a raw table's row for it."""
+    marked = assign(rows, no_product="false", no_supplier="false")
+    for member in _CHECKED_AGAINST.get(table, ()):
+        master = masters[f"raw_{member}s"]
+        marked = mark_orphans(marked, master, f"{member}_id", f"no_{member}", spread=spread)
+    return marked
+
+
 def removal_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: ``raw_rows`` and how many of them cleaning removes for each reason.
 
@@ -69,10 +98,8 @@ def removal_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """
     reports = {}
     for table in RAW_TABLES:
-        kept = assign(first_loaded(raw[table], table), no_product="false", no_supplier="false")
-        for member in _CHECKED_AGAINST.get(table, ()):
-            master, spread = raw[f"raw_{member}s"], Spread(raw[table], "load_seq")
-            kept = mark_orphans(kept, master, f"{member}_id", f"no_{member}", spread=spread)
+        spread = Spread(raw[table], "load_seq")
+        kept = mark_broken_links(first_loaded(raw[table], table), table, raw, spread)
         reports[table] = kept.agg(
             *named(
                 kept_rows="count(*)",

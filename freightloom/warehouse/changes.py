@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from freightloom.functions.columns import named
 from freightloom.operators.dedup import keep_first
 from freightloom.operators.frames import combine_tables
+from freightloom.sources.layout import around_keys, clustered
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse.cleaning import read_dates
 
+# The order changes that the cleaned orders contain, and those of them that the fact still lacks.
+MERGED_ORDER_CHANGES = "merged_order_changes"
+MISSED_CHANGES = "changes_outside_window"
 _VERSION = "struct(changed_at, change_seq)"
 
 
@@ -26,7 +30,7 @@ def newer_changes(batch: DataFrame, applied: DataFrame | None, key: str) -> Data
     latest = latest_changes(batch, key)
     if applied is None:
         return latest
-    rivals = applied.join(batch.select(key).distinct(), key, "left_semi")
+    rivals = around_keys(applied, batch, key).join(batch.select(key).distinct(), key, "left_semi")
     to_beat = rivals.groupBy(key).agg(*named(_to_beat=f"max({_VERSION})"))
     winners = latest.join(to_beat, key, "left").where(f"_to_beat IS NULL OR {_VERSION} > _to_beat")
     return winners.selectExpr(*batch.columns)
@@ -35,7 +39,9 @@ def newer_changes(batch: DataFrame, applied: DataFrame | None, key: str) -> Data
 def unidentified_changes(batch: DataFrame, quarantined: DataFrame | None, key: str) -> DataFrame:
     """A batch's changes without a key, each once, less those already in quarantine."""
     keyless = batch.where(f"{key} IS NULL").distinct()
-    return keyless if quarantined is None else keyless.join(quarantined, "change_seq", "left_anti")
+    if quarantined is None:
+        return keyless
+    return keyless.join(around_keys(quarantined, keyless, "change_seq"), "change_seq", "left_anti")
 
 
 def overlay(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
@@ -46,10 +52,10 @@ def overlay(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
 class ChangeLog:
     """The changes that a store has applied to one kind of record, and those it could not."""
 
-    def __init__(self, store: Store, record: str):
+    def __init__(self, store: Store, record: str, applied: str | None = None):
         self.store = store
         self.key = f"{record}_id"
-        self.applied = f"applied_{record}_changes"
+        self.applied = applied or f"applied_{record}_changes"
         self.quarantine = f"{record}_changes_without_id"
 
     def write_batch(self, batch: DataFrame) -> tuple[DataFrame, list[WrittenTable]]:
@@ -57,12 +63,15 @@ class ChangeLog:
         store = self.store
         winners = newer_changes(read_dates(batch), store.get(self.applied), self.key)
         keyless = unidentified_changes(batch, store.get(self.quarantine), self.key)
-        written = store.write_all({self.applied: winners, self.quarantine: keyless})
+        written = store.write_all(
+            {self.applied: winners.sortWithinPartitions(self.key), self.quarantine: keyless}
+        )
         return store.read(written[self.applied]), list(map(store.appended, written.values()))
 
     def compact(self) -> None:
         """Shed superseded changes and small files. No record's version changes."""
-        self.store.stored(self.applied, latest_changes(self.store[self.applied], self.key))
+        latest = latest_changes(self.store[self.applied], self.key)
+        self.store.stored(self.applied, clustered(latest, [self.key]))
 
 
 class OrderBook(ChangeLog):
@@ -88,8 +97,10 @@ class OrderBook(ChangeLog):
         """The published version of every order, or only of the orders that occur in ``of``."""
 
         def wanted(name: str) -> DataFrame:
-            rows = self.store[name]
-            return rows if of is None else rows.join(of.select(self.key), self.key, "left_semi")
+            if of is None:
+                return self.store[name]
+            near = around_keys(self.store[name], of, self.key)
+            return near.join(of.select(self.key), self.key, "left_semi")
 
         if self.applied not in self.store:
             return wanted(self.LOADED)

@@ -1,5 +1,7 @@
 """Staging tables with surrogate keys, and the product, supplier and calendar dimensions."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
@@ -86,19 +88,47 @@ def supplier_tier(on_time: str, out_of: str = "1") -> str:
     return _classify(DELIVERY_RATE_AT_LEAST, f"{on_time} >= {{}} * {out_of}")
 
 
+class Staging(NamedTuple):
+    """A staging view: which columns and rows it shows of which cleaned table."""
+
+    table: str
+    columns: tuple[str, ...]
+    condition: str = "true"
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).selectExpr(*self.columns)
+
+    def sql(self, source: str) -> str:
+        return f"SELECT {', '.join(self.columns)} FROM {source} WHERE {self.condition}"
+
+
+STAGING = {
+    "stage_products": Staging(
+        "clean_products",
+        (PRODUCT_KEY, *(field.name for field in PRODUCT[:-1]), SUPPLIER_KEY, "supplier_id"),
+    ),
+    "stage_suppliers": Staging(
+        "clean_suppliers", (SUPPLIER_KEY, *(field.name for field in SUPPLIER))
+    ),
+    "stage_orders": Staging(
+        "clean_orders",
+        (*ORDER_COLUMNS[:3], PRODUCT_KEY, SUPPLIER_KEY, *ORDER_COLUMNS[3:]),
+        "order_date IS NOT NULL",
+    ),
+}
+
+
 def stage_products(products: DataFrame) -> DataFrame:
-    *own, supplier_id = (field.name for field in PRODUCT)
-    return products.selectExpr(PRODUCT_KEY, *own, SUPPLIER_KEY, supplier_id)
+    return STAGING["stage_products"].of(products)
 
 
 def stage_suppliers(suppliers: DataFrame) -> DataFrame:
-    return suppliers.selectExpr(SUPPLIER_KEY, *(field.name for field in SUPPLIER))
+    return STAGING["stage_suppliers"].of(suppliers)
 
 
 def stage_orders(orders: DataFrame, *, dated_only: bool = True) -> DataFrame:
-    ids, details = ORDER_COLUMNS[:3], ORDER_COLUMNS[3:]
-    staged = orders.selectExpr(*ids, PRODUCT_KEY, SUPPLIER_KEY, *details)
-    return staged.where("order_date IS NOT NULL") if dated_only else staged
+    staging = STAGING["stage_orders"]
+    return staging.of(orders) if dated_only else orders.selectExpr(*staging.columns)
 
 
 def dim_products(products: DataFrame) -> DataFrame:

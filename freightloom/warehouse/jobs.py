@@ -9,7 +9,6 @@ from freightloom.operators.frames import combine_labelled
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables, open_tables
 from freightloom.warehouse import audit, cleaning, dimensions, order_repair
-from freightloom.warehouse.fact import KEY_COLUMNS
 from freightloom.warehouse.price_history import price_periods
 from freightloom.warehouse.tables import Warehouse
 from freightloom.warehouse.terms import IS_ACTIVE, IS_ON_TIME
@@ -100,7 +99,10 @@ def order_grain_fact(spark: SparkSession, input_dir: str) -> DataFrame:
 def orphan_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the fact's rows, and those whose product, supplier or date has no dimension row."""
     warehouse = Warehouse.open(spark, input_dir)
-    return audit.orphan_audit(warehouse.fact_rows(*KEY_COLUMNS), warehouse.dimension_tables())
+    star = {"dim_products": warehouse.dim_products, "dim_suppliers": warehouse.dim_suppliers}
+    if warehouse.holds("dim_date"):
+        star["dim_date"] = warehouse.dim_date
+    return audit.orphan_audit(warehouse.weighted_fact(), star)
 
 
 def publish_star_views(spark: SparkSession, input_dir: str, deployments: int = 2) -> DataFrame:

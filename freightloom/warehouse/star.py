@@ -1,13 +1,44 @@
-"""Writing a star schema to a store."""
+"""Storing the cleaned tables and the star, and changing them under audit."""
 
+from collections import ChainMap
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+
+from freightloom.functions.columns import assign
+from freightloom.sources import layout
 from freightloom.sources.store import Store, WrittenTable
-from freightloom.warehouse import dimensions
-from freightloom.warehouse.fact import FACT
+from freightloom.warehouse import audit, dimensions, views
+from freightloom.warehouse.fact import FACT, ROW_WEIGHT
 from freightloom.warehouse.tables import STAR_TABLES, Warehouse
 
+AUDIT = "orphan_audit"
+MEMBER_DIMENSIONS = ("dim_products", "dim_suppliers")
+
+_LAYOUTS = {
+    "clean_orders": lambda rows: layout.by_month(
+        layout.with_bloom_filter(rows, "supplier_id"), "order_date", ["product_id", "load_seq"]
+    ),
+    "clean_inventory": lambda rows: layout.by_month(
+        rows, "snapshot_date", ["product_id", "snapshot_date"]
+    ),
+    "clean_incidents": lambda rows: layout.clustered(rows, ["order_id", "load_seq"]),
+}
+
+
+def arranged(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables, with cleaned orders, snapshots and incidents laid out for dates and lookups."""
+    return {
+        name: _LAYOUTS[name](rows) if name in _LAYOUTS else rows for name, rows in tables.items()
+    }
+
+
+def has_star(tables: Mapping[str, DataFrame]) -> bool:
+    return all(name in tables for name in STAR_TABLES)
+
 
 def write_star(store: Store, warehouse: Warehouse) -> dict[str, WrittenTable]:
-    """Write the three dimensions and the fact, by month, without publishing them."""
+    """Write the three dimensions, the fact by month and their audit, without publishing them."""
     written = store.write_all(
         {
             "dim_products": warehouse.dim_products,
@@ -15,14 +46,47 @@ def write_star(store: Store, warehouse: Warehouse) -> dict[str, WrittenTable]:
             FACT: warehouse.fact_by_month(),
         }
     )
+    star = store.read_all(written)
     # Every dated order is in the fact, so the calendar needs no second pass over the orders.
-    calendar = dimensions.dim_date(store.read(written[FACT]), "date_sk")
-    return written | {"dim_date": store.write("dim_date", calendar)}
+    star["dim_date"] = dimensions.dim_date(star[FACT], "date_sk")
+    findings = audit.orphan_audit(star[FACT], star)
+    return written | store.write_all({"dim_date": star["dim_date"], AUDIT: findings})
+
+
+def publish_star(store: Store, tables: Iterable[WrittenTable], **notes) -> None:
+    """Publish tables of the warehouse, and move its lasting views, if it has any, on to them."""
+    store.publish(tables, **notes)
+    views.renew_lasting_views(store)
+
+
+def amend_star(store: Store, changed: Mapping[str, WrittenTable], **notes) -> None:
+    """Publish changed tables with a calendar that covers the fact, and with a current audit.
+
+    While products and suppliers stay the same, only the fact's changed months are read.
+    """
+    before, after = store.tables[FACT], changed[FACT]
+    added, removed = store.read(after.without(before)), store.read(before.without(after))
+    days = store["dim_date"].select("date_sk").union(added.select("date_sk"))
+    members = {name: changed[name] for name in MEMBER_DIMENSIONS if name in changed}
+    calendar = {"dim_date": dimensions.dim_date(days, "date_sk")}
+    star = ChainMap(calendar, store.read_all(members), store)
+    if members or AUDIT not in store:
+        findings = audit.orphan_audit(store.read(after), star)
+    else:
+        moved = assign(added, **{ROW_WEIGHT: "1"}).union(assign(removed, **{ROW_WEIGHT: "-1"}))
+        findings = audit.added_audits(store[AUDIT], audit.orphan_audit(moved, star))
+    written = store.write_all(calendar | {AUDIT: findings})
+    publish_star(store, [*changed.values(), *written.values()], **notes)
 
 
 def stored_star(warehouse: Warehouse, store: Store) -> Warehouse:
-    """The warehouse itself if its star is stored; otherwise its star, published to ``store``."""
+    """The star for a report: the warehouse's if it is stored, or else the one in ``store``.
+
+    A store without a star gets the warehouse's, audited. A live one is never replaced.
+    """
     if all(warehouse.holds(name) for name in STAR_TABLES):
         return warehouse
-    store.publish(write_star(store, warehouse).values())
-    return Warehouse(store)
+    if not has_star(store):
+        source = Warehouse(ChainMap(store, warehouse.tables)) if store.release else warehouse
+        publish_star(store, write_star(store, source).values())
+    return Warehouse.of_store(store)

@@ -7,20 +7,35 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.functions.columns import assign
+from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import calendar_attributes
 from freightloom.operators.joins import Spread, lookup
-from freightloom.operators.orphans import drop_orphans
+from freightloom.operators.orphans import drop_orphans, drop_orphans_by_keys
 from freightloom.sources.layout import MONTH, by_month
+from freightloom.sources.store import Store
 from freightloom.sources.tables import open_tables
 from freightloom.warehouse import cleaning, dimensions, fact
-from freightloom.warehouse.fact import FACT, FACT_COLUMNS, PRICES
+from freightloom.warehouse.fact import FACT, FACT_COLUMNS, PRICES, ROW_WEIGHT
 
 DIMENSIONS = ("dim_products", "dim_suppliers", "dim_date")
 STAR_TABLES = (*DIMENSIONS, FACT)
+# The note of a store whose star leaves out orders with a null product or supplier.
+STRICT = "strict"
 
 _ATTRIBUTES = {"product": dimensions.PRODUCT_ATTRIBUTES, "supplier": dimensions.SUPPLIER_ATTRIBUTES}
 _MADE_FROM_ORDERS = ("clean_orders", "dim_date", FACT)
+_ORDER_JOINS = (("product_id",), ("supplier_id",), ("product_id", "order_date"))
+_MADE_FROM = {
+    "clean_products": ("raw_products",),
+    "clean_suppliers": ("raw_suppliers",),
+    "clean_orders": ("raw_orders", "clean_products", "clean_suppliers"),
+    "clean_inventory": ("raw_inventory", "clean_products"),
+    "clean_incidents": ("raw_incidents",),
+    "dim_products": ("clean_products",),
+    "dim_suppliers": ("clean_suppliers",),
+    "dim_date": ("clean_orders",),
+    FACT: ("clean_orders", "clean_inventory", "clean_incidents", "dim_products"),
+}
 # Taken from a stored fact's partition column, these let a filter on them skip whole months.
 _MONTH_ATTRIBUTES = {"calendar_year": f"int(left({MONTH}, 4))", "financial_period_code": MONTH}
 
@@ -38,20 +53,26 @@ class Warehouse:
 
     def __init__(self, tables: Mapping[str, DataFrame], *, strict: bool = False):
         self.tables = tables
-        self._strict = strict
+        self.strict = strict
         self._superseded: Collection[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Open the live release of an output folder, or else a folder of input tables."""
-        return cls(open_tables(spark, folder))
+        tables = open_tables(spark, folder)
+        return cls.of_store(tables) if isinstance(tables, Store) else cls(tables)
+
+    @classmethod
+    def of_store(cls, store: Store, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
+        """A store's live tables, or others, under the orphan rule that its star was built by."""
+        return cls(store if tables is None else tables, strict=store.notes.get(STRICT, False))
 
     def with_orders(self, versions: DataFrame, like: DataFrame | None = None) -> Warehouse:
         """The same warehouse around other orders: one uncleaned row each, with dates read.
 
         If the versions are costly to compute, ``like`` is a similar table to find hot keys in.
         """
-        other = Warehouse(self.tables, strict=self._strict)
+        other = Warehouse(self.tables, strict=self.strict)
         other._superseded = _MADE_FROM_ORDERS
         other.order_versions = versions
         other.order_spread = _spread_of(versions if like is None else like)
@@ -61,6 +82,10 @@ class Warehouse:
         """Whether a table is given, rather than derived."""
         return name in self.tables and name not in self._superseded
 
+    def offers(self, name: str) -> bool:
+        """Whether a table is given or can be derived."""
+        return self.holds(name) or name in _MADE_FROM and all(map(self.offers, _MADE_FROM[name]))
+
     def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return self.tables[name].drop(MONTH) if self.holds(name) else derive()
 
@@ -141,13 +166,13 @@ class Warehouse:
         """The orders that survive cleaning, with their dates read and nothing else changed."""
         masters = self._master("product"), self._master("supplier")
         return cleaning.purge_orphan_orders(
-            self.order_versions, *masters, self.order_spread, strict=self._strict
+            self.order_versions, *masters, self.order_spread, strict=self.strict
         )
 
     def fact_rows(self, *columns: str) -> DataFrame:
         """These fact columns and attributes, per dated order and incident, or once without any."""
         if self.holds(FACT):
-            rows = self._stored_fact(columns)
+            rows = self._with_attributes(self.tables[FACT], columns)
         else:
             rows = fact.order_figures(self._joined_orders(fact.join_incidents, columns))
         return rows.selectExpr(*dict.fromkeys(columns))
@@ -173,6 +198,12 @@ class Warehouse:
 
     def weighted_orders(self, *attributes: str) -> DataFrame:
         """Each dated order once, with its fact figures and the number of fact rows it makes."""
+        if self.holds(FACT):
+            stored, version = self.tables[FACT], ["order_id", "date_sk"]
+            version += [MONTH] if MONTH in stored.columns else []
+            own = {name: f"any_value({name})" for name in fact.OWN_COLUMNS if name not in version}
+            orders = stored.groupBy(*version).agg(*named(**own, **{ROW_WEIGHT: "count(*)"}))
+            return self._with_attributes(orders, attributes)
         weighted = fact.weigh_by_incidents(self._repaired_dated_orders, self.incidents)
         return fact.order_figures(self._linked(weighted, (*PRICES, *attributes)))
 
@@ -203,9 +234,9 @@ class Warehouse:
             return priced
         return fact.join_inventory(priced, self.snapshots, self.order_spread)
 
-    def _stored_fact(self, attributes: Collection[str]) -> DataFrame:
-        rows = self.tables[FACT]
-        spread = Spread(rows, "order_id")
+    def _with_attributes(self, rows: DataFrame, attributes: Collection[str]) -> DataFrame:
+        """Attach attributes to rows of the stored fact."""
+        spread = Spread(self.tables[FACT], "order_id", [("product_sk",), ("supplier_sk",)])
         for member in _ATTRIBUTES:
             wanted = self._wanted(member, f"{member}_sk", attributes)
             if wanted is not None:
@@ -220,12 +251,16 @@ class Warehouse:
         for member in _ATTRIBUTES:
             key = f"{member}_id"
             wanted = self._wanted(member, key, attributes)
-            if not self.holds("clean_orders"):
+            if wanted is None and not self.holds("clean_orders") and not self._superseded:
+                orders = drop_orphans_by_keys(
+                    orders, self._master(member), key, self.order_spread, strict=self.strict
+                )
+            elif self.strict or not self.holds("clean_orders"):
                 orders = drop_orphans(
                     orders,
                     self._master(member),
                     key,
-                    strict=self._strict,
+                    strict=self.strict,
                     spread=self.order_spread,
                     attributes=wanted,
                 )
@@ -249,4 +284,4 @@ class Warehouse:
 
 
 def _spread_of(orders: DataFrame) -> Spread:
-    return Spread(cleaning.read_dates(orders), "order_id")
+    return Spread(cleaning.read_dates(orders), "order_id", _ORDER_JOINS)

@@ -1,22 +1,81 @@
 """The warehouse as named views for SQL users."""
 
-from freightloom.warehouse import dimensions
-from freightloom.warehouse.fact import FACT
-from freightloom.warehouse.tables import Warehouse
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
-def publish_views(warehouse: Warehouse) -> list[str]:
-    """Create or replace the session's staging, dimension and fact views; return their names.
+from freightloom.sources.files import Location
+from freightloom.sources.layout import MONTH
+from freightloom.sources.store import Store
+from freightloom.warehouse.dimensions import STAGING
+from freightloom.warehouse.fact import FACT, FACT_COLUMNS
+from freightloom.warehouse.tables import STAR_TABLES, Warehouse
 
-    Each view holds its whole plan and names no other view, so none can be left dangling.
+VIEWS = (*STAGING, *STAR_TABLES)
+# The fact with its financial_period_code. A filter on that opens only those months.
+FACT_BY_MONTH = f"{FACT}_by_month"
+_DATABASE = "database"
+
+
+def publish_views(warehouse: Warehouse, names: Sequence[str] = VIEWS) -> list[str]:
+    """Create or replace those session views that the warehouse can serve; return their names.
+
+    Each view holds its whole plan and names no other view, so none can be left dangling. The fact
+    comes with its companion ``FACT_BY_MONTH``.
     """
-    views = {
-        "stage_products": dimensions.stage_products(warehouse.products),
-        "stage_suppliers": dimensions.stage_suppliers(warehouse.suppliers),
-        "stage_orders": dimensions.stage_orders(warehouse.orders),
-        **warehouse.dimension_tables(),
-        FACT: warehouse.fact,
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    served = [name for name in names if warehouse.offers(_source(name))]
+    for name in served:
+        if name == FACT:
+            by_month = warehouse.fact_rows(*FACT_COLUMNS, "financial_period_code")
+            by_month.createOrReplaceTempView(FACT_BY_MONTH)
+            by_month.drop("financial_period_code").createOrReplaceTempView(FACT)
+        else:
+            _view(warehouse, name).createOrReplaceTempView(name)
+    return served
+
+
+def _source(view: str) -> str:
+    return STAGING[view].table if view in STAGING else view
+
+
+def _view(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = getattr(warehouse, _source(name).removeprefix("clean_"))
+    return STAGING[name].of(rows) if name in STAGING else rows
+
+
+def publish_lasting_views(store: Store, database: str) -> list[str]:
+    """Put the views into a database of the catalog, for every session that shares that catalog.
+
+    The store remembers the database, and jobs that change the star move the views along.
+    """
+    if store.notes.get(_DATABASE) != database:
+        store.publish([], **{_DATABASE: database})
+    return renew_lasting_views(store)
+
+
+def renew_lasting_views(store: Store) -> list[str]:
+    """Point the store's lasting views, one after another, at exactly its live folders."""
+    if _DATABASE not in store.notes:
+        return []
+    spark, database = store.spark, _quoted(store.notes[_DATABASE])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    served = [name for name in VIEWS if _source(name) in store]
+    for name in served:
+        query = _live_rows(store, _source(name))
+        if name in STAGING:
+            query = STAGING[name].sql(f"({query})")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    return served
+
+
+def _live_rows(store: Store, table: str) -> str:
+    columns, folders = store[table].drop(MONTH).dtypes, store.tables[table].folders
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+        return f"SELECT {nulls} WHERE false"
+    pattern = f"{Location(store.spark, store.folder).url()}/{{{','.join(folders)}}}"
+    return f"SELECT {', '.join(name for name, _ in columns)} FROM parquet.{_quoted(pattern)}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -160,10 +160,10 @@ def test_a_refresh_rewrites_only_its_window(spark, tmp_path, inputs_of):
         order_changes=[change(order(name, day, quantity=5)) for name, day in edits.items()],
     )
     store = Store(spark, tmp_path)
-    stored_star(Warehouse(inputs), store)
+    build.complete_warehouse(store, inputs)
     june = store.tables[FACT].folders[0]
     for _ in range(2):
-        refresh.refresh_window(store, inputs, date(2026, 1, 31))
+        refresh.refresh_window(store, inputs["order_changes"], date(2026, 1, 31))
         assert values(store[FACT], layout.MONTH, "order_id", "quantity_ordered") == [
             ("2025-06", "old", 1),
             ("2025-11", "edge", 1),

@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from freightloom.functions.columns import assign
 from freightloom.kpis import aggregates
 from freightloom.kpis.measures import evaluate
+from freightloom.operators import joins, orphans
 from freightloom.operators.joins import lookup
 from freightloom.sources import layout
 from freightloom.sources.store import Store
@@ -16,6 +18,7 @@ from freightloom.sources.tables import InputTables
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.star import stored_star
 from freightloom.warehouse.tables import Warehouse
+from tests.comparison import assert_same_tables
 from tests.rows import executed_plan, files_read
 
 
@@ -62,7 +65,14 @@ def test_salting_alone_balances_the_joins_of_the_fact(skewed, many_tasks, settin
     for rows in (skewed.orders, skewed.fact):
         tasks = Counter(row.task for row in assign(rows, task="spark_partition_id()").collect())
         assert max(tasks.values()) < 0.2 * tasks.total()
-    assert executed_plan(skewed.fact).count("pmod(xxhash64(order_id") == 3
+    assert executed_plan(skewed.fact).count("pmod(xxhash64(order_id") == 2
+
+
+def test_the_fact_sketches_hot_keys_once_and_is_not_shuffled_by_supplier(skewed, many_tasks):
+    with patch.object(joins, "heavy_values", wraps=joins.heavy_values) as sketch:
+        plan = executed_plan(skewed.fact_by_month())
+    assert sketch.call_count == 1
+    assert not re.search(r"hashpartitioning\([^)]*supplier_id", plan)
 
 
 def test_a_hot_key_that_salting_missed_is_split_in_every_join(skewed, eager_skew_handling):
@@ -71,7 +81,10 @@ def test_a_hot_key_that_salting_missed_is_split_in_every_join(skewed, eager_skew
 
 
 def test_the_fact_needs_no_python_no_nested_loop_and_no_broadcast(awkward_inputs, many_tasks):
-    plan = executed_plan(Warehouse(awkward_inputs).fact)
+    with patch.object(orphans, "MAX_BROADCAST_KEY_BYTES", 0):
+        fact = Warehouse(awkward_inputs).fact
+    assert_same_tables(fact, Warehouse(awkward_inputs).fact)
+    plan = executed_plan(fact)
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
     assert re.search(r"WindowGroupLimit \[order_id.*Partial", plan)
 

@@ -42,7 +42,8 @@ def built_dir(spark, awkward_dir, tmp_path_factory):
         "clean_orders", "order_grain_fact", "star_wide_extract", "orphan_audit",
         "kpi_slicer_cube", "kpi_tier_matrix", "monthly_kpi_comparison", "dashboard_refresh",
         "supplier_scorecard", "rolling_supplier_on_time", "carrier_lane_scorecard",
-        "order_stock_coverage", "inventory_health",
+        "order_stock_coverage", "inventory_health", "kpis_by_grain", "yearly_category_extract",
+        "kpis_from_aggregates",
     ],
 )
 def test_on_a_built_warehouse(spark, awkward_dir, built_dir, name):
