@@ -30,7 +30,7 @@ def stockout_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def days_of_supply_accuracy(spark: SparkSession, input_dir: str, days: int = 28) -> DataFrame:
-    """Measure, month by month, how far the ERP's days of supply are from how long stock lasts."""
+    """Measure, month by month, the ERP's days of supply against stock over its real daily use."""
     raw = open_tables(spark, input_dir)
     snapshots = stock.snapshots_with_repair_flag(raw["raw_inventory"], raw["raw_products"])
     return stock.supply_estimate_errors(snapshots, days)

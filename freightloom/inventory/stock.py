@@ -14,6 +14,9 @@ AVAILABLE_UNITS = "(bigint(stock_on_hand) - stock_allocated)"
 POSITION_UNITS = f"({AVAILABLE_UNITS} + stock_in_transit)"
 STOCK_COUNTS = ("stock_on_hand", "stock_allocated", "stock_in_transit")
 BY_DAY = "PARTITION BY product_id ORDER BY snapshot_date"
+HAS_FALLEN = (
+    "position_units <= reorder_point AND (previous_position_units <= reorder_point) IS NOT TRUE"
+)
 
 # A product's health is the first of these that holds.
 _HEALTH = {
@@ -101,31 +104,36 @@ def stockout_episodes(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
 def counted_usage(snapshots: DataFrame) -> DataFrame:
     """The unrepaired ``snapshots_with_repair_flag``, with the units ``used`` a day since the last.
 
-    Only a fall in stock shows usage, so a day with a receipt reads as 0.
+    Only a fall in stock shows usage. Where stock has risen, a receipt hides it and it is null.
     """
-    fall = f"greatest(lag(stock_on_hand) OVER ({BY_DAY}) - stock_on_hand, 0)"
+    fall = f"(lag(stock_on_hand) OVER ({BY_DAY}) - stock_on_hand)"
     gap = f"datediff(snapshot_date, lag(snapshot_date) OVER ({BY_DAY}))"
     counted = snapshots.where("NOT count_repaired")
-    return assign(counted, used=f"{fall} / {gap}", day_no="unix_date(snapshot_date)")
+    used = f"CASE WHEN {fall} >= 0 THEN {fall} / {gap} END"
+    return assign(counted, used=used, day_no="unix_date(snapshot_date)")
 
 
 def supply_estimate_errors(snapshots: DataFrame, days: int = 28) -> DataFrame:
-    """Per month: how far the reported days of supply were from what the stock really covered.
+    """Per month: how far the reported days of supply were from the stock's real cover.
 
-    Real cover is the stock over its mean daily use in the following ``days``. Both figures are
-    cut off at that horizon, since nothing is known of use beyond it.
+    Real cover is how long the stock lasts at its mean daily use in the following ``days``, days
+    with a receipt left out. Neither figure is limited. Snapshots with stock and a reported figure
+    are compared; those after which no use was seen count as ``unknown_cover`` instead.
     """
-    days = int(days)
     coming = f"""PARTITION BY product_id ORDER BY day_no
-                 RANGE BETWEEN 1 FOLLOWING AND {days} FOLLOWING"""
+                 RANGE BETWEEN 1 FOLLOWING AND {int(days)} FOLLOWING"""
     rated = assign(counted_usage(snapshots), pace=f"avg(used) OVER ({coming})")
-    reported = f"least(double(days_of_supply_remaining), {days})"
     errors = assign(
-        rated.where("stock_on_hand > 0 AND days_of_supply_remaining >= 0 AND pace IS NOT NULL"),
-        error=f"{reported} - least({ratio('stock_on_hand', 'pace')}, {days})",
+        rated.where("stock_on_hand > 0 AND days_of_supply_remaining >= 0"),
+        error=f"double(days_of_supply_remaining) - {ratio('stock_on_hand', 'pace')}",
     )
     return errors.groupBy(*named(financial_period_code=month_code("snapshot_date"))).agg(
-        *named(snapshots="count(*)", bias_days="avg(error)", mean_error_days="avg(abs(error))")
+        *named(
+            snapshots="count(error)",
+            unknown_cover="count_if(error IS NULL)",
+            bias_days="avg(error)",
+            mean_error_days="avg(abs(error))",
+        )
     )
 
 
@@ -155,13 +163,14 @@ def month_end_value(inventory: DataFrame, orders: DataFrame, products: DataFrame
     return assign(totals, turnover=ratio("goods_cost", "closing_value"))
 
 
-def reorder_alerts(positions: DataFrame) -> DataFrame:
-    """The snapshots at which ``position_units`` has just fallen to the ``reorder_point``."""
-    compared = assign(
+def with_previous_position(positions: DataFrame) -> DataFrame:
+    return assign(
         positions,
         previous_date=f"lag(snapshot_date) OVER ({BY_DAY})",
         previous_position_units=f"lag(position_units) OVER ({BY_DAY})",
     )
-    return compared.where(
-        "position_units <= reorder_point AND (previous_position_units <= reorder_point) IS NOT TRUE"
-    )
+
+
+def reorder_alerts(positions: DataFrame) -> DataFrame:
+    """The snapshots at which ``position_units`` has just fallen to the ``reorder_point``."""
+    return with_previous_position(positions).where(HAS_FALLEN)

@@ -13,8 +13,6 @@ MASTER_ATTRIBUTES = (
     "lead_time_days", "supplier_country", "supplier_tier",
     "supplier_rating", "risk_score", "lead_time_variance_days",
 )
-# Delays are clipped to this many days for training, so that rare disasters don't skew the fit.
-TYPICAL_DELAY_LIMIT = 14
 
 _NUMBERS = {
     "promise": "log1p(abs(contract_days))",
@@ -43,10 +41,9 @@ LATENESS = LinearModel(
 )
 DELAY = LinearModel(
     name="delay",
-    family="gaussian",
+    family="huber",
     example_id="order_id",
-    label=f"""greatest(least(actual_days - contract_days, {TYPICAL_DELAY_LIMIT}),
-                       -{TYPICAL_DELAY_LIMIT})""",
+    label="actual_days - contract_days",
     without_examples=0.0,
     numbers=_NUMBERS,
     categories=_CATEGORIES,

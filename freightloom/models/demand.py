@@ -3,7 +3,7 @@
 A product's level is its exponentially smoothed recent demand. How much of that level carries
 over into the coming weeks depends on its pattern: how long it has been silent, how many of its
 weeks had demand, and whether it is new. The carry-over of each pattern is learned across all
-products, by making the same forecast from several earlier weeks and seeing what followed.
+products, by making the same forecast at regular steps through all history and seeing what followed.
 """
 
 from datetime import date
@@ -18,8 +18,6 @@ from freightloom.warehouse.terms import IS_DEMAND
 
 RECENT_WEEKS = 13
 SMOOTHING = 0.3
-BACKTESTS = 6
-MAX_CARRY_OVER = 2
 # A pattern's carry-over is damped as if this many more products had simply kept their level.
 PRIOR_PRODUCTS = 5
 
@@ -34,7 +32,7 @@ def forecast(orders: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
     if cut_off.weekday() != 0:
         raise ValueError("the cut-off must be a Monday")
     views = materialize(_views_from_origins(orders, cut_off, weeks))
-    observed = f"least(sum(following) / {weeks} / sum(level), {MAX_CARRY_OVER})"
+    observed = f"sum(following) / {weeks} / sum(level)"
     damped = f"1 + ({observed} - 1) * count(*) / (count(*) + {PRIOR_PRODUCTS})"
     carry_overs = views.where("origin < 0").groupBy(*_PATTERN).agg(*named(carry_over=damped))
     current = lookup(views.where("origin = 0"), carry_overs, _PATTERN)
@@ -56,10 +54,10 @@ def _views_from_origins(orders: DataFrame, cut_off: date, weeks: int) -> DataFra
         )
         .agg(*named(units="sum(quantity_ordered)"))
     )
-    from_origins = assign(weekly, origin=f"explode(sequence(0, {-BACKTESTS * weeks}, {-weeks}))")
-    aged = assign(from_origins, age="origin - week").where(
-        f"age BETWEEN {1 - weeks} AND {2 * RECENT_WEEKS}"
-    )
+    # Origins lie every ``weeks`` up to the cut-off. Each week goes to all those that can see it.
+    steps = f"sequence(floor(week / {weeks}), floor((week + {2 * RECENT_WEEKS}) / {weeks}))"
+    from_origins = assign(weekly, origin=f"explode(transform({steps}, step -> step * {weeks}))")
+    aged = assign(from_origins.where("origin <= 0"), age="origin - week")
     recent = f"FILTER (WHERE age BETWEEN 1 AND {RECENT_WEEKS})"
     actuals = (f"sum(if(age = {-ahead}, units, 0))" for ahead in range(weeks))
     views = aged.groupBy("product_id", "origin").agg(

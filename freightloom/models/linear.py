@@ -1,23 +1,32 @@
-"""Generalized linear models over numeric features and categories of any cardinality."""
+"""Linear models over numeric features and categories of any cardinality."""
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import ratio
 from freightloom.operators.joins import Spread, lookup
+from freightloom.operators.ordered import range_blocks, running_totals
 from freightloom.sources.store import Store
 
 FOLDS = 4
 # A category's effect is damped as if it had this many more examples of average outcome.
 PRIOR_EXAMPLES = 20
 RIDGE_PENALTY = 1e-5
+# Huber's loss fits the labels as they are, yet doesn't let rare extremes pull the fit along.
+_ESTIMATORS = {
+    "binomial": lambda: GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, tol=1e-3
+    ),
+    "huber": lambda: LinearRegression(loss="huber", regParam=RIDGE_PENALTY, tol=1e-5),
+}
 
 
 @dataclass(frozen=True)
@@ -59,9 +68,7 @@ class LinearModel:
         )
         described = self._with_features(examples, store.read_all(effects))
         features = described.select("label", "features")
-        regression = GeneralizedLinearRegression(
-            family=self.family, regParam=RIDGE_PENALTY, tol=1e-3
-        )
+        regression = Pipeline(stages=[_ESTIMATORS[self.family]()])
         try:
             fitted = regression.fit(features.persist())
         finally:
@@ -75,7 +82,7 @@ class LinearModel:
         saved = store.notes[self.name]
         if "constant" in saved:
             return rows.withColumn("prediction", F.lit(float(saved["constant"])))
-        fitted = GeneralizedLinearRegressionModel.load(f"{store.folder}/{saved['path']}")
+        fitted = PipelineModel.load(f"{store.folder}/{saved['path']}")
         scored = fitted.transform(self._with_features(assign(rows, _fold=str(FOLDS)), store))
         return scored.selectExpr(*rows.columns, "prediction")
 
@@ -103,13 +110,10 @@ def _effects(examples: DataFrame, keys: list[str], mean: float) -> DataFrame:
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row on the labelled rows: their counts, Brier score and area under the ROC curve.
-
-    The area is taken over probabilities cut to four places, so its window sees few rows.
-    """
-    bands = (
+    """One row on the labelled rows: counts, Brier score and exact area under the ROC curve."""
+    levels = (
         scored.where(f"{label} IS NOT NULL")
-        .groupBy(*named(band=f"int({probability} * 10000)"))
+        .groupBy(probability)
         .agg(
             *named(
                 hits=f"sum({label})",
@@ -118,7 +122,9 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataF
             )
         )
     )
-    return assign(bands, outranked="sum(misses) OVER (ORDER BY band) - misses / 2").agg(
+    blocks = range_blocks(levels, [], [probability])
+    ranked = running_totals(blocks, [], [probability], misses_so_far="misses")
+    return assign(ranked, outranked="misses_so_far - misses / 2").agg(
         *named(
             examples="coalesce(sum(hits + misses), 0)",
             positives="coalesce(sum(hits), 0)",

@@ -21,7 +21,7 @@ STOCKOUT = LinearModel(
     numbers={
         "stock": "log1p(stock_on_hand)",
         "usage": "log1p(coalesce(daily_usage, 0))",
-        "supply": "log1p(least(greatest(coalesce(days_of_supply_remaining, 14), 0), 365))",
+        "supply": "log1p(greatest(coalesce(days_of_supply_remaining, 14), 0))",
         "allocated": "log1p(stock_allocated / stock_on_hand)",
         "inbound": "log1p(stock_in_transit / stock_on_hand)",
         "any_inbound": "sign(stock_in_transit)",

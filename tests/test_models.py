@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, and must learn nothing from them."""
 
 import math
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -32,9 +33,7 @@ def test_classifiers_rank_held_out_rows_well(spark, medium_dir, tmp_path, job, s
     area = area_under_roc(labels, probabilities)
     assert area >= floor
     assert probabilities.between(0, 1).all()
-    assert Store(spark, tmp_path)[f"{stored}_summary"].first().area_under_roc == pytest.approx(
-        area, abs=0.005
-    )
+    assert Store(spark, tmp_path)[f"{stored}_summary"].first().area_under_roc == pytest.approx(area)
 
 
 def test_transit_predictions_beat_the_promises(spark, medium_dir, tmp_path):
@@ -62,6 +61,44 @@ def test_forecasts_beat_the_naive_ones_without_bias(spark, medium_dir, tmp_path)
     )
 
 
+MASTERS = {
+    "raw_products": table("product_id", *((f"P{number}",) for number in range(60))),
+    "raw_suppliers": table("supplier_id", ("S",)),
+}
+
+
+def test_a_lane_that_is_always_thirty_days_late_is_predicted_so(spark, inputs_of):
+    def shipment(number):
+        mode, delay = ("sea", 30) if number % 5 == 0 else ("road", number % 3 - 1)
+        days = (date(2023, 1, 1) + timedelta(number // 2 + gap) for gap in (0, 9, 9 + delay))
+        return f"O{number}", "P0", "S", mode, *map(str, days)
+
+    columns = """order_id product_id supplier_id shipping_mode
+                 order_date promised_delivery_date actual_delivery_date"""
+    inputs = inputs_of(**MASTERS, raw_orders=table(columns, *map(shipment, range(1500))))
+    late = jobs.transit_time_model(spark, inputs.folder).where("actual_days = 39")
+    assert [days for (days,) in values(late, "predicted_days")] == pytest.approx([39] * 7, abs=2)
+
+
+def test_a_surge_seen_only_years_ago_reaches_the_forecast_in_full(spark, inputs_of):
+    cut_off = date(2025, 12, 1)
+    long_ago = cut_off - timedelta(weeks=120)
+    demand = [("P0", cut_off - timedelta(weeks=1), 10)] + [
+        (f"P{number}", long_ago + timedelta(weeks=week), units)
+        for number in range(1, 60)
+        for week, units in ((-1, 10), (0, 120))
+    ]
+    placed = [
+        (f"O{n}", product, "S", str(day), units) for n, (product, day, units) in enumerate(demand)
+    ]
+    columns = "order_id product_id supplier_id order_date quantity_ordered"
+    found = jobs.demand_forecast(
+        spark, inputs_of(**MASTERS, raw_orders=table(columns, *placed)).folder
+    )
+    level, carry_over = 3, 1 + (10 - 1) * 59 / 64
+    assert values(found, "forecast_units") == [(pytest.approx(level * carry_over),)] * 4
+
+
 def test_segments_are_tight(spark, medium_dir, tmp_path):
     found = jobs.supplier_segments(spark, medium_dir, tmp_path).toPandas()
     traits = found[list(segments.TRAITS)]
