@@ -23,9 +23,10 @@ def resilience_features(orders: DataFrame, incidents: DataFrame, suppliers: Data
 
     ``avoidance_score`` is the share of orders that are not disrupted, and ``absorption_score``
     the share of disrupted ones that still arrive on time. ``recovery_score`` falls with the days
-    from a disrupted delivery to the next punctual, undisrupted one. ``standing_score`` is the
-    inverse of the risk score on file. Thin records are pulled towards the overall rates, so one
-    lucky order doesn't top the list. ``resilience_score`` runs from 0 to 100.
+    spent in setbacks per recovery; a setback lasts from a disrupted delivery to the next punctual,
+    undisrupted one. ``unrecovered_setbacks`` add their days so far, but no recovery.
+    ``standing_score`` is the inverse of the risk score on file. Thin records are pulled towards the
+    overall rates, so one lucky order doesn't top the list. ``resilience_score`` runs from 0 to 100.
     """
     outcomes = materialize(_order_outcomes(orders, incidents))
     records = materialize(
@@ -34,13 +35,13 @@ def resilience_features(orders: DataFrame, incidents: DataFrame, suppliers: Data
         .join(_track_records(outcomes), "supplier_id", "left")
         .join(_recoveries(outcomes), "supplier_id", "left")
         .fillna(0, ["order_count", "disrupted_orders", "incident_loss"])
-        .fillna(0, ["tested", "absorbed", "setbacks", "setback_days"])
+        .fillna(0, ["tested", "absorbed", "setbacks", "recoveries", "setback_days"])
     )
     overall = records.selectExpr(
         f"""named_struct(
             'disrupted', coalesce({ratio("sum(disrupted_orders)", "sum(order_count)")}, 0),
             'absorbed', coalesce({ratio("sum(absorbed)", "sum(tested)")}, 1),
-            'days', coalesce({ratio("sum(setback_days)", "sum(setbacks)")}, 0))"""
+            'days', sum(setback_days) / greatest(sum(recoveries), 1))"""
     ).scalar()
 
     def blended(total: str, count: str, prior: str) -> str:
@@ -49,16 +50,16 @@ def resilience_features(orders: DataFrame, incidents: DataFrame, suppliers: Data
     scored = assign(
         records.withColumn("overall", overall),
         on_time_rate_when_disrupted=ratio("absorbed", "tested"),
-        mean_recovery_days=ratio("setback_days", "setbacks"),
+        unrecovered_setbacks="setbacks - recoveries",
         avoidance_score=f"1 - {blended('disrupted_orders', 'order_count', 'disrupted')}",
         absorption_score=blended("absorbed", "tested", "absorbed"),
-        recovery_score=f"""pow(0.5, {blended("setback_days", "setbacks", "days")}
+        recovery_score=f"""pow(0.5, {blended("setback_days", "recoveries", "days")}
                                     / {RECOVERY_HALF_DAYS})""",
         standing_score="1 - coalesce(risk_score, 50) / 100",
     )
     blend = " + ".join(f"{weight} * {name}_score" for name, weight in SCORE_WEIGHTS.items())
     return assign(scored, resilience_score=f"100 * ({blend})").drop(
-        "overall", "tested", "absorbed", "setback_days"
+        "overall", "tested", "absorbed", "recoveries", "setback_days"
     )
 
 
@@ -99,25 +100,26 @@ def _track_records(outcomes: DataFrame) -> DataFrame:
 def _recoveries(outcomes: DataFrame) -> DataFrame:
     """Count a supplier's days with a disrupted delivery, and the days until its next good one.
 
-    A setback that no good delivery has followed yet lasts until the supplier's last delivery.
+    A setback that no good delivery has followed yet lasts through any supplier's last delivery.
     """
-    days = (
-        outcomes.where("delay IS NOT NULL")
-        .groupBy("supplier_id", *named(day="actual_delivery_date"))
-        .agg(*named(setback="bool_or(disrupted)", good="bool_or(NOT disrupted AND delay <= 0)"))
+    judged = outcomes.where("delay IS NOT NULL")
+    days = judged.groupBy("supplier_id", *named(day="actual_delivery_date")).agg(
+        *named(setback="bool_or(disrupted)", good="bool_or(NOT disrupted AND delay <= 0)")
     )
     later = """OVER (PARTITION BY supplier_id ORDER BY day DESC
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    followed = assign(
-        days, recovered_on=f"min(CASE WHEN good THEN day END) {later}", last_day=f"max(day) {later}"
-    )
+    end_of_data = judged.selectExpr("max(actual_delivery_date)").scalar()
+    followed = assign(days, recovery_days=f"datediff(min(if(good, day, NULL)) {later}, day)")
     return (
-        followed.where("setback AND last_day IS NOT NULL")
+        followed.where("setback")
+        .withColumn("end_of_data", end_of_data)
         .groupBy("supplier_id")
         .agg(
             *named(
                 setbacks="count(*)",
-                setback_days="sum(datediff(coalesce(recovered_on, last_day), day))",
+                recoveries="count(recovery_days)",
+                mean_recovery_days="avg(recovery_days)",
+                setback_days="sum(coalesce(recovery_days, datediff(end_of_data, day) + 1))",
             )
         )
     )

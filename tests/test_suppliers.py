@@ -6,7 +6,7 @@ import pytest
 from freightloom.operators.frames import literal_rows
 from freightloom.suppliers import jobs, network, sourcing
 from freightloom.warehouse.tables import Warehouse
-from tests.rows import table
+from tests.rows import table, values
 
 
 def solved_exposure(links, contagion):
@@ -57,26 +57,46 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
 
 
-def test_resilience_rewards_absorbing_disruptions_and_recovering_fast(spark, inputs_of):
-    def deliveries(supplier, *outcomes):
-        columns = """order_id product_id supplier_id order_date promised_delivery_date
-                     actual_delivery_date customs_clearance_status"""
-        return table(
-            columns,
-            *(
-                (
-                    f"{supplier}{actual}",
-                    "P",
-                    supplier,
-                    "2025-01-01",
-                    f"2025-01-{due}",
-                    f"2025-01-{actual}",
-                    customs,
-                )
-                for due, actual, customs in outcomes
-            ),
+def deliveries(supplier, *outcomes):
+    """Orders of 1 January, each with its promised and its actual day and its customs status."""
+    columns = """order_id product_id supplier_id order_date promised_delivery_date
+                 actual_delivery_date customs_clearance_status"""
+    rows = [
+        (
+            f"{supplier}{actual}",
+            "P",
+            supplier,
+            *(f"2025-01-{day:02d}" for day in (1, due, actual)),
+            customs,
         )
+        for due, actual, customs in outcomes
+    ]
+    return table(columns, *rows)
+
+
+def test_never_recovering_scores_below_recovering_late(spark, inputs_of):
+    setbacks = [(10, 10, "delayed"), (12, 12, "delayed")]
+    inputs = inputs_of(
+        raw_products=table("product_id", ("P",)),
+        raw_suppliers=table("supplier_id", ("never",), ("late",), ("fresh",)),
+        raw_orders=[
+            *deliveries("never", *setbacks, (13, 14, None)),
+            *deliveries("late", *setbacks, (20, 20, None)),
+            *deliveries("fresh", (20, 20, "delayed")),
+        ],
+    )
+    found = jobs.supplier_resilience_features(spark, inputs.folder)
+    assert values(
+        found, "supplier_id", "setbacks", "unrecovered_setbacks", "mean_recovery_days"
+    ) == [
+        ("fresh", 1, 1, None), ("late", 2, 0, 9), ("never", 2, 2, None)
+    ]
+    for score in ("recovery_score", "resilience_score"):
+        scores = dict(values(found, "supplier_id", score))
+        assert scores["never"] < scores["late"]
+
 
+def test_resilience_rewards_absorbing_disruptions_and_recovering_fast(spark, inputs_of):
     inputs = inputs_of(
         raw_products=table("product_id", ("P",)),
         raw_suppliers=table("supplier_id risk_score", ("firm", 40), ("frail", 40), ("new", 40)),
