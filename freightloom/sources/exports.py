@@ -3,6 +3,7 @@
 An export is a ``.csv`` file, or a ``.csv`` folder of consecutive parts. Its name starts with its
 kind, as in ``orders_000010.csv``. The first line is a header and no record spans lines. Large
 files are read in parallel splits, and lines are numbered without bringing a file together.
+Accounts are kept per part, so a part that lands late is loaded behind the others of its export.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from freightloom.functions import csv_fields
 from freightloom.functions.columns import assign, named
+from freightloom.operators.frames import literal_rows
 from freightloom.operators.joins import lookup
-from freightloom.schemas import RECORDS, TEXT
+from freightloom.schemas import RECORDS, SCHEMAS, TEXT
 from freightloom.sources.files import Location
 from freightloom.sources.scratch import materialize, work_folder
 from freightloom.sources.store import Store, WrittenTable
@@ -56,33 +58,49 @@ def scan_exports(spark: SparkSession, folder: str, *, stream: bool = False) -> D
     )
 
 
-def number_lines(lines: DataFrame, lines_before: int, folder: str) -> DataFrame:
+def number_lines(lines: DataFrame, loaded: DataFrame, lines_before: int, folder: str) -> DataFrame:
     """Give lines their ``LINE_LABELS`` from ``scanned``, a count that rises by one within a split.
 
-    Files load in the order of their names. Only one row per split goes through the windows, to
-    learn how many lines precede it. Written to ``folder``, so few rows join without a shuffle.
+    Files load in the order of their names, behind the parts that are ``loaded``. Only one row per
+    split goes through the windows, to learn how many lines precede it. Written to ``folder``, so
+    few rows join without a shuffle.
+
+    If an export's first part comes late, a record has already been skipped as its header. That
+    record now takes the place of the real header, so each is accounted for once.
     """
     split = ["part", "split_start"]
     earlier = "ORDER BY export, part, split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_export = f"sum(size) OVER (PARTITION BY export {earlier})"
+    so_far = loaded.groupBy("export").agg(
+        *named(
+            loaded_lines="sum(skipped_lines + accepted_rows + rejected_rows)",
+            leading_part="min(part)",
+            skipped_line="min_by(first_line, part)",
+        )
+    )
     splits = (
         lines.groupBy("export", *split)
         .agg(*named(size="count(*)", first_scanned="min(scanned)"))
+        .join(so_far, "export", "left")
         .selectExpr(
             *split,
             "first_scanned",
-            f"coalesce(sum(size) OVER (PARTITION BY export {earlier}), 0) AS before_in_file",
-            f"coalesce(sum(size) OVER ({earlier}), 0) + {lines_before} AS before_in_load",
+            f"zeroifnull({in_export}) + zeroifnull(loaded_lines) AS before_in_file",
+            f"zeroifnull(sum(size) OVER ({earlier})) + {lines_before} AS before_in_load",
+            f"if({in_export} IS NULL AND part < leading_part, skipped_line, NULL) AS owed_line",
             "url_decode(replace(export, '+', '%2B')) AS file_name",
             f"regexp_extract(export, '(?:^|/)({'|'.join(EXPORT_KINDS)})[^/]*$') AS source_table",
         )
     )
     return lookup(lines, materialize(splits, folder), split).selectExpr(
         "export",
+        "part",
+        "if(split_start = 0 AND scanned = first_scanned, line_text, NULL) AS first_line",
         "before_in_load + scanned - first_scanned + 1 AS load_seq",
         "source_table",
         "file_name",
         "int(before_in_file + scanned - first_scanned + 1) AS line_no",
-        "line_text",
+        "coalesce(if(scanned = first_scanned, owed_line, NULL), line_text) AS line_text",
     )
 
 
@@ -142,35 +160,39 @@ def typed_tables(screened: DataFrame) -> dict[str, DataFrame]:
 def sorted_out(screened: DataFrame) -> dict[str, DataFrame]:
     """Where screened lines go: the raw tables, ``QUARANTINE``, and counts in ``FILE_ACCOUNTS``."""
     rejected = screened.where("outcome = 'rejected'").select(*LINE_LABELS, "line_text", "reason")
-    accounts = screened.groupBy("export", "source_table", "file_name").agg(
-        *named(**_LINE_COUNTS, last_load_seq="max(load_seq)")
+    accounts = screened.groupBy("export", "part", "source_table", "file_name").agg(
+        *named(**_LINE_COUNTS, last_load_seq="max(load_seq)", first_line="max(first_line)")
     )
     return typed_tables(screened) | {QUARANTINE: rejected, FILE_ACCOUNTS: accounts}
 
 
+def nothing_loaded(spark: SparkSession) -> dict[str, DataFrame]:
+    """The tables of ``sorted_out`` before the first line."""
+    columns = f"export string, part string, first_line string, {SCHEMAS['export_lines'].toDDL()}"
+    return sorted_out(screen_lines(literal_rows(spark, [], columns).limit(0)))
+
+
 def write_scan(
     store: Store, scan: DataFrame, labels: DataFrame | None = None
 ) -> list[WrittenTable]:
-    """Write the scanned exports that the store has no account of; return the tables to publish.
+    """Write the scanned parts that the store has no account of; return the tables to publish.
 
     A sender that numbers its own lines passes ``labels``: the ``LINE_LABELS`` to use for each
     ``export`` and ``position`` in it. Otherwise new lines are numbered after all loaded so far.
     """
-    lines, lines_before = scan.withColumn("scanned", F.monotonically_increasing_id()), 0
-    loaded = store.get(FILE_ACCOUNTS)
-    if loaded is not None:
-        lines = lookup(lines, loaded.select("export"), ["export"], "left_anti")
-        if labels is None:
-            lines_before = loaded.agg(F.max("last_load_seq")).first()[0] or 0
+    is_first = FILE_ACCOUNTS not in store
+    loaded = (nothing_loaded(store.spark) if is_first else store)[FILE_ACCOUNTS]
+    lines = scan.withColumn("scanned", F.monotonically_increasing_id())
+    lines_before = loaded.agg(F.max("last_load_seq")).first()[0] or 0
     with work_folder(store.spark) as folder:
         # Numbering reads the lines twice, and a second scan could split the files differently.
-        lines = materialize(lines, folder)
-        if loaded is not None and lines.isEmpty():
+        lines = materialize(lookup(lines, loaded.select("part"), ["part"], "left_anti"), folder)
+        if not is_first and lines.isEmpty():
             return []
-        lines = number_lines(lines, lines_before, folder)
+        lines = number_lines(lines, loaded, lines_before, folder)
         if labels is not None:
-            positioned = lines.selectExpr("export", "line_no AS position", "line_text")
-            lines = positioned.join(labels, ["export", "position"], "left")
+            positioned = assign(lines, position="line_no").drop(*LINE_LABELS)
+            lines = lookup(positioned, labels, ["export", "position"])
         return store.append_all(sorted_out(materialize(screen_lines(lines), folder)))
 
 

@@ -12,7 +12,8 @@ from freightloom.streaming.base import StreamJob, empty_tables
 class ExportIngest(StreamJob):
     """Append each export file, once, to the five typed tables and the quarantine.
 
-    An export must land whole: write it elsewhere, then move it into the landing folder.
+    A file must land whole: write it elsewhere, then move it into the landing folder. The parts
+    of an export may land at different times, and in any order.
     """
 
     def __init__(self, store: Store, labels: DataFrame | None = None):
@@ -23,8 +24,7 @@ class ExportIngest(StreamJob):
         return exports.scan_exports(self.store.spark, landing_dir, stream=True)
 
     def prepare(self) -> list[WrittenTable]:
-        lines = self.no_rows("export_lines").selectExpr("file_name AS export", "*")
-        tables = exports.sorted_out(exports.screen_lines(lines))
+        tables = exports.nothing_loaded(self.store.spark)
         return [table for table in empty_tables(tables) if table.name not in self.store]
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:

@@ -101,6 +101,27 @@ def test_only_new_files_are_added_and_they_come_last(landing, store):
     assert store.release == 2
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 1, 0)])
+def test_parts_that_land_apart_are_each_accounted_for_once(landing, store, streamed, arrival):
+    parts = [f"{HEADER}\nI1,,,,,\n", "I2,,,,,\nbroken\n", "I3,,,,,\nI4,,,,,\n"]
+    (landing / "delivery_incidents.csv").mkdir()
+    for number in arrival:
+        (landing / f"delivery_incidents.csv/part-{number}").write_text(parts[number])
+        if streamed:
+            ExportIngest(store).drain(landing)
+        else:
+            exports.load_exports(store, landing)
+    exports.load_exports(store, landing)
+    assert values(store["raw_incidents"], "incident_id") == [("I1",), ("I2",), ("I3",), ("I4",)]
+    assert values(store[exports.QUARANTINE], "line_text") == [("broken",)]
+    counts = values(exports.file_accounts(store), "skipped_lines", "accepted_rows", "rejected_rows")
+    assert counts == [(1, 4, 1)]
+    assert values(
+        store["raw_incidents"], "count(DISTINCT load_seq)", "count(DISTINCT line_no)"
+    ) == [(4, 4)]
+
+
 def test_from_files_to_the_star(spark, tmp_path, landing, store, awkward_files):
     deliver(landing, awkward_files)
     build_from_exports(store, landing)
