@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
+from freightloom.functions.dates import month_code
 from freightloom.inventory import stock
-from freightloom.operators.dedup import keep_first
 from freightloom.operators.frames import combine_labelled, combine_tables
 from freightloom.operators.joins import Spread, lookup
 from freightloom.schemas import BUSINESS_KEYS
+from freightloom.sources import layout
+from freightloom.sources.layout import MONTH, around_keys
+from freightloom.sources.scratch import materialize, work_folder
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.streaming.base import StreamJob, empty_tables, unseen
 from freightloom.streaming.enrichment import warehouse_around
+from freightloom.warehouse import star
 from freightloom.warehouse.cleaning import first_loaded, read_dates, repair_inventory
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.tables import Warehouse
@@ -20,6 +24,7 @@ class FactRows(StreamJob):
     """Turn arriving raw orders into fact rows, against the four other tables of ``warehouse``."""
 
     SEEN = "seen_orders"
+    clustering = {SEEN: ["order_id"]}
 
     def __init__(self, store: Store, warehouse: Warehouse):
         super().__init__(store)
@@ -30,14 +35,13 @@ class FactRows(StreamJob):
 
     def prepare(self) -> list[WrittenTable]:
         source = self.warehouse
-        fixed = self.store.write_all(
-            {
-                "clean_products": source.products,
-                "clean_suppliers": source.suppliers.select("supplier_id"),
-                "clean_inventory": source.inventory,
-                "clean_incidents": source.incidents,
-            }
-        )
+        tables = {
+            "clean_products": source.products,
+            "clean_suppliers": source.suppliers.select("supplier_id"),
+            "clean_inventory": source.inventory,
+            "clean_incidents": source.incidents,
+        }
+        fixed = self.store.write_all(star.arranged(tables))
         none_yet = first_loaded(self.no_rows("raw_orders"), "raw_orders")
         outputs = self._outputs(Warehouse(self.store.read_all(fixed)).with_orders(none_yet))
         return [*fixed.values(), *empty_tables(outputs)]
@@ -45,7 +49,7 @@ class FactRows(StreamJob):
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
         orders = unseen(first_loaded(batch, "raw_orders"), self.store[self.SEEN], ["order_id"])
         with warehouse_around(orders, self.store, batch) as arrived:
-            return self.store.append_all(self._outputs(arrived))
+            return self.store.append_all(self.arranged(self._outputs(arrived)))
 
     def _outputs(self, arrived: Warehouse) -> dict[str, DataFrame]:
         # An order is remembered even if it makes no fact row, so a later copy cannot replace it.
@@ -58,14 +62,19 @@ class FactRows(StreamJob):
 class IncidentMatch(StreamJob):
     """Match incident reports to orders placed up to ``max_days`` before, whichever comes first."""
 
-    ORDERS, INCIDENTS = "seen_orders", "seen_incidents"
+    ORDERS, INCIDENTS, INCIDENT_IDS = "seen_orders", "seen_incidents", "seen_incident_ids"
     MATCHES, UNMATCHED = "matched_incidents", "unmatched_incidents"
+    # Incidents are sought by their order for matches, and by their own id for repeats.
+    clustering = {
+        ORDERS: ["order_id"],
+        INCIDENTS: ["order_id", "load_seq"],
+        INCIDENT_IDS: ["incident_id"],
+    }
     _KEPT = {
-        ORDERS: ("raw_orders", ["order_id", "supplier_id", "order_date"]),
-        INCIDENTS: (
-            "raw_incidents",
-            ["load_seq", "incident_id", "order_id", "financial_loss_amount", "incident_date"],
-        ),
+        "raw_orders": ["order_id", "supplier_id", "order_date"],
+        "raw_incidents": [
+            "load_seq", "incident_id", "order_id", "financial_loss_amount", "incident_date"
+        ],
     }
 
     def __init__(self, store: Store, max_days: int = 90):
@@ -73,32 +82,40 @@ class IncidentMatch(StreamJob):
         self.max_days = int(max_days)
 
     def read(self, landing_dir: str) -> DataFrame:
-        streams = {table: self.landed(landing_dir, table) for table, _ in self._KEPT.values()}
+        streams = {table: self.landed(landing_dir, table) for table in self._KEPT}
         return combine_labelled(streams, "table_name")
 
     def prepare(self) -> list[WrittenTable]:
-        kept = {
-            name: first_loaded(self.no_rows(table), table).select(columns)
-            for name, (table, columns) in self._KEPT.items()
-        }
-        kept[self.MATCHES] = self._matches(kept[self.INCIDENTS], kept[self.ORDERS])
-        return empty_tables(kept)
+        orders, incidents = (self._firsts(self.no_rows(table), table) for table in self._KEPT)
+        matches = {self.MATCHES: self._matches(incidents, orders)}
+        return empty_tables(self._memory(orders, incidents) | matches)
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
-        store, firsts = self.store, {}
-        for name, (table, columns) in self._KEPT.items():
-            arrivals = first_loaded(batch.where(f"table_name = '{table}'"), table).select(columns)
-            firsts[name] = unseen(arrivals, store[name], BUSINESS_KEYS[table])
-        written = store.write_all(firsts)
-        new = store.read_all(written)
-        all_orders = store.read(store.appended(written[self.ORDERS]))
-        # A pair is found once: in the batch that brings the later of its two sides.
-        found = self._matches(new[self.INCIDENTS], all_orders).union(
-            self._matches(store[self.INCIDENTS], new[self.ORDERS])
+        store = self.store
+        orders, incidents = (
+            unseen(
+                self._firsts(batch.where(f"table_name = '{table}'"), table),
+                store[seen],
+                BUSINESS_KEYS[table],
+            )
+            for table, seen in zip(self._KEPT, (self.ORDERS, self.INCIDENT_IDS))
         )
+        written = store.write_all(self.arranged(self._memory(orders, incidents)))
+        orders, incidents = store.read(written[self.ORDERS]), store.read(written[self.INCIDENTS])
+        # A pair is found once: in the batch that brings the later of its two sides.
+        known_orders = around_keys(store[self.ORDERS], incidents, "order_id").union(orders)
+        waiting = around_keys(store[self.INCIDENTS], orders, "order_id")
+        found = self._matches(incidents, known_orders).union(self._matches(waiting, orders))
         written[self.MATCHES] = store.write(self.MATCHES, found)
         return list(map(store.appended, written.values()))
 
+    def _firsts(self, rows: DataFrame, table: str) -> DataFrame:
+        return first_loaded(rows, table).select(self._KEPT[table])
+
+    def _memory(self, orders: DataFrame, incidents: DataFrame) -> dict[str, DataFrame]:
+        ids = incidents.select("incident_id")
+        return {self.ORDERS: orders, self.INCIDENTS: incidents, self.INCIDENT_IDS: ids}
+
     def _matches(self, incidents: DataFrame, orders: DataFrame) -> DataFrame:
         pairs = assign(
             lookup(incidents, orders, ["order_id"], "inner", spread=Spread(incidents, "load_seq")),
@@ -126,11 +143,20 @@ class IncidentMatch(StreamJob):
 class ReorderAlerts(StreamJob):
     """Keep one alert for each time a product's stock position fell to its reorder point.
 
-    A late snapshot takes its place by date. So each batch works a product's alerts out again
-    from the earliest day it brought for that product, and leaves the earlier ones alone.
+    A late snapshot takes its place by date. It can change only its own alert and that of the
+    product's next snapshot. So a batch opens the months that it brings and, going by an index of
+    each product's months, the nearest ones before and after them, however far away those are.
     """
 
     LIMITS, POSITIONS, ALERTS = "reorder_points", "stock_positions", "reorder_alerts"
+    MONTHS = "stocked_months"
+    _KEY = ["product_id", "snapshot_date"]
+    clustering = {
+        LIMITS: ["product_id"],
+        MONTHS: ["product_id"],
+        POSITIONS: [MONTH, *_KEY],
+        ALERTS: [MONTH, *_KEY],
+    }
 
     def __init__(self, store: Store, warehouse: Warehouse):
         super().__init__(store)
@@ -142,8 +168,13 @@ class ReorderAlerts(StreamJob):
     def prepare(self) -> list[WrittenTable]:
         limits = self.warehouse.products.select("product_id", "reorder_point").dropna()
         positions = self._positions(read_dates(self.no_rows("raw_inventory")), limits)
-        outputs = {self.POSITIONS: positions, self.ALERTS: stock.reorder_alerts(positions)}
-        return [self.store.write(self.LIMITS, limits), *empty_tables(outputs)]
+        outputs = {
+            self.POSITIONS: positions,
+            self.MONTHS: self._months_of(positions),
+            self.ALERTS: layout.with_month(stock.reorder_alerts(positions), "snapshot_date"),
+        }
+        written = self.store.write_all(self.arranged({self.LIMITS: limits}))
+        return [*written.values(), *empty_tables(outputs)]
 
     @staticmethod
     def _positions(snapshots: DataFrame, limits: DataFrame) -> DataFrame:
@@ -153,25 +184,57 @@ class ReorderAlerts(StreamJob):
             "snapshot_date",
             f"{stock.POSITION_UNITS} AS position_units",
             "reorder_point",
+            f"{month_code('snapshot_date')} AS {MONTH}",
         )
 
+    @staticmethod
+    def _months_of(positions: DataFrame) -> DataFrame:
+        return positions.selectExpr("product_id", f"{MONTH} AS month").distinct()
+
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
-        store = self.store
-        arrivals = first_loaded(batch, "raw_inventory")
-        snapshots = unseen(arrivals, store[self.POSITIONS], BUSINESS_KEYS["raw_inventory"])
-        new = store.write(self.POSITIONS, self._positions(snapshots, store[self.LIMITS]))
-        positions = store.appended(new)
-        touched = store.read(new).groupBy("product_id").agg(*named(since="min(snapshot_date)"))
-
-        history = store.read(positions).join(touched, "product_id")
-        just_before = keep_first(
-            history.where("snapshot_date < since"), ["product_id"], ["snapshot_date DESC"]
+        store, arrivals = self.store, first_loaded(batch, "raw_inventory")
+        stored, limits, index = (
+            around_keys(store[name], batch, "product_id")
+            for name in (self.POSITIONS, self.LIMITS, self.MONTHS)
+        )
+        same_months = layout.in_months(stored, layout.months_in(read_dates(batch), "snapshot_date"))
+        with work_folder(store.spark) as folder:
+            snapshots = unseen(arrivals, same_months, self._KEY)
+            new = materialize(self._positions(snapshots, limits), folder)
+            brought = self._months_of(new)
+            nearby = layout.in_months(stored, self._months_around(brought, index))
+            affected = materialize(self._affected(new, nearby), folder)
+            months = layout.months_in(affected, "snapshot_date")
+            standing = layout.in_months(store[self.ALERTS], months)
+            raised = affected.where(stock.HAS_FALLEN).select(standing.columns)
+            outputs = {
+                self.POSITIONS: new,
+                self.MONTHS: brought.join(index, brought.columns, "left_anti"),
+                self.ALERTS: standing.join(affected, self._KEY, "left_anti").union(raised),
+            }
+            written = store.write_all(self.arranged(outputs))
+        alerts = store.with_partitions(written.pop(self.ALERTS), months)
+        return [alerts, *map(store.appended, written.values())]
+
+    @staticmethod
+    def _months_around(brought: DataFrame, index: DataFrame) -> list[str]:
+        """The months brought for each product, and its nearest stocked month on either side."""
+        stocked = index.join(brought, "product_id", "left_semi").toDF("product_id", "other")
+        nearest = named(
+            earlier="max(other) FILTER (WHERE other < month)",
+            later="min(other) FILTER (WHERE other > month)",
         )
-        reopened = just_before.union(history.where("snapshot_date >= since"))
-        redone = stock.reorder_alerts(reopened).where("snapshot_date >= since")
-        standing = store[self.ALERTS].join(touched, "product_id", "left")
-        alerts = standing.where("since IS NULL OR snapshot_date < since").unionByName(redone)
-        return [positions, store.write(self.ALERTS, alerts.drop("since"))]
+        sides = brought.join(stocked, "product_id", "left").groupBy(*brought.columns).agg(*nearest)
+        months = sides.selectExpr("explode(array(earlier, month, later))").dropna().distinct()
+        return [month for (month,) in months.collect()]
+
+    @staticmethod
+    def _affected(new: DataFrame, nearby: DataFrame) -> DataFrame:
+        """The new positions and those right after one, each with the position before it."""
+        own = assign(nearby.join(new, "product_id", "left_semi"), is_new="false")
+        series = stock.with_previous_position(assign(new, is_new="true").unionByName(own))
+        marked = assign(series, follows_new=f"lag(is_new) OVER ({stock.BY_DAY})")
+        return marked.where("is_new OR follows_new")
 
     def result(self) -> DataFrame:
-        return self.store[self.ALERTS]
+        return self.store[self.ALERTS].drop(MONTH)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: their input, their progress, and exactly-once output."""
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
@@ -11,7 +12,8 @@ from freightloom.operators.frames import literal_rows
 from freightloom.operators.joins import lookup
 from freightloom.schemas import SCHEMAS
 from freightloom.sources.files import Location
-from freightloom.sources.store import Store, WrittenTable
+from freightloom.sources.layout import around_keys, clustered
+from freightloom.sources.store import Store, WrittenTable, partition_of
 
 
 class StreamJob(ABC):
@@ -22,6 +24,8 @@ class StreamJob(ABC):
     """
 
     appends_per_merge = 16
+    # The columns by which tables are laid out, so that a batch reads little of them.
+    clustering: Mapping[str, Sequence[str]] = {}
 
     def __init__(self, store: Store):
         self.store = store
@@ -63,20 +67,33 @@ class StreamJob(ABC):
             tables = [self._merged(table, batch_id + 1) for table in self.write_batch(batch)]
             self.store.publish(tables, last_batch=batch_id)
 
+    def arranged(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return {
+            name: clustered(rows, self.clustering[name]) if name in self.clustering else rows
+            for name, rows in tables.items()
+        }
+
     def _merged(self, table: WrittenTable, batches: int) -> WrittenTable:
         """Merge a table's latest appends the way a counter carries digits.
 
         Its number of folders, and how often a row is rewritten, then grow only logarithmically.
+        In a partitioned table, each partition is merged once it has had enough appends.
         """
-        latest = 1
-        while batches % self.appends_per_merge == 0:
-            batches //= self.appends_per_merge
-            latest += self.appends_per_merge - 1
-        older, recent = table.folders[:-latest], table.folders[-latest:]
-        if len(recent) < 2:
+        appends = Counter(map(partition_of, table.folders))
+        if "" in appends:
+            latest = 1
+            while batches % self.appends_per_merge == 0:
+                batches //= self.appends_per_merge
+                latest += self.appends_per_merge - 1
+            due = table.folders[-latest:]
+        else:
+            crowded = {part for part, count in appends.items() if count >= self.appends_per_merge}
+            due = [folder for folder in table.folders if partition_of(folder) in crowded]
+        if len(due) < 2:
             return table
-        merged = self.store.write(table.name, self.store.read(replace(table, folders=recent)))
-        return replace(table, folders=older + merged.folders)
+        rows = self.store.read(replace(table, folders=due))
+        merged = self.store.write_all(self.arranged({table.name: rows}))[table.name]
+        return replace(table, folders=[f for f in table.folders if f not in due] + merged.folders)
 
     def landed(self, landing_dir: str, table: str) -> DataFrame:
         """A stream of the Parquet files that land anywhere under ``<landing_dir>/<table>``."""
@@ -96,9 +113,10 @@ def empty_tables(examples: Mapping[str, DataFrame]) -> list[WrittenTable]:
 def unseen(arrivals: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals, one per key, whose key is not among those seen. Null keys match each other.
 
-    The long history is first narrowed to the batch's keys. While a batch is small, Spark does
-    that by broadcast, and the history is scanned but never shuffled.
+    The history is read only around the batch's values of the first key, and then narrowed to the
+    batch's keys. While a batch is small, Spark does that by broadcast, without a shuffle.
     """
-    history, batch_keys = seen.select(*keys), arrivals.select(*keys)
+    batch_keys = arrivals.select(*keys)
+    history = around_keys(seen, batch_keys, keys[0]).select(*keys)
     repeats = lookup(history, batch_keys, keys, "left_semi", nulls_match=True)
     return lookup(arrivals, repeats, keys, "left_anti", nulls_match=True)

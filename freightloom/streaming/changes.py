@@ -9,7 +9,7 @@ from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import date_literal, hour_start
 from freightloom.functions.text import lower_code
 from freightloom.kpis import measures
-from freightloom.sources.store import Store, WrittenTable
+from freightloom.sources.store import PARTITION_PREFIX, Store, WrittenTable
 from freightloom.streaming.base import StreamJob
 from freightloom.streaming.enrichment import warehouse_around
 from freightloom.warehouse.changes import ChangeLog, OrderBook
@@ -22,19 +22,31 @@ class ActiveOrders(StreamJob):
     """Keep a table of the orders that are neither delivered nor cancelled.
 
     It starts from the active orders of ``warehouse``. Each order's winning change is remembered
-    after the order closes, so that a late, older change cannot reopen it.
+    after the order closes, so that a late, older change cannot reopen it. The table is cut into
+    ``buckets`` by order id, and a batch rewrites only those it touches. Their number is fixed at
+    the first start, by default to the number of shuffle partitions.
     """
 
-    ACTIVE = "active_orders"
+    ACTIVE, BUCKET = "active_orders", f"{PARTITION_PREFIX}bucket"
+    clustering = {ACTIVE: [BUCKET, "order_id"], "applied_order_changes": ["order_id"]}
     _DETAILS = (
         "order_id", "product_id", "supplier_id",
         "order_status", "quantity_ordered", "promised_delivery_date",
     )
 
-    def __init__(self, store: Store, warehouse: Warehouse, as_of: date = date(2026, 1, 31)):
+    def __init__(
+        self,
+        store: Store,
+        warehouse: Warehouse,
+        as_of: date = date(2026, 1, 31),
+        buckets: int | None = None,
+    ):
         super().__init__(store)
         self.warehouse = warehouse
         self.as_of = as_of
+        buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = store.notes.setdefault("buckets", buckets)
+        self._bucket = f"pmod(xxhash64(order_id), {buckets}) AS {self.BUCKET}"
 
     def read(self, landing_dir: str) -> DataFrame:
         return self.landed(landing_dir, "order_changes")
@@ -44,20 +56,26 @@ class ActiveOrders(StreamJob):
             *self._DETAILS,
             "bigint(NULL) AS change_seq",
             "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
+            self._bucket,
         )
         tables = {
             "clean_products": self.warehouse.products.select("product_id"),
             "clean_suppliers": self.warehouse.suppliers.select("supplier_id"),
             self.ACTIVE: untouched,
         }
-        return list(self.store.write_all(tables).values())
+        return list(self.store.write_all(self.arranged(tables)).values())
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
-        winners, tables = ChangeLog(self.store, "order").write_batch(batch)
-        unchanged = self.store[self.ACTIVE].join(winners, "order_id", "left_anti")
-        with warehouse_around(winners, self.store, batch) as changed:
-            still_active = changed.orders.where(IS_ACTIVE).selectExpr(*unchanged.columns)
-            return [*tables, self.store.write(self.ACTIVE, unchanged.union(still_active))]
+        store = self.store
+        winners, tables = ChangeLog(store, "order").write_batch(batch)
+        touched = [bucket for (bucket,) in winners.selectExpr(self._bucket).distinct().collect()]
+        held = store[self.ACTIVE].where(F.col(self.BUCKET).isin(touched))
+        unchanged = held.join(winners, "order_id", "left_anti")
+        with warehouse_around(winners, store, batch) as changed:
+            still_active = changed.orders.where(IS_ACTIVE).selectExpr("*", self._bucket)
+            rows = unchanged.union(still_active.select(held.columns))
+            written = store.write_all(self.arranged({self.ACTIVE: rows}))
+        return [*tables, store.with_partitions(written[self.ACTIVE], touched)]
 
     def result(self) -> DataFrame:
         overdue = f"datediff({date_literal(self.as_of)}, promised_delivery_date)"
@@ -78,6 +96,9 @@ class LiveKpis(StreamJob):
 
     TOTALS = "live_totals"
     GROUPS = ("financial_period_code", "order_status")
+    clustering = dict.fromkeys(
+        (OrderBook.LOADED, "applied_order_changes", "clean_incidents"), ["order_id"]
+    )
     _AMOUNTS = measures.TOTALS | {
         f"{name}_values": f"int(({amount}) IS NOT NULL)" for name, amount in measures.SUMS.items()
     }
@@ -91,14 +112,13 @@ class LiveKpis(StreamJob):
 
     def prepare(self) -> list[WrittenTable]:
         source = self.warehouse
-        written = self.store.write_all(
-            {
-                "clean_products": source.products,
-                "clean_suppliers": source.suppliers.select("supplier_id"),
-                "clean_incidents": source.incidents.select("order_id"),
-                OrderBook.LOADED: source.order_versions,
-            }
-        )
+        tables = {
+            "clean_products": source.products,
+            "clean_suppliers": source.suppliers.select("supplier_id"),
+            "clean_incidents": source.incidents.select("order_id"),
+            OrderBook.LOADED: source.order_versions,
+        }
+        written = self.store.write_all(self.arranged(tables))
         stored = self.store.read_all(written)
         loaded = Warehouse(stored).with_orders(assign(stored[OrderBook.LOADED], sign="1"))
         opening = self._signed_totals(loaded)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import named
 from freightloom.operators.joins import fits_broadcast, lookup
+from freightloom.sources import layout
 from freightloom.sources.scratch import materialize, work_folder
 from freightloom.warehouse.tables import Warehouse
 
@@ -26,22 +27,34 @@ def warehouse_around(
 ) -> Iterator[Warehouse]:
     """The stored tables as a warehouse around the order versions that a batch concerns.
 
-    Spark cannot broadcast the left side of a left join, so even a tiny batch would have every
-    large table shuffled whole. If the batch is small enough to broadcast, such tables are first
-    cut down to the rows it can match, which takes only a scan.
+    Large tables are read only in the orders' months and around their keys. Spark cannot broadcast
+    the left side of a left join, so even a tiny batch would have all of that shuffled. If the batch
+    is small enough to broadcast, it is first cut down to the very rows that the batch can match.
     """
     tables = {name: stored[name] for name in _JOIN_KEYS if name in stored}
     large = [name for name, rows in tables.items() if not fits_broadcast(rows)]
-    if not large or not fits_broadcast(batch):
+    if not large:
         yield Warehouse(tables).with_orders(orders, like=batch)
         return
     with work_folder(orders.sparkSession) as folder:
-        orders = materialize(orders, folder)
+        orders, is_small = materialize(orders, folder), fits_broadcast(batch)
         for name in large:
-            tables[name] = materialize(matching_rows(name, tables[name], orders), folder)
+            tables[name] = nearby_rows(name, tables[name], orders)
+            if is_small:
+                tables[name] = materialize(matching_rows(name, tables[name], orders), folder)
         yield Warehouse(tables).with_orders(orders)
 
 
+def nearby_rows(name: str, table: DataFrame, orders: DataFrame) -> DataFrame:
+    """As little of a table as its layout allows. The orphan rule needs a master whole."""
+    if name in _MASTERS:
+        return table
+    near = layout.around_keys(table, orders, next(iter(_JOIN_KEYS[name])))
+    if layout.MONTH in table.columns:
+        return layout.in_months(near, layout.months_in(orders, "order_date"))
+    return near
+
+
 def matching_rows(name: str, table: DataFrame, orders: DataFrame) -> DataFrame:
     """The part of a stored table that has any bearing on these orders."""
     keys = orders.select(*named(**_JOIN_KEYS[name]))
