@@ -73,8 +73,8 @@ def as_text(hashes: Column | str) -> Column:
 
 
 def merged_sketches(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the ``sketch`` column per group, as one row per ``hash``, so a group may be any size."""
-    return sketches.select(*by, F.explode("sketch").alias("hash")).distinct()
+    """Merge the ``sketch`` column per group, as one row per ``shingle``, so a group may be any size."""
+    return sketches.select(*by, F.explode("sketch").alias("shingle")).distinct()
 
 
 def containment_in_corpus(
@@ -90,9 +90,9 @@ def containment_in_corpus(
     """
     sketched = sketch("text", fraction, shingle_words).alias("sketch")
     known = merged_sketches(corpus.select(sketched)).withColumn("known", F.lit(True))
-    own = materialize(docs.select("doc_id", F.explode_outer(sketched).alias("hash")).distinct())
-    found = lookup(own, materialize(known), ["hash"], spread=Spread(own, "doc_id"))
+    own = materialize(docs.select("doc_id", F.explode_outer(sketched).alias("shingle")).distinct())
+    found = lookup(own, materialize(known), ["shingle"], spread=Spread(own, "doc_id"))
     return found.groupBy("doc_id").agg(
-        F.count("hash").alias("n_hashes"),
-        F.try_divide(F.count("known"), F.count("hash")).alias("containment"),
+        F.count("shingle").alias("n_hashes"),
+        F.try_divide(F.count("known"), F.count("shingle")).alias("containment"),
     )
