@@ -7,12 +7,11 @@
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freightloom.functions.columns import named
 from freightloom.llm.components import smallest_reachable
 from freightloom.llm.minhash import TensoredBands, digest, shingle_sets
-from freightloom.llm.runtime import settle, text_column
+from freightloom.llm.runtime import join_by_id, settle, text_column
 from freightloom.llm.verification import BLOCK_SHINGLES, Verifier
 from freightloom.operators.joins import Spread, lookup
 from freightloom.sources.scratch import work_folder
@@ -43,13 +42,15 @@ def find_components(
     with work_folder(docs.sparkSession) as folder:
         signed = settle(_signatures(texts, shingle_words, bands), folder)
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        per_class = named(label="min(doc_id)", half_keys="any_value(half_keys)")
+        per_class = named(doc_id="min(doc_id)", half_keys="any_value(half_keys)")
         classes = settle(linkable.groupBy("set_id", "check", "n_shingles").agg(*per_class), folder)
         buckets = _shared_buckets(classes, folder)
 
         followers = settle(_followers(buckets, classes), folder)
-        sets = settle(_full_sets(texts, followers, shingle_words), folder)
-        verifier = Verifier(sets, threshold, block_shingles, folder)
+        candidates = join_by_id(texts, followers.select("doc_id"), "left_semi").distinct()
+        verifier = Verifier(
+            settle(candidates, folder), shingle_words, threshold, block_shingles, folder
+        )
         links = _copy_links(linkable, classes).union(verifier.likely_links(followers))
         components = smallest_reachable(settle(links, folder), folder)
 
@@ -65,10 +66,14 @@ def find_components(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, that ``find_components`` keeps; of those with one id and text, one."""
-    dropped = find_components(docs, **options).where("NOT kept").select("doc_id").distinct()
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
-    kept = lookup(rows, dropped, ["doc_id"], "left_anti").select("doc.*")
-    return kept.dropDuplicates(["doc_id", "text"])
+    ids = find_components(docs, **options).groupBy("doc_id", "kept").count()
+    unusual = settle(ids.where("NOT kept OR count > 1"))
+    plain = join_by_id(docs, unusual.select("doc_id"), "left_anti")
+    repeated = unusual.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return plain
+    doubtful = join_by_id(docs, repeated, "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    return plain.where("doc_id IS NOT NULL").union(doubtful.dropDuplicates(["doc_id", "text"]))
 
 
 def _signatures(texts: DataFrame, shingle_words: int, bands: TensoredBands) -> DataFrame:
@@ -83,7 +88,7 @@ def _signatures(texts: DataFrame, shingle_words: int, bands: TensoredBands) -> D
 
 
 def _copy_links(linkable: DataFrame, classes: DataFrame) -> DataFrame:
-    firsts = classes.selectExpr("set_id", "check", "label AS other")
+    firsts = classes.selectExpr("set_id", "check", "doc_id AS other")
     matched = lookup(linkable, firsts, ["set_id", "check"], spread=Spread(linkable, "doc_id"))
     return matched.where("doc_id > other").select("doc_id", "other")
 
@@ -113,17 +118,8 @@ def _followers(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     """One cell per leader, with the leader and the sets that it leads in more buckets than any."""
     choices = buckets.groupBy("set_id").agg(*named(cell="mode(leader, true)"))
     members = choices.selectExpr("cell", "explode(array(set_id, cell)) AS set_id").distinct()
-    return members.join(classes.select("set_id", "label", "n_shingles"), "set_id")
-
-
-def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    def shingle(some: list[bytes]) -> list[tuple]:
-        return [(digest(each)[0], each) for each in shingle_sets(some, shingle_words)]
-
-    wanted = members.selectExpr("label AS doc_id").distinct()
-    chosen = lookup(texts, wanted, ["doc_id"], "left_semi").select("text").distinct()
-    kind = "struct<set_id: long, shingles: array<long>>"
-    return chosen.select(text_column("text", shingle, kind).alias("full")).select("full.*")
+    described = classes.selectExpr("set_id", "doc_id", "doc_id AS label", "n_shingles")
+    return members.join(described, "set_id")
 
 
 def _undecided(buckets: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
@@ -132,12 +128,11 @@ def _undecided(buckets: DataFrame, classes: DataFrame, components: DataFrame) ->
     The buckets with one smallest component form one cell. So sets that meet in hundreds of tables
     are still sent to be compared only once.
     """
-    moves = components.selectExpr("doc_id AS label", "other")
-    labelled = classes.join(moves, "label", "left").selectExpr(
-        "set_id", "n_shingles", "coalesce(other, label) AS label"
+    labelled = classes.join(components, "doc_id", "left").selectExpr(
+        "set_id", "doc_id", "coalesce(other, doc_id) AS label", "n_shingles"
     )
     entries = buckets.select("bucket", "set_id").join(labelled, "set_id")
     spans = entries.groupBy("bucket").agg(*named(cell="min(label)", last="max(label)"))
     mixed = spans.where("cell < last").drop("last")
-    members = lookup(entries, mixed, ["bucket"], "inner", spread=Spread(buckets, "set_id"))
-    return members.select("cell", "set_id", "label", "n_shingles").distinct()
+    members = lookup(buckets, mixed, ["bucket"], "inner", spread=Spread(buckets, "set_id"))
+    return members.select("cell", "set_id").distinct().join(labelled, "set_id")

@@ -20,6 +20,7 @@ from freightloom.sources.files import Location
 from freightloom.sources.scratch import materialize, scratch_folder
 
 GROUP_BYTES = 1 << 19
+MAX_BROADCAST_NUMBERS = 4_000_000
 # What a row counts for beside its text, so that a group of empty texts is bounded too.
 _ROW_BYTES = 512
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -94,6 +95,18 @@ def map_texts(
     return rows.withColumn("text", utf8("text")).mapInArrow(over_partition, schema)
 
 
+def join_by_id(docs: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """Join documents on ``doc_id`` to a stored table whose columns are all numbers.
+
+    While that has at most ``MAX_BROADCAST_NUMBERS`` of them, it is broadcast and no text moves.
+    """
+    is_small = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_NUMBERS
+    joined = docs.join(F.broadcast(numbers) if is_small else numbers, "doc_id", how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(docs["*"])
+    return joined
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as soon as the action ends."""

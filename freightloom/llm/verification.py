@@ -7,16 +7,19 @@ matrix product. A tile returns one link for each label that it merges, never its
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.llm.arrays import run_starts
 from freightloom.llm.components import smallest_in_matrix
-from freightloom.llm.runtime import settle
+from freightloom.llm.minhash import shingle_sets
+from freightloom.llm.runtime import TextGroups, join_by_id, map_texts, settle, text_column
 from freightloom.operators.joins import Spread, lookup
 
 BLOCK_SHINGLES = 1 << 19
@@ -27,10 +30,21 @@ _COLUMNS_PER_PRODUCT = 4096
 
 
 class Verifier:
-    """Compares members (``cell``, ``set_id``, ``label``, ``n_shingles``) by their stored ``sets``."""
-
-    def __init__(self, sets: DataFrame, threshold: float, block_shingles: int, folder: str):
-        self.sets = sets.select("set_id", "shingles")
+    """Compares members, whose sets are shingled anew from the ``texts`` of their documents.
+
+    A member has a ``cell``, a ``set_id``, a ``doc_id``, a ``label`` and ``n_shingles``.
+    """
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        shingle_words: int,
+        threshold: float,
+        block_shingles: int,
+        folder: str,
+    ):
+        self.texts = texts
+        self.shingle = partial(shingle_sets, shingle_words=shingle_words)
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self.block_shingles = block_shingles
         self.folder = folder
@@ -40,7 +54,7 @@ class Verifier:
         sizes = members.groupBy("cell").agg(*named(blocks=self._blocks(f"sum({_WEIGHT})")))
         placed = assign(self._by_cell(members, sizes), block="pmod(set_id, blocks)")
         tile = "explode(array_distinct(array(block, block DIV 2))) AS tile"
-        return self._links(placed.selectExpr("cell", tile, "set_id", "label"))
+        return self._links(placed.selectExpr("*", tile))
 
     def all_links(self, members: DataFrame) -> DataFrame:
         """Every link between different labels of a cell.
@@ -60,8 +74,8 @@ class Verifier:
         block = "if(label = largest, minor + pmod(set_id, major), pmod(set_id, minor))"
         placed = assign(self._by_cell(members, sizes.where("minor > 0")), block=block)
         partners = "array_remove(sequence(0, if(label = largest, minor, minor + major) - 1), block)"
-        tiles = f"transform({partners}, other -> least(block, other) * (minor + major) + greatest(block, other))"
-        return self._links(placed.selectExpr("cell", f"explode({tiles}) AS tile", "set_id", "label"))
+        tile = "least(block, other) * (minor + major) + greatest(block, other)"
+        return self._links(assign(placed, tile=f"explode(transform({partners}, other -> {tile}))"))
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Drop the members of large cells with too many shingles that no other member has.
@@ -73,16 +87,20 @@ class Verifier:
         large = settle(weights.where(f"weight > {self.block_shingles}").select("cell"), self.folder)
         if large.isEmpty():
             return members
-        filled = lookup(self._by_cell(members, large), self.sets, ["set_id"], "inner")
+        crowd = settle(self._by_cell(members, large).select("cell", "doc_id"), self.folder)
+        shingles = F.explode(text_column("text", self.shingle, "array<long>")).alias("shingle")
         holders = (
-            filled.selectExpr("cell", "set_id", "explode(shingles) AS shingle")
+            join_by_id(self.texts, crowd, "inner")
+            .select("cell", "doc_id", shingles)
             .groupBy("cell", "shingle")
-            .agg(*named(set_id="min(set_id)", holders="count(*)"))
+            .agg(*named(doc_id="min(doc_id)", holders="count(*)"))
         )
-        private = holders.where("holders = 1").groupBy("cell", "set_id").count()
-        shared = "n_shingles - coalesce(count, 0)"
-        can_link = f"{self.threshold.denominator} * ({shared}) >= {self.threshold.numerator} * n_shingles"
-        hopeful = lookup(members, private, ["cell", "set_id"]).where(can_link)
+        private = holders.where("holders = 1").groupBy("cell", "doc_id").count()
+        # The private shingles of an id with several texts need not be those of one set.
+        single = self.texts.groupBy("doc_id").count().where("count = 1")
+        counted = lookup(members, private.join(single, "doc_id", "left_semi"), ["cell", "doc_id"])
+        part, whole = self.threshold.as_integer_ratio()
+        hopeful = counted.where(f"{whole} * zeroifnull(count) <= {whole - part} * n_shingles")
         return settle(hopeful.drop("count"), self.folder)
 
     def _blocks(self, weight: str) -> str:
@@ -92,25 +110,25 @@ class Verifier:
         return lookup(members, cells, ["cell"], "inner", spread=Spread(members, "set_id"))
 
     def _links(self, placed: DataFrame) -> DataFrame:
-        threshold = self.threshold
+        threshold, shingle = self.threshold, self.shingle
+
+        def members(groups: TextGroups) -> Iterator[tuple]:
+            for rows, texts in groups:
+                places = (rows[name].to_pylist() for name in ("cell", "tile", "label"))
+                yield from zip(*places, shingle(texts))
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compare(groups: TextGroups) -> Iterator[pa.RecordBatch]:
             links = set()
-            for _, tile in groupby(_members(batches), key=lambda member: member[:2]):
+            for _, tile in groupby(members(groups), key=lambda member: member[:2]):
                 *_, labels, sets = zip(*tile)
                 links.update(_merge_labels(np.array(labels), sets, threshold))
             ends = np.array(sorted(links), np.int64).reshape(-1, 2)
             yield pa.record_batch({"doc_id": ends[:, 0], "other": ends[:, 1]})
 
-        filled = lookup(placed, self.sets, ["set_id"], "inner")
-        tiles = filled.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
-        return tiles.mapInArrow(compare, "doc_id long, other long")
-
-
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        places = (batch[name].to_pylist() for name in ("cell", "tile", "label"))
-        yield from zip(*places, batch["shingles"].to_numpy(zero_copy_only=False))
+        places = settle(placed.select("cell", "tile", "doc_id", "label"), self.folder)
+        tiles = join_by_id(self.texts, places, "inner").repartition("cell", "tile")
+        ordered = tiles.sortWithinPartitions("cell", "tile")
+        return map_texts(ordered, compare, "doc_id long, other long")
 
 
 def _merge_labels(
