@@ -11,8 +11,10 @@ themselves to be page furniture are left out first.
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 
@@ -38,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo recommended related replies reply share "
     "sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# A container under the page's title wins against others with up to so many times its sum.
+_TITLE_WEIGHT = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,6 +52,7 @@ class _Counts:
 
     chars: int = 0
     tags: int = 0
+    blocks: int = 0
     link_chars: int = 0
     links: int = 0
     has_title: bool = False
@@ -94,15 +99,28 @@ class Page:
         return own.chars / tags * math.log(max(own.chars / link_chars * tags / links, 1), base)
 
     def core(self) -> Node | None:
-        """The container with the largest density sum, of those that hold some prose themselves."""
-        scope = self._declared_scope()
-        sums, candidates = {}, {}
+        """The container with the largest density sum, of those that hold prose themselves."""
+        scope, families = self._declared_scope(), defaultdict(list)
         for node in self._content:
-            if scope.index < node.index < scope.end:
-                sums[node.parent] = sums.get(node.parent, 0) + self.density(node)
-                if node.tag in _PROSE and node.parent.tag not in _PROSE and self._plain_chars(node):
-                    candidates[node.parent] = None
-        return max(candidates, key=sums.get, default=None)
+            if scope.index < node.index < scope.end and self._plain_chars(node):
+                families[node.parent].append(node)
+        headed = {
+            node for children in families.values() for node in _headed_by_title(children)
+        } - {self.body}
+        sums = {
+            parent: sum(map(self.density, children)) * (_TITLE_WEIGHT if parent in headed else 1)
+            for parent, children in families.items()
+            if parent.tag not in _PROSE and self._holds_prose(parent, children)
+        }
+        return max(sums, key=sums.get, default=None)
+
+    def _holds_prose(self, container: Node, children: list[Node]) -> bool:
+        """Whether it has prose of its own, or mostly containers that each wrap one paragraph."""
+        wrapped = sum(
+            self._plain_chars(node) for node in children if self._counts[node].blocks <= 1
+        )
+        has_own = any(node.tag in _PROSE for node in children)
+        return has_own or 2 * wrapped > self._plain_chars(container)
 
     def text_around(self, core: Node) -> Iterator[str]:
         """The text of the core, and of those parts beside its path that continue the article."""
@@ -145,7 +163,9 @@ class Page:
     def _declared_scope(self) -> Node:
         """The titled article with the most text, else the main element, else the body."""
         filled = [node for node in self._content if node.tag != TEXT and self._plain_chars(node)]
-        articles = [node for node in filled if node.tag == "article" and self._counts[node].has_title]
+        articles = [
+            node for node in filled if node.tag == "article" and self._counts[node].has_title
+        ]
         return max(articles or filter(_is_main, filled), key=self._plain_chars, default=self.body)
 
     def _is_furniture(self, node: Node) -> bool:
@@ -182,6 +202,13 @@ class Page:
                 index += 1
 
 
+def _headed_by_title(children: list[Node]) -> Iterator[Node]:
+    """The parent of an ``h1`` among these children, and the child that comes right after it."""
+    for node, following in pairwise(children):
+        if node.tag == "h1":
+            yield from (node.parent, following)
+
+
 def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.attributes.get("role") == "main"
 
@@ -201,6 +228,7 @@ def _count(nodes: list[Node]) -> dict[Node, _Counts]:
         own.has_main |= _is_main(node)
         above.chars += own.chars
         above.tags += own.tags + (node.tag != TEXT)
+        above.blocks += own.blocks + (node.tag not in INLINE)
         above.link_chars += own.link_chars
         above.links += own.links
         above.has_title |= own.has_title

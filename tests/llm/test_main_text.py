@@ -20,6 +20,8 @@ PARTS = {
     "text": "".join(f"<p>{block}</p>\n" for block in BLOCKS),
     "first": f"<p>{BLOCKS[0]}<p>{BLOCKS[1]}",
     "rest": f"<p>{BLOCKS[2]}<p>{BLOCKS[3]}",
+    "boxed": "".join(f"<div>{block}</div>" for block in BLOCKS),
+    "replies": "".join(f"<p>{line(n, 80)}</p>" for n in range(40, 44)),
     "broken": "<br><br>".join(BLOCKS),
     "links": "<ul>" + "".join(f"<li><a href='/{n}'>{line(n, 3)}</a>" for n in range(9)) + "</ul>",
     "blurb": line(20, 25),
@@ -37,6 +39,8 @@ LAYOUTS = {
     "table": """<table><tr><td>{links}<td>{title}{broken}<td>{blurb}<tr><td>{blurb}</table>""",
     "split": """<div>{links}</div><div>{title}<div class=part>{first}</div><div>{links}</div>
         <div class=part>{rest}</div></div><div>{blurb}</div>""",
+    "boxed": """<div>{links}</div><div>{title}<div>{boxed}</div></div><div>{blurb}</div>""",
+    "longer replies": """<div>{links}</div><div>{title}{text}</div><div>{replies}</div>""",
     "in a form": """<form><div role=navigation>{blurb}</div><div>{title}{text}</div></form>""",
     "bare": """{links}{title}{text}<p hidden>{blurb}<div style="display: none">{blurb}</div>""",
 }
