@@ -14,7 +14,7 @@ from freightloom.llm.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that no language wins, or without letters."""
+    """Learn the languages from ``lang``; drop texts without letters or without a clear winner."""
     return language.keep_identified(docs, language.train(docs))
 
 
