@@ -16,7 +16,7 @@ from freightloom.operators.frames import combine_labelled, combine_tables
 from freightloom.plans import backfill, build, readings, refresh, release
 from freightloom.schemas import ORDER_COLUMNS
 from freightloom.sources import exports
-from freightloom.sources.backups import backup_name, backup_tables
+from freightloom.sources.backups import backup_tables
 from freightloom.sources.layout import MONTH
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import Store
@@ -107,8 +107,8 @@ def recurring_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     Returns the resulting orders, each marked as 'existing' or as coming from this 'export'.
     """
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    if "clean_orders" not in store:
-        backup_tables(store, inputs.checked())
+    _back_up_once(store, inputs)
+    if any(name not in store for name in build.STAGES["clean"]):
         store.publish(build.write_missing_cleaned(store, inputs).values())
     run = build.append_and_rebuild(store, _exported(inputs))
     return store["clean_orders"].selectExpr(
@@ -210,8 +210,7 @@ def readmit_orphans(
 ) -> DataFrame:
     """Add the exported masters, and restore from the backup the rows dropped for lack of them."""
     inputs, store = InputTables(spark, input_dir), Store(spark, output_dir)
-    if backup_name("raw_orders") not in store:
-        backup_tables(store, inputs.checked())
+    _back_up_once(store, inputs)
     build.complete_warehouse(store, inputs)
     return backfill.readmit_orphans(store, _exported(inputs))
 
@@ -229,3 +228,9 @@ def restate_fact_prices(
 
 def _exported(inputs: InputTables) -> dict[str, DataFrame]:
     return exports.typed_tables(materialize(exports.screen_lines(inputs["export_lines"])))
+
+
+def _back_up_once(store: Store, inputs: InputTables) -> None:
+    """Once a store has its backups, the raw tables need no longer be among the inputs."""
+    if any(name not in store for name in build.STAGES["backup"]):
+        backup_tables(store, inputs.checked())

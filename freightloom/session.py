@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark otherwise averages block sizes, and no longer sees skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Listing a few years of monthly folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
 }
 MAX_CONCURRENT_ACTIONS = 8

@@ -4,6 +4,7 @@ The suppliers of a product are never paired up: everything goes through the prod
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 from pyspark.sql import DataFrame, Observation
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from freightloom.functions.columns import assign, named
 from freightloom.operators.components import connected_components
 from freightloom.operators.joins import Spread, lookup
-from freightloom.sources.scratch import materialize
+from freightloom.sources.scratch import materialize, work_folder
 
 UNKNOWN_RISK = 0.5
 MAX_SWEEPS = 500
@@ -82,14 +83,16 @@ def risk_exposure(links: DataFrame, contagion: float = 0.5, tolerance: float = 5
     state = materialize(assign(suppliers, guess="own_risk", earlier="own_risk"))
 
     shared_links = _Links(shared)
-    for momentum in islice(_chebyshev_weights(contagion), MAX_SWEEPS):
-        progress = Observation()
-        swept = _sweep(state, shared_links, contagion, momentum)
-        state = materialize(
-            swept.observe(progress, *named(residual="max(abs(exposure - earlier))"))
-        )
-        if (progress.get["residual"] or 0) * contagion <= tolerance * (1 - contagion):
-            return state.select("supplier_id", "own_risk", "exposure")
+    with ExitStack() as last_sweep:
+        for momentum in islice(_chebyshev_weights(contagion), MAX_SWEEPS):
+            progress, folder = Observation(), work_folder(links.sparkSession)
+            swept = _sweep(state, shared_links, contagion, momentum)
+            observed = swept.observe(progress, *named(residual="max(abs(exposure - earlier))"))
+            state = materialize(observed, folder.path)
+            last_sweep.close()
+            last_sweep.enter_context(folder)
+            if (progress.get["residual"] or 0) * contagion <= tolerance * (1 - contagion):
+                return materialize(state.select("supplier_id", "own_risk", "exposure"))
     raise RuntimeError(f"risk exposure has not converged after {MAX_SWEEPS} sweeps")
 
 
