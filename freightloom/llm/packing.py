@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 
 from freightloom.llm.arrays import as_binary, bounds_of
 from freightloom.llm.runtime import TextGroups, map_texts
-from freightloom.llm.tokenization import share_encoder
+from freightloom.llm.tokenization import GROUP_BYTES, share_encoder
 
-_GROUP_BYTES = 1 << 21
 _PIECES = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
 # The bits of a sequence id below its bucket, which number the pieces of up to 2^25 partitions.
 _BUCKET_SHIFT = 58
@@ -55,7 +54,7 @@ def decompose(
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     number = f"shiftleft(bigint(bucket), {_BUCKET_SHIFT}) + monotonically_increasing_id()"
-    return map_texts(texts, cut, _PIECES, _GROUP_BYTES).selectExpr(f"{number} AS sequence_id", "*")
+    return map_texts(texts, cut, _PIECES, GROUP_BYTES).selectExpr(f"{number} AS sequence_id", "*")
 
 
 def _binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,18 +17,17 @@ from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_binary, bounds_of
 from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles, ship_package
-from freightloom.llm.tokenization import TOKEN, share_encoder
+from freightloom.llm.tokenization import GROUP_BYTES, TOKEN, share_encoder
 from freightloom.llm.wavelet_matrix import BitPlane, WaveletMatrix
 from freightloom.operators.ordered import range_blocks, running_totals
 
-_GROUP_BYTES = 1 << 21
 _SHARD = "n_tokens long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>"
 _END_OF_CORPUS = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
 class Shard:
-    """One shard in memory: ``start`` is its place in the corpus, ``bounds`` its documents' in it."""
+    """A shard in memory. It lies at ``start`` in the corpus, its documents at its ``bounds``."""
 
     start: int
     doc_ids: pa.Array
@@ -72,7 +71,9 @@ class TokenStore:
         def build(groups: TextGroups) -> Iterator[pa.RecordBatch]:
             pending = []
             for rows, texts in groups:
-                pending.append((rows["doc_id"].to_pylist(), *encoder.value.documents(texts, end_id)))
+                pending.append(
+                    (rows["doc_id"].to_pylist(), *encoder.value.documents(texts, end_id))
+                )
                 if sum(len(ids) for _, ids, _ in pending) >= shard_tokens:
                     yield _shard_row(*zip(*pending))
                     pending = []
@@ -82,7 +83,7 @@ class TokenStore:
         order = ["doc_id", "tie"]
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "text")
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        shards = map_texts(ordered, build, _SHARD, min(_GROUP_BYTES, shard_tokens))
+        shards = map_texts(ordered, build, _SHARD, min(GROUP_BYTES, shard_tokens))
         writer = shards.withColumn("shard", F.monotonically_increasing_id()).write
         with releasing_shuffles(store.spark):
             writer.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
@@ -149,7 +150,11 @@ class TokenStore:
         return self.spark.read.schema(f"{_SHARD}, shard long").parquet(f"{self.folder}/shards")
 
     def _ask(
-        self, answer: Callable[[Shard], dict], schema: str, start: int = 0, end: int = _END_OF_CORPUS
+        self,
+        answer: Callable[[Shard], dict],
+        schema: str,
+        start: int = 0,
+        end: int = _END_OF_CORPUS,
     ) -> DataFrame:
         """Gather the answers of the shards that overlap a range of positions."""
         ship_package(self.spark)

@@ -2,8 +2,9 @@
 
 import json
 import os
+from array import array
 from functools import cached_property
-from itertools import chain
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,12 @@ from freightloom.llm.arrays import as_binary, bounds_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 200
+# The larger a group of texts, the fewer of its words are distinct.
+GROUP_BYTES = 1 << 22
+REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_TEXT = 200
+# The tokenizer holds well over 100 bytes per token until a call returns.
+_TEXTS_PER_CALL = 32
 
 # The settings of tokenizers that lower-case, drop white space and mark the end of every word.
 _WORD_END = "</w>"
@@ -60,9 +64,13 @@ class Encoder:
         return self._tokenize([text.decode(errors="replace") for text in texts])
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of(list(map(len, ids)))
+        ids, bounds = array("I"), [0]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.array(ids, TOKEN), np.array(bounds)
 
 
 class WordEncoder(Encoder):
@@ -73,7 +81,7 @@ class WordEncoder(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     @staticmethod
     def suits(settings: dict) -> bool:
@@ -95,43 +103,50 @@ class WordEncoder(Encoder):
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        distinct = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary())
-        encoded = distinct.take(coded.indices)
-        word_bounds = bounds_of(pc.binary_length(encoded).to_numpy()) // TOKEN.itemsize
-        return np.frombuffer(encoded.buffers()[2], TOKEN, word_bounds[-1]), word_bounds[bounds]
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
+        word_bounds = np.frombuffer(encoded.buffers()[1], np.int32, len(encoded) + 1)
+        bounds = word_bounds[bounds].astype(np.int64) // TOKEN.itemsize
+        return np.frombuffer(encoded.buffers()[2], TOKEN, bounds[-1]), bounds
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words, from memory where possible."""
-        if len(self._known) + len(words) > REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        letters, others = {}, {}
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place].decode(errors="replace")
-            (letters if word[0] == " " and word[1:].isalpha() else others)[place] = word
-        fresh = self._together(list(letters.values())) + self._apart(list(others.values()))
-        for place, ids in zip(chain(letters, others), fresh):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return found
-
-    def _apart(self, words: list[str]) -> list[bytes]:
-        return as_binary(*self._tokenize(words)).to_pylist()
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """Encode runs of letters many to a call, and tell them apart by their end marks."""
-        packed = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            ids, _ = self._tokenize(["".join(some)])
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(some):
-                packed += as_binary(ids, np.append(0, ends)).to_pylist()
-            else:
-                # A few letters, such as the dotted capital I, fall into two words in lower case.
-                packed += self._apart(some)
-        return packed
+        # Frequent words are met early, so it is the later half that is forgotten.
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        places = pc.index_in(self._words, value_set=words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        is_new = rows < 0
+        rows[is_new] = len(self._words) + np.arange(is_new.sum())
+        new = words.filter(is_new)
+        fresh = self._encode_new(new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, fresh])
+        return self._ids.take(rows)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        # No word has a line break, so this decodes them all in one call.
+        lines = b"\n".join([*words.to_numpy(zero_copy_only=False), b""])
+        spelled = lines.decode(errors="replace").split("\n")[:-1]
+        is_letters = np.array([word[1:].isalpha() and word[0] == " " for word in spelled], bool)
+        letters = self._together(list(compress(spelled, is_letters.tolist())))
+        others = self._apart(list(compress(spelled, (~is_letters).tolist())))
+        places = np.where(is_letters, is_letters.cumsum(), len(letters) + (~is_letters).cumsum())
+        return pa.concat_arrays([letters, others]).take(places - 1)
+
+    def _apart(self, words: list[str]) -> pa.Array:
+        return as_binary(*self._tokenize(words))
+
+    def _together(self, words: list[str]) -> pa.Array:
+        """Encode runs of letters many to a text, and tell them apart by their end marks."""
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        ids, _ = self._tokenize(
+            ["".join(words[first : first + _WORDS_PER_TEXT]) for first in firsts]
+        )
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        # A few letters, such as the dotted capital I, fall into two words in lower case.
+        return as_binary(ids, np.append(0, ends)) if len(ends) == len(words) else self._apart(words)
 
 
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightloom.llm import packing
+from freightloom.llm import packing, tokenization
 from freightloom.llm.token_store import Shard, TokenStore
 from freightloom.llm.tokenization import DEFAULT_VOCABULARY, TOKEN, Encoder, WordEncoder
 from freightloom.llm.wavelet_matrix import WaveletMatrix
@@ -40,6 +40,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(word_encoder, plain_ids, t
     assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_forgetting_words_changes_no_id(word_encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenization, "REMEMBERED_BYTES", 2000)
+    for _, text in ROWS:
+        ids, _ = word_encoder.documents([(text or "").encode()], end_id=1)
+        assert ids.tolist() == plain_ids(text) + [1]
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(vocabularies):
     definition = (vocabularies / "byte_bpe_50k.json").read_text("utf-8")
     assert not WordEncoder.suits(json.loads(definition))
