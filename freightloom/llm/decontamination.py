@@ -60,7 +60,11 @@ class WindowSet:
                 if items[owner][phrase]:
                     is_hit[first : first + length] = True
         return [
-            (len(hits), np.flatnonzero(hits).tolist(), sorted(set().union(*found.values()) - {None}))
+            (
+                len(hits),
+                np.flatnonzero(hits).tolist(),
+                sorted(set().union(*found.values()) - {None}),
+            )
             for hits, found in zip(np.split(is_hit, words.bounds[1:-1]), items)
         ]
 
@@ -101,7 +105,9 @@ def find_contamination(
         count = math.ceil(size / broadcast_bytes)
         if count <= 1:
             return rows.select("doc", _search(windows)).select("doc", "finding.*")
-        parts = (windows.where(f"pmod(xxhash64(hash, item_id), {count}) = {n}") for n in range(count))
+        parts = (
+            windows.where(f"pmod(xxhash64(hash, item_id), {count}) = {n}") for n in range(count)
+        )
         keyed = rows.withColumn("text_key", F.unhex(F.sha2(utf8("doc.text"), 256)))
         scans = [settle(keyed.select("text_key", _search(part)), folder) for part in parts]
         findings = settle(_combine(reduce(DataFrame.union, scans)))
@@ -118,7 +124,9 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
             length = max(1, min(count, window_words))
             signed = hashes[length].view(np.int64)
             firsts = range(start, start + count - length + 1)
-            listed.append([(signed[first], length, words.phrase(first, length)) for first in firsts])
+            listed.append(
+                [(signed[first], length, words.phrase(first, length)) for first in firsts]
+            )
         return listed
 
     kind = "array<struct<hash: long, length: int, phrase: binary>>"
@@ -128,7 +136,9 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _search(windows: DataFrame) -> Column:
     shared = windows.sparkSession.sparkContext.broadcast(WindowSet(windows.toArrow()))
-    return text_column("doc.text", lambda texts: shared.value.search(texts), _FINDING).alias("finding")
+    return text_column(
+        "doc.text", lambda texts: shared.value.search(texts), _FINDING
+    ).alias("finding")
 
 
 def _combine(scans: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def sketch(text: str, fraction: float = FRACTION, shingle_words: int = SHINGLE_W
 
 
 def downsample(hashes: Column | str, fraction: float) -> Column:
-    """The sketch that a smaller fraction would have given. Compare sketches of one fraction only."""
+    """The sketch of a smaller fraction. Only sketches of one fraction can be compared."""
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
     return F.filter(hashes, lambda value: value <= int(fraction * _HASH_RANGE) - 1)
@@ -69,11 +69,13 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 def as_text(hashes: Column | str) -> Column:
     """A sketch as a string of 16 hexadecimal digits per hash."""
-    return F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), "")
+    return F.array_join(
+        F.transform(hashes, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), ""
+    )
 
 
 def merged_sketches(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the ``sketch`` column per group, as one row per ``shingle``, so a group may be any size."""
+    """Merge the ``sketch`` column over groups of any size, as one row per ``shingle``."""
     return sketches.select(*by, F.explode("sketch").alias("shingle")).distinct()
 
 

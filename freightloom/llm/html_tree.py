@@ -29,15 +29,16 @@ _IMPLIED_ENDS = {
     "a": ({"a"}, _TABLE),
 }
 _ENDS_PARAGRAPH = HEADINGS | frozenset(
-    "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hr li main menu nav ol p pre section table ul".split()
+    "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure "
+    "footer form header hr li main menu nav ol p pre section table ul".split()
 )
 # Browsers flatten deeper nesting too. No text is lost by it.
 _MAX_DEPTH = 512
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+      | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)
+        (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | <[!?/][^>]*>?
       | <\Z""",
     re.DOTALL | re.VERBOSE,

@@ -47,7 +47,10 @@ def score_quality(
 
 
 def store_token_ids(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, vocabulary: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """Write the documents' token ids as wavelet matrices, and list them as read back."""
     docs = read_table(spark, input_dir, "documents")
@@ -101,7 +104,9 @@ def find_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def find_benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 10) -> DataFrame:
+def find_benchmark_overlap(
+    spark: SparkSession, input_dir: str, window_words: int = 10
+) -> DataFrame:
     """Count the words of each document that lie in a passage of the benchmark."""
     docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark, window_words).selectExpr(

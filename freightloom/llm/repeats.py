@@ -39,7 +39,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, passes: int = 4) -> DataFr
     Repeats are judged on the input and never cross documents. Null text is empty. Rows that share
     an id remove nothing from each other, and rows without one come after all others.
 
-    Segments amount to about five times the text. They are sorted in ``passes`` scans, each for a
+    Segments amount to about four times the text. They are sorted in ``passes`` scans, each for a
     share of the leading digits, so only that share is on disk at once. The result is the same.
     """
     if window < 1 or passes < 1:
@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, passes: int = 4) -> DataFr
 
 @dataclass(frozen=True)
 class SuffixSort:
-    """The steps of the sort. ``is_crowded`` marks the shards that a frequent minimizer overloads."""
+    """The steps of the sort. ``is_crowded`` marks shards that a frequent minimizer overloads."""
 
     window: int
     passes: int
@@ -76,7 +76,7 @@ class SuffixSort:
 
     @property
     def gram(self) -> int:
-        """Bytes per minimizer: longer ones match less by chance, shorter ones make fewer segments."""
+        """Bytes per minimizer: more mean fewer chance matches, but also more segments."""
         return max(1, 2 * self.window // 5)
 
     @property
@@ -86,7 +86,7 @@ class SuffixSort:
 
     @cached_property
     def layout(self) -> Layout:
-        """A segment. ``version`` tells texts with one id apart; a ``settled`` one is all repeats."""
+        """A segment. ``version`` tells texts with one id apart; ``settled`` means all repeats."""
         return Layout(
             lead="<u4", owner="<i8", version="<u4", start="<i4", windows="<i4", settled=bool,
             text=("<u8", (self.width // 8,)),
@@ -100,7 +100,9 @@ class SuffixSort:
                 settled = segments["settled"] | self._has_earlier_twin(segments)
                 yield self._spans(select(segments, np.flatnonzero(settled)))
                 undecided.append(select(segments, np.flatnonzero(~settled)))
-            rest = {name: np.concatenate([part[name] for part in undecided]) for name in undecided[0]}
+            rest = {
+                name: np.concatenate([part[name] for part in undecided]) for name in undecided[0]
+            }
             yield self._spans(self._repeated_windows(rest))
 
         return self.deal(rows, turn).groupBy("shard").applyInArrow(sort_shard, _SPANS)
@@ -163,7 +165,7 @@ class SuffixSort:
         }
 
     def _minimizer_runs(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each run of one document's windows with one minimizer starts, and a hash of that."""
+        """Where each run of a document's windows with one minimizer starts, and its hash."""
         starts, leasts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for first in range(0, bounds[-1], _STRIDE):
             count = min(_STRIDE, bounds[-1] - first)
@@ -183,13 +185,15 @@ class SuffixSort:
         return stretches.view("<u8").reshape(-1, self.width // 8) & masks.take(windows, axis=0)
 
     def _has_earlier_twin(self, segments: Records) -> np.ndarray:
-        """Mark the open segments that equal one of an earlier document, whose windows all repeat."""
+        """Mark the open segments that an earlier document has too: all their windows repeat."""
         places = np.flatnonzero(~segments["settled"])
         leads = segments["lead"][places].astype(np.int64) << 31 | segments["windows"][places]
         marks = np.zeros(len(segments["settled"]), bool)
         if len(places):
             texts, owners = segments["text"], segments["owner"][places]
-            marks[places] = radix.later_copies(texts, places * self.width, self.width, owners, leads)
+            marks[places] = radix.later_copies(
+                texts, places * self.width, self.width, owners, leads
+            )
         return marks
 
     def _repeated_windows(self, segments: Records) -> Records:
