@@ -23,6 +23,7 @@ GROUP_BYTES = 1 << 19
 MAX_BROADCAST_NUMBERS = 4_000_000
 # What a row counts for beside its text, so that a group of empty texts is bounded too.
 _ROW_BYTES = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 TextGroups = Iterator[tuple[pa.RecordBatch, list[bytes]]]
@@ -46,6 +47,15 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 3 MB at a time, not 64, unless it has a limit of its own.
+
+    Both sides hold several copies of a batch outside the Java heap, in the executor's overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(3 << 20))
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; null is the empty text."""
     column = F.col(text) if isinstance(text, str) else text
