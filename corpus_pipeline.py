@@ -9,27 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.llm import decontamination, language, near_duplicates, packing, personal_data
-from freightloom.llm.runtime import settle
+from freightloom.llm.runtime import settle, use_small_batches
 from freightloom.llm.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``; drop texts without letters or without a clear winner."""
+    use_small_batches(spark)
     return language.keep_identified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles are at least 0.8 alike."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and bring ``n_chars`` up to date. Null text stays null."""
+    use_small_batches(spark)
     masked = docs.withColumn("text", personal_data.redact("text"))
     if "n_chars" not in docs.columns:
         return masked
@@ -38,6 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each document's token ids into sequences of power-of-two lengths up to 2048."""
+    use_small_batches(spark)
     return packing.manifest(packing.decompose(docs))
 
 
