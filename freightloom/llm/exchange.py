@@ -3,12 +3,14 @@
 A Spark row per word or byte window would spend more on row headers than on content.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import as_binary, run_starts
+from freightloom.llm.arrays import as_binary, run_starts, sum_by_key
 
 LOAD_SAMPLE = 0.02
 # A sampled shard must exceed its share by this many records before chance is ruled out.
@@ -42,6 +44,13 @@ class Layout:
             for name, kind in self.fields.items()
         }
 
+    def sums(self, batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+        """The distinct values of the first field and the others' sums, added up as they arrive."""
+        totals = (np.zeros(0, np.int64),) * len(self.fields)
+        for batch in batches:
+            totals = sum_by_key(*map(np.append, totals, self.unpack(batch).values()))
+        return totals
+
     def overloads(self, sample: DataFrame, shards: int) -> np.ndarray:
         """Into how many parts to cut each shard, for none to hold over twice the mean.
 

@@ -138,11 +138,11 @@ class TrigramModel:
         shards = shards_per_pass(spark)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots, counts = _tally(*_merged(batches, _COUNTS))
+            slots, counts = _tally(*_COUNTS.sums(batches))
             yield _TALLIES.pack(slots % shards, slot=slots, count=counts)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots, counts = _merged(batches, _TALLIES)
+            slots, counts = _TALLIES.sums(batches)
             yield _TALLIES.pack(slots % shards, slot=slots, count=counts)
 
         partial = _count(trusted, shards, by_history=False).applyInArrow(tally, _TALLIES.schema)
@@ -153,13 +153,15 @@ class TrigramModel:
         discount = model.tables.trigram_discounts if model.tables else np.array(_FALLBACK_DISCOUNTS)
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _entries(*_merged(batches, _COUNTS), discount)
+            yield _entries(*_COUNTS.sums(batches), discount)
 
         histories = _count(trusted, shards, by_history=True)
         writer = histories.applyInArrow(estimate, "key long, value float").write
         with releasing_shuffles(spark):
             # This version of the format stores sorted keys as their differences.
-            writer.option("parquet.writer.version", "v2").parquet(f"{folder}/entries", compression="zstd")
+            writer.option("parquet.writer.version", "v2").parquet(
+                f"{folder}/entries", compression="zstd"
+            )
         return model
 
 
@@ -177,15 +179,6 @@ def _count(trusted: DataFrame, shards: int, by_history: bool):
     return map_texts(trusted.select("text"), count, _COUNTS.schema, GROUP_BYTES).groupBy("shard")
 
 
-def _merged(batches: Iterator[pa.RecordBatch], layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct keys and their counts, summed as the batches arrive."""
-    keys = counts = np.zeros(0, np.int64)
-    for batch in batches:
-        more_keys, more_counts = layout.unpack(batch).values()
-        keys, counts = sum_by_key(np.append(keys, more_keys), np.append(counts, more_counts))
-    return keys, counts
-
-
 def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What a shard of sorted, distinct trigrams *b w a* adds to the slots of the tally table."""
     pairs, predecessors = np.unique(keys >> WORD_BITS, return_counts=True)

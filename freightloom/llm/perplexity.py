@@ -22,6 +22,8 @@ from freightloom.sources.scratch import work_folder
 MAX_BROADCAST_IDS = 4_000_000
 # Losses are whole multiples of this unit, so their sums don't depend on the order of addition.
 _NAT = 1 << 20
+# Summing losses holds just one record per text, so it needs fewer shards than the join does.
+_SHARDS_PER_SUM = 4
 
 _REQUESTS = Layout(key="<i8", text_key="<i8")
 _ENTRIES = Layout(key="<i8", value="<f4")
@@ -42,7 +44,7 @@ def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of its words and end.
 
     Every trigram of every text is joined to the shard of the model that has its last two words.
-    That is about four times the text, so it is done in ``passes`` scans, each for a share of the
+    That is about three times the text, so it is done in ``passes`` scans, each for a share of the
     shards; the result is the same. Each row is scored by its text alone. One without words, null
     included, has a null perplexity, and so have all rows under a model that learned nothing.
     """
@@ -62,7 +64,8 @@ def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
         texts = sums.groupBy("text_key").agg(
             *named(
                 n_words="sum(tokens) DIV sum(copies) - 1",
-                perplexity=f"if(sum(tokens) > sum(copies), exp(sum(loss) / sum(tokens) / {_NAT}), NULL)",
+                perplexity=f"""CASE WHEN sum(tokens) > sum(copies)
+                                    THEN exp(sum(loss) / sum(tokens) / {_NAT}) END""",
             )
         )
         scored = lookup(keys, texts, ["text_key"], spread=Spread(keys, "doc_id"))
@@ -70,7 +73,7 @@ def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
 
 
 def apply_thresholds(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
-    """Add each language's exact perplexity quantile as ``threshold``, and whether a row is ``kept``.
+    """Add each language's exact perplexity quantile as ``threshold``, and the verdict ``kept``.
 
     Rows at the threshold are kept, ties included, and rows without a perplexity are not. Rows
     with a null ``lang`` are a language of their own.
@@ -109,7 +112,7 @@ class _ShardedJoin:
     def losses(self, turn: int) -> DataFrame:
         """Each text's ``loss`` and number of ``tokens`` in the shards of one pass."""
         tables, opening_backoff = self.tables, self.opening_backoff
-        text_shards = self.shards // self.passes
+        text_shards = math.ceil(self.shards / self.passes / _SHARDS_PER_SUM)
 
         def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
             keys, text_keys = _REQUESTS.unpack(requests).values()
@@ -121,13 +124,15 @@ class _ShardedJoin:
             sums = {"text_key": text_keys, "loss": losses, "tokens": tokens}
             return pa.table(_LOSSES.pack(text_keys % text_shards, **sums))
 
-        def add_up(partial: pa.Table) -> pa.Table:
-            return pa.table(list(sum_by_key(*_LOSSES.unpack(partial).values())), list(_LOSSES.fields))
+        def add_up(partial: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch(list(_LOSSES.sums(partial)), list(_LOSSES.fields))
 
         requests = self._requests(self.texts, turn, self.passes).groupBy("shard")
         joined = requests.cogroup(self._entries(turn).groupBy("shard"))
         partial = joined.applyInArrow(answer, _LOSSES.schema)
-        return partial.groupBy("shard").applyInArrow(add_up, "text_key long, loss long, tokens long")
+        return partial.groupBy("shard").applyInArrow(
+            add_up, "text_key long, loss long, tokens long"
+        )
 
     def _requests(self, texts: DataFrame, turn: int, passes: int) -> DataFrame:
         parts = self.parts
