@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Some tests take shuffle output away again and again.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # No result may depend on daylight saving, or on a language's own rules of case.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
