@@ -3,6 +3,7 @@
 A Spark row per word or byte window would spend more on row headers than on content.
 """
 
+import math
 from collections.abc import Iterable
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_binary, run_starts, sum_by_key
 
+# A task holds the records of one shard in memory, and a few times as much while it sorts them.
+SHARD_BYTES = 32 << 20
 LOAD_SAMPLE = 0.02
 # A sampled shard must exceed its share by this many records before chance is ruled out.
 _SAMPLING_NOISE = 100
@@ -25,6 +28,7 @@ class Layout:
     def __init__(self, **fields):
         self.fields = {name: np.dtype(kind) for name, kind in fields.items()}
         self.schema = ", ".join(["shard long", *(f"`{name}` binary" for name in fields)])
+        self.record_bytes = sum(kind.itemsize for kind in self.fields.values())
 
     def pack(self, shards: np.ndarray, **records: np.ndarray) -> pa.RecordBatch:
         """One row for each shard that gets records, with one run of bytes per field."""
@@ -68,6 +72,16 @@ def select(records: Records, rows: np.ndarray) -> Records:
     return {name: values.take(rows, axis=0) for name, values in records.items()}
 
 
-def shards_per_pass(spark: SparkSession) -> int:
-    """A task holds one shard in memory, so the session's shuffle partitions set their size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shards_for(spark: SparkSession, n_bytes: float) -> int:
+    """How many shards keep so many bytes of records within ``SHARD_BYTES`` each, on average.
+
+    There is at least one per shuffle partition. A task that gets several takes them in turn, so
+    its memory depends neither on the size of the corpus nor on the session's settings.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, math.ceil(n_bytes / SHARD_BYTES))
+
+
+def text_bytes(rows: DataFrame) -> int:
+    """The size of all the rows' ``text``, with one byte for the end of each."""
+    return rows.selectExpr("sum(zeroifnull(octet_length(text)) + 1L)").first()[0] or 0

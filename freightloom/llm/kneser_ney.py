@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.llm.arrays import run_starts, sum_by_key
-from freightloom.llm.exchange import Layout, shards_per_pass
+from freightloom.llm.exchange import Layout, shards_for, text_bytes
 from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles
 from freightloom.llm.words import WHITE_SPACE, Words, folding
 
@@ -33,6 +33,8 @@ START, END = 0, 1
 # A prime that scatters pairs of word classes over the shards.
 SHARD_PRIME = 1_000_000_007
 GROUP_BYTES = 1 << 21
+# A low guess of a word's size with its space, from which the shards are sized.
+WORD_BYTES = 5
 # The discounts of counts 0, 1, 2 and more, for text too scarce to estimate them from.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _FOLDING = folding(WHITE_SPACE, lower_case=False)
@@ -135,15 +137,16 @@ class TrigramModel:
         group of texts, and a pair has at most 2^21 neighbours, so no shard's share is unbounded.
         """
         spark = trusted.sparkSession
-        shards = shards_per_pass(spark)
+        shards = shards_for(spark, text_bytes(trusted) / WORD_BYTES * _COUNTS.record_bytes)
+        tally_shards = min(shards, shards_for(spark, _ROWS * CLASSES * _TALLIES.record_bytes))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots, counts = _tally(*_COUNTS.sums(batches))
-            yield _TALLIES.pack(slots % shards, slot=slots, count=counts)
+            yield _TALLIES.pack(slots % tally_shards, slot=slots, count=counts)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots, counts = _TALLIES.sums(batches)
-            yield _TALLIES.pack(slots % shards, slot=slots, count=counts)
+            yield _TALLIES.pack(slots % tally_shards, slot=slots, count=counts)
 
         partial = _count(trusted, shards, by_history=False).applyInArrow(tally, _TALLIES.schema)
         tallies = partial.groupBy("shard").applyInArrow(add_up, _TALLIES.schema)

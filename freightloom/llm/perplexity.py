@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from freightloom.functions.columns import named
 from freightloom.llm import kneser_ney
 from freightloom.llm.arrays import run_starts, sum_by_key, unroll
-from freightloom.llm.exchange import LOAD_SAMPLE, Layout, shards_per_pass
+from freightloom.llm.exchange import LOAD_SAMPLE, Layout, shards_for, text_bytes
 from freightloom.llm.kneser_ney import CLASSES, END, START, WORD_BITS, TrigramModel, WordTables
 from freightloom.llm.runtime import TextGroups, map_texts, settle
 from freightloom.operators.joins import Spread, lookup
@@ -102,7 +102,9 @@ class _ShardedJoin:
         self.entries = model.entries()
         self.tables = model.spark.sparkContext.broadcast(model.tables)
         self.passes = passes
-        self.shards = passes * shards_per_pass(model.spark)
+        n_words = text_bytes(rows) / kneser_ney.WORD_BYTES
+        n_bytes = n_words * _REQUESTS.record_bytes + self.entries.count() * _ENTRIES.record_bytes
+        self.shards = passes * shards_for(model.spark, n_bytes / passes)
         self.parts = np.ones(self.shards, np.int32)
         sampled = self._requests(self.texts.sample(LOAD_SAMPLE, seed=0), turn=0, passes=1)
         self.parts = _REQUESTS.overloads(sampled, self.shards)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from freightloom.llm import radix
 from freightloom.llm.arrays import at_every_byte, bounds_of, mix, run_starts, unroll
-from freightloom.llm.exchange import LOAD_SAMPLE, Layout, Records, select, shards_per_pass
+from freightloom.llm.exchange import LOAD_SAMPLE, Layout, Records, select, shards_for, text_bytes
 from freightloom.llm.runtime import TextGroups, map_texts, settle
 from freightloom.operators.joins import lookup
 from freightloom.sources.scratch import work_folder
@@ -39,7 +39,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, passes: int = 4) -> DataFr
     Repeats are judged on the input and never cross documents. Null text is empty. Rows that share
     an id remove nothing from each other, and rows without one come after all others.
 
-    Segments amount to about four times the text. They are sorted in ``passes`` scans, each for a
+    Segments amount to several times the text. They are sorted in ``passes`` scans, each for a
     share of the leading digits, so only that share is on disk at once. The result is the same.
     """
     if window < 1 or passes < 1:
@@ -51,9 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, passes: int = 4) -> DataFr
         "crc32(binary(coalesce(text, ''))) AS version",
         "text",
     )
-    sort = SuffixSort(window, passes, np.zeros(passes * shards_per_pass(spark), bool))
-    sampled = sort.deal(rows.sample(LOAD_SAMPLE, seed=0), turn=None)
-    sort = replace(sort, is_crowded=sort.layout.overloads(sampled, sort.shards) > 1)
+    sort = SuffixSort.sized_for(rows, window, passes)
 
     with work_folder(spark) as folder:
         found = [settle(sort.repeated_spans(rows, turn), folder) for turn in range(passes)]
@@ -70,6 +68,17 @@ class SuffixSort:
     passes: int
     is_crowded: np.ndarray
 
+    @classmethod
+    def sized_for(cls, rows: DataFrame, window: int, passes: int) -> "SuffixSort":
+        """A sort with as many shards as the texts need. A sample shows which are crowded."""
+        sort = cls(window, passes, np.zeros(0, bool))
+        # On average, a minimizer lasts for half of the windows that could have it.
+        n_segments = 2 * text_bytes(rows) / (window - sort.gram + 2)
+        per_pass = shards_for(rows.sparkSession, n_segments * sort.layout.record_bytes / passes)
+        sort = replace(sort, is_crowded=np.zeros(passes * per_pass, bool))
+        sampled = sort.deal(rows.sample(LOAD_SAMPLE, seed=0), turn=None)
+        return replace(sort, is_crowded=sort.layout.overloads(sampled, sort.shards) > 1)
+
     @property
     def shards(self) -> int:
         return len(self.is_crowded)

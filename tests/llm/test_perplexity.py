@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from freightloom.llm import kneser_ney, perplexity
+from freightloom.llm import exchange, kneser_ney, perplexity
 from freightloom.llm.kneser_ney import CLASSES, END, START, WORD_BITS, TrigramModel
 from freightloom.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -71,6 +71,16 @@ def test_perplexities_are_those_of_the_formulas(spark, model, monkeypatch, passe
     assert scored.where("(n_words = 0) != (perplexity IS NULL)").isEmpty()
 
 
+def test_small_shards_give_the_same_model_and_scores(spark, model, monkeypatch, tmp_path):
+    rows = [(seed, prose(seed, 150), "en") for seed in range(290, 310)]
+    docs = documents(spark, rows, "doc_id text lang")
+    expected = values(perplexity.score(docs, model, passes=1))
+    monkeypatch.setattr(exchange, "SHARD_BYTES", 20_000)
+    again = TrigramModel.train(documents(spark, list(enumerate(TRUSTED))), str(tmp_path))
+    assert values(again.entries()) == values(model.entries())
+    assert values(perplexity.score(docs, again, passes=2)) == expected
+
+
 def test_scarce_counts_get_fixed_discounts():
     assert kneser_ney.discounts(np.array([0, 9, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
 

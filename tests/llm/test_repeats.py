@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from freightloom.llm import radix, repeats
+from freightloom.llm import exchange, radix, repeats
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.rows import values
@@ -61,6 +61,23 @@ def test_the_windows_of_crowded_shards_are_dealt_singly_to_the_same_end(spark, m
     assert_same_rows(removed(spark, rows, passes=2), by_dictionary(rows, 50))
 
 
+def test_a_larger_corpus_gets_more_shards_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "SHARD_BYTES", 50_000)
+    for count in (50, 400):
+        rows = documents(spark, [(seed, prose(seed, 300)) for seed in range(count)])
+        rows = rows.selectExpr("doc_id AS owner", "0L AS version", "text")
+        sort = repeats.SuffixSort.sized_for(rows, window=50, passes=2)
+        sizes = " + ".join(f"length({name})" for name in sort.layout.fields)
+        loads = sort.deal(rows, turn=1).selectExpr("shard", f"{sizes} AS size").toPandas()
+        assert 40_000 < loads.groupby("shard")["size"].sum().max() < 75_000
+
+
+def test_small_shards_remove_the_same(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "SHARD_BYTES", 50_000)
+    rows = corpus()
+    assert_same_rows(removed(spark, rows, passes=2), by_dictionary(rows, 50))
+
+
 def test_a_window_never_crosses_documents_and_the_earliest_keeps_its_own_repeats(spark):
     rows = [(1, "abcabcabc"), (2, "defg"), (3, "abcdef"), (4, "-bcab-defg"), (5, "cabcdefg")]
     found = repeats.remove_repeats(documents(spark, rows).coalesce(1), window=4, passes=1)
