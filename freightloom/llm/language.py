@@ -4,74 +4,106 @@ The kernel counts the character n-grams of every length up to ``LONGEST_GRAM`` t
 have, scaled so that a text's likeness to itself is 1. The Nyström method limits the regression to
 a few landmark texts. After Ionescu, Popescu and Cahill, "String kernels for native language
 identification" (2016).
+
+A text that is long enough has some n-grams of every language, and presence cannot tell the rare
+from the frequent. So texts are cut into passages that cover them whole, and each is judged alone.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightloom.llm.arrays import GOLDEN, run_starts
 from freightloom.llm.runtime import TextGroups, map_texts, settle, text_column
 from freightloom.sources.scratch import work_folder
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-_FEATURE_BITS = 16
-_FEATURES = 1 << _FEATURE_BITS
-# Knuth's constant for multiplicative hashing.
-_MULTIPLIER = np.uint32(2654435761)
-# Keeps a group's presence matrix within 128 rows.
+PASSAGE_CHARS = 4096
 _GROUP_BYTES = 1 << 16
 _FITTING_TASKS = 16
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One column of ``weights`` per language: the landmarks' n-grams times their coefficients.
+    """One column of ``weights`` per language: the landmarks' ``grams`` times their coefficients.
 
     The kernel is an inner product, so one product with these weights equals the kernel against
     every landmark followed by the regression.
     """
 
     languages: list[str]
+    grams: np.ndarray
     weights: np.ndarray
 
     def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        # The kernel's scaling by the text's own length cancels out of the shares.
-        support = (presence(texts) @ self.weights).clip(min=1e-12)
-        shares = support.max(axis=1) / support.sum(axis=1)
-        return [
-            (self.languages[best], round(share, 4)) if _has_letter(text) else (UNDETERMINED, 0.0)
-            for text, best, share in zip(texts, support.argmax(axis=1), shares.tolist())
-        ]
+        return [self._judge(text) for text in texts]
+
+    def _judge(self, text: bytes) -> tuple[str, float]:
+        shares = np.zeros(len(self.languages))
+        for grams, part in passages(text):
+            # The kernel's scaling by the passage's own length cancels out of the shares.
+            known = self.weights.take(_places(grams, self.grams), axis=0)
+            support = np.maximum(np.ones(len(known)) @ known, 1e-12)
+            shares += part * support / support.sum()
+        if not shares.any():
+            return UNDETERMINED, 0.0
+        return self.languages[shares.argmax()], round(float(shares.max()), 4)
+
+
+def passages(text: bytes) -> Iterator[tuple[np.ndarray, float]]:
+    """The n-grams of each passage with a letter, in lower case, and its share of all the letters.
+
+    Passages are equally long, and overlap just enough for no n-gram to fall between two.
+    """
+    padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
+    chars = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+    is_letter = np.strings.isalpha(chars.view("<U1"))
+    all_letters = np.count_nonzero(is_letter)
+    count = math.ceil(len(chars) / PASSAGE_CHARS)
+    for start, end in pairwise(len(chars) * cut // count for cut in range(count + 1)):
+        if letters := np.count_nonzero(is_letter[start:end]):
+            yield _grams(chars[start : end + LONGEST_GRAM - 1]), letters / all_letters
 
 
-def presence(texts: list[bytes]) -> np.ndarray:
-    """A row per text, with 1 for each hashed n-gram that occurs anywhere in it, in lower case."""
-    matrix = np.zeros((len(texts), _FEATURES), np.float32)
-    for row, text in zip(matrix, texts):
-        padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
-        letters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-        grams = np.zeros(len(letters) + 1, np.uint32)
-        for skipped in range(LONGEST_GRAM):
-            grams = (grams[:-1] + letters[skipped:]) * _MULTIPLIER
-            row[(grams >> (32 - _FEATURE_BITS)).astype(np.intp)] = 1
-    return matrix
+def _grams(chars: np.ndarray) -> np.ndarray:
+    """The sorted, distinct 64-bit hashes of the n-grams of some code points."""
+    codes = chars.astype(np.uint64) + 1
+    by_length = [codes * GOLDEN]
+    for skipped in range(1, LONGEST_GRAM):
+        by_length.append((by_length[-1][:-1] + codes[skipped:]) * GOLDEN)
+    hashes = np.sort(np.concatenate(by_length))
+    return hashes[run_starts(hashes)]
 
 
-def kernel(first: np.ndarray, second: np.ndarray, second_sizes: np.ndarray) -> np.ndarray:
-    """The kernel between the rows of two presence matrices, given the second's row sums."""
-    return first @ second.T / np.sqrt(np.outer(first.sum(axis=1, dtype=float), second_sizes))
+def _places(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The places in the sorted ``known`` of those n-grams that it has."""
+    places = np.searchsorted(known, grams)
+    return places[known.take(places, mode="clip") == grams]
 
 
-def _has_letter(text: bytes) -> bool:
-    return any(map(str.isalpha, text.decode(errors="replace")))
+class _Landmarks:
+    """All the n-grams of some passages, each with one bit per passage for whether that has it."""
+
+    def __init__(self, members: list[np.ndarray]):
+        self.sizes = np.array([len(grams) for grams in members], float)
+        self.grams = np.unique(np.concatenate(members))
+        self.holders = np.zeros((len(self.grams), math.ceil(len(members) / 8)), np.uint8)
+        for number, grams in enumerate(members):
+            self.holders[_places(grams, self.grams), number // 8] |= 128 >> number % 8
+
+    def kernel(self, grams: np.ndarray) -> np.ndarray:
+        """The kernel between a passage's n-grams and each landmark."""
+        held = np.unpackbits(self.holders[_places(grams, self.grams)], 1, len(self.sizes))
+        return held.sum(axis=0, dtype=np.uint32) / np.sqrt(len(grams) * self.sizes)
 
 
 def train(
@@ -82,30 +114,35 @@ def train(
     It uses at most ``per_language`` distinct texts of each language, chosen by their hash. The
     ``landmarks`` are shared out evenly, and there must be no more languages than that. Rows with
     a null ``lang`` or without a letter teach nothing. With no other rows, no language is learned.
+
+    All passages of those texts are fitted, and together weigh as one text. A landmark is a text's
+    first passage, so the model's size does not depend on how long the texts are.
     """
     labelled = docs.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(landmarks + 1)
     if len(sizes) > landmarks:
         raise ValueError(f"there are more than {landmarks} languages; raise landmarks")
     if not sizes:
-        return LanguageModel([], np.zeros((_FEATURES, 0), np.float32))
+        return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0)))
     languages = sorted(lang for lang, _ in sizes)
 
     with work_folder(docs.sparkSession) as folder:
         sample = settle(_sample(labelled, dict(sizes), per_language), folder)
-        packed = text_column("text", _packed_presence, "binary", _GROUP_BYTES)
+        packed = text_column("text", _first_passages, "binary", _GROUP_BYTES)
         chosen = sample.orderBy("place", "lang").limit(landmarks).select(packed).collect()
-        packed_landmarks = b"".join(row[0] for row in chosen)
-        gram, moments = _normal_equations(sample, packed_landmarks, languages)
+        members = [np.frombuffer(row[0], np.uint64) for row in chosen]
+        basis = _Landmarks(members)
+        gram, moments = _normal_equations(sample, basis, languages)
 
-    basis, basis_sizes = _unpack(packed_landmarks)
-    spectrum, axes = np.linalg.eigh(kernel(basis, basis, basis_sizes))
+    spectrum, axes = np.linalg.eigh([basis.kernel(grams) for grams in members])
     usable = spectrum > 1e-9
     whitening = axes[:, usable] / np.sqrt(spectrum[usable])
     penalized = whitening.T @ gram @ whitening + ridge * np.eye(usable.sum())
     coefficients = whitening @ np.linalg.solve(penalized, whitening.T @ moments)
-    scaled = coefficients / np.sqrt(basis_sizes)[:, None]
-    return LanguageModel(languages, basis.T @ scaled.astype(np.float32))
+    weights = np.zeros((len(basis.grams), len(languages)))
+    for grams, own in zip(members, coefficients):
+        weights[_places(grams, basis.grams)] += own / math.sqrt(len(grams))
+    return LanguageModel(languages, basis.grams, weights)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
@@ -119,28 +156,29 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> Da
     return likely.selectExpr("*", place).where(f"place <= {per_language}")
 
 
-def _packed_presence(texts: list[bytes]) -> list[bytes]:
-    return [np.packbits(row > 0).tobytes() for row in presence(texts)]
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, _FEATURES)
-    return bits.astype(np.float32), bits.sum(axis=1, dtype=float)
+def _first_passages(texts: list[bytes]) -> list[bytes]:
+    # Java and Python may know different versions of Unicode, and so disagree on what is a letter.
+    blank = _grams(np.array([ord(" ")])), 0
+    return [next(passages(text), blank)[0].tobytes() for text in texts]
 
 
 def _normal_equations(
-    sample: DataFrame, packed_landmarks: bytes, languages: list[str]
+    sample: DataFrame, basis: _Landmarks, languages: list[str]
 ) -> list[np.ndarray]:
-    """KᵀK and KᵀY, for the sample's kernel K against the landmarks and its labels Y."""
-    count = len(packed_landmarks) * 8 // _FEATURES
+    """KᵀWK and KᵀWY, for the passages' kernel K against the landmarks, weights W and labels Y."""
+    count = len(basis.sizes)
 
     def accumulate(groups: TextGroups) -> Iterator[pa.RecordBatch]:
-        basis = _unpack(packed_landmarks)
         sums = np.zeros((count, count + len(languages)))
         for rows, texts in groups:
-            likeness = kernel(presence(texts), *basis)
             labels = [[lang == other for other in languages] for lang in rows["lang"].to_pylist()]
-            sums += likeness.T @ np.hstack([likeness, labels])
+            weighted = [
+                np.append(basis.kernel(grams), label) * math.sqrt(part)
+                for text, label in zip(texts, labels)
+                for grams, part in passages(text)
+            ]
+            both = np.reshape(weighted, (-1, sums.shape[1]))
+            sums += both[:, :count].T @ both
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     dealt = sample.select("lang", "text").repartition(_FITTING_TASKS)
@@ -151,8 +189,9 @@ def _normal_equations(
 def identify(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the whole text's ``lang_pred`` and ``score``.
 
-    The score is that language's share of all positive regression outputs. A null text or one
-    without a letter is ``und`` with score 0, as is every text if the model knows no language.
+    The score is that language's share of all positive regression outputs, averaged over all the
+    passages by their letters, so it does not fall with length. A null text or one without a
+    letter is ``und`` with score 0, as is every text if the model knows no language.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     result = "struct<lang_pred: string, score: double>"

@@ -1,5 +1,8 @@
 """Language identification, on held-out texts and against plain kernel ridge regression."""
 
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
@@ -14,6 +17,17 @@ def labelled(seeds, words):
     return [(seed, prose(seed, words, lang), lang) for seed in seeds for lang in SYLLABLES]
 
 
+def grams_of(text):
+    padded = f" {text.lower()} ".replace("\n", " ")
+    return {padded[start : start + size] for start in range(len(padded)) for size in (1, 2, 3, 4)}
+
+
+def with_names(text):
+    """The text with a made-up name of random letters after each sentence."""
+    dice, letters = random.Random(0), ascii_lowercase + "üöéèçстноракевплиыж"
+    return " ".join(f"{line} {''.join(dice.choices(letters, k=6))}" for line in text.split("\n"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1, None, "en"), (None, "123", "xx"), (2, prose(2, 50), None)]
@@ -35,12 +49,30 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.predict([("7 " * 200_000 + prose(1, 50, "ru")).encode()])[0][0] == "ru"
 
 
+def test_a_varied_text_of_five_megabytes_scores_like_its_start_and_is_kept(spark, model):
+    book = with_names(prose(700, 900_000))
+    assert len(book) > 5_000_000
+    docs = documents(spark, [(1, book[:20_000]), (2, book)])
+    assert values(language.keep_identified(docs, model), "doc_id") == [(1,), (2,)]
+    (_, score), whole = model.predict([book[:20_000].encode(), book.encode()])
+    assert whole == ("en", pytest.approx(score, abs=0.05))
+
+
+def test_a_long_text_without_a_main_language_is_rejected(spark, model):
+    mixed = " ".join(text for _, text, _ in labelled([701], 20_000))
+    assert language.keep_identified(documents(spark, [(1, mixed)]), model).isEmpty()
+
+
+def test_grams_that_no_landmark_has_support_no_language(model):
+    text, symbols = prose(702, 30), "".join(map(chr, range(0x2500, 0x2B00)))
+    few, many = model.predict([f"{text} {symbols[:9]}".encode(), f"{text} {symbols}".encode()])
+    assert few == many
+
+
 def test_with_every_text_a_landmark_it_is_kernel_ridge_regression(spark):
     def kernel(first, second):
-        first, second = (
-            language.presence([t.encode() for t in texts]) for texts in (first, second)
-        )
-        return first @ second.T / np.sqrt(np.outer(first.sum(axis=1), second.sum(axis=1)))
+        first, second = ([grams_of(text) for text in texts] for texts in (first, second))
+        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in second] for a in first])
 
     rows = labelled(range(5), 20)
     fitted = language.train(documents(spark, rows, COLUMNS), ridge=0.3)
@@ -55,7 +87,14 @@ def test_with_every_text_a_landmark_it_is_kernel_ridge_regression(spark):
 
 def test_presence_has_one_feature_per_distinct_gram():
     grams = {" abab "[start:][:size] for start in range(6) for size in (1, 2, 3, 4)}
-    assert language.presence([b"ABab"]).sum() == len(grams)
+    assert [(len(found), part) for found, part in language.passages(b"ABab")] == [(len(grams), 1)]
+
+
+def test_the_passages_have_every_gram_of_a_text():
+    text = "".join(map(chr, range(0x4E00, 0x9F00)))
+    grams, parts = zip(*language.passages(text.encode()))
+    assert len(np.unique(np.concatenate(grams))) == len(grams_of(text))
+    assert len(parts) > 1 and sum(parts) == pytest.approx(1)
 
 
 def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
