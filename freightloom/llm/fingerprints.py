@@ -37,12 +37,27 @@ def sketch(text: str, fraction: float = FRACTION, shingle_words: int = SHINGLE_W
         )
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    words = F.array_remove(F.split(F.expr(lower(text)), r"\s+"), "")
     # As the argument of a lambda the words are split once, and not again for every shingle.
-    hashes = F.transform(F.array(words), hash_shingles)[0]
+    hashes = F.transform(F.array(_words(text)), hash_shingles)[0]
     return F.sort_array(F.array_distinct(downsample(hashes, fraction)))
 
 
+def fingerprint(
+    text: str, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """A text's sketch or, if that is empty, one hash of all its words, to be given to ``likeness``.
+
+    That hash is negative, so it equals no shingle's. Merging and containment take plain sketches.
+    """
+    whole = F.array(F.xxhash64(_words(text)).bitwiseOR(F.lit(-_HASH_RANGE)))
+    sketches = F.array(sketch(text, fraction, shingle_words))
+    return F.transform(sketches, lambda own: F.when(F.size(own) > 0, own).otherwise(whole))[0]
+
+
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.expr(lower(text)), r"\s+"), "")
+
+
 def downsample(hashes: Column | str, fraction: float) -> Column:
     """The sketch of a smaller fraction. Only sketches of one fraction can be compared."""
     if not 0 < fraction <= 1:
@@ -61,10 +76,13 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The containment of the smaller sketch in the larger. An empty one is like only its equal."""
-    sizes = F.size(first), F.size(second)
-    shared = F.try_divide(F.size(F.array_intersect(first, second)), F.least(*sizes))
-    return F.coalesce(shared, (F.greatest(*sizes) == 0).cast("double"))
+    """The containment of the smaller fingerprint or sketch in the larger.
+
+    A text that retains no hash is, by its fingerprint, like only a text of the same words. Its
+    empty sketch says nothing about it, and is like no other.
+    """
+    smaller = F.least(F.size(first), F.size(second))
+    return F.size(F.array_intersect(first, second)) / F.greatest(smaller, F.lit(1))
 
 
 def as_text(hashes: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import pytest
 
 from freightloom.llm import fingerprints
-from freightloom.llm.fingerprints import sketch
+from freightloom.llm.fingerprints import fingerprint, sketch
 from tests.llm.corpus import ODD_ROWS, documents, frame, prose
 from tests.rows import executed_plan, values
 
@@ -47,10 +47,23 @@ def test_merged_sketches_are_the_sketch_of_the_union(spark):
     assert first == second and len(first) % 16 == 0 < len(first)
 
 
-def test_an_empty_sketch_is_like_only_another(spark):
-    pairs = sketched_pairs(spark, (None, ""), ("", prose(4, 500)))
-    measures = fingerprints.likeness("one", "other"), fingerprints.containment("one", "other")
-    assert values(pairs.select("pair", *measures)) == [(0, 1, None), (1, 0, None)]
+def test_a_text_without_a_retained_hash_is_like_only_its_equal(spark):
+    texts = [
+        (None, ""), ("", prose(4, 500)), ("red fox", " Red\nfox"), ("red fox", "blue owl"),
+        ("red fox", ""), ("東" * 5000, "西" * 5000),
+    ]
+    pairs = frame(spark, [(n, *pair) for n, pair in enumerate(texts)], "pair one other")
+    alike = fingerprints.likeness(fingerprint("one"), fingerprint("other"))
+    contained = fingerprints.containment(sketch("one"), sketch("other"))
+    assert values(pairs.select("pair", alike, contained)) == [
+        (0, 1, None), (1, 0, None), (2, 1, None), (3, 0, None), (4, 0, None), (5, 0, None)
+    ]
+
+
+def test_empty_sketches_are_no_sign_of_likeness(spark):
+    pairs = sketched_pairs(spark, ("red fox", "blue owl"))
+    alike = fingerprints.likeness("one", "other")
+    assert pairs.select("one", "other", alike).collect() == [([], [], 0)]
 
 
 def test_documents_are_looked_up_in_a_whole_corpus(spark):
