@@ -2,36 +2,35 @@
 
 After Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
 
-Words are runs between white space, with their case and punctuation. They are hashed into 2^21
-classes, so there is no vocabulary to build and a trigram *a b w* is one integer. With discounts D
-and the mass M(h) that they free in a history h, whose share of the history's count is γ(h):
+Words are runs between white space, with their case and punctuation. Words and pairs of words are
+keyed by 64-bit hashes, and the vocabulary has no limit. With discounts D and the mass M(h) that
+they free in a history h, whose share of the history's count is γ(h):
 
     p(w | a b) = γ(a b) · (boost(a b w) + p(w | b))     boost = (count - D) / M(a b)
     p(w | b)   = (N(· b w) - D) / N(· b ·) + γ(b) · p(w)
+    p(w)       = (N(· w) - D) / N(· ·) + γ() / (V + 1)  for V known words and one unknown
 
-What depends on one word class only is a table of fixed size, and is broadcast. What depends on two
-or three grows with the trusted text, and stays in the sharded table ``entries/``.
+All of that grows with the trusted text, and stays in the sharded table ``entries/``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import run_starts, sum_by_key
-from freightloom.llm.exchange import Layout, shards_for, text_bytes
-from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles
+from freightloom.llm.arrays import GOLDEN, mix, run_starts
+from freightloom.llm.exchange import Layout, Records, select, shards_for, text_bytes
+from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles, settle
 from freightloom.llm.words import WHITE_SPACE, Words, folding
+from freightloom.sources.scratch import work_folder
 
-WORD_BITS = 21
-CLASSES = 1 << WORD_BITS
-START, END = 0, 1
-# A prime that scatters pairs of word classes over the shards.
-SHARD_PRIME = 1_000_000_007
+# No word hashes to these numbers. The last three mark the entries that are not a trigram's.
+START, END, UNKNOWN, FACTOR, BACKOFF, BIGRAM = _RESERVED = range(6)
 GROUP_BYTES = 1 << 21
 # A low guess of a word's size with its space, from which the shards are sized.
 WORD_BYTES = 5
@@ -39,33 +38,32 @@ WORD_BYTES = 5
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _FOLDING = folding(WHITE_SPACE, lower_case=False)
 
-_COUNTS = Layout(key="<i8", count="<i8")
-_TALLIES = Layout(slot="<u4", count="<i8")
-# The rows of the tally table. Per word class: its distinct predecessors, N(· b ·), and its
-# followers with N(· b w) of 1, 2 and more. Then how many bigrams and trigrams have each count.
-_PRECEDED, _FOLLOWED, _FOLLOWERS, _BIGRAM_COUNTS, _TRIGRAM_COUNTS, _ROWS = 0, 1, 2, 5, 6, 7
+_COUNTS = Layout(earlier="<i8", previous="<i8", predicted="<i8", count="<i8")
+_ENTRIES = "key long, earlier long, value float"
+# Discounts are estimated from how many n-grams have each of these counts.
+_LOW_COUNTS = {"once": 1, "twice": 2, "thrice": 3, "four_times": 4}
+_PAIRS = ", ".join(f"{name} long" for name in ("previous", "predicted", "count", *_LOW_COUNTS))
 
 
-def triple(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray | int):
-    """Three word classes as one integer. The first two decide its shard."""
-    return (first << WORD_BITS | second) << WORD_BITS | third
+def pair_key(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """One 64-bit hash of two, in their order."""
+    return mix(first.view(np.uint64) + GOLDEN).view(np.int64) + second
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys >> WORD_BITS) % SHARD_PRIME % shards
+_OPENING = pair_key(np.array([START], np.int64), START).item()
 
 
-def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and each text's end *w* as the triple *b w a*, and how many each text has."""
+def trigrams(texts: list[bytes]) -> tuple[Records, np.ndarray]:
+    """Each word and each text's end with the two words before it, and how many each text has."""
     words = Words(texts, _FOLDING)
-    classes = ((words.hashes() >> 32).view(np.int64) * (CLASSES - 2) >> 32) + 2
-    predicted = np.insert(classes, words.bounds[1:], END)
+    hashes = np.maximum(words.hashes(), len(_RESERVED)).view(np.int64)
+    predicted = np.insert(hashes, words.bounds[1:], END)
     firsts = words.bounds[:-1] + np.arange(len(texts))
     previous = np.roll(predicted, 1)
     previous[firsts] = START
     earlier = np.roll(previous, 1)
     earlier[firsts] = START
-    return triple(previous, predicted, earlier), words.counts + 1
+    return {"earlier": earlier, "previous": previous, "predicted": predicted}, words.counts + 1
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -79,134 +77,172 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-@dataclass(frozen=True)
-class WordTables:
-    """The model's part of fixed size: p(w), γ(b) and 1 / N(· b ·) per class, and the discounts."""
-
-    unigram: np.ndarray
-    backoff: np.ndarray
-    scale: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
-
-    @classmethod
-    def of(cls, tallies: np.ndarray) -> WordTables:
-        preceded, followed = tallies[_PRECEDED], tallies[_FOLLOWED]
-        levels = preceded.clip(max=5).astype(np.uint8)
-        taken = discounts(np.bincount(levels, minlength=5)).take(levels, mode="clip")
-        unigram = (preceded - taken + taken.sum() / (CLASSES - 1)) / preceded.sum(dtype=float)
-        bigram_discounts = discounts(tallies[_BIGRAM_COUNTS])
-        freed = bigram_discounts[1:].astype(np.float32) @ tallies[_FOLLOWERS:_BIGRAM_COUNTS]
-        scale = 1 / followed.clip(min=1)
-        backoff = np.where(followed > 0, freed * scale, 1)
-        trigram_discounts = discounts(tallies[_TRIGRAM_COUNTS])
-        return cls(unigram.astype(np.float32), backoff, scale, bigram_discounts, trigram_discounts)
-
-    def bigram(self, pairs: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
-        """p(w | b) of pairs *b w* that were seen after so many distinct words."""
-        previous, predicted = pairs >> WORD_BITS, pairs & (CLASSES - 1)
-        own = predecessors - self.bigram_discounts.take(predecessors, mode="clip")
-        return own * self.scale[previous] + self.backoff[previous] * self.unigram[predicted]
+class TrigramModel:
+    """A model in a folder. ``unseen`` is p(w) of an unknown word, or ``None`` if none is known.
 
+    ``entries`` has these values, by the ``key`` of a word or a pair and by ``earlier``:
 
-class TrigramModel:
-    """A model in a folder. ``tables`` is ``None`` if it was trained on no word at all.
+        w     FACTOR    p(w)
+        w     BACKOFF   γ(w)
+        b w   BIGRAM    p(w | b)
+        b w   FACTOR    p(w | b) / (γ(b) · p(w)), times the usual γ(b w) unless w ends the text
+        b w   BACKOFF   γ(b w) over the usual one, where they differ
+        b w   a         boost(a b w)
 
-    ``entries`` has the boost of each trigram under the key *b w a*. Under *a b END* it has γ(a b),
-    except where all of a history's trigrams were seen once and γ is just their discount.
+    Usually all of a history's trigrams were seen once, and its γ is just their discount.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        tallies = np.zeros((_ROWS, CLASSES), np.float32)
-        stored = spark.read.schema(_TALLIES.schema).parquet(f"{folder}/tallies")
-        for row in stored.toLocalIterator():
-            part = _TALLIES.unpack(pa.RecordBatch.from_pylist([row.asDict()]))
-            tallies.ravel()[part["slot"]] = part["count"]
-        self.tables = WordTables.of(tallies) if tallies[_PRECEDED, END + 1 :].any() else None
+        rows = sorted(self.entries().where(F.col("key").isin(START, _OPENING, UNKNOWN)).collect())
+        self.unseen = next((row.value for row in rows if row.key == UNKNOWN), None)
+        self.opening_backoff = math.prod(row.value for row in rows if row.key != UNKNOWN)
 
     def entries(self) -> DataFrame:
-        return self.spark.read.schema("key long, value float").parquet(f"{self.folder}/entries")
+        return self.spark.read.schema(_ENTRIES).parquet(f"{self.folder}/entries")
 
     @classmethod
     def train(cls, trusted: DataFrame, folder: str) -> TrigramModel:
         """Count every trigram of every ``text`` and store the model in a new folder.
 
         Null text is empty, and a repeated row counts each time. Tasks send each trigram once per
-        group of texts, and a pair has at most 2^21 neighbours, so no shard's share is unbounded.
+        group of texts, and a shard holds each of its pairs' distinct neighbours once.
         """
         spark = trusted.sparkSession
         shards = shards_for(spark, text_bytes(trusted) / WORD_BYTES * _COUNTS.record_bytes)
-        tally_shards = min(shards, shards_for(spark, _ROWS * CLASSES * _TALLIES.record_bytes))
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots, counts = _tally(*_COUNTS.sums(batches))
-            yield _TALLIES.pack(slots % tally_shards, slot=slots, count=counts)
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots, counts = _TALLIES.sums(batches)
-            yield _TALLIES.pack(slots % tally_shards, slot=slots, count=counts)
-
-        partial = _count(trusted, shards, by_history=False).applyInArrow(tally, _TALLIES.schema)
-        tallies = partial.groupBy("shard").applyInArrow(add_up, _TALLIES.schema)
-        with releasing_shuffles(spark):
-            tallies.write.parquet(f"{folder}/tallies", compression="zstd")
-        model = cls(spark, folder)
-        discount = model.tables.trigram_discounts if model.tables else np.array(_FALLBACK_DISCOUNTS)
+        def store(entries: DataFrame, mode: str) -> None:
+            with releasing_shuffles(spark):
+                entries.write.parquet(f"{folder}/entries", mode, compression="zstd")
+
+        with work_folder(spark) as work:
+            suffixes = _count(trusted, shards, "previous", "predicted")
+            pairs = settle(suffixes.applyInArrow(_pairs, _PAIRS), work)
+            n_pairs, *tallies = pairs.agg(
+                F.count_if(F.col("predicted") != END), *_tallies(), *map(F.sum, _LOW_COUNTS)
+            ).first()
+            if not n_pairs:
+                store(spark.createDataFrame([], _ENTRIES), "error")
+                return cls(spark, folder)
+            of_pairs, of_trigrams = (discounts(np.append(0, n)) for n in (tallies[:4], tallies[4:]))
+            store(_lower_orders(pairs, of_pairs, float(of_trigrams[1]), work), "error")
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _entries(*_COUNTS.sums(batches), discount)
+            yield _entries(_totals(batches), of_trigrams)
 
-        histories = _count(trusted, shards, by_history=True)
-        writer = histories.applyInArrow(estimate, "key long, value float").write
-        with releasing_shuffles(spark):
-            # This version of the format stores sorted keys as their differences.
-            writer.option("parquet.writer.version", "v2").parquet(
-                f"{folder}/entries", compression="zstd"
-            )
-        return model
+        histories = _count(trusted, shards, "earlier", "previous")
+        store(histories.applyInArrow(estimate, _ENTRIES), "append")
+        return cls(spark, folder)
 
 
-def _count(trusted: DataFrame, shards: int, by_history: bool):
-    """Partial trigram counts, grouped into shards as *a b w* or else as *b w a*."""
+def _count(trusted: DataFrame, shards: int, first: str, second: str):
+    """Partial trigram counts, grouped into shards by two of their words."""
 
     def count(groups: TextGroups) -> Iterator[pa.RecordBatch]:
         for _, texts in groups:
-            keys, _ = trigrams(texts)
-            if by_history:
-                keys = (keys & (CLASSES - 1)) << 2 * WORD_BITS | keys >> WORD_BITS
-            keys, counts = np.unique(keys, return_counts=True)
-            yield _COUNTS.pack(shard_of(keys, shards), key=keys, count=counts)
+            grams, sizes = trigrams(texts)
+            grams = _distinct(grams | {"count": np.ones(sizes.sum(), np.int64)})
+            yield _COUNTS.pack(pair_key(grams[first], grams[second]) % shards, **grams)
 
     return map_texts(trusted.select("text"), count, _COUNTS.schema, GROUP_BYTES).groupBy("shard")
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What a shard of sorted, distinct trigrams *b w a* adds to the slots of the tally table."""
-    pairs, predecessors = np.unique(keys >> WORD_BITS, return_counts=True)
-    previous, predicted = pairs >> WORD_BITS, pairs & (CLASSES - 1)
-    sightings = [
-        _PRECEDED * CLASSES + predicted,
-        (_FOLLOWERS + predecessors.clip(max=3) - 1) * CLASSES + previous,
-        _BIGRAM_COUNTS * CLASSES + predecessors.clip(max=5),
-        _TRIGRAM_COUNTS * CLASSES + counts.clip(max=5),
-    ]
-    counted = [np.unique(slots, return_counts=True) for slots in sightings]
-    slots, amounts = zip(*counted, sum_by_key(_FOLLOWED * CLASSES + previous, predecessors))
-    return np.concatenate(slots), np.concatenate(amounts)
-
-
-def _entries(keys: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> pa.RecordBatch:
-    """The model's entries for a shard of sorted, distinct trigrams *a b w*."""
-    starts = run_starts(keys >> WORD_BITS)
-    followers = np.diff(starts, append=len(keys))
+def _distinct(grams: Records) -> Records:
+    """Each trigram once, with the sum of its counts."""
+    keys = pair_key(pair_key(grams["previous"], grams["predicted"]), grams["earlier"])
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return select(grams, order[starts]) | {"count": np.add.reduceat(grams["count"][order], starts)}
+
+
+def _totals(batches: Iterable[pa.RecordBatch]) -> Records:
+    """A shard's distinct trigrams, added up as they arrive."""
+    totals = dict.fromkeys(_COUNTS.fields, np.zeros(0, np.int64))
+    for more in map(_COUNTS.unpack, batches):
+        totals = _distinct({name: np.append(totals[name], more[name]) for name in totals})
+    return totals
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's pairs *b w*, with N(· b w) and how many of their trigrams have each low count."""
+    grams = _totals(batches)
+    keys = pair_key(grams["previous"], grams["predicted"])
+    order = np.argsort(keys)
+    starts, counts = run_starts(keys[order]), grams["count"][order]
+    words = {name: grams[name][order[starts]] for name in ("previous", "predicted")}
+    low = {name: np.add.reduceat(counts == n, starts) for name, n in _LOW_COUNTS.items()}
+    yield pa.record_batch({**words, "count": np.diff(starts, append=len(keys)), **low})
+
+
+def _tallies() -> list[Column]:
+    return [F.count_if(F.col("count") == n) for n in _LOW_COUNTS.values()]
+
+
+def _discounted(discount: np.ndarray) -> Column:
+    return F.col("count") - F.lit(discount.tolist())[F.expr("int(least(count, 3))")]
+
+
+def _freed(discount: np.ndarray, size: Column | int, once: Column | int, twice: Column | int):
+    """The mass taken from so many n-grams, of which some have the count 1 and some 2."""
+    _, first, second, more = discount.tolist()
+    return once * first + twice * second + (size - once - twice) * more
+
+
+def _lower_orders(
+    pairs: DataFrame, discount: np.ndarray, usual_backoff: float, work: str
+) -> DataFrame:
+    """The model's entries that follow from the ``count`` N(· b w) of all pairs."""
+    preceded = settle(pairs.groupBy("predicted").count(), work)
+    size, total, *tallies = preceded.agg(F.count("*"), F.sum("count"), *_tallies()).first()
+    of_words = discounts(np.append(0, tallies))
+    unseen = _freed(of_words, size, *tallies[:2]) / total / (size + 1)
+    unigram = _discounted(of_words) / total + unseen
+    unigrams = preceded.select("predicted", unigram.alias("unigram"))
+
+    backoff = _freed(discount, F.count("*"), *_tallies()[:2]) / F.sum("count")
+    sums = F.sum("count").alias("followed"), backoff.alias("backoff")
+    histories = settle(pairs.groupBy("previous").agg(*sums), work)
+
+    lower = F.col("backoff") * F.col("unigram")
+    bigram = _discounted(discount) / F.col("followed") + lower
+    factor = bigram / lower * F.when(F.col("predicted") == END, 1).otherwise(usual_backoff)
+    joined = pairs.join(unigrams, "predicted").join(histories, "previous")
+    bigrams = joined.select("previous", "predicted", bigram.alias("bigram"), factor.alias("factor"))
+
+    def entry(rows: DataFrame, key: Column | str, mark: int, value: Column) -> DataFrame:
+        return rows.select(key, F.lit(mark), value.cast("float"))
+
+    one_row = pairs.sparkSession.range(1, numPartitions=1)
+    return (
+        bigrams.mapInArrow(_pair_entries, _ENTRIES)
+        .union(entry(unigrams, "predicted", FACTOR, F.col("unigram")))
+        .union(entry(histories, "previous", BACKOFF, F.col("backoff")))
+        .union(entry(one_row, F.lit(UNKNOWN), FACTOR, F.lit(unseen)))
+        .union(entry(one_row, F.lit(_OPENING), FACTOR, F.lit(usual_backoff)))
+    )
+
+
+def _pair_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        previous, predicted, *values = (column.to_numpy() for column in batch.columns)
+        marks = np.tile([BIGRAM, FACTOR], len(batch))
+        yield _batch(pair_key(previous, predicted).repeat(2), marks, np.ravel(values, "F"))
+
+
+def _entries(grams: Records, discount: np.ndarray) -> pa.RecordBatch:
+    """The model's entries for a shard of distinct trigrams that has all of their histories."""
+    keys, owners = np.unique(pair_key(grams["earlier"], grams["previous"]), return_inverse=True)
+    counts = grams["count"]
     taken = discount.take(counts, mode="clip")
-    freed, totals = np.add.reduceat(taken, starts), np.add.reduceat(counts, starts)
-    repeated = totals > followers
-    by_suffix = (keys & (CLASSES**2 - 1)) << WORD_BITS | keys >> 2 * WORD_BITS
-    histories = keys[starts[repeated]] >> WORD_BITS << WORD_BITS | END
-    entry_keys = np.append(by_suffix, histories)
-    values = np.append((counts - taken) / np.repeat(freed, followers), (freed / totals)[repeated])
-    order = np.argsort(entry_keys)
-    return pa.record_batch({"key": entry_keys[order], "value": values[order].astype(np.float32)})
+    freed, totals = np.bincount(owners, taken), np.bincount(owners, counts)
+    repeated = totals > np.bincount(owners)
+    return _batch(
+        np.append(pair_key(grams["previous"], grams["predicted"]), keys[repeated]),
+        np.append(grams["earlier"], np.full(repeated.sum(), BACKOFF)),
+        np.append((counts - taken) / freed[owners], (freed / totals)[repeated] / discount[1]),
+    )
+
+
+def _batch(keys: np.ndarray, earlier: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": keys, "earlier": earlier, "value": values.astype(np.float32)})

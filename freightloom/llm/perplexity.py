@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.columns import named
 from freightloom.llm import kneser_ney
-from freightloom.llm.arrays import run_starts, sum_by_key, unroll
-from freightloom.llm.exchange import LOAD_SAMPLE, Layout, shards_for, text_bytes
-from freightloom.llm.kneser_ney import CLASSES, END, START, WORD_BITS, TrigramModel, WordTables
+from freightloom.llm.arrays import sum_by_key, unroll
+from freightloom.llm.exchange import LOAD_SAMPLE, Layout, Records, select, shards_for, text_bytes
+from freightloom.llm.kneser_ney import BACKOFF, BIGRAM, END, FACTOR, TrigramModel, pair_key
 from freightloom.llm.runtime import TextGroups, map_texts, settle
 from freightloom.operators.joins import Spread, lookup
 from freightloom.operators.ordered import range_blocks, running_totals
@@ -25,8 +25,8 @@ _NAT = 1 << 20
 # Summing losses holds just one record per text, so it needs fewer shards than the join does.
 _SHARDS_PER_SUM = 4
 
-_REQUESTS = Layout(key="<i8", text_key="<i8")
-_ENTRIES = Layout(key="<i8", value="<f4")
+_REQUESTS = Layout(key="<i8", earlier="<i8", text_key="<i8")
+_ENTRIES = Layout(key="<i8", earlier="<i8", value="<f4")
 _LOSSES = Layout(text_key="<i8", loss="<i8", tokens="<i8")
 
 
@@ -43,14 +43,15 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of its words and end.
 
-    Every trigram of every text is joined to the shard of the model that has its last two words.
-    That is about three times the text, so it is done in ``passes`` scans, each for a share of the
-    shards; the result is the same. Each row is scored by its text alone. One without words, null
-    included, has a null perplexity, and so have all rows under a model that learned nothing.
+    Every word of every text is joined to its shard of the model, and every trigram to the shard
+    that has its last two words. That is several times the text, so it is done in ``passes`` scans,
+    each for a share of the shards; the result is the same. Each row is scored by its text alone.
+    One without words, null included, has a null perplexity, and so have all rows under a model
+    that learned nothing.
     """
     spark = docs.sparkSession
     rows = docs.selectExpr("doc_id", "lang", "text", "xxhash64(coalesce(text, '')) AS text_key")
-    if model.tables is None:
+    if model.unseen is None:
         n_words = r"bigint(regexp_count(coalesce(text, ''), r'\S+'))"
         return rows.select("doc_id", "lang", *named(n_words=n_words, perplexity="double(NULL)"))
 
@@ -91,7 +92,7 @@ def apply_thresholds(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
 
 
 class _ShardedJoin:
-    """Brings the trigrams of texts together with the model's entries.
+    """Brings the words and trigrams of texts together with the model's entries.
 
     A shard that frequent words or copied texts overload is cut into parts by document, and its
     entries are repeated for each part.
@@ -100,29 +101,26 @@ class _ShardedJoin:
     def __init__(self, rows: DataFrame, model: TrigramModel, passes: int):
         self.texts = rows.selectExpr("text_key", "xxhash64(doc_id) AS salt", "text")
         self.entries = model.entries()
-        self.tables = model.spark.sparkContext.broadcast(model.tables)
+        self.unseen, self.opening_backoff = model.unseen, model.opening_backoff
         self.passes = passes
-        n_words = text_bytes(rows) / kneser_ney.WORD_BYTES
-        n_bytes = n_words * _REQUESTS.record_bytes + self.entries.count() * _ENTRIES.record_bytes
+        requests = 2 * text_bytes(rows) / kneser_ney.WORD_BYTES
+        n_bytes = requests * _REQUESTS.record_bytes + self.entries.count() * _ENTRIES.record_bytes
         self.shards = passes * shards_for(model.spark, n_bytes / passes)
         self.parts = np.ones(self.shards, np.int32)
         sampled = self._requests(self.texts.sample(LOAD_SAMPLE, seed=0), turn=0, passes=1)
         self.parts = _REQUESTS.overloads(sampled, self.shards)
-        opening = self.entries.where(f"key = {kneser_ney.triple(START, START, END)}").first()
-        self.opening_backoff = opening.value if opening else model.tables.trigram_discounts[1]
 
     def losses(self, turn: int) -> DataFrame:
         """Each text's ``loss`` and number of ``tokens`` in the shards of one pass."""
-        tables, opening_backoff = self.tables, self.opening_backoff
+        unseen, opening_backoff = self.unseen, self.opening_backoff
         text_shards = math.ceil(self.shards / self.passes / _SHARDS_PER_SUM)
 
         def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-            keys, text_keys = _REQUESTS.unpack(requests).values()
-            distinct, places = np.unique(keys, return_inverse=True)
-            logs = _log_probabilities(distinct, *_ENTRIES.unpack(entries).values(), tables.value)
-            logs[distinct >> 2 * WORD_BITS == START] += math.log(opening_backoff)
-            losses = np.rint(logs * -_NAT).astype(np.int64)[places]
-            text_keys, losses, tokens = sum_by_key(text_keys, losses, np.ones_like(losses))
+            keys, earlier, text_keys = _REQUESTS.unpack(requests).values()
+            logs = _log_probabilities(keys, earlier, _ENTRIES.unpack(entries), unseen)
+            logs[keys == END] += math.log(opening_backoff)
+            losses = np.rint(logs * -_NAT).astype(np.int64)
+            text_keys, losses, tokens = sum_by_key(text_keys, losses, earlier == END)
             sums = {"text_key": text_keys, "loss": losses, "tokens": tokens}
             return pa.table(_LOSSES.pack(text_keys % text_shards, **sums))
 
@@ -141,12 +139,18 @@ class _ShardedJoin:
 
         def ask(groups: TextGroups) -> Iterator[pa.RecordBatch]:
             for rows, some in groups:
-                keys, sizes = kneser_ney.trigrams(some)
-                own = np.flatnonzero(kneser_ney.shard_of(keys, passes) == turn)
-                keys, owners = keys[own], np.repeat(np.arange(len(some)), sizes)[own]
-                shards = kneser_ney.shard_of(keys, len(parts))
+                grams, sizes = kneser_ney.trigrams(some)
+                words = grams["predicted"]
+                keys = np.append(pair_key(grams["previous"], words), words)
+                own = np.flatnonzero(keys % passes == turn)
+                is_word, places = np.divmod(own, len(words))
+                # No trigram begins with END, so that marks the request for a single word.
+                earlier = np.where(is_word, END, grams["earlier"][places])
+                keys, owners = keys[own], np.repeat(np.arange(len(some)), sizes)[places]
+                shards = keys % len(parts)
                 shards += len(parts) * (rows["salt"].to_numpy()[owners] % parts[shards])
-                yield _REQUESTS.pack(shards, key=keys, text_key=rows["text_key"].to_numpy()[owners])
+                text_keys = rows["text_key"].to_numpy()[owners]
+                yield _REQUESTS.pack(shards, key=keys, earlier=earlier, text_key=text_keys)
 
         return map_texts(texts, ask, _REQUESTS.schema, kneser_ney.GROUP_BYTES)
 
@@ -155,41 +159,37 @@ class _ShardedJoin:
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys, values = batch["key"].to_numpy(), batch["value"].to_numpy()
-                shards = kneser_ney.shard_of(keys, len(parts))
+                records = {name: batch[name].to_numpy() for name in _ENTRIES.fields}
+                shards = records["key"] % len(parts)
                 rows, salts = unroll(parts[shards])
                 salted = shards[rows] + len(parts) * salts
-                yield _ENTRIES.pack(salted, key=keys[rows], value=values[rows])
+                yield _ENTRIES.pack(salted, **select(records, rows))
 
-        own = f"shiftright(key, {WORD_BITS}) % {kneser_ney.SHARD_PRIME} % {self.passes} = {turn}"
+        own = f"pmod(key, {self.passes}) = {turn}"
         return self.entries.where(own).mapInArrow(deal, _ENTRIES.schema)
 
 
 def _log_probabilities(
-    wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, tables: WordTables
+    keys: np.ndarray, earlier: np.ndarray, entries: Records, unseen: float
 ) -> np.ndarray:
-    """Each sorted trigram's term in the log probability of a text, from one shard's entries.
+    """Each word's or trigram's term in the log probability of a text, from one shard's entries.
 
-    The factor γ(a b) lies in another shard. It is charged to the word before instead, whose own
-    pair is *a b*, which leaves the sum over the text as it is.
+    The factors γ(a b) and γ(b) lie in other shards. They are charged to the word before instead,
+    which is *b* and whose own pair is *a b*. That leaves the sum over the text as it is.
     """
-    order = np.argsort(keys)
-    keys = np.append(keys[order], np.iinfo(np.int64).max)
-    values = np.append(values[order], 0)
-
-    def look_up(sought: np.ndarray, otherwise: float) -> tuple[np.ndarray, np.ndarray]:
-        places = np.searchsorted(keys, sought)
-        found = keys[places] == sought
-        return np.where(found, values[places], otherwise), found
-
-    starts = run_starts(wanted >> WORD_BITS)
-    pairs = wanted[starts] >> WORD_BITS
-    known_pairs = keys[:-1] >> WORD_BITS
-    entries = np.searchsorted(known_pairs, pairs, "right") - np.searchsorted(known_pairs, pairs)
-    backoffs, is_listed = look_up(pairs << WORD_BITS | END, tables.trigram_discounts[1])
-    backoffs[(entries == 0) | (pairs & (CLASSES - 1) == END)] = 1
-    bigrams = tables.bigram(pairs, entries - is_listed)
-
-    sizes = np.diff(starts, append=len(wanted))
-    boosts, _ = look_up(wanted, 0)
-    return np.log((np.repeat(bigrams, sizes) + boosts) * np.repeat(backoffs, sizes))
+    known = pair_key(entries["key"], entries["earlier"])
+    order = np.argsort(known)
+    known = np.append(known[order], np.iinfo(np.int64).max)
+    values = np.append(entries["value"][order].astype(float), 1)
+
+    def look_up(sought: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        places = np.searchsorted(known, sought)
+        return np.where(known[places] == sought, values[places], otherwise)
+
+    wanted, owners = np.unique(pair_key(keys, earlier), return_inverse=True)
+    examples = np.empty(len(wanted), np.intp)
+    examples[owners] = np.arange(len(keys))
+    keys, is_word = keys[examples], earlier[examples] == END
+    factors = look_up(pair_key(keys, FACTOR), np.where(is_word, unseen, 1))
+    boosts = look_up(wanted, 0) / look_up(pair_key(keys, BIGRAM), 1)
+    return np.log(factors * (1 + boosts) * look_up(pair_key(keys, BACKOFF), 1))[owners]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from freightloom.llm import exchange, kneser_ney, perplexity
-from freightloom.llm.kneser_ney import CLASSES, END, START, WORD_BITS, TrigramModel
+from freightloom.llm.kneser_ney import END, START, TrigramModel
 from freightloom.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.rows import values
@@ -16,10 +16,7 @@ TRUSTED = [prose(seed, 150) for seed in range(300)] + ["", None, prose(0, 150)]
 
 
 def trigrams_of(text):
-    keys, _ = kneser_ney.trigrams([(text or "").encode()])
-    words = (keys[:-1] >> WORD_BITS & (CLASSES - 1)).tolist()
-    assert len(words) == len((text or "").encode().split())
-    padded = [START, START, *words, END]
+    padded = [START, START, *(text or "").encode().split(), END]
     return list(zip(padded, padded[1:], padded[2:]))
 
 
@@ -29,7 +26,7 @@ class Textbook:
     def __init__(self, counts):
         self.counts = counts
         shorter = Counter(gram[1:] for gram in counts)
-        self.lower = (lambda _: 1 / (CLASSES - 1)) if () in shorter else Textbook(shorter)
+        self.lower = (lambda _: 1 / (len(counts) + 1)) if () in shorter else Textbook(shorter)
         n = Counter(counts.values())
         y = n[1] / (n[1] + 2 * n[2])
         self.discounts = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
@@ -81,6 +78,12 @@ def test_small_shards_give_the_same_model_and_scores(spark, model, monkeypatch,
     assert values(perplexity.score(docs, again, passes=2)) == expected
 
 
+def test_unseen_words_never_take_over_the_counts_of_trusted_ones(spark, model):
+    rows = [(n, " ".join(f"new{n}x{place}" for place in range(50)), "en") for n in range(200)]
+    scored = perplexity.score(documents(spark, rows, "doc_id text lang"), model, passes=1)
+    assert values(scored, "count(perplexity)", "count(DISTINCT perplexity)") == [(200, 1)]
+
+
 def test_scarce_counts_get_fixed_discounts():
     assert kneser_ney.discounts(np.array([0, 9, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
 
