@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from freightloom.functions.columns import named
+from freightloom.operators.joins import fits_broadcast
+from freightloom.operators.sieve import Sieve
 
 _FIXED_WIDTH = (NumericType, DateType, BooleanType)
 
@@ -23,3 +25,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         return rows.groupBy(*keys).agg(*named(**firsts)).selectExpr(*rows.columns)
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
+def keep_first_sifted(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``keep_first``, for rows that are cheap to scan and needn't end up partitioned by key.
+
+    Only the keys' hashes are shuffled, and then the rows whose key may be a repeated one.
+    """
+    if fits_broadcast(rows):
+        return keep_first(rows, keys, order)
+    contested, single = Sieve.of_repeats(rows, keys).split(rows)
+    return single.union(keep_first(contested, keys, order))

@@ -53,16 +53,22 @@ def drop_orphans(
 
 
 def drop_orphans_by_keys(
-    rows: DataFrame, master: DataFrame, key: str, spread: Spread, *, strict: bool = False
+    rows: DataFrame,
+    master: DataFrame,
+    key: str,
+    spread: Spread,
+    *,
+    strict: bool = False,
+    folder: str | None = None,
 ) -> DataFrame:
     """Like ``drop_orphans``, for wide rows all of whose keys occur in ``spread.like``.
 
     Only the distinct keys meet a large master. If the offending ones are few enough to broadcast,
-    the rows themselves are not shuffled at all.
+    the rows themselves are not shuffled at all. The keys are listed in ``folder``, if given.
     """
     if spread.needs_shuffle(master):
         keys = mark_orphans(spread.like.select(key).distinct(), master, key, "_bad", strict=strict)
-        offending = materialize(keys.where("_bad").selectExpr(f"{key} AS _offending"))
+        offending = materialize(keys.where("_bad").selectExpr(f"{key} AS _offending"), folder)
         size = f"sum(zeroifnull(octet_length(_offending)) + {_ENTRY_BYTES})"
         if (offending.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_KEY_BYTES:
             return rows.join(F.broadcast(offending), F.expr(f"{key} <=> _offending"), "left_anti")

@@ -21,6 +21,7 @@ from freightloom.sources.scratch import scratch_folder
 
 PARTITION_PREFIX = "partition_"
 BLOOM_FILTER = "bloom_filter"
+COMPRESSION = "zstd"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -108,10 +109,10 @@ class Store(Mapping[str, DataFrame]):
         writer = rows.write.options(**{f"parquet.bloom.filter.enabled#{c}": True for c in indexed})
         last = rows.columns[-1]
         if last.startswith(PARTITION_PREFIX):
-            writer.partitionBy(last).parquet(path)
+            writer.partitionBy(last).parquet(path, compression=COMPRESSION)
             folders = [f"{folder}/{part}" for part in Location(self.spark, path).names(f"{last}=*")]
         else:
-            writer.parquet(path)
+            writer.parquet(path, compression=COMPRESSION)
             folders = [folder]
         return WrittenTable(name, columns_of(rows), folders)
 

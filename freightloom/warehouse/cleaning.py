@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from freightloom.functions.columns import assign
 from freightloom.functions.dates import leading_date
 from freightloom.functions.text import lower_code, title_case, upper_code
-from freightloom.operators.dedup import keep_first
+from freightloom.operators.dedup import keep_first, keep_first_sifted
 from freightloom.operators.imputation import impute_median
 from freightloom.operators.joins import Spread
 from freightloom.operators.orphans import drop_orphans
@@ -54,12 +54,14 @@ def read_dates(rows: DataFrame) -> DataFrame:
     return assign(rows, **{column: leading_date(column) for column in date_text_columns(rows)})
 
 
-def first_loaded(rows: DataFrame, table: str) -> DataFrame:
+def first_loaded(rows: DataFrame, table: str, *, sifted: bool = False) -> DataFrame:
     """The first loaded row of each business key, however incomplete, with its dates read.
 
-    Dates are read first, so that two spellings of a day are one key and less is shuffled.
+    Dates are read first, so that two spellings of a day are one key and less is shuffled. With
+    ``sifted``, rows whose key doesn't repeat are not shuffled at all.
     """
-    return keep_first(read_dates(rows), BUSINESS_KEYS[table], load_order(rows))
+    keep = keep_first_sifted if sifted else keep_first
+    return keep(read_dates(rows), BUSINESS_KEYS[table], load_order(rows))
 
 
 def _default_unless(rows: DataFrame, **acceptable: str) -> DataFrame:

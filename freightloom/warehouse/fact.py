@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.numbers import money
+from freightloom.operators.frames import combine_tables
 from freightloom.operators.joins import Spread, attach_children, lookup
+from freightloom.operators.sieve import Sieve
 from freightloom.warehouse.dimensions import PRODUCT_KEY, SUPPLIER_KEY
+from freightloom.warehouse.monthly import MonthlyTasks
 from freightloom.warehouse.terms import HAS_DAMAGE, IS_HELD_IN_CUSTOMS, IS_ON_TIME
 
 FACT = "fact_supply_chain"
@@ -71,17 +74,27 @@ def order_figures(orders: DataFrame) -> DataFrame:
     return assign(keyed, **FINANCIALS, **_FULFILMENT)
 
 
-def join_inventory(orders: DataFrame, inventory: DataFrame, spread: Spread) -> DataFrame:
+def join_inventory(
+    orders: DataFrame, inventory: DataFrame, spread: Spread | MonthlyTasks
+) -> DataFrame:
     """Attach the product's snapshot of exactly the order date; without one, stock reads 0."""
     snapshots = inventory.select("product_id", *named(order_date="snapshot_date", **_STOCK))
-    joined = lookup(orders, snapshots, ["product_id", "order_date"], spread=spread)
+    if isinstance(spread, MonthlyTasks):
+        joined = spread.join_days(orders, snapshots)
+    else:
+        joined = lookup(orders, snapshots, ["product_id", "order_date"], spread=spread)
     return assign(joined, **{name: f"coalesce({name}, 0)" for name in _STOCK})
 
 
-def join_incidents(orders: DataFrame, incidents: DataFrame) -> DataFrame:
-    """One row per order and incident, or one for an order that has none."""
+def join_incidents(orders: DataFrame, incidents: DataFrame, *, sifted: bool = False) -> DataFrame:
+    """One row per order and incident, or one for an order that has none.
+
+    With ``sifted``, only the orders that may have an incident are shuffled.
+    """
     reports = incidents.selectExpr("order_id", "load_seq AS _report", *_INCIDENT_COLUMNS)
-    return _disruption(attach_children(orders, reports, "order_id", "_report").drop("_report"))
+    parts = Sieve.of_keys(incidents, ["order_id"]).split(orders) if sifted else [orders]
+    joined = attach_children(parts[0], reports, "order_id", "_report").drop("_report")
+    return _disruption(combine_tables([joined, *parts[1:]]))
 
 
 def join_incident_totals(orders: DataFrame, incidents: DataFrame) -> DataFrame:

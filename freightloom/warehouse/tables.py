@@ -16,6 +16,7 @@ from freightloom.sources.store import Store
 from freightloom.sources.tables import open_tables
 from freightloom.warehouse import cleaning, dimensions, fact
 from freightloom.warehouse.fact import FACT, FACT_COLUMNS, PRICES, ROW_WEIGHT
+from freightloom.warehouse.monthly import MonthlyTasks
 
 DIMENSIONS = ("dim_products", "dim_suppliers", "dim_date")
 STAR_TABLES = (*DIMENSIONS, FACT)
@@ -55,6 +56,7 @@ class Warehouse:
         self.tables = tables
         self.strict = strict
         self._superseded: Collection[str] = ()
+        self._work_folder: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -78,6 +80,12 @@ class Warehouse:
         other.order_spread = _spread_of(versions if like is None else like)
         return other
 
+    def with_stored_orders(self, versions: DataFrame, work_folder: str) -> Warehouse:
+        """Like ``with_orders``, for versions that are cheap to scan, with space for small steps."""
+        other = self.with_orders(versions)
+        other._work_folder = work_folder
+        return other
+
     def holds(self, name: str) -> bool:
         """Whether a table is given, rather than derived."""
         return name in self.tables and name not in self._superseded
@@ -143,14 +151,30 @@ class Warehouse:
         return self.fact_rows(*FACT_COLUMNS)
 
     def clean_tables(self) -> dict[str, DataFrame]:
+        """The cleaned tables for storing. Most orders and snapshots reach their layout unmoved."""
         return {
             "clean_products": self.products,
             "clean_suppliers": self.suppliers,
-            "clean_orders": self.orders,
-            "clean_inventory": self.inventory,
+            "clean_orders": self._sifted_orders(),
+            "clean_inventory": self.sifted_inventory(),
             "clean_incidents": self.incidents,
         }
 
+    def sifted_inventory(self) -> DataFrame:
+        """``inventory`` for storing: only snapshots that may have been re-sent are shuffled."""
+        if self.holds("clean_inventory"):
+            return self.inventory
+        firsts = cleaning.first_loaded(self.tables["raw_inventory"], "raw_inventory", sifted=True)
+        return self.cleaned(firsts, "raw_inventory")
+
+    def cleaned(self, firsts: DataFrame, table: str) -> DataFrame:
+        """Repair first-loaded rows of this warehouse's raw orders or snapshots; drop orphans."""
+        if table == "raw_orders":
+            return self._linked(cleaning.repair_orders(firsts), ())
+        snapshots = cleaning.repair_inventory(firsts)
+        spread = Spread(self.tables[table], "load_seq")
+        return drop_orphans_by_keys(snapshots, self._master("product"), "product_id", spread)
+
     def dimension_tables(self) -> dict[str, DataFrame]:
         return dict(zip(DIMENSIONS, (self.dim_products, self.dim_suppliers, self.dim_date)))
 
@@ -177,11 +201,19 @@ class Warehouse:
             rows = fact.order_figures(self._joined_orders(fact.join_incidents, columns))
         return rows.selectExpr(*dict.fromkeys(columns))
 
+    def fact_needs_shuffle(self) -> bool:
+        """Whether the orders have to move to meet their prices or their stock."""
+        return any(map(self.order_spread.needs_shuffle, (self.snapshots, self.dim_products)))
+
     def fact_by_month(self) -> DataFrame:
         """The fact, arranged to be stored by month. Its derived columns skip that shuffle."""
         if self.holds(FACT):
             return by_month(self.fact, "date_sk")
-        arranged = by_month(self._joined_orders(fact.join_incidents, FACT_COLUMNS), "order_date")
+        if self.fact_needs_shuffle():
+            arranged = self._joined_by_month()
+        else:
+            joined = self._joined_orders(fact.join_incidents, FACT_COLUMNS)
+            arranged = by_month(joined, "order_date")
         return fact.order_figures(arranged).selectExpr(*FACT_COLUMNS, MONTH)
 
     def order_grain_fact(self, *columns: str) -> DataFrame:
@@ -212,6 +244,12 @@ class Warehouse:
         """The row that stands for each order, before cleaning and with orphans."""
         return cleaning.first_loaded(self.tables["raw_orders"], "raw_orders")
 
+    def sifted_order_versions(self) -> DataFrame:
+        """``order_versions`` for storing: only orders that may have been re-sent are shuffled."""
+        if self._superseded:
+            return self.order_versions
+        return cleaning.first_loaded(self.tables["raw_orders"], "raw_orders", sifted=True)
+
     @cached_property
     def order_spread(self) -> Spread:
         """How to balance a join of these orders on product, supplier or day."""
@@ -226,6 +264,25 @@ class Warehouse:
     def _repaired_dated_orders(self) -> DataFrame:
         return self._repaired_orders.where("order_date IS NOT NULL")
 
+    def _sifted_orders(self) -> DataFrame:
+        if self.holds("clean_orders") or self._superseded:
+            return self.orders
+        return self.cleaned(self.sifted_order_versions(), "raw_orders")
+
+    def _joined_by_month(self) -> DataFrame:
+        """The dated orders with incidents, prices and stock, by month, after a single shuffle."""
+        spread = self.order_spread
+        is_hot = spread.is_hot(["product_id"], self.snapshots)
+        is_hot = is_hot or spread.is_hot(["product_id"], self.dim_products)
+        tasks = MonthlyTasks(self.order_versions if self._superseded else spread.like, is_hot)
+        # Orders that come straight from their deduplication are partitioned by id already.
+        sifted = self.holds("clean_orders") or bool(self._superseded)
+        orders = fact.join_incidents(self.dated_orders(), self.incidents, sifted=sifted)
+        prices = self._wanted("product", "product_id", PRICES)
+        priced = tasks.join_products(tasks.orders(orders), prices)
+        stocked = fact.join_inventory(priced, self.snapshots, tasks)
+        return stocked.sortWithinPartitions(MONTH, "product_id", "order_date")
+
     def _joined_orders(self, with_incidents: Callable, columns: Collection[str]) -> DataFrame:
         # Incidents join first, while orders are still partitioned by id from their deduplication.
         orders = with_incidents(self._repaired_dated_orders, self.incidents)
@@ -251,11 +308,17 @@ class Warehouse:
         for member in _ATTRIBUTES:
             key = f"{member}_id"
             wanted = self._wanted(member, key, attributes)
-            if wanted is None and not self.holds("clean_orders") and not self._superseded:
+            is_unchecked = self.strict or not self.holds("clean_orders")
+            if wanted is None and is_unchecked and (self._work_folder or not self._superseded):
                 orders = drop_orphans_by_keys(
-                    orders, self._master(member), key, self.order_spread, strict=self.strict
+                    orders,
+                    self._master(member),
+                    key,
+                    self.order_spread,
+                    strict=self.strict,
+                    folder=self._work_folder,
                 )
-            elif self.strict or not self.holds("clean_orders"):
+            elif is_unchecked:
                 orders = drop_orphans(
                     orders,
                     self._master(member),
