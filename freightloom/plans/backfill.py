@@ -9,7 +9,9 @@ from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import month_code
 from freightloom.functions.numbers import first_match, money
 from freightloom.operators.frames import combine_labelled, combine_tables
-from freightloom.operators.joins import Spread, lookup
+from freightloom.operators.joins import Spread, fits_broadcast, lookup
+from freightloom.operators.orphans import mark_orphans
+from freightloom.operators.sieve import Sieve
 from freightloom.plans import build, refresh
 from freightloom.schemas import BUSINESS_KEYS, CLEAN_NAMES, SCHEMAS
 from freightloom.sources import layout
@@ -145,9 +147,10 @@ def _append(store: Store, name: str, rows: DataFrame) -> WrittenTable:
 
 
 def _fact_rows_of(store: Store, orders: DataFrame) -> DataFrame:
-    own = lookup(
-        store[FACT], orders.select("order_id"), ["order_id"], "left_semi", nulls_match=True
-    )
+    near = store[FACT]
+    if not fits_broadcast(orders):
+        near, _ = Sieve.of_keys(orders, ["order_id"]).split(near)
+    own = lookup(near, orders.select("order_id"), ["order_id"], "left_semi", nulls_match=True)
     return own.groupBy("order_id").agg(
         *named(fact_rows="count(*)", recovered_revenue="sum(gross_expected_revenue)")
     )

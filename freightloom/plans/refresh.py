@@ -6,11 +6,14 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.operators.frames import combine_tables
-from freightloom.operators.joins import Spread, lookup
+from freightloom.operators.joins import Spread, fits_broadcast, lookup
+from freightloom.operators.sieve import Sieve
 from freightloom.schemas import CLEAN_NAMES
+from freightloom.session import small_splits
 from freightloom.sources import layout
 from freightloom.sources.layout import MONTH
 from freightloom.sources.scratch import materialize
@@ -23,6 +26,8 @@ from freightloom.warehouse.tables import Warehouse
 
 # Cuts a table that is stored by month down to some days of the named date column.
 Period = Callable[[DataFrame, str], DataFrame]
+# A changed product takes about 100 bytes in a broadcast table.
+MAX_BROADCAST_PRICES = 1_000_000
 
 
 def refresh_window(store: Store, order_changes: DataFrame, as_of: date, days: int = 90) -> None:
@@ -51,7 +56,7 @@ def refresh_window(store: Store, order_changes: DataFrame, as_of: date, days: in
     orders = merged.select(stored.columns)
 
     window = partial(layout.between_dates, first=first, last=as_of)
-    fresh = fresh_fact(store, ChainMap({"clean_orders": orders}, store), window)
+    fresh = fresh_fact(store, ChainMap({"clean_orders": orders}, store), window).drop(MONTH)
     carried = layout.in_months(store[FACT], months).where(f"NOT {in_window('date_sk')}").drop(MONTH)
     moves = winners.selectExpr("order_id", "change_seq", "order_date AS new_date").join(
         replaced.toDF("order_id", "old_date"), "order_id", "left"
@@ -72,7 +77,7 @@ def refresh_window(store: Store, order_changes: DataFrame, as_of: date, days: in
 def fresh_fact(
     store: Store, tables: Mapping[str, DataFrame], period: Period | None = None
 ) -> DataFrame:
-    """The fact rows that the cleaned ``tables`` of a store give, for a period or for all time."""
+    """The fact by month that the cleaned ``tables`` of a store give, for a period or all time."""
     names = (*MEMBER_DIMENSIONS, *CLEAN_NAMES.values())
     sources = {name: tables[name] for name in names}
     if period:
@@ -80,9 +85,11 @@ def fresh_fact(
         sources |= {
             "clean_orders": orders,
             "clean_inventory": period(sources["clean_inventory"], "snapshot_date"),
-            "clean_incidents": sources["clean_incidents"].join(orders, "order_id", "left_semi"),
         }
-    return Warehouse.of_store(store, sources).fact
+        if fits_broadcast(orders):
+            incidents = sources["clean_incidents"]
+            sources["clean_incidents"] = incidents.join(orders, "order_id", "left_semi")
+    return Warehouse.of_store(store, sources).fact_by_month()
 
 
 def rewrite_months(
@@ -90,7 +97,7 @@ def rewrite_months(
 ) -> WrittenTable:
     """The store's fact, unpublished, with whole months rebuilt from the cleaned ``tables``."""
     rows = fresh_fact(store, tables, lambda table, _: layout.in_months(table, months))
-    return store.with_partitions(store.write(FACT, layout.by_month(rows, "date_sk")), months)
+    return store.with_partitions(store.write(FACT, rows), months)
 
 
 def apply_product_changes(store: Store, product_changes: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Spark sessions, and running independent Spark actions side by side in one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,3 +41,28 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {name: pool.submit(inheriting(action)) for name, action in actions.items()}
     return {name: outcome.result() for name, outcome in running.items()}
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def small_splits(spark: SparkSession, n_bytes: int = 16 << 20) -> AbstractContextManager:
+    """Within the block, a task scans at most so many bytes of files, or one Parquet row group.
+
+    This bounds the memory of tasks that sort or count all they scan.
+    """
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return using_settings(spark, {"spark.sql.files.maxPartitionBytes": min(usual, n_bytes)})

@@ -119,3 +119,10 @@ def test_sifting_keeps_the_same_first_rows(spark, monkeypatch, word_bits):
     monkeypatch.setattr(sieve, "WORD_BITS", word_bits)
     rows = spark.range(1000).selectExpr("id", "if(id % 97 = 0, NULL, string(id % 950)) AS k")
     assert values(keep_first_sifted(rows, ["k"], ["id"])) == values(keep_first(rows, ["k"], ["id"]))
+
+
+def test_a_backfill_shuffles_the_orders_of_its_months_once(spark, store):
+    with stages_run(spark) as stages:
+        mended = refresh.rewrite_months(store, store, [f"2025-{n:02d}" for n in range(1, 12)])
+    assert times_shuffled(stages) < 1.5
+    assert values(store.read(mended)) == values(store[FACT])
