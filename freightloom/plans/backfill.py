@@ -127,12 +127,16 @@ def _judge_again(store: Store, table: str, masters: Mapping[str, DataFrame]) ->
     backup = read_backup(store, table).selectExpr(*SCHEMAS[table].names)
     first_masters = {master: read_backup(store, master) for master in _MASTERS}
     spread, keys = Spread(backup, "load_seq"), BUSINESS_KEYS[table]
-    marked = audit.mark_broken_links(
-        cleaning.first_loaded(backup, table), table, first_masters, spread
-    )
     replaced = store[CLEAN_NAMES[table]].select(*keys)
     if table == "raw_orders" and MERGED_ORDER_CHANGES in store:
         replaced = replaced.union(store[MERGED_ORDER_CHANGES].select(*keys))
+    if not fits_broadcast(backup):
+        dated = cleaning.read_dates(backup)
+        sieve = _sieve_of_orphans(dated, table, first_masters)
+        (backup, _), (replaced, _) = sieve.split(dated), sieve.split(replaced)
+    marked = audit.mark_broken_links(
+        cleaning.first_loaded(backup, table), table, first_masters, spread
+    )
     dropped = marked.where("no_product OR no_supplier")
     candidates = materialize(lookup(dropped, replaced, keys, "left_anti", nulls_match=True))
     marked = audit.mark_broken_links(candidates, table, masters, Spread(candidates, "load_seq"))
@@ -140,6 +144,16 @@ def _judge_again(store: Store, table: str, masters: Mapping[str, DataFrame]) ->
     return materialize(assign(marked, outcome=first_match(reasons, "readmitted")))
 
 
+def _sieve_of_orphans(rows: DataFrame, table: str, masters: Mapping[str, DataFrame]) -> Sieve:
+    """A sieve for the business keys that have an orphan among their rows."""
+    broken = []
+    for member in audit.CHECKED_AGAINST[table]:
+        key, master = f"{member}_id", masters[f"raw_{member}s"]
+        unknown = mark_orphans(rows.select(key).distinct(), master, key, "_bad").where("_bad")
+        broken.append(Sieve.of_keys(unknown, [key]).split(rows)[0])
+    return Sieve.of_keys(combine_tables(broken), BUSINESS_KEYS[table])
+
+
 def _append(store: Store, name: str, rows: DataFrame) -> WrittenTable:
     like = store[name].limit(0)
     conformed = combine_tables([like, rows]).select(like.columns)

@@ -24,7 +24,7 @@ _LINKS = {
     "dim_date": "string(unix_date(date_sk))",
 }
 # The masters that cleaning checks each table against.
-_CHECKED_AGAINST = {"raw_orders": ("product", "supplier"), "raw_inventory": ("product",)}
+CHECKED_AGAINST = {"raw_orders": ("product", "supplier"), "raw_inventory": ("product",)}
 
 
 def orphan_audit(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,7 +85,7 @@ def mark_broken_links(
 ) -> DataFrame:
     """Set ``no_product`` and ``no_supplier`` where cleaning would drop a raw table's row for it."""
     marked = assign(rows, no_product="false", no_supplier="false")
-    for member in _CHECKED_AGAINST.get(table, ()):
+    for member in CHECKED_AGAINST.get(table, ()):
         master = masters[f"raw_{member}s"]
         marked = mark_orphans(marked, master, f"{member}_id", f"no_{member}", spread=spread)
     return marked

@@ -126,3 +126,10 @@ def test_a_backfill_shuffles_the_orders_of_its_months_once(spark, store):
         mended = refresh.rewrite_months(store, store, [f"2025-{n:02d}" for n in range(1, 12)])
     assert times_shuffled(stages) < 1.5
     assert values(store.read(mended)) == values(store[FACT])
+
+
+def test_orphans_are_found_without_shuffling_the_backup(spark, inputs, store):
+    with stages_run(spark) as stages:
+        judged = backfill._judge_again(store, "raw_orders", inputs)
+    assert times_shuffled(stages) < 0.5
+    assert values(judged, "order_id", "outcome") == [(f"O{ORDERS}", "unknown_product")]
