@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from freightloom.functions.columns import named
+from freightloom.functions.columns import assign, named
 from freightloom.operators.frames import literal_rows
+from freightloom.operators.sieve import Sieve
 from freightloom.session import run_together
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse import audit
 from freightloom.warehouse.changes import MISSED_CHANGES
-from freightloom.warehouse.fact import FACT, ROW_WEIGHT
+from freightloom.warehouse.fact import FACT, ROW_WEIGHT, weigh_by_incidents
 from freightloom.warehouse.star import AUDIT, publish_star, write_star
 from freightloom.warehouse.tables import DIMENSIONS, STRICT, Warehouse
 
@@ -64,7 +65,7 @@ def _write_and_check(store: Store, warehouse: Warehouse) -> tuple[list[WrittenTa
 
 def _expected_sizes(warehouse: Warehouse) -> dict[str, int]:
     """How many rows the four tables should have, worked out without building them."""
-    from_orders = warehouse.weighted_orders().agg(
+    from_orders = _order_weights(warehouse).agg(
         *named(
             dim_date="coalesce(bigint(datediff(max(order_date), min(order_date))) + 1, 0)",
             **{FACT: f"coalesce(sum({ROW_WEIGHT}), 0)"},
@@ -76,6 +77,16 @@ def _expected_sizes(warehouse: Warehouse) -> dict[str, int]:
     return dict(masters.union(from_orders.unpivot([], None, "table_name", "row_count")).collect())
 
 
+def _order_weights(warehouse: Warehouse) -> DataFrame:
+    """Each dated order's date and fact rows. Only those that may have an incident are shuffled."""
+    if warehouse.holds(FACT) or not warehouse.fact_needs_shuffle():
+        return warehouse.weighted_orders()
+    orders = warehouse.dated_orders().select("order_id", "order_date")
+    reported, plain = Sieve.of_keys(warehouse.incidents, ["order_id"]).split(orders)
+    weighed = weigh_by_incidents(reported, warehouse.incidents)
+    return weighed.unionByName(assign(plain, **{ROW_WEIGHT: "1"}))
+
+
 def _decision_log(store: Store) -> Store:
     return Store(store.spark, store.folder, log="_decisions")
 

@@ -133,3 +133,11 @@ def test_orphans_are_found_without_shuffling_the_backup(spark, inputs, store):
         judged = backfill._judge_again(store, "raw_orders", inputs)
     assert times_shuffled(stages) < 0.5
     assert values(judged, "order_id", "outcome") == [(f"O{ORDERS}", "unknown_product")]
+
+
+def test_the_expected_size_of_a_fact_takes_no_shuffle_of_all_orders(spark, store):
+    cleaned = Warehouse({name: store[name] for name in build.STAGES["clean"]}, strict=True)
+    with stages_run(spark) as stages:
+        sizes = release._expected_sizes(cleaned)
+    assert rows_shuffled(stages) < ORDERS
+    assert sizes[FACT] == ORDERS + 1
