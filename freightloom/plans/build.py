@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.operators.frames import combine_labelled, combine_tables, literal_rows
+from freightloom.operators.sieve import Sieve
 from freightloom.quality.validation import unreadable_dates
 from freightloom.schemas import BUSINESS_KEYS, CLEAN_NAMES, RAW_TABLES, SCHEMAS
-from freightloom.session import run_together
+from freightloom.session import run_together, small_splits
 from freightloom.sources import exports, layout
 from freightloom.sources.backups import backup_name, backup_tables
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.sources.tables import InputTables
 from freightloom.warehouse import audit
 from freightloom.warehouse.changes import MERGED_ORDER_CHANGES, MISSED_CHANGES, ChangeLog
-from freightloom.warehouse.cleaning import LOAD_RUN, read_dates
+from freightloom.warehouse.cleaning import LOAD_RUN, first_loaded, read_dates
 from freightloom.warehouse.fact import FACT
-from freightloom.warehouse.star import AUDIT, arranged, has_star, publish_star, write_star
+from freightloom.warehouse.star import (
+    AUDIT,
+    PATCHES,
+    arranged,
+    has_star,
+    next_patches,
+    patched,
+    publish_star,
+    write_star,
+)
 from freightloom.warehouse.tables import DIMENSIONS, STRICT, Warehouse
 
 UNREADABLE_DATES = "unreadable_dates"
@@ -37,6 +47,7 @@ TABLE_KEYS = {
     "dim_date": ("date_sk",),
     FACT: ("order_id",),
 }
+_STORED_BY_MONTH_OF = {"raw_orders": "order_date", "raw_inventory": "snapshot_date"}
 
 
 class RowsUnaccounted(RuntimeError):
@@ -190,11 +201,29 @@ def behind_stored(
 def append_and_rebuild(store: Store, arrivals: Mapping[str, DataFrame]) -> int:
     """Add new raw rows behind the stored cleaned ones, clean again and rebuild the star.
 
+    Stored orders and snapshots that share no key with a new row are cleaned without a shuffle.
     Returns the number that the new rows carry in ``load_run``; the first load is run 0.
     """
     run, enlarged = behind_stored(store, {table: arrivals[table] for table in RAW_TABLES})
-    clean = store.write_all(arranged(Warehouse(enlarged).clean_tables()))
+    whole = Warehouse(enlarged)
+    cleaned = arranged(
+        {
+            "clean_products": whole.products,
+            "clean_suppliers": whole.suppliers,
+            "clean_incidents": whole.incidents,
+        }
+    )
+    for table, day in _STORED_BY_MONTH_OF.items():
+        sieve = Sieve.of_keys(read_dates(arrivals[table]), BUSINESS_KEYS[table])
+        contested, kept = sieve.split(enlarged[table])
+        firsts = {"kept": layout.with_month(kept, day), "moved": first_loaded(contested, table)}
+        rows = whole.cleaned(combine_labelled(firsts, "_part"), table)
+        parts = (rows.where(f"_part = '{part}'").drop("_part") for part in firsts)
+        cleaned[CLEAN_NAMES[table]] = patched(store, CLEAN_NAMES[table], *parts)
+    with small_splits(store.spark):
+        clean = store.write_all(cleaned)
     star = write_star(store, Warehouse.of_store(store, store.read_all(clean)))
     tables = clean | star | store.emptied([MISSED_CHANGES])
-    publish_star(store, tables.values(), **{LOAD_RUN: run})
+    patches = next_patches(store, [CLEAN_NAMES[table] for table in _STORED_BY_MONTH_OF])
+    publish_star(store, tables.values(), **{LOAD_RUN: run, PATCHES: patches})
     return run

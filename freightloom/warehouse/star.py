@@ -15,12 +15,20 @@ from freightloom.warehouse.tables import STAR_TABLES, Warehouse
 AUDIT = "orphan_audit"
 MEMBER_DIMENSIONS = ("dim_products", "dim_suppliers")
 
+# The note that counts how often cleaned tables have been ``patched``.
+PATCHES = "patches"
+PATCHES_PER_LAYOUT = 8
+
+_SORTED_BY = {
+    "clean_orders": ["product_id", "load_seq"],
+    "clean_inventory": ["product_id", "snapshot_date"],
+}
 _LAYOUTS = {
     "clean_orders": lambda rows: layout.by_month(
-        layout.with_bloom_filter(rows, "supplier_id"), "order_date", ["product_id", "load_seq"]
+        layout.with_bloom_filter(rows, "supplier_id"), "order_date", _SORTED_BY["clean_orders"]
     ),
     "clean_inventory": lambda rows: layout.by_month(
-        rows, "snapshot_date", ["product_id", "snapshot_date"]
+        rows, "snapshot_date", _SORTED_BY["clean_inventory"]
     ),
     "clean_incidents": lambda rows: layout.clustered(rows, ["order_id", "load_seq"]),
 }
@@ -33,6 +41,24 @@ def arranged(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def patched(store: Store, name: str, kept: DataFrame, moved: DataFrame) -> DataFrame:
+    """Cleaned orders or snapshots, laid out again with a shuffle of only the ``moved`` rows.
+
+    The ``kept`` rows come straight from the stored files. The others get sorted files of their own,
+    so every few patches the whole is clustered afresh. Write the result in ``small_splits``.
+    """
+    if next_patches(store, [name])[name] % PATCHES_PER_LAYOUT == 0:
+        return _LAYOUTS[name](moved.drop(layout.MONTH).unionByName(kept.drop(layout.MONTH)))
+    both = _LAYOUTS[name](moved).unionByName(kept)
+    return both.sortWithinPartitions(layout.MONTH, *_SORTED_BY[name])
+
+
+def next_patches(store: Store, names: Iterable[str]) -> dict[str, int]:
+    """The ``PATCHES`` note to publish with these ``patched`` tables."""
+    counts = store.notes.get(PATCHES, {})
+    return counts | {name: counts.get(name, 0) + 1 for name in names}
+
+
 def has_star(tables: Mapping[str, DataFrame]) -> bool:
     return all(name in tables for name in STAR_TABLES)
 

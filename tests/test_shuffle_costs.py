@@ -141,3 +141,20 @@ def test_the_expected_size_of_a_fact_takes_no_shuffle_of_all_orders(spark, store
         sizes = release._expected_sizes(cleaned)
     assert rows_shuffled(stages) < ORDERS
     assert sizes[FACT] == ORDERS + 1
+
+
+def test_a_load_leaves_stored_orders_unshuffled(spark, store, inputs_of):
+    arrivals = inputs_of(raw_orders=orders([4, ORDERS + 1], product="P1"))
+    with stages_run(spark) as stages:
+        build.append_and_rebuild(store, arrivals)
+    assert times_shuffled(stages) < 1.5
+    assert store["clean_orders"].count() == ORDERS + 1
+    assert values(store["clean_orders"].where("load_run = 1"), "order_id") == [(f"O{ORDERS + 1}",)]
+
+
+def test_a_table_that_was_often_patched_is_clustered_afresh(store):
+    store.publish([], **{star.PATCHES: {"clean_orders": star.PATCHES_PER_LAYOUT - 1}})
+    halves = (store["clean_orders"].where(f"load_seq % 2 = {half}") for half in range(2))
+    rows = star.patched(store, "clean_orders", *halves).collect()
+    keys = [(row[MONTH], row.product_id, row.load_seq) for row in rows]
+    assert keys == values(store["clean_orders"], MONTH, "product_id", "load_seq")
