@@ -6,7 +6,8 @@ from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import month_code
 from freightloom.inventory import stock
 from freightloom.operators.frames import combine_labelled, combine_tables
-from freightloom.operators.joins import Spread, lookup
+from freightloom.operators.joins import Spread, fits_broadcast, lookup
+from freightloom.operators.sieve import Sieve
 from freightloom.schemas import BUSINESS_KEYS
 from freightloom.sources import layout
 from freightloom.sources.layout import MONTH, around_keys
@@ -38,7 +39,7 @@ class FactRows(StreamJob):
         tables = {
             "clean_products": source.products,
             "clean_suppliers": source.suppliers.select("supplier_id"),
-            "clean_inventory": source.inventory,
+            "clean_inventory": source.sifted_inventory(),
             "clean_incidents": source.incidents,
         }
         fixed = self.store.write_all(star.arranged(tables))
@@ -47,13 +48,25 @@ class FactRows(StreamJob):
         return [*fixed.values(), *empty_tables(outputs)]
 
     def write_batch(self, batch: DataFrame) -> list[WrittenTable]:
-        orders = unseen(first_loaded(batch, "raw_orders"), self.store[self.SEEN], ["order_id"])
-        with warehouse_around(orders, self.store, batch) as arrived:
+        with warehouse_around(self._new_orders(batch), self.store, batch) as arrived:
             return self.store.append_all(self.arranged(self._outputs(arrived)))
 
+    def _new_orders(self, batch: DataFrame) -> DataFrame:
+        """The first row of each unseen order. Of a large batch, only possible repeats move."""
+        seen, keys = self.store[self.SEEN], ["order_id"]
+        if fits_broadcast(batch):
+            return unseen(first_loaded(batch, "raw_orders"), seen, keys)
+        history = around_keys(seen, batch, "order_id")
+        repeats = Sieve.of_repeats(batch.select(keys).union(history), keys)
+        (contested, single), (earlier, _) = repeats.split(batch), repeats.split(history)
+        firsts = first_loaded(contested, "raw_orders")
+        new = lookup(firsts, earlier, keys, "left_anti", nulls_match=True)
+        return read_dates(single).union(new)
+
     def _outputs(self, arrived: Warehouse) -> dict[str, DataFrame]:
+        rows = arrived.fact_by_month().drop(MONTH) if arrived.fact_needs_shuffle() else arrived.fact
         # An order is remembered even if it makes no fact row, so a later copy cannot replace it.
-        return {FACT: arrived.fact, self.SEEN: arrived.order_versions.select("order_id")}
+        return {FACT: rows, self.SEEN: arrived.order_versions.select("order_id")}
 
     def result(self) -> DataFrame:
         return self.store[FACT]

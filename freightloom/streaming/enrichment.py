@@ -42,7 +42,7 @@ def warehouse_around(
             tables[name] = nearby_rows(name, tables[name], orders)
             if is_small:
                 tables[name] = materialize(matching_rows(name, tables[name], orders), folder)
-        yield Warehouse(tables).with_orders(orders)
+        yield Warehouse(tables).with_stored_orders(orders, folder)
 
 
 def nearby_rows(name: str, table: DataFrame, orders: DataFrame) -> DataFrame:

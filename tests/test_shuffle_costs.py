@@ -158,3 +158,13 @@ def test_a_table_that_was_often_patched_is_clustered_afresh(store):
     rows = star.patched(store, "clean_orders", *halves).collect()
     keys = [(row[MONTH], row.product_id, row.load_seq) for row in rows]
     assert keys == values(store["clean_orders"], MONTH, "product_id", "load_seq")
+
+
+def test_a_large_batch_of_orders_is_shuffled_once(spark, inputs, built):
+    job = FactRows(Store(spark), Warehouse(built))
+    job.store.publish(job.prepare(), last_batch=-1)
+    with stages_run(spark) as stages:
+        for number, part in enumerate(("load_seq <= 1000", "load_seq > 990")):
+            job.apply_once(inputs["raw_orders"].where(part), number)
+    assert times_shuffled(stages) < 1.5
+    assert values(job.result()) == values(built[FACT].drop(MONTH))
