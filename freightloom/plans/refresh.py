@@ -104,7 +104,8 @@ def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
     """Upsert changes into the stored products, and restate the fact at the new prices.
 
     All switch in one audited release. Only months with a changed product are rewritten, and changes
-    that have been applied before, or are older than one that has, do nothing.
+    that have been applied before, or are older than one that has, do nothing. The prices of up to
+    ``MAX_BROADCAST_PRICES`` products are broadcast, and the fact is rewritten without a shuffle.
     """
     winners, logged = changes.ChangeLog(store, "product").write_batch(product_changes)
     if winners.isEmpty():
@@ -119,15 +120,23 @@ def apply_product_changes(store: Store, product_changes: DataFrame) -> None:
     }
 
     fact, prices = store[FACT], changed["dim_products"].select("product_sk", *PRICES)
-    occurrences = fact.select("product_sk", MONTH).distinct()
+    is_small = winners.count() <= MAX_BROADCAST_PRICES
+    occurrences = fact.select("product_sk", MONTH)
+    if is_small:
+        prices = F.broadcast(prices)
+    else:
+        occurrences = occurrences.distinct()
     affected = occurrences.join(prices, "product_sk", "left_semi").select(MONTH).distinct()
     months = [month for (month,) in affected.collect()]
     amounts = {name: f"if(unit_cost IS NULL, {name}, {new})" for name, new in FINANCIALS.items()}
     rows = layout.in_months(fact, months)
-    priced = lookup(rows, prices, ["product_sk"], spread=Spread(rows, "order_id"))
-    restated = assign(priced, **amounts)
+    spread = None if is_small else Spread(rows, "order_id")
+    restated = assign(lookup(rows, prices, ["product_sk"], spread=spread), **amounts).drop(*PRICES)
+    if not is_small:
+        restated = layout.by_month(restated, "date_sk")
 
-    written = store.write_all(upserted | {FACT: layout.by_month(restated.drop(*PRICES), "date_sk")})
+    with small_splits(store.spark):
+        written = store.write_all(upserted | {FACT: restated})
     written[FACT] = store.with_partitions(written[FACT], months)
     amend_star(store, written | {table.name: table for table in logged})
 

@@ -168,3 +168,16 @@ def test_a_large_batch_of_orders_is_shuffled_once(spark, inputs, built):
             job.apply_once(inputs["raw_orders"].where(part), number)
     assert times_shuffled(stages) < 1.5
     assert values(job.result()) == values(built[FACT].drop(MONTH))
+
+
+def test_new_prices_are_applied_without_shuffling_the_fact(spark, inputs, store):
+    with stages_run(spark) as stages:
+        refresh.apply_product_changes(store, inputs["product_changes"])
+    assert times_shuffled(stages) < 0.5
+    assert values(store[FACT], "sum(gross_expected_revenue)") == [(2.5 * ORDERS + 2,)]
+
+
+def test_too_many_new_prices_to_broadcast_are_applied_all_the_same(inputs, store, monkeypatch):
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_PRICES", 0)
+    refresh.apply_product_changes(store, inputs["product_changes"])
+    assert values(store[FACT], "sum(gross_expected_revenue)") == [(2.5 * ORDERS + 2,)]
