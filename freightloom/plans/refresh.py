@@ -21,7 +21,7 @@ from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse import changes, cleaning, dimensions
 from freightloom.warehouse.changes import MERGED_ORDER_CHANGES, MISSED_CHANGES
 from freightloom.warehouse.fact import FACT, FINANCIALS, PRICES
-from freightloom.warehouse.star import MEMBER_DIMENSIONS, amend_star, arranged
+from freightloom.warehouse.star import MEMBER_DIMENSIONS, PATCHES, amend_star, next_patches, patched
 from freightloom.warehouse.tables import Warehouse
 
 # Cuts a table that is stored by month down to some days of the named date column.
@@ -48,12 +48,14 @@ def refresh_window(store: Store, order_changes: DataFrame, as_of: date, days: in
     winners, logged = log.write_batch(order_changes)
     stored = store["clean_orders"]
     dates = ["order_id", "order_date"]
-    replaced = materialize(stored.select(dates).join(winners, "order_id", "left_semi"))
+    contested, kept = Sieve.of_keys(winners, ["order_id"]).split(stored)
+    replaced = materialize(contested.select(dates).join(winners, "order_id", "left_semi"))
     touched = layout.months_in(replaced.union(winners.select(dates)), "order_date")
     cleaned = Warehouse(store).with_orders(assign(winners, load_seq="change_seq")).orders
-    unchanged = stored.join(replaced, "order_id", "left_anti")
+    unchanged = contested.join(replaced, "order_id", "left_anti")
     merged = combine_tables([unchanged, layout.with_month(cleaned, "order_date")])
-    orders = merged.select(stored.columns)
+    moved = materialize(layout.in_months(merged.select(stored.columns), [*touched, *months]))
+    orders = kept.union(moved)
 
     window = partial(layout.between_dates, first=first, last=as_of)
     fresh = fresh_fact(store, ChainMap({"clean_orders": orders}, store), window).drop(MONTH)
@@ -65,13 +67,18 @@ def refresh_window(store: Store, order_changes: DataFrame, as_of: date, days: in
         moves = moves.union(store[MISSED_CHANGES].select(moves.columns))
     missed = moves.where(f"NOT {in_window('old_date')} OR NOT {in_window('new_date')}")
 
-    written = store.write_all(
-        arranged({"clean_orders": layout.in_months(orders, touched)})
-        | {FACT: layout.by_month(carried.unionByName(fresh), "date_sk"), MISSED_CHANGES: missed}
-    )
+    parts = (layout.in_months(rows, touched) for rows in (kept, moved))
+    tables = {
+        "clean_orders": patched(store, "clean_orders", *parts),
+        FACT: layout.by_month(carried.unionByName(fresh), "date_sk"),
+        MISSED_CHANGES: missed,
+    }
+    with small_splits(store.spark):
+        written = store.write_all(tables)
     written["clean_orders"] = store.with_partitions(written["clean_orders"], touched)
     written[FACT] = store.with_partitions(written[FACT], months)
-    amend_star(store, written | {table.name: table for table in logged})
+    notes = {PATCHES: next_patches(store, ["clean_orders"])}
+    amend_star(store, written | {table.name: table for table in logged}, **notes)
 
 
 def fresh_fact(

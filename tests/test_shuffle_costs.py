@@ -181,3 +181,12 @@ def test_too_many_new_prices_to_broadcast_are_applied_all_the_same(inputs, store
     monkeypatch.setattr(refresh, "MAX_BROADCAST_PRICES", 0)
     refresh.apply_product_changes(store, inputs["product_changes"])
     assert values(store[FACT], "sum(gross_expected_revenue)") == [(2.5 * ORDERS + 2,)]
+
+
+def test_a_refresh_leaves_unchanged_orders_unshuffled(spark, inputs, store):
+    with stages_run(spark) as stages:
+        refresh.refresh_window(store, inputs["order_changes"], date(2025, 11, 30), 30)
+    assert times_shuffled(stages) < 0.5
+    sums = "count(*)", "sum(quantity_ordered)"
+    assert values(store["clean_orders"], *sums) == [(ORDERS, ORDERS + 11)]
+    assert values(store[FACT], *sums) == [(ORDERS + 1, ORDERS + 2)]
