@@ -31,10 +31,7 @@ def validate_source_tables(
 def profile_source_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count nulls, blanks, distinct values and spelling variants in every raw column."""
     raw = open_tables(spark, input_dir)
-    profiles = {
-        table: profiling.profile_columns(raw[table].drop("load_seq")) for table in RAW_TABLES
-    }
-    return combine_labelled(profiles, "table_name")
+    return profiling.profile_tables({table: raw[table].drop("load_seq") for table in RAW_TABLES})
 
 
 def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:

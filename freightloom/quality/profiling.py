@@ -1,11 +1,34 @@
 """Exact column profiles."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.text import lower_code
-from freightloom.operators.frames import literal_rows
+from freightloom.operators.frames import combine_labelled, literal_rows
 from freightloom.schemas import TEXT
+from freightloom.session import small_splits, using_settings
+from freightloom.sources.scratch import materialize
+
+CELLS_PER_PARTITION = 2_000_000
+# A task holds its distinct values in memory, where they take some twenty times their packed size.
+_TASK_BYTES = 8 << 20
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables' column profiles by ``table_name``, counted in tasks of bounded size."""
+    spark = next(iter(tables.values())).sparkSession
+    cells = max(rows.count() * len(rows.columns) for rows in tables.values())
+    settings = {
+        _PARTITIONS: max(int(spark.conf.get(_PARTITIONS)), math.ceil(cells / CELLS_PER_PARTITION)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+    }
+    profiles = {name: profile_columns(rows) for name, rows in tables.items()}
+    with small_splits(spark, _TASK_BYTES), using_settings(spark, settings):
+        return materialize(combine_labelled(profiles, "table_name"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

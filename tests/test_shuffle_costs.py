@@ -190,3 +190,14 @@ def test_a_refresh_leaves_unchanged_orders_unshuffled(spark, inputs, store):
     sums = "count(*)", "sum(quantity_ordered)"
     assert values(store["clean_orders"], *sums) == [(ORDERS, ORDERS + 11)]
     assert values(store[FACT], *sums) == [(ORDERS + 1, ORDERS + 2)]
+
+
+def test_a_profile_takes_more_tasks_for_more_cells(spark, inputs, many_tasks, monkeypatch):
+    monkeypatch.setattr(profiling, "CELLS_PER_PARTITION", 2000)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    with stages_run(spark) as stages:
+        profile = profile_source_columns(spark, inputs.folder)
+        names = values(profile.where("column_name = 'carrier_name'"), "distinct_values")
+    assert names == [(ORDERS + 1,)]
+    assert min(stage.numTasks() for stage in stages if stage.shuffleReadRecords() > ORDERS) > 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
