@@ -116,7 +116,7 @@ class LiveKpis(StreamJob):
             "clean_products": source.products,
             "clean_suppliers": source.suppliers.select("supplier_id"),
             "clean_incidents": source.incidents.select("order_id"),
-            OrderBook.LOADED: source.order_versions,
+            OrderBook.LOADED: source.sifted_order_versions(),
         }
         written = self.store.write_all(self.arranged(tables))
         stored = self.store.read_all(written)

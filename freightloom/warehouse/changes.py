@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from freightloom.functions.columns import named
 from freightloom.operators.dedup import keep_first
 from freightloom.operators.frames import combine_tables
+from freightloom.operators.joins import fits_broadcast
+from freightloom.operators.sieve import Sieve
 from freightloom.sources.layout import around_keys, clustered
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.warehouse.cleaning import read_dates
@@ -100,6 +102,8 @@ class OrderBook(ChangeLog):
             if of is None:
                 return self.store[name]
             near = around_keys(self.store[name], of, self.key)
+            if not fits_broadcast(of):
+                near, _ = Sieve.of_keys(of, [self.key]).split(near)
             return near.join(of.select(self.key), self.key, "left_semi")
 
         if self.applied not in self.store:

@@ -201,3 +201,12 @@ def test_a_profile_takes_more_tasks_for_more_cells(spark, inputs, many_tasks, mo
     assert names == [(ORDERS + 1,)]
     assert min(stage.numTasks() for stage in stages if stage.shuffleReadRecords() > ORDERS) > 20
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_the_versions_of_some_orders_are_found_without_shuffling_all(spark, inputs, store):
+    store.stored(OrderBook.LOADED, store["clean_orders"].drop(MONTH))
+    with stages_run(spark) as stages:
+        wanted = inputs["raw_orders"].where("load_seq % 30 = 0")
+        found = OrderBook(store).versions(of=wanted).collect()
+    assert times_shuffled(stages) < 0.5
+    assert sorted(row.load_seq for row in found) == list(range(30, ORDERS + 1, 30))
