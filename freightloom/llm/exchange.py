@@ -82,6 +82,11 @@ def shards_for(spark: SparkSession, n_bytes: float) -> int:
     return max(partitions, math.ceil(n_bytes / SHARD_BYTES))
 
 
+def shards_in_passes(spark: SparkSession, n_bytes: float, passes: int) -> int:
+    """``shards_for``, rounded up so that each of the passes takes an equal number."""
+    return passes * math.ceil(shards_for(spark, n_bytes) / passes)
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The size of all the rows' ``text``, with one byte for the end of each."""
     return rows.selectExpr("sum(zeroifnull(octet_length(text)) + 1L)").first()[0] or 0

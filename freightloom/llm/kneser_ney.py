@@ -10,21 +10,25 @@ they free in a history h, whose share of the history's count is γ(h):
     p(w | b)   = (N(· b w) - D) / N(· b ·) + γ(b) · p(w)
     p(w)       = (N(· w) - D) / N(· ·) + γ() / (V + 1)  for V known words and one unknown
 
-All of that grows with the trusted text, and stays in the sharded table ``entries/``.
+All of that grows with the trusted text, and stays in the sharded table ``entries/``. A bounded
+table of ``common/`` words is broadcast as well. It makes most n-grams shorter to store and to
+shuffle, and changes no probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import GOLDEN, mix, run_starts
-from freightloom.llm.exchange import Layout, Records, select, shards_for, text_bytes
+from freightloom.llm.exchange import Layout, Records, select, shards_in_passes, text_bytes
 from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles, settle
 from freightloom.llm.words import WHITE_SPACE, Words, folding
 from freightloom.sources.scratch import work_folder
@@ -34,12 +38,20 @@ START, END, UNKNOWN, FACTOR, BACKOFF, BIGRAM = _RESERVED = range(6)
 GROUP_BYTES = 1 << 21
 # A low guess of a word's size with its space, from which the shards are sized.
 WORD_BYTES = 5
+# Trigrams take several times their text, so each scan counts only one of so many shares of them.
+COUNTING_PASSES = 3
+# The number of places for common words: a power of two that fits ``_PLACE_BITS``.
+COMMON_PLACES = 1 << 19
+_PLACE_BITS = 20
+_SIGN = np.iinfo(np.int64).min
 # The discounts of counts 0, 1, 2 and more, for text too scarce to estimate them from.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _FOLDING = folding(WHITE_SPACE, lower_case=False)
 
 _COUNTS = Layout(earlier="<i8", previous="<i8", predicted="<i8", count="<i8")
 _ENTRIES = "key long, earlier long, value float"
+_FIGURES = ("unigram", "backoff", "followed")
+_COMMON = ", ".join(["word long", *(f"{name} float" for name in _FIGURES)])
 # Discounts are estimated from how many n-grams have each of these counts.
 _LOW_COUNTS = {"once": 1, "twice": 2, "thrice": 3, "four_times": 4}
 _PAIRS = ", ".join(f"{name} long" for name in ("previous", "predicted", "count", *_LOW_COUNTS))
@@ -50,7 +62,46 @@ def pair_key(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mix(first.view(np.uint64) + GOLDEN).view(np.int64) + second
 
 
-_OPENING = pair_key(np.array([START], np.int64), START).item()
+# The code of the pair START START.
+_OPENING = 1 << _PLACE_BITS
+
+
+class CommonWords:
+    """The likeliest word of each of ``COMMON_PLACES`` hash classes, with p(w), γ(w) and N(· w ·).
+
+    A common word's code is its place, and that of a pair of them is made of both places. All other
+    words and pairs keep their hash as their code, with the sign bit set.
+    """
+
+    def __init__(self, table: pa.Table):
+        words = table["word"].to_numpy()
+        places = words % COMMON_PLACES
+        self.words = np.zeros(COMMON_PLACES, np.int64)
+        self.words[places] = words
+        figures = np.ones((3, COMMON_PLACES), np.float32)
+        figures[:, places] = [table[name].to_numpy() for name in _FIGURES]
+        self.unigram, self.backoff, self.followed = figures
+
+    @classmethod
+    def broadcast(cls, spark: SparkSession, folder: str) -> Broadcast:
+        table = spark.read.schema(_COMMON).parquet(f"{folder}/common").toArrow()
+        return spark.sparkContext.broadcast(cls(table))
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        places = words & (len(self.words) - 1)
+        return np.where(self.words[places] == words, places, words | _SIGN)
+
+    def pair_codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        one, other = self.codes(first), self.codes(second)
+        # The low bits choose the shard, so they depend on both words.
+        joined = (one + 1) << _PLACE_BITS | (one ^ other)
+        return np.where((one | other) >= 0, joined, pair_key(first, second) | _SIGN)
+
+    @staticmethod
+    def places(pair_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the first and of the second words of common pairs."""
+        first = (pair_codes >> _PLACE_BITS) - 1
+        return first, first ^ (pair_codes & ((1 << _PLACE_BITS) - 1))
 
 
 def trigrams(texts: list[bytes]) -> tuple[Records, np.ndarray]:
@@ -80,7 +131,7 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 class TrigramModel:
     """A model in a folder. ``unseen`` is p(w) of an unknown word, or ``None`` if none is known.
 
-    ``entries`` has these values, by the ``key`` of a word or a pair and by ``earlier``:
+    ``entries`` has these values, by ``key``, a word's hash or a pair's code, and by ``earlier``:
 
         w     FACTOR    p(w)
         w     BACKOFF   γ(w)
@@ -89,14 +140,20 @@ class TrigramModel:
         b w   BACKOFF   γ(b w) over the usual one, where they differ
         b w   a         boost(a b w)
 
-    Usually all of a history's trigrams were seen once, and its γ is just their discount.
+    Usually all of a history's trigrams were seen once, and its γ is just their discount. A pair of
+    ``common`` words has no BIGRAM or FACTOR, which follow from the number of its trigrams. The
+    discounts for that are entries of UNKNOWN, with minus the count as ``earlier``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         rows = sorted(self.entries().where(F.col("key").isin(START, _OPENING, UNKNOWN)).collect())
-        self.unseen = next((row.value for row in rows if row.key == UNKNOWN), None)
+        constants = {(row.key, row.earlier): row.value for row in rows}
+        self.unseen = constants.get((UNKNOWN, FACTOR))
+        self.usual_backoff = constants.get((_OPENING, FACTOR))
+        self.pair_discounts = np.array([constants.get((UNKNOWN, -n), 0.0) for n in range(4)])
+        self.common = CommonWords.broadcast(spark, folder) if rows else None
         self.opening_backoff = math.prod(row.value for row in rows if row.key != UNKNOWN)
 
     def entries(self) -> DataFrame:
@@ -110,15 +167,17 @@ class TrigramModel:
         group of texts, and a shard holds each of its pairs' distinct neighbours once.
         """
         spark = trusted.sparkSession
-        shards = shards_for(spark, text_bytes(trusted) / WORD_BYTES * _COUNTS.record_bytes)
+        n_bytes = text_bytes(trusted) / WORD_BYTES * _COUNTS.record_bytes
+        shards = shards_in_passes(spark, n_bytes, COUNTING_PASSES)
 
-        def store(entries: DataFrame, mode: str) -> None:
+        def store(rows: DataFrame, mode: str, name: str = "entries") -> None:
             with releasing_shuffles(spark):
-                entries.write.parquet(f"{folder}/entries", mode, compression="zstd")
+                rows.write.parquet(f"{folder}/{name}", mode, compression="zstd")
 
         with work_folder(spark) as work:
             suffixes = _count(trusted, shards, "previous", "predicted")
-            pairs = settle(suffixes.applyInArrow(_pairs, _PAIRS), work)
+            shares = [settle(share.applyInArrow(_pairs, _PAIRS), work) for share in suffixes]
+            pairs = reduce(DataFrame.union, shares)
             n_pairs, *tallies = pairs.agg(
                 F.count_if(F.col("predicted") != END), *_tallies(), *map(F.sum, _LOW_COUNTS)
             ).first()
@@ -126,26 +185,34 @@ class TrigramModel:
                 store(spark.createDataFrame([], _ENTRIES), "error")
                 return cls(spark, folder)
             of_pairs, of_trigrams = (discounts(np.append(0, n)) for n in (tallies[:4], tallies[4:]))
-            store(_lower_orders(pairs, of_pairs, float(of_trigrams[1]), work), "error")
+            words, unseen = _words(pairs, of_pairs, work)
+            store(_commonest(words), "error", "common")
+            common = CommonWords.broadcast(spark, folder)
+            rare = _rare_pairs(pairs, common)
+            store(_lower_orders(rare, words, unseen, of_pairs, float(of_trigrams[1])), "error")
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _entries(_totals(batches), of_trigrams)
+            yield _entries(_totals(batches), of_trigrams, common.value)
 
-        histories = _count(trusted, shards, "earlier", "previous")
-        store(histories.applyInArrow(estimate, _ENTRIES), "append")
+        for histories in _count(trusted, shards, "earlier", "previous"):
+            store(histories.applyInArrow(estimate, _ENTRIES), "append")
         return cls(spark, folder)
 
 
-def _count(trusted: DataFrame, shards: int, first: str, second: str):
-    """Partial trigram counts, grouped into shards by two of their words."""
+def _count(trusted: DataFrame, shards: int, first: str, second: str) -> Iterator[GroupedData]:
+    """For each pass, partial counts of its trigrams, grouped into shards by two of their words."""
+    passes = COUNTING_PASSES
 
-    def count(groups: TextGroups) -> Iterator[pa.RecordBatch]:
+    def count(turn: int, groups: TextGroups) -> Iterator[pa.RecordBatch]:
         for _, texts in groups:
-            grams, sizes = trigrams(texts)
-            grams = _distinct(grams | {"count": np.ones(sizes.sum(), np.int64)})
+            grams, _ = trigrams(texts)
+            own = np.flatnonzero(pair_key(grams[first], grams[second]) % passes == turn)
+            grams = _distinct(select(grams, own) | {"count": np.ones(len(own), np.int64)})
             yield _COUNTS.pack(pair_key(grams[first], grams[second]) % shards, **grams)
 
-    return map_texts(trusted.select("text"), count, _COUNTS.schema, GROUP_BYTES).groupBy("shard")
+    texts = trusted.select("text")
+    for turn in range(passes):
+        yield map_texts(texts, partial(count, turn), _COUNTS.schema, GROUP_BYTES).groupBy("shard")
 
 
 def _distinct(grams: Records) -> Records:
@@ -189,21 +256,48 @@ def _freed(discount: np.ndarray, size: Column | int, once: Column | int, twice:
     return once * first + twice * second + (size - once - twice) * more
 
 
-def _lower_orders(
-    pairs: DataFrame, discount: np.ndarray, usual_backoff: float, work: str
-) -> DataFrame:
-    """The model's entries that follow from the ``count`` N(· b w) of all pairs."""
+def _words(pairs: DataFrame, discount: np.ndarray, work: str) -> tuple[DataFrame, float]:
+    """Each word's figures, from the ``count`` N(· b w) of all pairs, and p(w) of an unknown one."""
     preceded = settle(pairs.groupBy("predicted").count(), work)
     size, total, *tallies = preceded.agg(F.count("*"), F.sum("count"), *_tallies()).first()
     of_words = discounts(np.append(0, tallies))
     unseen = _freed(of_words, size, *tallies[:2]) / total / (size + 1)
     unigram = _discounted(of_words) / total + unseen
-    unigrams = preceded.select("predicted", unigram.alias("unigram"))
+    unigrams = preceded.select(F.col("predicted").alias("word"), unigram.alias("unigram"))
 
     backoff = _freed(discount, F.count("*"), *_tallies()[:2]) / F.sum("count")
     sums = F.sum("count").alias("followed"), backoff.alias("backoff")
-    histories = settle(pairs.groupBy("previous").agg(*sums), work)
+    histories = pairs.groupBy(F.col("previous").alias("word")).agg(*sums)
+    return settle(unigrams.join(histories, "word", "full"), work), unseen
+
+
+def _commonest(words: DataFrame) -> DataFrame:
+    """The rows of ``CommonWords``. No word takes the place of a reserved number."""
+    place = f"word & {COMMON_PLACES - 1}"
+    rivals = words.where(f"({place}) >= {len(_RESERVED)} OR word IN ({START}, {END})")
+    figures = (f"float(coalesce({name}, 1)) AS {name}" for name in _FIGURES)
+    best = F.expr(f"max(struct({', '.join(figures)}, word)) AS best")
+    return rivals.groupBy(F.expr(place)).agg(best).select("best.*")
+
+
+def _rare_pairs(pairs: DataFrame, common: Broadcast) -> DataFrame:
+    """The pairs with a word that is not a common one."""
 
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = (batch[name].to_numpy() for name in ("previous", "predicted"))
+            yield batch.filter(common.value.pair_codes(*words) < 0)
+
+    counted = pairs.select("previous", "predicted", "count")
+    return counted.mapInArrow(keep, counted.schema)
+
+
+def _lower_orders(
+    pairs: DataFrame, words: DataFrame, unseen: float, discount: np.ndarray, usual_backoff: float
+) -> DataFrame:
+    """The model's constants, and its entries for all words and for these pairs."""
+    unigrams = words.selectExpr("word AS predicted", "unigram").dropna()
+    histories = words.selectExpr("word AS previous", "followed", "backoff").dropna()
     lower = F.col("backoff") * F.col("unigram")
     bigram = _discounted(discount) / F.col("followed") + lower
     factor = bigram / lower * F.when(F.col("predicted") == END, 1).otherwise(usual_backoff)
@@ -214,12 +308,14 @@ def _lower_orders(
         return rows.select(key, F.lit(mark), value.cast("float"))
 
     one_row = pairs.sparkSession.range(1, numPartitions=1)
+    of_counts = one_row.select(F.posexplode(F.lit(discount.tolist()))).where("pos > 0")
     return (
         bigrams.mapInArrow(_pair_entries, _ENTRIES)
         .union(entry(unigrams, "predicted", FACTOR, F.col("unigram")))
         .union(entry(histories, "previous", BACKOFF, F.col("backoff")))
         .union(entry(one_row, F.lit(UNKNOWN), FACTOR, F.lit(unseen)))
         .union(entry(one_row, F.lit(_OPENING), FACTOR, F.lit(usual_backoff)))
+        .union(of_counts.selectExpr(str(UNKNOWN), "-pos", "float(col)"))
     )
 
 
@@ -227,22 +323,26 @@ def _pair_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         previous, predicted, *values = (column.to_numpy() for column in batch.columns)
         marks = np.tile([BIGRAM, FACTOR], len(batch))
-        yield _batch(pair_key(previous, predicted).repeat(2), marks, np.ravel(values, "F"))
+        codes = pair_key(previous, predicted) | _SIGN
+        yield _batch(codes.repeat(2), marks, np.ravel(values, "F"))
 
 
-def _entries(grams: Records, discount: np.ndarray) -> pa.RecordBatch:
+def _entries(grams: Records, discount: np.ndarray, common: CommonWords) -> pa.RecordBatch:
     """The model's entries for a shard of distinct trigrams that has all of their histories."""
-    keys, owners = np.unique(pair_key(grams["earlier"], grams["previous"]), return_inverse=True)
+    histories = common.pair_codes(grams["earlier"], grams["previous"])
+    keys, owners = np.unique(histories, return_inverse=True)
     counts = grams["count"]
     taken = discount.take(counts, mode="clip")
     freed, totals = np.bincount(owners, taken), np.bincount(owners, counts)
     repeated = totals > np.bincount(owners)
     return _batch(
-        np.append(pair_key(grams["previous"], grams["predicted"]), keys[repeated]),
-        np.append(grams["earlier"], np.full(repeated.sum(), BACKOFF)),
+        np.append(common.pair_codes(grams["previous"], grams["predicted"]), keys[repeated]),
+        np.append(common.codes(grams["earlier"]), np.full(repeated.sum(), BACKOFF)),
         np.append((counts - taken) / freed[owners], (freed / totals)[repeated] / discount[1]),
     )
 
 
 def _batch(keys: np.ndarray, earlier: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys, "earlier": earlier, "value": values.astype(np.float32)})
+    """Entries in the order of their keys, in which they compress best."""
+    entries = {"key": keys, "earlier": earlier, "value": values.astype(np.float32)}
+    return pa.record_batch(select(entries, np.argsort(keys)))

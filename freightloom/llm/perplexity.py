@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from freightloom.functions.columns import named
 from freightloom.llm import kneser_ney
 from freightloom.llm.arrays import sum_by_key, unroll
-from freightloom.llm.exchange import LOAD_SAMPLE, Layout, Records, select, shards_for, text_bytes
+from freightloom.llm.exchange import (
+    LOAD_SAMPLE,
+    Layout,
+    Records,
+    select,
+    shards_in_passes,
+    text_bytes,
+)
 from freightloom.llm.kneser_ney import BACKOFF, BIGRAM, END, FACTOR, TrigramModel, pair_key
 from freightloom.llm.runtime import TextGroups, map_texts, settle
 from freightloom.operators.joins import Spread, lookup
@@ -43,11 +50,11 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of its words and end.
 
-    Every word of every text is joined to its shard of the model, and every trigram to the shard
-    that has its last two words. That is several times the text, so it is done in ``passes`` scans,
-    each for a share of the shards; the result is the same. Each row is scored by its text alone.
-    One without words, null included, has a null perplexity, and so have all rows under a model
-    that learned nothing.
+    Every trigram of every text is joined to the shard of the model that has its last two words.
+    Unless both of those are common words, the last one is joined to its own shard as well.
+    That is several times the text, so it is done in ``passes`` scans, each for a share of the
+    shards; the result is the same. Each row is scored by its text alone. One without words, null
+    included, has a null perplexity, and so have all rows under a model that learned nothing.
     """
     spark = docs.sparkSession
     rows = docs.selectExpr("doc_id", "lang", "text", "xxhash64(coalesce(text, '')) AS text_key")
@@ -101,26 +108,25 @@ class _ShardedJoin:
     def __init__(self, rows: DataFrame, model: TrigramModel, passes: int):
         self.texts = rows.selectExpr("text_key", "xxhash64(doc_id) AS salt", "text")
         self.entries = model.entries()
-        self.unseen, self.opening_backoff = model.unseen, model.opening_backoff
+        self.terms = _Terms(model)
         self.passes = passes
         requests = 2 * text_bytes(rows) / kneser_ney.WORD_BYTES
         n_bytes = requests * _REQUESTS.record_bytes + self.entries.count() * _ENTRIES.record_bytes
-        self.shards = passes * shards_for(model.spark, n_bytes / passes)
+        self.shards = shards_in_passes(model.spark, n_bytes, passes)
         self.parts = np.ones(self.shards, np.int32)
         sampled = self._requests(self.texts.sample(LOAD_SAMPLE, seed=0), turn=0, passes=1)
         self.parts = _REQUESTS.overloads(sampled, self.shards)
 
     def losses(self, turn: int) -> DataFrame:
         """Each text's ``loss`` and number of ``tokens`` in the shards of one pass."""
-        unseen, opening_backoff = self.unseen, self.opening_backoff
+        terms = self.terms
         text_shards = math.ceil(self.shards / self.passes / _SHARDS_PER_SUM)
 
         def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
             keys, earlier, text_keys = _REQUESTS.unpack(requests).values()
-            logs = _log_probabilities(keys, earlier, _ENTRIES.unpack(entries), unseen)
-            logs[keys == END] += math.log(opening_backoff)
+            logs = terms.log_probabilities(keys, earlier, _ENTRIES.unpack(entries))
             losses = np.rint(logs * -_NAT).astype(np.int64)
-            text_keys, losses, tokens = sum_by_key(text_keys, losses, earlier == END)
+            text_keys, losses, tokens = sum_by_key(text_keys, losses, earlier != END)
             sums = {"text_key": text_keys, "loss": losses, "tokens": tokens}
             return pa.table(_LOSSES.pack(text_keys % text_shards, **sums))
 
@@ -135,18 +141,20 @@ class _ShardedJoin:
         )
 
     def _requests(self, texts: DataFrame, turn: int, passes: int) -> DataFrame:
-        parts = self.parts
+        parts, broadcast = self.parts, self.terms.common
 
         def ask(groups: TextGroups) -> Iterator[pa.RecordBatch]:
+            common = broadcast.value
             for rows, some in groups:
                 grams, sizes = kneser_ney.trigrams(some)
                 words = grams["predicted"]
-                keys = np.append(pair_key(grams["previous"], words), words)
-                own = np.flatnonzero(keys % passes == turn)
-                is_word, places = np.divmod(own, len(words))
+                pairs = common.pair_codes(grams["previous"], words)
+                own, rare = np.flatnonzero(pairs % passes == turn), np.flatnonzero(pairs < 0)
+                single = rare[words[rare] % passes == turn]
+                keys = np.append(pairs[own], words[single])
                 # No trigram begins with END, so that marks the request for a single word.
-                earlier = np.where(is_word, END, grams["earlier"][places])
-                keys, owners = keys[own], np.repeat(np.arange(len(some)), sizes)[places]
+                earlier = np.append(common.codes(grams["earlier"][own]), np.full(len(single), END))
+                owners = np.repeat(np.arange(len(some)), sizes)[np.append(own, single)]
                 shards = keys % len(parts)
                 shards += len(parts) * (rows["salt"].to_numpy()[owners] % parts[shards])
                 text_keys = rows["text_key"].to_numpy()[owners]
@@ -169,27 +177,53 @@ class _ShardedJoin:
         return self.entries.where(own).mapInArrow(deal, _ENTRIES.schema)
 
 
-def _log_probabilities(
-    keys: np.ndarray, earlier: np.ndarray, entries: Records, unseen: float
-) -> np.ndarray:
-    """Each word's or trigram's term in the log probability of a text, from one shard's entries.
-
-    The factors γ(a b) and γ(b) lie in other shards. They are charged to the word before instead,
-    which is *b* and whose own pair is *a b*. That leaves the sum over the text as it is.
-    """
-    known = pair_key(entries["key"], entries["earlier"])
-    order = np.argsort(known)
-    known = np.append(known[order], np.iinfo(np.int64).max)
-    values = np.append(entries["value"][order].astype(float), 1)
-
-    def look_up(sought: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-        places = np.searchsorted(known, sought)
-        return np.where(known[places] == sought, values[places], otherwise)
-
-    wanted, owners = np.unique(pair_key(keys, earlier), return_inverse=True)
-    examples = np.empty(len(wanted), np.intp)
-    examples[owners] = np.arange(len(keys))
-    keys, is_word = keys[examples], earlier[examples] == END
-    factors = look_up(pair_key(keys, FACTOR), np.where(is_word, unseen, 1))
-    boosts = look_up(wanted, 0) / look_up(pair_key(keys, BIGRAM), 1)
-    return np.log(factors * (1 + boosts) * look_up(pair_key(keys, BACKOFF), 1))[owners]
+class _Terms:
+    """What a task needs of a model, beside one shard's entries, to answer that shard's requests."""
+
+    def __init__(self, model: TrigramModel):
+        self.common, self.unseen, self.discounts = model.common, model.unseen, model.pair_discounts
+        self.usual_backoff, self.opening_backoff = model.usual_backoff, model.opening_backoff
+
+    def log_probabilities(
+        self, keys: np.ndarray, earlier: np.ndarray, entries: Records
+    ) -> np.ndarray:
+        """Each word's or trigram's term in the log probability of a text.
+
+        The factors γ(a b) and γ(b) lie in other shards. They are charged to the word before
+        instead, which is *b* and whose own pair is *a b*. That leaves the text's sum as it is.
+        """
+        known = pair_key(entries["key"], entries["earlier"])
+        order = np.argsort(known)
+        known = np.append(known[order], np.iinfo(np.int64).max)
+        values = np.append(entries["value"][order].astype(float), 1)
+
+        def look_up(sought: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+            places = np.searchsorted(known, sought)
+            return np.where(known[places] == sought, values[places], otherwise)
+
+        wanted, owners = np.unique(pair_key(keys, earlier), return_inverse=True)
+        examples = np.empty(len(wanted), np.intp)
+        examples[owners] = np.arange(len(keys))
+        keys, is_word = keys[examples], earlier[examples] == END
+        factors = look_up(pair_key(keys, FACTOR), np.where(is_word, self.unseen, 1))
+        factors[keys == END] *= self.opening_backoff
+        bigrams = look_up(pair_key(keys, BIGRAM), 1)
+        is_common = ~is_word & (keys >= 0)
+        factors[is_common], bigrams[is_common] = self._of_common_pairs(keys[is_common], entries)
+        boosts = look_up(wanted, 0) / bigrams
+        return np.log(factors * (1 + boosts) * look_up(pair_key(keys, BACKOFF), 1))[owners]
+
+    def _of_common_pairs(self, keys: np.ndarray, entries: Records) -> tuple[np.ndarray, np.ndarray]:
+        """The FACTOR of each pair times its second word's own term, and its BIGRAM."""
+        common = self.common.value
+        endings = np.sort(entries["key"][entries["earlier"] != BACKOFF])
+        pairs, owners = np.unique(keys, return_inverse=True)
+        counts = np.searchsorted(endings, pairs, "right") - np.searchsorted(endings, pairs)
+        first, second = common.places(pairs)
+        unigrams, is_last = common.unigram[second].astype(float), second == END
+        lower = common.backoff[first] * unigrams
+        kept = counts - self.discounts.take(counts, mode="clip")
+        bigrams = kept / common.followed[first] + lower
+        backoffs = common.backoff[second] * np.where(counts > 0, self.usual_backoff, 1)
+        factors = bigrams / lower * unigrams * np.where(is_last, self.opening_backoff, backoffs)
+        return factors[owners], bigrams[owners]

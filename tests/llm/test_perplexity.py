@@ -120,3 +120,19 @@ def test_held_out_junk_is_more_surprising_than_good_text(spark, medium_dir, tmp_
     held_out = scored.join(labels.where("doc_id % 3 = 0 OR quality = 0"), "doc_id").toPandas()
     junk, good = (held_out.perplexity[held_out.quality == mark].to_numpy() for mark in (0, 1))
     assert (junk[:, None] > good).mean() >= 0.8
+
+
+def test_pairs_of_common_words_take_no_entries_of_their_own(model):
+    pairs = {gram[1:] for text in TRUSTED for gram in trigrams_of(text)}
+    assert model.entries().where(f"earlier = {kneser_ney.BIGRAM}").count() < len(pairs) / 10
+
+
+def test_words_without_a_common_place_get_the_same_scores(spark, model, monkeypatch, tmp_path):
+    rows = [(seed, prose(seed, 150), "en") for seed in range(290, 310)]
+    docs = documents(spark, rows, "doc_id text lang")
+    expected = values(perplexity.score(docs, model, passes=1), "doc_id", "perplexity")
+    monkeypatch.setattr(kneser_ney, "COMMON_PLACES", 64)
+    narrow = TrigramModel.train(documents(spark, list(enumerate(TRUSTED))), str(tmp_path))
+    assert narrow.entries().count() > model.entries().count()
+    found = values(perplexity.score(docs, narrow, passes=2), "doc_id", "perplexity")
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
