@@ -42,3 +42,10 @@ def surrogate_key(business_id: str) -> str:
     for hyphen_position in (9, 14, 19, 24):
         key = f"overlay({key} PLACING binary('-') FROM {hyphen_position} FOR 0)"
     return f"string({key})"
+
+
+def packed_key(key: str) -> str:
+    """A surrogate key as its 16 bytes, for shuffles. Other text stays distinct by being longer."""
+    shape = "-".join(f"[0-9a-f]{{{digits}}}" for digits in (8, 4, 4, 4, 12))
+    is_digest = f"octet_length({key}) = 36 AND {key} RLIKE '^{shape}'"
+    return f"if({is_digest}, unhex(replace({key}, '-')), binary(concat({key}, space(17))))"

@@ -6,10 +6,12 @@ from collections.abc import Callable, Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import calendar_attributes
-from freightloom.operators.joins import Spread, lookup
+from freightloom.functions.text import packed_key
+from freightloom.operators.joins import Spread, fits_broadcast, lookup
 from freightloom.operators.orphans import drop_orphans, drop_orphans_by_keys
 from freightloom.sources.layout import MONTH, by_month
 from freightloom.sources.store import Store
@@ -22,6 +24,10 @@ DIMENSIONS = ("dim_products", "dim_suppliers", "dim_date")
 STAR_TABLES = (*DIMENSIONS, FACT)
 # The note of a store whose star leaves out orders with a null product or supplier.
 STRICT = "strict"
+# Supplier attributes of up to this size are broadcast to a stored fact.
+MAX_BROADCAST_SUPPLIER_BYTES = 64 << 20
+# About what a value takes in a broadcast row beside its own bytes.
+_VALUE_BYTES = 16
 
 _ATTRIBUTES = {"product": dimensions.PRODUCT_ATTRIBUTES, "supplier": dimensions.SUPPLIER_ATTRIBUTES}
 _MADE_FROM_ORDERS = ("clean_orders", "dim_date", FACT)
@@ -293,16 +299,29 @@ class Warehouse:
 
     def _with_attributes(self, rows: DataFrame, attributes: Collection[str]) -> DataFrame:
         """Attach attributes to rows of the stored fact."""
-        spread = Spread(self.tables[FACT], "order_id", [("product_sk",), ("supplier_sk",)])
-        for member in _ATTRIBUTES:
-            wanted = self._wanted(member, f"{member}_sk", attributes)
-            if wanted is not None:
-                rows = lookup(rows, wanted, [f"{member}_sk"], spread=spread)
+        # Suppliers come first, so that their long key needn't travel in the join to the products.
+        suppliers = self._wanted("supplier", "supplier_sk", attributes)
+        if suppliers is not None and _is_brief(suppliers):
+            rows = lookup(rows, F.broadcast(suppliers), ["supplier_sk"])
+        elif suppliers is not None:
+            rows = self._with_dimension(rows, suppliers, "supplier_sk")
+        products = self._wanted("product", "product_sk", attributes)
+        if products is not None:
+            rows = self._with_dimension(rows, products, "product_sk")
         calendar = calendar_attributes("date_sk")
         if MONTH in rows.columns:
             calendar |= _MONTH_ATTRIBUTES
         return assign(rows, **{name: calendar[name] for name in attributes if name in calendar})
 
+    def _with_dimension(self, rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        """Join rows of the stored fact to a dimension. If they must move, their key is packed."""
+        packed = {"_packed": packed_key(key)}
+        spread = Spread(assign(self.tables[FACT], **packed), "order_id")
+        if not spread.needs_shuffle(dimension):
+            return lookup(rows, dimension, [key])
+        theirs = assign(dimension, **packed).drop(key)
+        return lookup(assign(rows, **packed), theirs, ["_packed"], spread=spread).drop("_packed")
+
     def _linked(self, orders: DataFrame, attributes: Collection[str]) -> DataFrame:
         """Attach attributes and drop any orphans, with at most one join per master."""
         for member in _ATTRIBUTES:
@@ -348,3 +367,12 @@ class Warehouse:
 
 def _spread_of(orders: DataFrame) -> Spread:
     return Spread(cleaning.read_dates(orders), "order_id", _ORDER_JOINS)
+
+
+def _is_brief(suppliers: DataFrame) -> bool:
+    """Whether these supplier columns may be broadcast, by their estimated or measured size."""
+    if fits_broadcast(suppliers):
+        return True
+    sizes = (f"zeroifnull(octet_length(string({c}))) + {_VALUE_BYTES}L" for c in suppliers.columns)
+    n_bytes = suppliers.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_SUPPLIER_BYTES

@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
+from freightloom.functions.text import packed_key
+from freightloom.kpis import measures
 from freightloom.operators import sieve
 from freightloom.operators.dedup import keep_first, keep_first_sifted
 from freightloom.plans import backfill, build, refresh, release
@@ -15,7 +17,7 @@ from freightloom.sources.layout import MONTH
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables
 from freightloom.streaming.arrivals import FactRows
-from freightloom.warehouse import star
+from freightloom.warehouse import star, tables
 from freightloom.warehouse.changes import OrderBook
 from freightloom.warehouse.fact import FACT
 from freightloom.warehouse.tables import Warehouse
@@ -210,3 +212,25 @@ def test_the_versions_of_some_orders_are_found_without_shuffling_all(spark, inpu
         found = OrderBook(store).versions(of=wanted).collect()
     assert times_shuffled(stages) < 0.5
     assert sorted(row.load_seq for row in found) == list(range(30, ORDERS + 1, 30))
+
+
+def test_a_reading_by_product_and_supplier_shuffles_the_fact_once(spark, built, monkeypatch):
+    def reading():
+        by = ["product_id", "supplier_id"]
+        return values(measures.evaluate(Warehouse(built), ["fact_rows"], by))
+
+    with stages_run(spark) as stages:
+        found = reading()
+    assert rows_shuffled(stages) < 1.5 * ORDERS
+    assert found[:2] == [("P0", "S", ORDERS // 2), ("P1", "S", ORDERS // 40 + 1)]
+    monkeypatch.setattr(tables, "MAX_BROADCAST_SUPPLIER_BYTES", 0)
+    assert reading() == found
+
+
+def test_packed_keys_are_short_for_digests_and_distinct_for_any_text(spark):
+    digest = "61616161-6161-6161-6161-61616161616a"
+    keys = [digest, digest.upper(), digest.replace("-", ""), f"{digest}\n", "a" * 15 + "j", "", " "]
+    rows = spark.createDataFrame([(key,) for key in (*keys, None)], "key string")
+    packed = dict(rows.selectExpr("key", f"hex({packed_key('key')})").collect())
+    assert (len(packed[digest]), packed[None]) == (32, None)
+    assert len(set(packed.values())) == len(keys) + 1
