@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,7 @@ from freightloom.warehouse.star import (
     AUDIT,
     PATCHES,
     arranged,
+    arranged_beside,
     has_star,
     next_patches,
     patched,
@@ -107,13 +109,13 @@ class WarehouseBuild:
         if stage == "backup":
             backup_tables(self.store, {table: self.raw[table] for table in RAW_TABLES})
             return []
-        return self.store.write_all(self.stage_tables(stage)).values()
+        with small_splits(self.store.spark) if stage == "clean" else nullcontext():
+            return self.store.write_all(self.stage_tables(stage)).values()
 
     def stage_tables(self, stage: str) -> dict[str, DataFrame]:
         if stage == "clean":
             raw = {table: self.raw[table].selectExpr(*SCHEMAS[table].names) for table in RAW_TABLES}
-            tables = arranged(Warehouse(raw).clean_tables())
-            return tables | {UNREADABLE_DATES: unreadable_dates(raw)}
+            return _missing_cleaned(Warehouse(raw)) | {UNREADABLE_DATES: unreadable_dates(raw)}
         cleaned = Warehouse({name: self.progress[name] for name in STAGES["clean"]})
         if stage == "dimensions":
             return cleaned.dimension_tables()
@@ -130,12 +132,44 @@ def write_missing_cleaned(store: Store, raw: Mapping[str, DataFrame]) -> dict[st
     """The store's five cleaned tables. Those it lacks are written, but not published."""
     cleaned = {name: store.tables[name] for name in STAGES["clean"] if name in store}
     if len(cleaned) < len(STAGES["clean"]):
-        tables = Warehouse(ChainMap(store, raw)).clean_tables()
-        missing = {name: rows for name, rows in tables.items() if name not in cleaned}
-        cleaned |= store.write_all(arranged(missing))
+        with small_splits(store.spark):
+            cleaned |= store.write_all(_missing_cleaned(Warehouse(ChainMap(store, raw))))
     return cleaned
 
 
+def _missing_cleaned(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The cleaned tables that a warehouse has to derive, to be written in ``small_splits``."""
+    missing = {name: table for table, name in CLEAN_NAMES.items() if not warehouse.holds(name)}
+    tables = {}
+    for name, table in missing.items():
+        if table in _STORED_BY_MONTH_OF:
+            tables[name] = _cleaned_by_month(warehouse, table)
+        else:
+            tables |= arranged({name: getattr(warehouse, name.removeprefix("clean_"))})
+    return tables
+
+
+def _cleaned_by_month(warehouse: Warehouse, table: str) -> DataFrame:
+    """Cleaned orders or snapshots. Those sent once, amid others of their month, aren't shuffled."""
+    name, rows = CLEAN_NAMES[table], read_dates(warehouse.tables[table])
+    in_run = layout.in_monthly_run(rows, _STORED_BY_MONTH_OF[table], "load_seq")
+    if in_run is None:
+        firsts = first_loaded(rows, table, sifted=True)
+        return arranged({name: warehouse.cleaned(firsts, table)})[name]
+    contested, single = Sieve.of_repeats(rows, BUSINESS_KEYS[table]).split(rows)
+    moved = single.where(~in_run).union(first_loaded(contested, table))
+    return arranged_beside(name, *_cleaned_parts(warehouse, table, single.where(in_run), moved))
+
+
+def _cleaned_parts(
+    warehouse: Warehouse, table: str, kept: DataFrame, moved: DataFrame
+) -> list[DataFrame]:
+    """Two parts of the first-loaded orders or snapshots, cleaned with one search for orphans."""
+    firsts = {"kept": layout.with_month(kept, _STORED_BY_MONTH_OF[table]), "moved": moved}
+    rows = warehouse.cleaned(combine_labelled(firsts, "_part"), table)
+    return [rows.where(f"_part = '{part}'").drop("_part") for part in firsts]
+
+
 def complete_warehouse(store: Store, raw: Mapping[str, DataFrame]) -> None:
     """Give a store the cleaned tables and the star, where it lacks them. Nothing is replaced."""
     tables = write_missing_cleaned(store, raw)
@@ -213,12 +247,10 @@ def append_and_rebuild(store: Store, arrivals: Mapping[str, DataFrame]) -> int:
             "clean_incidents": whole.incidents,
         }
     )
-    for table, day in _STORED_BY_MONTH_OF.items():
+    for table in _STORED_BY_MONTH_OF:
         sieve = Sieve.of_keys(read_dates(arrivals[table]), BUSINESS_KEYS[table])
         contested, kept = sieve.split(enlarged[table])
-        firsts = {"kept": layout.with_month(kept, day), "moved": first_loaded(contested, table)}
-        rows = whole.cleaned(combine_labelled(firsts, "_part"), table)
-        parts = (rows.where(f"_part = '{part}'").drop("_part") for part in firsts)
+        parts = _cleaned_parts(whole, table, kept, first_loaded(contested, table))
         cleaned[CLEAN_NAMES[table]] = patched(store, CLEAN_NAMES[table], *parts)
     with small_splits(store.spark):
         clean = store.write_all(cleaned)

@@ -5,9 +5,10 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightloom.functions.columns import assign, named
 from freightloom.functions.dates import date_literal, month_code
 from freightloom.operators.joins import fits_broadcast
 from freightloom.sources.store import BLOOM_FILTER, PARTITION_PREFIX
@@ -15,6 +16,9 @@ from freightloom.sources.store import BLOOM_FILTER, PARTITION_PREFIX
 MONTH = f"{PARTITION_PREFIX}month"
 # Up to so many keys are sought one by one; more are sought by their range.
 MAX_LISTED_KEYS = 64
+# A task's rows of one month deserve a file if they are so many, and such a share of the task's.
+MIN_RUN_ROWS = 20_000
+MIN_RUN_SHARE = 0.1
 
 
 def with_month(rows: DataFrame, date_column: str) -> DataFrame:
@@ -32,6 +36,33 @@ def by_month(rows: DataFrame, date_column: str, clustered_by: Sequence[str] = ()
     return monthly.hint("rebalance", MONTH)
 
 
+def in_monthly_run(rows: DataFrame, date_column: str, position: str) -> Column | None:
+    """A condition for the rows that a scan finds grouped by month already, if there are any.
+
+    It tests only the date and ``position``, a column that should follow the order of the files.
+    So it parts the rows the same way in every scan, and a poor ``position`` costs only small files.
+    """
+    if fits_broadcast(rows):
+        return None
+    month = month_code(date_column)
+    scanned = rows.select(position, *named(task="spark_partition_id()", month=month))
+    runs = scanned.groupBy("task", "month").agg(
+        *named(size="count(*)", low=f"min({position})", high=f"max({position})")
+    )
+    long_runs = assign(runs, share="size / sum(size) OVER (PARTITION BY task)").where(
+        f"month IS NOT NULL AND size >= {MIN_RUN_ROWS} AND share >= {MIN_RUN_SHARE}"
+    )
+    spans = long_runs.groupBy("month").agg(*named(low="min(low)", high="max(high)")).collect()
+    if not spans:
+        return None
+    low, high = (
+        F.create_map(*(F.lit(value) for span in spans for value in (span.month, span[end])))
+        for end in ("low", "high")
+    )
+    is_within = F.col(position).between(low[F.expr(month)], high[F.expr(month)])
+    return F.coalesce(is_within, F.lit(False))
+
+
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each file its own range of the columns, so that Parquet statistics skip the others.
 

@@ -49,6 +49,11 @@ def patched(store: Store, name: str, kept: DataFrame, moved: DataFrame) -> DataF
     """
     if next_patches(store, [name])[name] % PATCHES_PER_LAYOUT == 0:
         return _LAYOUTS[name](moved.drop(layout.MONTH).unionByName(kept.drop(layout.MONTH)))
+    return arranged_beside(name, kept, moved)
+
+
+def arranged_beside(name: str, kept: DataFrame, moved: DataFrame) -> DataFrame:
+    """The ``moved`` rows ``arranged``, beside ``kept`` ones that are sorted where they are."""
     both = _LAYOUTS[name](moved).unionByName(kept)
     return both.sortWithinPartitions(layout.MONTH, *_SORTED_BY[name])
 

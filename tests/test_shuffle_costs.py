@@ -13,6 +13,7 @@ from freightloom.operators.dedup import keep_first, keep_first_sifted
 from freightloom.plans import backfill, build, refresh, release
 from freightloom.quality import profiling
 from freightloom.quality.jobs import profile_source_columns
+from freightloom.sources import layout
 from freightloom.sources.layout import MONTH
 from freightloom.sources.store import Store
 from freightloom.sources.tables import InputTables
@@ -234,3 +235,23 @@ def test_packed_keys_are_short_for_digests_and_distinct_for_any_text(spark):
     packed = dict(rows.selectExpr("key", f"hex({packed_key('key')})").collect())
     assert (len(packed[digest]), packed[None]) == (32, None)
     assert len(set(packed.values())) == len(keys) + 1
+
+
+def test_orders_that_arrive_by_month_are_cleaned_unshuffled(spark, inputs, inputs_of, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_RUN_ROWS", 100, raising=False)
+    in_turn = [
+        order | {"order_date": f"2025-{n * 3 // ORDERS + 1:02d}-01"}
+        for n, order in enumerate(orders(range(ORDERS)))
+    ]
+    in_turn[7]["order_date"], in_turn[8]["product_id"] = None, "unknown"
+    late = orders([0, 1, 8, *range(ORDERS, ORDERS + 11)])
+    raw = {**inputs, "raw_orders": inputs_of(raw_orders=in_turn + late)["raw_orders"]}
+    job = build.WarehouseBuild(Store(spark), raw, "in turn")
+    with stages_run(spark) as stages:
+        written = {table.name: table for table in job.write_stage("clean")}
+    assert times_shuffled(stages) < 0.5
+    stored = job.store.read(written["clean_orders"])
+    assert values(stored) == values(layout.with_month(Warehouse(raw).orders, "order_date"))
+    for file in stored.inputFiles():
+        products = [row.product_id for row in spark.read.parquet(file).collect()]
+        assert products == sorted(products)
