@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from freightloom.sources import exports, layout
 from freightloom.sources.backups import backup_name, backup_tables
 from freightloom.sources.store import Store, WrittenTable
 from freightloom.sources.tables import InputTables
-from freightloom.warehouse import audit
+from freightloom.warehouse import audit, cleaning
 from freightloom.warehouse.changes import MERGED_ORDER_CHANGES, MISSED_CHANGES, ChangeLog
 from freightloom.warehouse.cleaning import LOAD_RUN, first_loaded, read_dates
 from freightloom.warehouse.fact import FACT
@@ -50,6 +51,11 @@ TABLE_KEYS = {
     FACT: ("order_id",),
 }
 _STORED_BY_MONTH_OF = {"raw_orders": "order_date", "raw_inventory": "snapshot_date"}
+_CLEANED_ALONE = {
+    "raw_products": partial(cleaning.clean_products, sifted=True),
+    "raw_suppliers": cleaning.clean_suppliers,
+    "raw_incidents": partial(cleaning.clean_incidents, sifted=True),
+}
 
 
 class RowsUnaccounted(RuntimeError):
@@ -145,7 +151,7 @@ def _missing_cleaned(warehouse: Warehouse) -> dict[str, DataFrame]:
         if table in _STORED_BY_MONTH_OF:
             tables[name] = _cleaned_by_month(warehouse, table)
         else:
-            tables |= arranged({name: getattr(warehouse, name.removeprefix("clean_"))})
+            tables |= arranged({name: _CLEANED_ALONE[table](warehouse.tables[table])})
     return tables
 
 

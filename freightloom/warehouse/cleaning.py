@@ -95,8 +95,8 @@ def repair_products(products: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    return repair_products(standardize_products(first_loaded(raw, "raw_products")))
+def clean_products(raw: DataFrame, *, sifted: bool = False) -> DataFrame:
+    return repair_products(standardize_products(first_loaded(raw, "raw_products", sifted=sifted)))
 
 
 def standardize_suppliers(suppliers: DataFrame) -> DataFrame:
@@ -196,5 +196,5 @@ def clean_inventory(raw: DataFrame, products: DataFrame) -> DataFrame:
     return drop_orphans(snapshots, products, "product_id")
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
-    return first_loaded(raw, "raw_incidents")
+def clean_incidents(raw: DataFrame, *, sifted: bool = False) -> DataFrame:
+    return first_loaded(raw, "raw_incidents", sifted=sifted)

@@ -255,3 +255,20 @@ def test_orders_that_arrive_by_month_are_cleaned_unshuffled(spark, inputs, input
     for file in stored.inputFiles():
         products = [row.product_id for row in spark.read.parquet(file).collect()]
         assert products == sorted(products)
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "column", "times"),
+    [("products", "product_id", "brand_name", 0), ("incidents", "incident_id", "impact_level", 1)],
+)
+def test_a_build_deduplicates_only_repeated_ids(spark, inputs_of, name, key, column, times):
+    records = [
+        {key: order["order_id"], column: order["carrier_name"]}
+        for order in orders([*range(ORDERS), 5])
+    ]
+    raw = inputs_of(**{f"raw_{name}": records})
+    job = build.WarehouseBuild(Store(spark), raw, name)
+    with stages_run(spark) as stages:
+        stored = job.store.stored(name, job.stage_tables("clean")[f"clean_{name}"])
+    assert times_shuffled(stages) < times + 0.5
+    assert values(stored) == values(getattr(Warehouse(raw), name))
