@@ -281,9 +281,8 @@ class Warehouse:
         is_hot = spread.is_hot(["product_id"], self.snapshots)
         is_hot = is_hot or spread.is_hot(["product_id"], self.dim_products)
         tasks = MonthlyTasks(self.order_versions if self._superseded else spread.like, is_hot)
-        # Orders that come straight from their deduplication are partitioned by id already.
-        sifted = self.holds("clean_orders") or bool(self._superseded)
-        orders = fact.join_incidents(self.dated_orders(), self.incidents, sifted=sifted)
+        dated = self._sifted_orders().where("order_date IS NOT NULL")
+        orders = fact.join_incidents(dated, self.incidents, sifted=True)
         prices = self._wanted("product", "product_id", PRICES)
         priced = tasks.join_products(tasks.orders(orders), prices)
         stocked = fact.join_inventory(priced, self.snapshots, tasks)

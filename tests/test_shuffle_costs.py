@@ -272,3 +272,10 @@ def test_a_build_deduplicates_only_repeated_ids(spark, inputs_of, name, key, col
         stored = job.store.stored(name, job.stage_tables("clean")[f"clean_{name}"])
     assert times_shuffled(stages) < times + 0.5
     assert values(stored) == values(getattr(Warehouse(raw), name))
+
+
+def test_a_star_from_raw_tables_shuffles_orders_once(spark, inputs, built):
+    with stages_run(spark) as stages:
+        stored = star.stored_star(Warehouse(inputs), Store(spark))
+    assert times_shuffled(stages) < 1.5
+    assert values(stored.tables[FACT]) == values(built[FACT])
