@@ -129,10 +129,7 @@ class Warehouse:
     @cached_property
     def snapshots(self) -> DataFrame:
         """``inventory`` for joins to orders or products, which spare it its own orphan check."""
-        if self.holds("clean_inventory"):
-            return self.inventory
-        firsts = cleaning.first_loaded(self.tables["raw_inventory"], "raw_inventory")
-        return cleaning.repair_inventory(firsts)
+        return self._snapshots(sifted=False)
 
     @cached_property
     def incidents(self) -> DataFrame:
@@ -270,6 +267,12 @@ class Warehouse:
     def _repaired_dated_orders(self) -> DataFrame:
         return self._repaired_orders.where("order_date IS NOT NULL")
 
+    def _snapshots(self, *, sifted: bool) -> DataFrame:
+        if self.holds("clean_inventory"):
+            return self.inventory
+        firsts = cleaning.first_loaded(self.tables["raw_inventory"], "raw_inventory", sifted=sifted)
+        return cleaning.repair_inventory(firsts)
+
     def _sifted_orders(self) -> DataFrame:
         if self.holds("clean_orders") or self._superseded:
             return self.orders
@@ -285,7 +288,7 @@ class Warehouse:
         orders = fact.join_incidents(dated, self.incidents, sifted=True)
         prices = self._wanted("product", "product_id", PRICES)
         priced = tasks.join_products(tasks.orders(orders), prices)
-        stocked = fact.join_inventory(priced, self.snapshots, tasks)
+        stocked = fact.join_inventory(priced, self._snapshots(sifted=True), tasks)
         return stocked.sortWithinPartitions(MONTH, "product_id", "order_date")
 
     def _joined_orders(self, with_incidents: Callable, columns: Collection[str]) -> DataFrame:

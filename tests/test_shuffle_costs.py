@@ -279,3 +279,25 @@ def test_a_star_from_raw_tables_shuffles_orders_once(spark, inputs, built):
         stored = star.stored_star(Warehouse(inputs), Store(spark))
     assert times_shuffled(stages) < 1.5
     assert values(stored.tables[FACT]) == values(built[FACT])
+
+
+def test_a_star_from_raw_tables_shuffles_snapshots_once(spark, inputs_of):
+    # The product ids are made up for the test: noise that outweighs all other columns.
+    noise = random.Random(0)
+    counts = "stock_on_hand stock_allocated stock_in_transit maximum_capacity_stock"
+    snapshots = [
+        (noise.randbytes(NAME_BYTES // 2).hex(), "2025-01-01", n, n, n, n) for n in range(ORDERS)
+    ]
+    product = snapshots[7][0]
+    raw = inputs_of(
+        raw_products=table("product_id", (product,)),
+        raw_suppliers=table("supplier_id", ("S",)),
+        raw_orders=orders([0], product),
+        raw_inventory=table(
+            f"product_id snapshot_date {counts}", *snapshots, (product, " 2025-01-01", 1, 1, 1, 1)
+        ),
+    )
+    with stages_run(spark) as stages:
+        stored = star.stored_star(Warehouse(raw), Store(spark))
+    assert times_shuffled(stages) < 1.5
+    assert values(stored.fact, "order_id", "snapshot_stock_on_hand") == [("O0", 7)]
