@@ -45,6 +45,42 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def scatter(keys: np.ndarray) -> np.ndarray:
+    """Map signed 64-bit keys one to one, so that their high bits depend on all the others."""
+    return (keys.view(np.uint64) * GOLDEN).view(np.int64)
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` of signed 64-bit values, several times faster if their high bits part them."""
+    low = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, in ``scatter`` order, and which of those each key is."""
+    order = hash_order(scatter(keys))
+    starts = run_starts(keys[order])
+    owners = np.empty(len(keys), np.intp)
+    owners[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return order[starts], owners
+
+
+def matches(sought: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the sought keys that are among the distinct known ones, and of those."""
+    if not len(known):
+        return np.zeros(0, np.intp), np.zeros(0, np.intp)
+    sought, known = scatter(sought), scatter(known)
+    ours, theirs = hash_order(sought), hash_order(known)
+    sought, known = sought[ours], known[theirs]
+    places = np.searchsorted(known[:-1], sought)
+    found = np.flatnonzero(known[places] == sought)
+    return ours[found], theirs[places[found]]
+
+
 def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, followed by each amount's sum for them."""
     order = np.argsort(keys)

@@ -4,20 +4,24 @@ A Spark row per word or byte window would spend more on row headers than on cont
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import as_binary, run_starts, sum_by_key
+from freightloom.llm.arrays import as_binary, bounds_of, run_starts, sum_by_key
 
 # A task holds the records of one shard in memory, and a few times as much while it sorts them.
 SHARD_BYTES = 32 << 20
 LOAD_SAMPLE = 0.02
 # A sampled shard must exceed its share by this many records before chance is ruled out.
 _SAMPLING_NOISE = 100
+# Shorter runs of records aren't worth a call to the compressor.
+_MIN_COMPRESSED_RUN = 200
 
 Records = dict[str, np.ndarray]
 
@@ -48,13 +52,6 @@ class Layout:
             for name, kind in self.fields.items()
         }
 
-    def sums(self, batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-        """The distinct values of the first field and the others' sums, added up as they arrive."""
-        totals = (np.zeros(0, np.int64),) * len(self.fields)
-        for batch in batches:
-            totals = sum_by_key(*map(np.append, totals, self.unpack(batch).values()))
-        return totals
-
     def overloads(self, sample: DataFrame, shards: int) -> np.ndarray:
         """Into how many parts to cut each shard, for none to hold over twice the mean.
 
@@ -67,6 +64,73 @@ class Layout:
         return (loads // (2 * loads.mean() + _SAMPLING_NOISE) + 1).astype(np.int32)
 
 
+class Compressed:
+    """A layout whose long runs are compressed, for records that would take too much disk.
+
+    The fields named as ``small`` mostly have few significant bytes, and so have the differences
+    of the ``ascending`` ones. Like bytes of those are put together. Any values survive that.
+    """
+
+    def __init__(self, layout: Layout, small: Collection[str], ascending: Collection[str] = ()):
+        self.layout = layout
+        self.ascending = ascending
+        self.transposed = {*small, *ascending}
+        self.schema = f"{layout.schema}, records int, compressed boolean"
+
+    def pack(self, shards: np.ndarray, level: int = 1, **records: np.ndarray) -> pa.RecordBatch:
+        rows, codec = self.layout.pack(shards, **records), pa.Codec("zstd", level)
+        is_worthwhile = len(shards) >= _MIN_COMPRESSED_RUN * len(rows)
+        columns = dict(zip(rows.schema.names, rows.columns))
+        for name, kind in self.layout.fields.items():
+            columns["records"] = pc.binary_length(rows[name]).to_numpy() // kind.itemsize
+            if is_worthwhile:
+                runs = (self._encoded(name, run.as_buffer()) for run in rows[name])
+                squeezed = [codec.compress(run, asbytes=True) for run in runs]
+                columns[name] = pa.array(squeezed, pa.binary())
+        return pa.record_batch({**columns, "compressed": np.full(len(rows), is_worthwhile)})
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> Records:
+        counts, flags = rows["records"].to_pylist(), rows["compressed"].to_pylist()
+        bounds, codec = bounds_of(counts).tolist(), pa.Codec("zstd")
+        records = {name: np.empty(bounds[-1], kind) for name, kind in self.layout.fields.items()}
+        for name, values in records.items():
+            for (start, end), run, flag in zip(pairwise(bounds), rows[name].to_pylist(), flags):
+                if flag:
+                    plain = codec.decompress(run, (end - start) * values.itemsize)
+                    values[start:end] = self._decoded(name, plain)
+                else:
+                    values[start:end] = np.frombuffer(run, values.dtype)
+        return records
+
+    def in_lots(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+        """The records of the batches, about ``SHARD_BYTES`` of them at a time at most."""
+        for batch in batches:
+            sizes = batch["records"].to_numpy().astype(np.int64) * self.layout.record_bytes
+            cuts = run_starts(np.cumsum(sizes) // SHARD_BYTES).tolist()
+            yield from (self.unpack(batch[a:b]) for a, b in pairwise([*cuts, len(batch)]))
+
+    def sums(self, batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+        """The distinct values of the first field and the others' sums, added up as they arrive."""
+        totals = (np.zeros(0, np.int64),) * len(self.layout.fields)
+        for records in self.in_lots(batches):
+            totals = sum_by_key(*map(np.append, totals, records.values()))
+        return totals
+
+    def _encoded(self, name: str, run: pa.Buffer) -> bytes:
+        values = np.frombuffer(run, self.layout.fields[name])
+        if name in self.ascending:
+            values = np.append(values[:1], np.diff(values))
+        if name in self.transposed:
+            values = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+        return values.tobytes()
+
+    def _decoded(self, name: str, run: pa.Buffer) -> np.ndarray:
+        kind, octets = self.layout.fields[name], np.frombuffer(run, np.uint8)
+        if name in self.transposed:
+            octets = np.stack(octets.reshape(kind.itemsize, -1), axis=1).ravel()
+        return np.cumsum(octets.view(kind)) if name in self.ascending else octets.view(kind)
+
+
 def select(records: Records, rows: np.ndarray) -> Records:
     """The records at some positions."""
     return {name: values.take(rows, axis=0) for name, values in records.items()}

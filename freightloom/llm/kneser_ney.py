@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import GOLDEN, mix, run_starts
-from freightloom.llm.exchange import Layout, Records, select, shards_in_passes, text_bytes
-from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles, settle
+from freightloom.llm.arrays import GOLDEN, bounds_of, distinct_keys, hash_order, mix, run_starts
+from freightloom.llm.exchange import (
+    Compressed,
+    Layout,
+    Records,
+    select,
+    shards_in_passes,
+    text_bytes,
+)
+from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles, settle, ship_package
 from freightloom.llm.words import WHITE_SPACE, Words, folding
 from freightloom.sources.scratch import work_folder
 
@@ -42,14 +50,22 @@ WORD_BYTES = 5
 COUNTING_PASSES = 3
 # The number of places for common words: a power of two that fits ``_PLACE_BITS``.
 COMMON_PLACES = 1 << 19
-_PLACE_BITS = 20
+_PLACE_BITS = 24
+# Words and pairs fall into sections by a few bits of their hashes. A pass takes a range of those.
+SECTIONS = 64
+# The words of so much text fit the processor's cache while they are hashed.
+_HASHED_BYTES = 1 << 18
+# So many batches of entries are stored together, for runs that are long enough to compress.
+_BATCHES_PER_LOT = 32
+_STORED_ZSTD_LEVEL = 6
 _SIGN = np.iinfo(np.int64).min
 # The discounts of counts 0, 1, 2 and more, for text too scarce to estimate them from.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _FOLDING = folding(WHITE_SPACE, lower_case=False)
 
 _COUNTS = Layout(earlier="<i8", previous="<i8", predicted="<i8", count="<i8")
-_ENTRIES = "key long, earlier long, value float"
+_ENTRY_COLUMNS = "key long, earlier long, value float"
+ENTRIES = Compressed(Layout(key="<i8", earlier="<i8", value="<f4"), ["earlier"], ["key"])
 _FIGURES = ("unigram", "backoff", "followed")
 _COMMON = ", ".join(["word long", *(f"{name} float" for name in _FIGURES)])
 # Discounts are estimated from how many n-grams have each of these counts.
@@ -69,17 +85,20 @@ _OPENING = 1 << _PLACE_BITS
 class CommonWords:
     """The likeliest word of each of ``COMMON_PLACES`` hash classes, with p(w), γ(w) and N(· w ·).
 
-    A common word's code is its place, and that of a pair of them is made of both places. All other
+    A common word's code is its rank, and that of a pair of them is made of both ranks. All other
     words and pairs keep their hash as their code, with the sign bit set.
     """
 
     def __init__(self, table: pa.Table):
+        table = table.sort_by([("unigram", "descending"), ("word", "ascending")])
         words = table["word"].to_numpy()
-        places = words % COMMON_PLACES
-        self.words = np.zeros(COMMON_PLACES, np.int64)
-        self.words[places] = words
+        is_word = ~np.isin(words, _RESERVED)
+        ranks = np.where(is_word, np.cumsum(is_word) + _RESERVED[-1], words)
+        # A place holds its word xor its rank, so only that word turns it into a small number.
+        self.masked = np.zeros(COMMON_PLACES, np.int64)
+        self.masked[words % COMMON_PLACES] = words ^ ranks
         figures = np.ones((3, COMMON_PLACES), np.float32)
-        figures[:, places] = [table[name].to_numpy() for name in _FIGURES]
+        figures[:, ranks] = [table[name].to_numpy() for name in _FIGURES]
         self.unigram, self.backoff, self.followed = figures
 
     @classmethod
@@ -88,33 +107,81 @@ class CommonWords:
         return spark.sparkContext.broadcast(cls(table))
 
     def codes(self, words: np.ndarray) -> np.ndarray:
-        places = words & (len(self.words) - 1)
-        return np.where(self.words[places] == words, places, words | _SIGN)
+        ranks = self.masked.take(words & (len(self.masked) - 1)) ^ words
+        return np.where(ranks.view(np.uint64) < len(self.masked), ranks, words | _SIGN)
 
     def pair_codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         one, other = self.codes(first), self.codes(second)
-        # The low bits choose the shard, so they depend on both words.
-        joined = (one + 1) << _PLACE_BITS | (one ^ other)
-        return np.where((one | other) >= 0, joined, pair_key(first, second) | _SIGN)
+        joined, rare = (one + 1) << _PLACE_BITS | other, np.flatnonzero((one | other) < 0)
+        joined[rare] = pair_key(first[rare], second[rare]) | _SIGN
+        return joined
 
     @staticmethod
-    def places(pair_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the first and of the second words of common pairs."""
-        first = (pair_codes >> _PLACE_BITS) - 1
-        return first, first ^ (pair_codes & ((1 << _PLACE_BITS) - 1))
+    def ranks(pair_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of the first and of the second words of common pairs."""
+        return (pair_codes >> _PLACE_BITS) - 1, pair_codes & ((1 << _PLACE_BITS) - 1)
 
 
-def trigrams(texts: list[bytes]) -> tuple[Records, np.ndarray]:
-    """Each word and each text's end with the two words before it, and how many each text has."""
-    words = Words(texts, _FOLDING)
-    hashes = np.maximum(words.hashes(), len(_RESERVED)).view(np.int64)
-    predicted = np.insert(hashes, words.bounds[1:], END)
-    firsts = words.bounds[:-1] + np.arange(len(texts))
-    previous = np.roll(predicted, 1)
-    previous[firsts] = START
-    earlier = np.roll(previous, 1)
-    earlier[firsts] = START
-    return {"earlier": earlier, "previous": previous, "predicted": predicted}, words.counts + 1
+def word_sections(words: np.ndarray) -> np.ndarray:
+    """Each word's section. That of START, END and UNKNOWN is 0."""
+    return words.astype(np.uint8) // (256 // SECTIONS)
+
+
+def pair_sections(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (3 * word_sections(first) + word_sections(second)) & (SECTIONS - 1)
+
+
+def sections_of_pass(turn: int, passes: int) -> range:
+    return range(SECTIONS * turn // passes, SECTIONS * (turn + 1) // passes)
+
+
+class Tokens:
+    """The hashes of the words of some texts, end to end, with END after each text.
+
+    A pass picks its positions by the hashes' lowest bytes, and builds only their trigrams.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        cuts = run_starts(bounds_of([len(text) for text in texts])[:-1] // _HASHED_BYTES).tolist()
+        hashes, sizes = [], []
+        for start, end in pairwise([*cuts, len(texts)]):
+            words = Words(texts[start:end], _FOLDING)
+            beyond_ranks = np.maximum(words.hashes(), 1 << _PLACE_BITS).view(np.int64)
+            hashes.append(np.insert(beyond_ranks, words.bounds[1:], END))
+            sizes.append(words.counts + 1)
+        self.words, self.bounds = np.concatenate(hashes), bounds_of(np.concatenate(sizes))
+        self._low_bytes = self.words.astype(np.uint8)
+        self._pair_sections = pair_sections(np.roll(self._low_bytes, 1), self._low_bytes)
+
+    def by_word(self, sections: range) -> np.ndarray:
+        """The positions of the words of these sections."""
+        return _within(word_sections(self._low_bytes), sections)
+
+    def by_suffix(self, sections: range) -> np.ndarray:
+        """The positions at which a pair of these sections ends."""
+        return _within(self._pair_sections, sections)
+
+    def by_history(self, sections: range) -> np.ndarray:
+        """The positions that follow a pair of these sections."""
+        before = np.roll(self._pair_sections, 1)
+        before[self.bounds[:-1]] = 0
+        return _within(before, sections)
+
+    def trigrams(self, positions: np.ndarray) -> Records:
+        """The words at some positions, each with the two before it."""
+        previous, earlier = (self.words.take(positions - n, mode="wrap") for n in (1, 2))
+        earlier[(previous == END) | (earlier == END)] = START
+        previous[previous == END] = START
+        return {"earlier": earlier, "previous": previous, "predicted": self.words[positions]}
+
+    def owners(self, positions: np.ndarray) -> np.ndarray:
+        """The text that each of some ascending positions lies in."""
+        sizes = np.diff(np.searchsorted(positions, self.bounds))
+        return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _within(sections: np.ndarray, wanted: range) -> np.ndarray:
+    return np.flatnonzero((sections >= wanted.start) & (sections < wanted.stop))
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -143,12 +210,16 @@ class TrigramModel:
     Usually all of a history's trigrams were seen once, and its γ is just their discount. A pair of
     ``common`` words has no BIGRAM or FACTOR, which follow from the number of its trigrams. The
     discounts for that are entries of UNKNOWN, with minus the count as ``earlier``.
+
+    A common word's own values are in ``common`` alone. Entries are stored packed, with the
+    section of their word or pair as ``shard``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        rows = sorted(self.entries().where(F.col("key").isin(START, _OPENING, UNKNOWN)).collect())
+        is_constant = F.col("key").isin(START, _OPENING, UNKNOWN)
+        rows = sorted(self.entries(range(1)).where(is_constant).collect())
         constants = {(row.key, row.earlier): row.value for row in rows}
         self.unseen = constants.get((UNKNOWN, FACTOR))
         self.usual_backoff = constants.get((_OPENING, FACTOR))
@@ -156,8 +227,17 @@ class TrigramModel:
         self.common = CommonWords.broadcast(spark, folder) if rows else None
         self.opening_backoff = math.prod(row.value for row in rows if row.key != UNKNOWN)
 
-    def entries(self) -> DataFrame:
-        return self.spark.read.schema(_ENTRIES).parquet(f"{self.folder}/entries")
+    def packed(self, sections: range = range(SECTIONS)) -> DataFrame:
+        """The entries of some sections, as rows of ``ENTRIES``."""
+        ship_package(self.spark)
+        rows = self.spark.read.schema(ENTRIES.schema).parquet(f"{self.folder}/entries")
+        return rows.where(f"shard >= {sections.start} AND shard < {sections.stop}")
+
+    def entries(self, sections: range = range(SECTIONS)) -> DataFrame:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(pa.record_batch, ENTRIES.in_lots(batches))
+
+        return self.packed(sections).mapInArrow(unpack, _ENTRY_COLUMNS)
 
     @classmethod
     def train(cls, trusted: DataFrame, folder: str) -> TrigramModel:
@@ -182,33 +262,34 @@ class TrigramModel:
                 F.count_if(F.col("predicted") != END), *_tallies(), *map(F.sum, _LOW_COUNTS)
             ).first()
             if not n_pairs:
-                store(spark.createDataFrame([], _ENTRIES), "error")
+                store(spark.createDataFrame([], ENTRIES.schema), "error")
                 return cls(spark, folder)
             of_pairs, of_trigrams = (discounts(np.append(0, n)) for n in (tallies[:4], tallies[4:]))
             words, unseen = _words(pairs, of_pairs, work)
             store(_commonest(words), "error", "common")
             common = CommonWords.broadcast(spark, folder)
-            rare = _rare_pairs(pairs, common)
-            store(_lower_orders(rare, words, unseen, of_pairs, float(of_trigrams[1])), "error")
+            rare, usual_backoff = _rare_pairs(pairs, common), float(of_trigrams[1])
+            store(_lower_orders(rare, words, common, unseen, of_pairs, usual_backoff), "error")
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _entries(_totals(batches), of_trigrams, common.value)
 
         for histories in _count(trusted, shards, "earlier", "previous"):
-            store(histories.applyInArrow(estimate, _ENTRIES), "append")
+            store(histories.applyInArrow(estimate, ENTRIES.schema), "append")
         return cls(spark, folder)
 
 
 def _count(trusted: DataFrame, shards: int, first: str, second: str) -> Iterator[GroupedData]:
     """For each pass, partial counts of its trigrams, grouped into shards by two of their words."""
     passes = COUNTING_PASSES
+    pick = Tokens.by_suffix if second == "predicted" else Tokens.by_history
 
     def count(turn: int, groups: TextGroups) -> Iterator[pa.RecordBatch]:
         for _, texts in groups:
-            grams, _ = trigrams(texts)
-            own = np.flatnonzero(pair_key(grams[first], grams[second]) % passes == turn)
-            grams = _distinct(select(grams, own) | {"count": np.ones(len(own), np.int64)})
-            yield _COUNTS.pack(pair_key(grams[first], grams[second]) % shards, **grams)
+            tokens = Tokens(texts)
+            own = pick(tokens, sections_of_pass(turn, passes))
+            grams = _distinct(tokens.trigrams(own) | {"count": np.ones(len(own), np.int64)})
+            yield _COUNTS.pack(pair_key(grams[first], grams[second]) % (shards // passes), **grams)
 
     texts = trusted.select("text")
     for turn in range(passes):
@@ -218,7 +299,7 @@ def _count(trusted: DataFrame, shards: int, first: str, second: str) -> Iterator
 def _distinct(grams: Records) -> Records:
     """Each trigram once, with the sum of its counts."""
     keys = pair_key(pair_key(grams["previous"], grams["predicted"]), grams["earlier"])
-    order = np.argsort(keys)
+    order = hash_order(keys)
     starts = run_starts(keys[order])
     return select(grams, order[starts]) | {"count": np.add.reduceat(grams["count"][order], starts)}
 
@@ -235,7 +316,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's pairs *b w*, with N(· b w) and how many of their trigrams have each low count."""
     grams = _totals(batches)
     keys = pair_key(grams["previous"], grams["predicted"])
-    order = np.argsort(keys)
+    order = hash_order(keys)
     starts, counts = run_starts(keys[order]), grams["count"][order]
     words = {name: grams[name][order[starts]] for name in ("previous", "predicted")}
     low = {name: np.add.reduceat(counts == n, starts) for name, n in _LOW_COUNTS.items()}
@@ -293,9 +374,14 @@ def _rare_pairs(pairs: DataFrame, common: Broadcast) -> DataFrame:
 
 
 def _lower_orders(
-    pairs: DataFrame, words: DataFrame, unseen: float, discount: np.ndarray, usual_backoff: float
+    pairs: DataFrame,
+    words: DataFrame,
+    common: Broadcast,
+    unseen: float,
+    discount: np.ndarray,
+    usual_backoff: float,
 ) -> DataFrame:
-    """The model's constants, and its entries for all words and for these pairs."""
+    """The model's constants, and its entries for these pairs and the words that aren't common."""
     unigrams = words.selectExpr("word AS predicted", "unigram").dropna()
     histories = words.selectExpr("word AS previous", "followed", "backoff").dropna()
     lower = F.col("backoff") * F.col("unigram")
@@ -309,40 +395,65 @@ def _lower_orders(
 
     one_row = pairs.sparkSession.range(1, numPartitions=1)
     of_counts = one_row.select(F.posexplode(F.lit(discount.tolist()))).where("pos > 0")
-    return (
-        bigrams.mapInArrow(_pair_entries, _ENTRIES)
-        .union(entry(unigrams, "predicted", FACTOR, F.col("unigram")))
-        .union(entry(histories, "previous", BACKOFF, F.col("backoff")))
-        .union(entry(one_row, F.lit(UNKNOWN), FACTOR, F.lit(unseen)))
+    constants = (
+        entry(one_row, F.lit(UNKNOWN), FACTOR, F.lit(unseen))
         .union(entry(one_row, F.lit(_OPENING), FACTOR, F.lit(usual_backoff)))
         .union(of_counts.selectExpr(str(UNKNOWN), "-pos", "float(col)"))
     )
+    singles = (
+        entry(unigrams, "predicted", FACTOR, F.col("unigram"))
+        .union(entry(histories, "previous", BACKOFF, F.col("backoff")))
+        .union(constants)
+        .toDF(*ENTRIES.layout.fields)
+    )
+    of_pairs = bigrams.mapInArrow(_pair_entries, ENTRIES.schema)
+    return of_pairs.union(singles.mapInArrow(partial(_word_entries, common), ENTRIES.schema))
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of a few batches at a time."""
+    while lot := list(islice(batches, _BATCHES_PER_LOT)):
+        yield [column.to_numpy() for column in pa.Table.from_batches(lot).columns]
+
+
+def _word_entries(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns in _lots(batches):
+        is_needed = common.value.codes(columns[0]) < len(_RESERVED)
+        words, marks, values = (column[is_needed] for column in columns)
+        yield _packed(word_sections(words), words, marks, values)
 
 
 def _pair_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        previous, predicted, *values = (column.to_numpy() for column in batch.columns)
-        marks = np.tile([BIGRAM, FACTOR], len(batch))
-        codes = pair_key(previous, predicted) | _SIGN
-        yield _batch(codes.repeat(2), marks, np.ravel(values, "F"))
+    for previous, predicted, *values in _lots(batches):
+        marks = np.tile([BIGRAM, FACTOR], len(previous))
+        codes, sections = pair_key(previous, predicted) | _SIGN, pair_sections(previous, predicted)
+        yield _packed(sections.repeat(2), codes.repeat(2), marks, np.ravel(values, "F"))
 
 
 def _entries(grams: Records, discount: np.ndarray, common: CommonWords) -> pa.RecordBatch:
     """The model's entries for a shard of distinct trigrams that has all of their histories."""
-    histories = common.pair_codes(grams["earlier"], grams["previous"])
-    keys, owners = np.unique(histories, return_inverse=True)
-    counts = grams["count"]
+    earlier, previous, predicted, counts = (grams[name] for name in _COUNTS.fields)
+    examples, owners = distinct_keys(pair_key(earlier, previous))
     taken = discount.take(counts, mode="clip")
     freed, totals = np.bincount(owners, taken), np.bincount(owners, counts)
     repeated = totals > np.bincount(owners)
-    return _batch(
-        np.append(common.pair_codes(grams["previous"], grams["predicted"]), keys[repeated]),
-        np.append(common.codes(grams["earlier"]), np.full(repeated.sum(), BACKOFF)),
+    first = np.append(previous, earlier[examples[repeated]])
+    second = np.append(predicted, previous[examples[repeated]])
+    return _packed(
+        pair_sections(first, second),
+        common.pair_codes(first, second),
+        np.append(common.codes(earlier), np.full(repeated.sum(), BACKOFF)),
         np.append((counts - taken) / freed[owners], (freed / totals)[repeated] / discount[1]),
     )
 
 
-def _batch(keys: np.ndarray, earlier: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Entries in the order of their keys, in which they compress best."""
-    entries = {"key": keys, "earlier": earlier, "value": values.astype(np.float32)}
-    return pa.record_batch(select(entries, np.argsort(keys)))
+def _packed(
+    sections: np.ndarray, keys: np.ndarray, earlier: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
+    """Entries by section, kind of ``earlier`` and key: the order in which they compress best."""
+    # Codes of common pairs are moved to the high bits, by which the order is quick to find.
+    bits = _PLACE_BITS + COMMON_PLACES.bit_length()
+    order = hash_order(np.where(keys >> bits == 0, keys << (63 - bits), keys))
+    order = order[np.argsort(earlier[order] < 0, kind="stable")]
+    entries = select({"key": keys, "earlier": earlier, "value": values}, order)
+    return ENTRIES.pack(sections[order], _STORED_ZSTD_LEVEL, **entries)

@@ -1,7 +1,7 @@
 """Judging the quality of documents by their perplexity under a model of trusted text."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -11,16 +11,28 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.columns import named
 from freightloom.llm import kneser_ney
-from freightloom.llm.arrays import sum_by_key, unroll
+from freightloom.llm.arrays import distinct_keys, hash_order, matches, run_starts, scatter, unroll
 from freightloom.llm.exchange import (
     LOAD_SAMPLE,
+    Compressed,
     Layout,
     Records,
     select,
     shards_in_passes,
     text_bytes,
 )
-from freightloom.llm.kneser_ney import BACKOFF, BIGRAM, END, FACTOR, TrigramModel, pair_key
+from freightloom.llm.kneser_ney import (
+    BACKOFF,
+    BIGRAM,
+    END,
+    ENTRIES,
+    FACTOR,
+    UNKNOWN,
+    Tokens,
+    TrigramModel,
+    pair_key,
+    sections_of_pass,
+)
 from freightloom.llm.runtime import TextGroups, map_texts, settle
 from freightloom.operators.joins import Spread, lookup
 from freightloom.operators.ordered import range_blocks, running_totals
@@ -31,10 +43,13 @@ MAX_BROADCAST_IDS = 4_000_000
 _NAT = 1 << 20
 # Summing losses holds just one record per text, so it needs fewer shards than the join does.
 _SHARDS_PER_SUM = 4
+# No trigram begins with these. They mark a request whose key is a word, or a loss known already.
+_WORD, _KNOWN_LOSS = END, UNKNOWN
 
 _REQUESTS = Layout(key="<i8", earlier="<i8", text_key="<i8")
-_ENTRIES = Layout(key="<i8", earlier="<i8", value="<f4")
+_SENT_REQUESTS = Compressed(_REQUESTS, ["key", "earlier"])
 _LOSSES = Layout(text_key="<i8", loss="<i8", tokens="<i8")
+_SENT_LOSSES = Compressed(_LOSSES, ["loss", "tokens"], ["text_key"])
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -51,7 +66,7 @@ def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of its words and end.
 
     Every trigram of every text is joined to the shard of the model that has its last two words.
-    Unless both of those are common words, the last one is joined to its own shard as well.
+    A word that is not a common one is joined to its own shard as well.
     That is several times the text, so it is done in ``passes`` scans, each for a share of the
     shards; the result is the same. Each row is scored by its text alone. One without words, null
     included, has a null perplexity, and so have all rows under a model that learned nothing.
@@ -107,14 +122,15 @@ class _ShardedJoin:
 
     def __init__(self, rows: DataFrame, model: TrigramModel, passes: int):
         self.texts = rows.selectExpr("text_key", "xxhash64(doc_id) AS salt", "text")
-        self.entries = model.entries()
+        self.model = model
         self.terms = _Terms(model)
         self.passes = passes
         requests = 2 * text_bytes(rows) / kneser_ney.WORD_BYTES
-        n_bytes = requests * _REQUESTS.record_bytes + self.entries.count() * _ENTRIES.record_bytes
+        (entries,) = model.packed().agg(F.sum("records")).first()
+        n_bytes = requests * _REQUESTS.record_bytes + entries * ENTRIES.layout.record_bytes
         self.shards = shards_in_passes(model.spark, n_bytes, passes)
         self.parts = np.ones(self.shards, np.int32)
-        sampled = self._requests(self.texts.sample(LOAD_SAMPLE, seed=0), turn=0, passes=1)
+        sampled = self._requests(self.texts.sample(LOAD_SAMPLE, seed=0), range(passes), _REQUESTS)
         self.parts = _REQUESTS.overloads(sampled, self.shards)
 
     def losses(self, turn: int) -> DataFrame:
@@ -123,58 +139,67 @@ class _ShardedJoin:
         text_shards = math.ceil(self.shards / self.passes / _SHARDS_PER_SUM)
 
         def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-            keys, earlier, text_keys = _REQUESTS.unpack(requests).values()
-            logs = terms.log_probabilities(keys, earlier, _ENTRIES.unpack(entries))
-            losses = np.rint(logs * -_NAT).astype(np.int64)
-            text_keys, losses, tokens = sum_by_key(text_keys, losses, earlier != END)
-            sums = {"text_key": text_keys, "loss": losses, "tokens": tokens}
-            return pa.table(_LOSSES.pack(text_keys % text_shards, **sums))
+            keys, earlier, text_keys = _SENT_REQUESTS.unpack(requests).values()
+            losses, asked = keys.copy(), np.flatnonzero(earlier != _KNOWN_LOSS)
+            logs = terms.log_probabilities(keys[asked], earlier[asked], ENTRIES.unpack(entries))
+            losses[asked] = _losses(logs)
+            amounts = {"loss": losses, "tokens": (earlier != _WORD) & (earlier != _KNOWN_LOSS)}
+            order = hash_order(text_keys)
+            starts = run_starts(text_keys[order])
+            sums = {name: np.add.reduceat(each[order], starts) for name, each in amounts.items()}
+            text_keys = text_keys[order[starts]]
+            return pa.table(_SENT_LOSSES.pack(text_keys % text_shards, text_key=text_keys, **sums))
 
         def add_up(partial: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch(list(_LOSSES.sums(partial)), list(_LOSSES.fields))
+            yield pa.record_batch(list(_SENT_LOSSES.sums(partial)), list(_LOSSES.fields))
 
-        requests = self._requests(self.texts, turn, self.passes).groupBy("shard")
+        requests = self._requests(self.texts, [turn], _SENT_REQUESTS).groupBy("shard")
         joined = requests.cogroup(self._entries(turn).groupBy("shard"))
-        partial = joined.applyInArrow(answer, _LOSSES.schema)
+        partial = joined.applyInArrow(answer, _SENT_LOSSES.schema)
         return partial.groupBy("shard").applyInArrow(
             add_up, "text_key long, loss long, tokens long"
         )
 
-    def _requests(self, texts: DataFrame, turn: int, passes: int) -> DataFrame:
-        parts, broadcast = self.parts, self.terms.common
+    def _requests(
+        self, texts: DataFrame, turns: Sequence[int], layout: Layout | Compressed
+    ) -> DataFrame:
+        parts, passes, terms = self.parts, self.passes, self.terms
 
         def ask(groups: TextGroups) -> Iterator[pa.RecordBatch]:
-            common = broadcast.value
             for rows, some in groups:
-                grams, sizes = kneser_ney.trigrams(some)
-                words = grams["predicted"]
-                pairs = common.pair_codes(grams["previous"], words)
-                own, rare = np.flatnonzero(pairs % passes == turn), np.flatnonzero(pairs < 0)
-                single = rare[words[rare] % passes == turn]
-                keys = np.append(pairs[own], words[single])
-                # No trigram begins with END, so that marks the request for a single word.
-                earlier = np.append(common.codes(grams["earlier"][own]), np.full(len(single), END))
-                owners = np.repeat(np.arange(len(some)), sizes)[np.append(own, single)]
-                shards = keys % len(parts)
-                shards += len(parts) * (rows["salt"].to_numpy()[owners] % parts[shards])
-                text_keys = rows["text_key"].to_numpy()[owners]
-                yield _REQUESTS.pack(shards, key=keys, earlier=earlier, text_key=text_keys)
-
-        return map_texts(texts, ask, _REQUESTS.schema, kneser_ney.GROUP_BYTES)
+                tokens = Tokens(some)
+                for turn in turns:
+                    keys, earlier, owners = terms.requests(tokens, sections_of_pass(turn, passes))
+                    shards = _shards(keys, turn, passes, len(parts))
+                    if parts.max() > 1:
+                        shards += len(parts) * (rows["salt"].to_numpy()[owners] % parts[shards])
+                    text_keys = rows["text_key"].to_numpy()[owners]
+                    yield layout.pack(shards, key=keys, earlier=earlier, text_key=text_keys)
+
+        return map_texts(texts, ask, layout.schema, kneser_ney.GROUP_BYTES)
 
     def _entries(self, turn: int) -> DataFrame:
-        parts = self.parts
+        parts, passes = self.parts, self.passes
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                records = {name: batch[name].to_numpy() for name in _ENTRIES.fields}
-                shards = records["key"] % len(parts)
-                rows, salts = unroll(parts[shards])
-                salted = shards[rows] + len(parts) * salts
-                yield _ENTRIES.pack(salted, **select(records, rows))
+            for records in ENTRIES.in_lots(batches):
+                shards = _shards(records["key"], turn, passes, len(parts))
+                if parts.max() > 1:
+                    rows, salts = unroll(parts[shards])
+                    shards, records = shards[rows] + len(parts) * salts, select(records, rows)
+                yield ENTRIES.pack(shards, **records)
+
+        return self.model.packed(sections_of_pass(turn, passes)).mapInArrow(deal, ENTRIES.schema)
+
+
+def _shards(keys: np.ndarray, turn: int, passes: int, shards: int) -> np.ndarray:
+    """Each key's shard among those of its pass."""
+    fractions = (scatter(keys) >> 32) + (1 << 31)
+    return turn + passes * (fractions * (shards // passes) >> 32)
 
-        own = f"pmod(key, {self.passes}) = {turn}"
-        return self.entries.where(own).mapInArrow(deal, _ENTRIES.schema)
+
+def _losses(logs: np.ndarray) -> np.ndarray:
+    return np.rint(logs * -_NAT).astype(np.int64)
 
 
 class _Terms:
@@ -184,6 +209,33 @@ class _Terms:
         self.common, self.unseen, self.discounts = model.common, model.unseen, model.pair_discounts
         self.usual_backoff, self.opening_backoff = model.usual_backoff, model.opening_backoff
 
+    def requests(self, tokens: Tokens, sections: range) -> tuple[np.ndarray, ...]:
+        """The ``key``, the ``earlier`` and the text of each request to some sections.
+
+        A common word's own term is in that of its pair if that is common too, or else added here.
+        """
+        common, own = self.common.value, tokens.by_suffix(sections)
+        grams, owners = tokens.trigrams(own), tokens.owners(own)
+        pairs = common.pair_codes(grams["previous"], grams["predicted"])
+        earlier = common.codes(grams["earlier"])
+        usual, rare = np.flatnonzero(pairs >= 0), np.flatnonzero(pairs < 0)
+        single = tokens.by_word(sections)
+        single = single[common.codes(tokens.words[single]) < 0]
+
+        lasts = common.codes(grams["predicted"][rare])
+        lasts, payers = lasts[lasts >= 0], owners[rare[lasts >= 0]]
+        factors = common.unigram[lasts] * np.where(lasts == END, self.opening_backoff, 1)
+        known = np.bincount(payers, _losses(np.log(factors * common.backoff[lasts])))
+        payers = np.flatnonzero(known)
+        # Each kind of request is kept together, where it compresses best.
+        kinds = (
+            (pairs[usual], earlier[usual], owners[usual]),
+            (pairs[rare], earlier[rare], owners[rare]),
+            (tokens.words[single], np.full(len(single), _WORD), tokens.owners(single)),
+            (known[payers].astype(np.int64), np.full(len(payers), _KNOWN_LOSS), payers),
+        )
+        return tuple(map(np.concatenate, zip(*kinds)))
+
     def log_probabilities(
         self, keys: np.ndarray, earlier: np.ndarray, entries: Records
     ) -> np.ndarray:
@@ -192,38 +244,38 @@ class _Terms:
         The factors γ(a b) and γ(b) lie in other shards. They are charged to the word before
         instead, which is *b* and whose own pair is *a b*. That leaves the text's sum as it is.
         """
-        known = pair_key(entries["key"], entries["earlier"])
-        order = np.argsort(known)
-        known = np.append(known[order], np.iinfo(np.int64).max)
-        values = np.append(entries["value"][order].astype(float), 1)
-
-        def look_up(sought: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-            places = np.searchsorted(known, sought)
-            return np.where(known[places] == sought, values[places], otherwise)
-
-        wanted, owners = np.unique(pair_key(keys, earlier), return_inverse=True)
-        examples = np.empty(len(wanted), np.intp)
-        examples[owners] = np.arange(len(keys))
-        keys, is_word = keys[examples], earlier[examples] == END
-        factors = look_up(pair_key(keys, FACTOR), np.where(is_word, self.unseen, 1))
-        factors[keys == END] *= self.opening_backoff
-        bigrams = look_up(pair_key(keys, BIGRAM), 1)
-        is_common = ~is_word & (keys >= 0)
-        factors[is_common], bigrams[is_common] = self._of_common_pairs(keys[is_common], entries)
-        boosts = look_up(wanted, 0) / bigrams
-        return np.log(factors * (1 + boosts) * look_up(pair_key(keys, BACKOFF), 1))[owners]
-
-    def _of_common_pairs(self, keys: np.ndarray, entries: Records) -> tuple[np.ndarray, np.ndarray]:
-        """The FACTOR of each pair times its second word's own term, and its BIGRAM."""
+        examples, owners = distinct_keys(keys)
+        keys, is_word = keys[examples], earlier[examples] == _WORD
+        found, places = matches(entries["key"], keys)
+        marks, values = entries["earlier"][found], entries["value"][found].astype(float)
+
+        figures = np.ones((3, len(keys)))
+        factors, backoffs, bigrams = figures
+        factors[is_word] = self.unseen
+        is_figure = (marks >= FACTOR) & (marks <= BIGRAM)
+        figures[marks[is_figure] - FACTOR, places[is_figure]] = values[is_figure]
+        places, marks, values = places[~is_figure], marks[~is_figure], values[~is_figure]
+        counts = np.bincount(places, minlength=len(keys))
+        usual = np.flatnonzero(~is_word & (keys >= 0))
+        factors[usual], bigrams[usual] = self._of_common_pairs(keys[usual], counts[usual])
+
+        logs = np.log(factors * backoffs)[owners]
+        hopeful = np.flatnonzero((counts > 0)[owners])
+        seen, rows = matches(pair_key(owners[hopeful], earlier[hopeful]), pair_key(places, marks))
+        boosted = np.log(factors[places] * (1 + values / bigrams[places]) * backoffs[places])
+        logs[hopeful[seen]] = boosted[rows]
+        return logs
+
+    def _of_common_pairs(
+        self, pairs: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From N(· b w): the FACTOR of each pair times its second word's term, and its BIGRAM."""
         common = self.common.value
-        endings = np.sort(entries["key"][entries["earlier"] != BACKOFF])
-        pairs, owners = np.unique(keys, return_inverse=True)
-        counts = np.searchsorted(endings, pairs, "right") - np.searchsorted(endings, pairs)
-        first, second = common.places(pairs)
+        first, second = common.ranks(pairs)
         unigrams, is_last = common.unigram[second].astype(float), second == END
         lower = common.backoff[first] * unigrams
         kept = counts - self.discounts.take(counts, mode="clip")
         bigrams = kept / common.followed[first] + lower
         backoffs = common.backoff[second] * np.where(counts > 0, self.usual_backoff, 1)
         factors = bigrams / lower * unigrams * np.where(is_last, self.opening_backoff, backoffs)
-        return factors[owners], bigrams[owners]
+        return factors, bigrams

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from freightloom.llm import exchange, kneser_ney, perplexity
+from freightloom.llm import arrays, exchange, kneser_ney, perplexity
 from freightloom.llm.kneser_ney import END, START, TrigramModel
 from freightloom.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -136,3 +136,23 @@ def test_words_without_a_common_place_get_the_same_scores(spark, model, monkeypa
     assert narrow.entries().count() > model.entries().count()
     found = values(perplexity.score(docs, narrow, passes=2), "doc_id", "perplexity")
     assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
+
+
+def test_the_model_is_stored_in_far_fewer_rows_than_it_has_entries(spark, model):
+    assert spark.read.parquet(f"{model.folder}/entries").count() < model.entries().count() / 20
+
+
+@pytest.mark.parametrize("size", [0, 5, 5000])
+def test_compressed_records_come_back_as_they_were(size):
+    noise = np.random.default_rng(0)
+    keys = noise.integers(-(2**63), 2**63, size) >> noise.integers(0, 64, size)
+    records = {"key": keys, "earlier": keys[::-1] % 50, "value": np.float32(keys % 3)}
+    rows = kneser_ney.ENTRIES.pack(np.arange(size) // 1000, **records)
+    assert rows.nbytes < 200 + size * kneser_ney.ENTRIES.layout.record_bytes / 2
+    for name, found in kneser_ney.ENTRIES.unpack(rows).items():
+        assert found.tolist() == records[name].tolist()
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too():
+    hashes = np.array([7, -(2**63), 3, 7, 2**63 - 1, -1, 2, -2, 3])
+    assert hashes[arrays.hash_order(hashes)].tolist() == sorted(hashes)
