@@ -45,6 +45,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``add.reduceat`` of whole numbers from 0 on, several times faster if the runs are short."""
+    totals = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=totals[1:])
+    return np.diff(totals.take(starts), append=totals[-1])
+
+
 def scatter(keys: np.ndarray) -> np.ndarray:
     """Map signed 64-bit keys one to one, so that their high bits depend on all the others."""
     return (keys.view(np.uint64) * GOLDEN).view(np.int64)

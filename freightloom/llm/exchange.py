@@ -4,7 +4,7 @@ A Spark row per word or byte window would spend more on row headers than on cont
 """
 
 import math
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ LOAD_SAMPLE = 0.02
 _SAMPLING_NOISE = 100
 # Shorter runs of records aren't worth a call to the compressor.
 _MIN_COMPRESSED_RUN = 200
+# The positions of the bytes of so many records fit the processor's cache.
+_CACHED_RECORDS = 1 << 13
 
 Records = dict[str, np.ndarray]
 
@@ -36,21 +38,15 @@ class Layout:
 
     def pack(self, shards: np.ndarray, **records: np.ndarray) -> pa.RecordBatch:
         """One row for each shard that gets records, with one run of bytes per field."""
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        shards = shards[order]
-        starts = run_starts(shards)
-        bounds = np.append(starts, len(shards))
+        order, shards, bounds = _by_shard(shards)
         columns = {
             name: as_binary(records[name].astype(kind.base, copy=False).take(order, axis=0), bounds)
             for name, kind in self.fields.items()
         }
-        return pa.record_batch({"shard": shards[starts].astype(np.int64), **columns})
+        return pa.record_batch({"shard": shards, **columns})
 
     def unpack(self, rows: pa.Table | pa.RecordBatch) -> Records:
-        return {
-            name: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-            for name, kind in self.fields.items()
-        }
+        return {name: _joined(rows[name], kind) for name, kind in self.fields.items()}
 
     def overloads(self, sample: DataFrame, shards: int) -> np.ndarray:
         """Into how many parts to cut each shard, for none to hold over twice the mean.
@@ -131,6 +127,72 @@ class Compressed:
         return np.cumsum(octets.view(kind)) if name in self.ascending else octets.view(kind)
 
 
+class Trimmed:
+    """Records of 64-bit integers, sent without their zero bytes and with no work per shard.
+
+    Each field has a few shapes, narrowest first: bit masks of the bytes that are sent. A value
+    takes the first that fits it, or else all eight bytes. The field named as ``repeated`` is sent
+    only where it changes. One more byte per record tells which it was for each field.
+    """
+
+    _CHANGED = 128
+
+    def __init__(self, repeated: str, **shapes: Sequence[int]):
+        self.repeated = repeated
+        names = [*shapes, repeated, "shapes"]
+        self.schema = ", ".join(["shard long", *(f"`{name}` binary" for name in names)])
+        self._tables, octets, step = {}, np.arange(256), 1
+        for name, narrow in shapes.items():
+            masks = np.array([*narrow, 0xFF], np.uint8)
+            digits = (octets[:, None] & ~masks == 0).argmax(axis=1) * step
+            chosen = masks[octets % self._CHANGED // step % len(masks)]
+            sent = np.unpackbits(chosen, bitorder="little")
+            self._tables[name] = digits.astype(np.uint8), sent.view(np.uint64)
+            step *= len(masks)
+        if step > self._CHANGED:
+            raise ValueError("too many combinations of shapes for one byte")
+
+    def pack(self, shards: np.ndarray, **records: np.ndarray) -> pa.RecordBatch:
+        order, shards, bounds = _by_shard(shards)
+        repeated = records[self.repeated].take(order)
+        is_changed = repeated != np.roll(repeated, 1)
+        is_changed[bounds[:-1]] = True
+        kept, shapes = np.flatnonzero(is_changed), is_changed * np.uint8(self._CHANGED)
+        columns = {self.repeated: as_binary(repeated.take(kept), np.searchsorted(kept, bounds))}
+        for name, (digits, sent) in self._tables.items():
+            octets = records[name].take(order).view(np.uint8)
+            own = digits.take(np.packbits(octets != 0, bitorder="little"))
+            kept = np.flatnonzero(sent.take(own).view(bool))
+            columns[name] = as_binary(octets.take(kept), np.searchsorted(kept, 8 * bounds))
+            shapes += own
+        fields = {name: columns[name] for name in (*self._tables, self.repeated)}
+        return pa.record_batch({"shard": shards, **fields, "shapes": as_binary(shapes, bounds)})
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> Records:
+        records, shapes = {}, _joined(rows["shapes"], np.uint8)
+        for name, (_, sent) in self._tables.items():
+            values, octets = np.zeros(len(shapes), np.int64), _joined(rows[name], np.uint8)
+            for start in range(0, len(shapes), _CACHED_RECORDS):
+                part = slice(start, start + _CACHED_RECORDS)
+                kept = np.flatnonzero(sent.take(shapes[part]).view(bool))
+                values[part].view(np.uint8)[kept], octets = octets[: len(kept)], octets[len(kept) :]
+            records[name] = values
+        runs = np.cumsum(shapes >= self._CHANGED) - 1
+        return records | {self.repeated: _joined(rows[self.repeated], np.int64).take(runs)}
+
+
+def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of records by shard, the shards that get any, and the bounds of those."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    shards = shards[order]
+    starts = run_starts(shards)
+    return order, shards[starts].astype(np.int64), np.append(starts, len(shards))
+
+
+def _joined(runs: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_pylist()), kind)
+
+
 def select(records: Records, rows: np.ndarray) -> Records:
     """The records at some positions."""
     return {name: values.take(rows, axis=0) for name, values in records.items()}

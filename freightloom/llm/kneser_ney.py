@@ -18,26 +18,44 @@ shuffle, and changes no probability.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import GOLDEN, bounds_of, distinct_keys, hash_order, mix, run_starts
+from freightloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    distinct_keys,
+    hash_order,
+    matches,
+    mix,
+    run_starts,
+    run_sums,
+)
 from freightloom.llm.exchange import (
     Compressed,
     Layout,
     Records,
     select,
+    shards_for,
     shards_in_passes,
     text_bytes,
 )
-from freightloom.llm.runtime import TextGroups, map_texts, releasing_shuffles, settle, ship_package
+from freightloom.llm.runtime import (
+    TextGroups,
+    freeze_imports,
+    map_texts,
+    releasing_shuffles,
+    settle,
+    ship_package,
+)
 from freightloom.llm.words import WHITE_SPACE, Words, folding
 from freightloom.sources.scratch import work_folder
 
@@ -55,8 +73,8 @@ _PLACE_BITS = 24
 SECTIONS = 64
 # The words of so much text fit the processor's cache while they are hashed.
 _HASHED_BYTES = 1 << 18
-# So many batches of entries are stored together, for runs that are long enough to compress.
-_BATCHES_PER_LOT = 32
+# Pairs and words are kept so many to a row: few rows for Spark, yet a batch of them stays small.
+_RECORDS_PER_ROW = 128
 _STORED_ZSTD_LEVEL = 6
 _SIGN = np.iinfo(np.int64).min
 # The discounts of counts 0, 1, 2 and more, for text too scarce to estimate them from.
@@ -70,7 +88,14 @@ _FIGURES = ("unigram", "backoff", "followed")
 _COMMON = ", ".join(["word long", *(f"{name} float" for name in _FIGURES)])
 # Discounts are estimated from how many n-grams have each of these counts.
 _LOW_COUNTS = {"once": 1, "twice": 2, "thrice": 3, "four_times": 4}
-_PAIRS = ", ".join(f"{name} long" for name in ("previous", "predicted", "count", *_LOW_COUNTS))
+_PAIRS = Layout(previous="<i8", predicted="<i8", count="<i8")
+_PAIR_TALLIES = ["unended", *(f"{kind}_{n}" for kind in ("pairs", "trigrams") for n in _LOW_COUNTS)]
+# Of a word w: N(· w), N(· w ·), how many words follow it, and how many of those once and twice.
+_SUMS = ("preceded", "followed", "followers", "once", "twice")
+_WORDS = Layout(**dict.fromkeys(["word", *_SUMS], "<i8"))
+_SENT_WORDS = Compressed(_WORDS, _SUMS, ["word"])
+_WORD_TALLIES = ["size", "total", *(f"words_{name}" for name in _LOW_COUNTS)]
+_RARE_PAIRS = Layout(**_PAIRS.fields, unigram="<f8")
 
 
 def pair_key(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
@@ -86,18 +111,20 @@ class CommonWords:
     """The likeliest word of each of ``COMMON_PLACES`` hash classes, with p(w), γ(w) and N(· w ·).
 
     A common word's code is its rank, and that of a pair of them is made of both ranks. All other
-    words and pairs keep their hash as their code, with the sign bit set.
+    words and pairs keep their hash as their code, with the sign bit set. The figures keep
+    the precision of the table; the ranks don't depend on it.
     """
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by([("unigram", "descending"), ("word", "ascending")])
+        rounded = table["unigram"].to_numpy().astype(np.float32)
+        table = table.take(np.lexsort((table["word"].to_numpy(), -rounded)))
         words = table["word"].to_numpy()
         is_word = ~np.isin(words, _RESERVED)
         ranks = np.where(is_word, np.cumsum(is_word) + _RESERVED[-1], words)
         # A place holds its word xor its rank, so only that word turns it into a small number.
         self.masked = np.zeros(COMMON_PLACES, np.int64)
         self.masked[words % COMMON_PLACES] = words ^ ranks
-        figures = np.ones((3, COMMON_PLACES), np.float32)
+        figures = np.ones((3, COMMON_PLACES), table["unigram"].to_numpy().dtype)
         figures[:, ranks] = [table[name].to_numpy() for name in _FIGURES]
         self.unigram, self.backoff, self.followed = figures
 
@@ -106,13 +133,20 @@ class CommonWords:
         table = spark.read.schema(_COMMON).parquet(f"{folder}/common").toArrow()
         return spark.sparkContext.broadcast(cls(table))
 
+    def _unmasked(self, words: np.ndarray) -> np.ndarray:
+        return self.masked.take(words & (len(self.masked) - 1)) ^ words
+
+    def are_rare(self, words: np.ndarray) -> np.ndarray:
+        return self._unmasked(words).view(np.uint64) >= len(self.masked)
+
     def codes(self, words: np.ndarray) -> np.ndarray:
-        ranks = self.masked.take(words & (len(self.masked) - 1)) ^ words
+        ranks = self._unmasked(words)
         return np.where(ranks.view(np.uint64) < len(self.masked), ranks, words | _SIGN)
 
     def pair_codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        one, other = self.codes(first), self.codes(second)
-        joined, rare = (one + 1) << _PLACE_BITS | other, np.flatnonzero((one | other) < 0)
+        one, other = self._unmasked(first), self._unmasked(second)
+        joined = (one + 1) << _PLACE_BITS | other
+        rare = np.flatnonzero((one | other).view(np.uint64) >= len(self.masked))
         joined[rare] = pair_key(first[rare], second[rare]) | _SIGN
         return joined
 
@@ -145,10 +179,12 @@ class Tokens:
         cuts = run_starts(bounds_of([len(text) for text in texts])[:-1] // _HASHED_BYTES).tolist()
         hashes, sizes = [], []
         for start, end in pairwise([*cuts, len(texts)]):
-            words = Words(texts[start:end], _FOLDING)
+            # One more word in each text holds the place of its END.
+            words = Words([text + b" ." for text in texts[start:end]], _FOLDING)
             beyond_ranks = np.maximum(words.hashes(), 1 << _PLACE_BITS).view(np.int64)
-            hashes.append(np.insert(beyond_ranks, words.bounds[1:], END))
-            sizes.append(words.counts + 1)
+            beyond_ranks[words.bounds[1:] - 1] = END
+            hashes.append(beyond_ranks)
+            sizes.append(words.counts)
         self.words, self.bounds = np.concatenate(hashes), bounds_of(np.concatenate(sizes))
         self._low_bytes = self.words.astype(np.uint8)
         self._pair_sections = pair_sections(np.roll(self._low_bytes, 1), self._low_bytes)
@@ -228,10 +264,14 @@ class TrigramModel:
         self.opening_backoff = math.prod(row.value for row in rows if row.key != UNKNOWN)
 
     def packed(self, sections: range = range(SECTIONS)) -> DataFrame:
-        """The entries of some sections, as rows of ``ENTRIES``."""
+        """The entries of some sections, as rows of ``ENTRIES``.
+
+        Those are a part of every file, so a task takes as many more files as that part is smaller.
+        """
         ship_package(self.spark)
         rows = self.spark.read.schema(ENTRIES.schema).parquet(f"{self.folder}/entries")
-        return rows.where(f"shard >= {sections.start} AND shard < {sections.stop}")
+        tasks = rows.rdd.getNumPartitions() * len(sections) // SECTIONS + 1
+        return rows.where(f"shard >= {sections.start} AND shard < {sections.stop}").coalesce(tasks)
 
     def entries(self, sections: range = range(SECTIONS)) -> DataFrame:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,20 +296,25 @@ class TrigramModel:
 
         with work_folder(spark) as work:
             suffixes = _count(trusted, shards, "previous", "predicted")
-            shares = [settle(share.applyInArrow(_pairs, _PAIRS), work) for share in suffixes]
+            schema = _tallied_schema(_PAIRS, _PAIR_TALLIES)
+            shares = [settle(share.applyInArrow(_pairs, schema), work) for share in suffixes]
             pairs = reduce(DataFrame.union, shares)
-            n_pairs, *tallies = pairs.agg(
-                F.count_if(F.col("predicted") != END), *_tallies(), *map(F.sum, _LOW_COUNTS)
-            ).first()
+            n_pairs, *tallies = pairs.agg(*map(F.sum, _PAIR_TALLIES)).first()
             if not n_pairs:
                 store(spark.createDataFrame([], ENTRIES.schema), "error")
                 return cls(spark, folder)
             of_pairs, of_trigrams = (discounts(np.append(0, n)) for n in (tallies[:4], tallies[4:]))
-            words, unseen = _words(pairs, of_pairs, work)
-            store(_commonest(words), "error", "common")
-            common = CommonWords.broadcast(spark, folder)
-            rare, usual_backoff = _rare_pairs(pairs, common), float(of_trigrams[1])
-            store(_lower_orders(rare, words, common, unseen, of_pairs, usual_backoff), "error")
+            pairs = pairs.select(*_PAIRS.fields)
+            word_shards = shards_for(spark, n_pairs * _RARE_PAIRS.record_bytes)
+            shard_of = partial(_word_shards, COMMON_PLACES, word_shards)
+            words = settle(_words(pairs, shard_of), work)
+            figures = _WordFigures(words, of_pairs)
+            commonest = settle(_commonest(words, figures), work)
+            rounded = {name: F.col(name).cast("float") for name in _FIGURES}
+            store(commonest.withColumns(rounded), "error", "common")
+            common = spark.sparkContext.broadcast(CommonWords(commonest.toArrow()))
+            lower = _LowerOrders(common, figures, shard_of, float(of_trigrams[1]))
+            store(lower.of_pairs(pairs, words).union(lower.of_words(words)), "error")
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _entries(_totals(batches), of_trigrams, common.value)
@@ -285,6 +330,7 @@ def _count(trusted: DataFrame, shards: int, first: str, second: str) -> Iterator
     pick = Tokens.by_suffix if second == "predicted" else Tokens.by_history
 
     def count(turn: int, groups: TextGroups) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         for _, texts in groups:
             tokens = Tokens(texts)
             own = pick(tokens, sections_of_pass(turn, passes))
@@ -301,7 +347,7 @@ def _distinct(grams: Records) -> Records:
     keys = pair_key(pair_key(grams["previous"], grams["predicted"]), grams["earlier"])
     order = hash_order(keys)
     starts = run_starts(keys[order])
-    return select(grams, order[starts]) | {"count": np.add.reduceat(grams["count"][order], starts)}
+    return select(grams, order[starts]) | {"count": run_sums(grams["count"][order], starts)}
 
 
 def _totals(batches: Iterable[pa.RecordBatch]) -> Records:
@@ -312,122 +358,192 @@ def _totals(batches: Iterable[pa.RecordBatch]) -> Records:
     return totals
 
 
+def _tallied_schema(layout: Layout, tallies: list[str]) -> str:
+    return ", ".join([layout.schema, *(f"{name} long" for name in tallies)])
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's pairs *b w*, with N(· b w) and how many of their trigrams have each low count."""
+    """A shard's pairs *b w* with N(· b w), packed.
+
+    A row also says how many of its pairs don't end a text, and how many of its pairs and of their
+    trigrams have each low count.
+    """
     grams = _totals(batches)
     keys = pair_key(grams["previous"], grams["predicted"])
     order = hash_order(keys)
     starts, counts = run_starts(keys[order]), grams["count"][order]
-    words = {name: grams[name][order[starts]] for name in ("previous", "predicted")}
-    low = {name: np.add.reduceat(counts == n, starts) for name, n in _LOW_COUNTS.items()}
-    yield pa.record_batch({**words, "count": np.diff(starts, append=len(keys)), **low})
-
-
-def _tallies() -> list[Column]:
-    return [F.count_if(F.col("count") == n) for n in _LOW_COUNTS.values()]
-
-
-def _discounted(discount: np.ndarray) -> Column:
-    return F.col("count") - F.lit(discount.tolist())[F.expr("int(least(count, 3))")]
-
-
-def _freed(discount: np.ndarray, size: Column | int, once: Column | int, twice: Column | int):
+    examples, sizes = order[starts], np.diff(starts, append=len(keys))
+    words = {name: grams[name].take(examples) for name in ("previous", "predicted")}
+    rows = _PAIRS.pack(np.arange(len(starts)) // _RECORDS_PER_ROW, **words, count=sizes)
+    cuts = np.arange(0, len(starts), _RECORDS_PER_ROW)
+    tallies = [
+        np.add.reduceat(words["predicted"] != END, cuts),
+        *(np.add.reduceat(sizes == n, cuts) for n in _LOW_COUNTS.values()),
+        *(np.add.reduceat(counts == n, starts[cuts]) for n in _LOW_COUNTS.values()),
+    ]
+    yield pa.record_batch([*rows.columns, *tallies], [*rows.schema.names, *_PAIR_TALLIES])
+
+
+def _freed(discount: np.ndarray, size: ArrayLike, once: ArrayLike, twice: ArrayLike) -> ArrayLike:
     """The mass taken from so many n-grams, of which some have the count 1 and some 2."""
     _, first, second, more = discount.tolist()
     return once * first + twice * second + (size - once - twice) * more
 
 
-def _words(pairs: DataFrame, discount: np.ndarray, work: str) -> tuple[DataFrame, float]:
-    """Each word's figures, from the ``count`` N(· b w) of all pairs, and p(w) of an unknown one."""
-    preceded = settle(pairs.groupBy("predicted").count(), work)
-    size, total, *tallies = preceded.agg(F.count("*"), F.sum("count"), *_tallies()).first()
-    of_words = discounts(np.append(0, tallies))
-    unseen = _freed(of_words, size, *tallies[:2]) / total / (size + 1)
-    unigram = _discounted(of_words) / total + unseen
-    unigrams = preceded.select(F.col("predicted").alias("word"), unigram.alias("unigram"))
+def _word_shards(places: int, shards: int, words: np.ndarray) -> np.ndarray:
+    """Each word's shard. All rivals for a common place have the same."""
+    return (words & (places - 1)) % shards
 
-    backoff = _freed(discount, F.count("*"), *_tallies()[:2]) / F.sum("count")
-    sums = F.sum("count").alias("followed"), backoff.alias("backoff")
-    histories = pairs.groupBy(F.col("previous").alias("word")).agg(*sums)
-    return settle(unigrams.join(histories, "word", "full"), work), unseen
 
+def _words(pairs: DataFrame, shard_of: Callable) -> DataFrame:
+    """Each word's ``_SUMS`` over all pairs, packed by its shard.
 
-def _commonest(words: DataFrame) -> DataFrame:
+    A row also says how many of its words follow any, their total N(· w), and how many have each
+    low one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(_PAIRS.unpack, batches):
+            words = np.append(some["previous"], some["predicted"])
+            order = hash_order(words)
+            starts = run_starts(words.take(order))
+            # The count is 0 where a word stands second in its pair.
+            counts = np.append(some["count"], 0).take(order, mode="clip")
+            amounts = counts == 0, counts, counts > 0, counts == 1, counts == 2
+            sums = {name: run_sums(each, starts) for name, each in zip(_SUMS, amounts)}
+            words = words.take(order[starts])
+            yield _SENT_WORDS.pack(shard_of(words), word=words, **sums)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = dict(zip(_WORDS.fields, _SENT_WORDS.sums(batches)))
+        words, preceded = sums["word"], sums["preceded"]
+        rows = _WORDS.pack(np.arange(len(words)) // _RECORDS_PER_ROW, **sums)
+        cuts = np.arange(0, len(words), _RECORDS_PER_ROW)
+        amounts = preceded > 0, preceded, *(preceded == n for n in _LOW_COUNTS.values())
+        tallies = (np.add.reduceat(each, cuts) for each in amounts)
+        columns = [shard_of(words[cuts]), *rows.columns[1:], *tallies]
+        yield pa.record_batch(columns, [*rows.schema.names, *_WORD_TALLIES])
+
+    parts = pairs.mapInArrow(count, _SENT_WORDS.schema).groupBy("shard")
+    return parts.applyInArrow(add_up, _tallied_schema(_WORDS, _WORD_TALLIES))
+
+
+class _WordFigures:
+    """Turns the rows of ``_words`` into figures. ``unseen`` is p(w) of an unknown word."""
+
+    def __init__(self, words: DataFrame, of_pairs: np.ndarray):
+        size, self.total, *tallies = words.agg(*map(F.sum, _WORD_TALLIES)).first()
+        self.of_pairs, self.of_words = of_pairs, discounts(np.append(0, tallies))
+        self.unseen = _freed(self.of_words, size, *tallies[:2]) / self.total / (size + 1)
+
+    def of(self, rows: pa.Table | pa.RecordBatch) -> Records:
+        """Each ``word`` with its ``_FIGURES``. Those that START and END don't have are 1."""
+        words, preceded, followed, *followers = _WORDS.unpack(rows).values()
+        kept, divisor = preceded - self.of_words.take(preceded, mode="clip"), followed.clip(1)
+        return {
+            "word": words,
+            "unigram": np.where(preceded > 0, kept / self.total + self.unseen, 1),
+            "backoff": np.where(followed > 0, _freed(self.of_pairs, *followers) / divisor, 1),
+            "followed": divisor.astype(float),
+        }
+
+
+def _commonest(words: DataFrame, figures: _WordFigures) -> DataFrame:
     """The rows of ``CommonWords``. No word takes the place of a reserved number."""
-    place = f"word & {COMMON_PLACES - 1}"
-    rivals = words.where(f"({place}) >= {len(_RESERVED)} OR word IN ({START}, {END})")
-    figures = (f"float(coalesce({name}, 1)) AS {name}" for name in _FIGURES)
-    best = F.expr(f"max(struct({', '.join(figures)}, word)) AS best")
-    return rivals.groupBy(F.expr(place)).agg(best).select("best.*")
-
-
-def _rare_pairs(pairs: DataFrame, common: Broadcast) -> DataFrame:
-    """The pairs with a word that is not a common one."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = (batch[name].to_numpy() for name in ("previous", "predicted"))
-            yield batch.filter(common.value.pair_codes(*words) < 0)
-
-    counted = pairs.select("previous", "predicted", "count")
-    return counted.mapInArrow(keep, counted.schema)
-
-
-def _lower_orders(
-    pairs: DataFrame,
-    words: DataFrame,
-    common: Broadcast,
-    unseen: float,
-    discount: np.ndarray,
-    usual_backoff: float,
-) -> DataFrame:
-    """The model's constants, and its entries for these pairs and the words that aren't common."""
-    unigrams = words.selectExpr("word AS predicted", "unigram").dropna()
-    histories = words.selectExpr("word AS previous", "followed", "backoff").dropna()
-    lower = F.col("backoff") * F.col("unigram")
-    bigram = _discounted(discount) / F.col("followed") + lower
-    factor = bigram / lower * F.when(F.col("predicted") == END, 1).otherwise(usual_backoff)
-    joined = pairs.join(unigrams, "predicted").join(histories, "previous")
-    bigrams = joined.select("previous", "predicted", bigram.alias("bigram"), factor.alias("factor"))
-
-    def entry(rows: DataFrame, key: Column | str, mark: int, value: Column) -> DataFrame:
-        return rows.select(key, F.lit(mark), value.cast("float"))
-
-    one_row = pairs.sparkSession.range(1, numPartitions=1)
-    of_counts = one_row.select(F.posexplode(F.lit(discount.tolist()))).where("pos > 0")
-    constants = (
-        entry(one_row, F.lit(UNKNOWN), FACTOR, F.lit(unseen))
-        .union(entry(one_row, F.lit(_OPENING), FACTOR, F.lit(usual_backoff)))
-        .union(of_counts.selectExpr(str(UNKNOWN), "-pos", "float(col)"))
-    )
-    singles = (
-        entry(unigrams, "predicted", FACTOR, F.col("unigram"))
-        .union(entry(histories, "previous", BACKOFF, F.col("backoff")))
-        .union(constants)
-        .toDF(*ENTRIES.layout.fields)
-    )
-    of_pairs = bigrams.mapInArrow(_pair_entries, ENTRIES.schema)
-    return of_pairs.union(singles.mapInArrow(partial(_word_entries, common), ENTRIES.schema))
+    mask = COMMON_PLACES - 1
 
+    def choose(rows: pa.Table) -> pa.Table:
+        some = figures.of(rows)
+        places, rounded = some["word"] & mask, [some[name].astype(np.float32) for name in _FIGURES]
+        order = np.lexsort((some["word"], *reversed(rounded), places))[::-1]
+        order = order[((places >= len(_RESERVED)) | (places == some["word"]))[order]]
+        return pa.table(select(some, order[run_starts(places[order])]))
 
-def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of a few batches at a time."""
-    while lot := list(islice(batches, _BATCHES_PER_LOT)):
-        yield [column.to_numpy() for column in pa.Table.from_batches(lot).columns]
+    return words.groupBy("shard").applyInArrow(choose, _COMMON.replace("float", "double"))
 
 
-def _word_entries(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for columns in _lots(batches):
-        is_needed = common.value.codes(columns[0]) < len(_RESERVED)
-        words, marks, values = (column[is_needed] for column in columns)
-        yield _packed(word_sections(words), words, marks, values)
+class _LowerOrders:
+    """Makes the entries of the words that aren't common ones, and of the pairs that have any.
 
+    A pair goes to the shards of its rare words alone, so common words overload none.
+    """
 
-def _pair_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for previous, predicted, *values in _lots(batches):
-        marks = np.tile([BIGRAM, FACTOR], len(previous))
+    def __init__(
+        self, common: Broadcast, figures: _WordFigures, shard_of: Callable, usual_backoff: float
+    ):
+        self.common, self.figures, self.shard_of = common, figures, shard_of
+        self.discount, self.usual_backoff = figures.of_pairs, usual_backoff
+
+    def of_words(self, words: DataFrame) -> DataFrame:
+        """The entries of the rare words, of START and END, and the model's constants."""
+        constants = [(UNKNOWN, FACTOR, self.figures.unseen), (_OPENING, FACTOR, self.usual_backoff)]
+        constants += [(UNKNOWN, -count, self.discount[count]) for count in (1, 2, 3)]
+        keys, marks, values = map(np.array, zip(*constants))
+        packed = pa.table(_packed(word_sections(keys), keys, marks, values))
+        rows = words.sparkSession.createDataFrame(packed, ENTRIES.schema)
+        return words.mapInArrow(self._word_entries, ENTRIES.schema).union(rows)
+
+    def of_pairs(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
+        """The entries of the pairs. A pair of two rare words first fetches p(w) of the last."""
+        schema = _RARE_PAIRS.schema
+
+        def join(dealt: DataFrame, finish: Callable, result: str) -> DataFrame:
+            def look_up(left: pa.Table, right: pa.Table) -> pa.Table:
+                return pa.table(finish(_RARE_PAIRS.unpack(left), self.figures.of(right)))
+
+            joined = dealt.groupBy("shard").cogroup(words.groupBy("shard"))
+            return joined.applyInArrow(look_up, result)
+
+        one, two = (pairs.mapInArrow(partial(self._deal_pairs, n), schema) for n in (1, 2))
+        dealt = one.union(join(two, self._forward, schema))
+        return join(dealt, self._pair_entries, ENTRIES.schema)
+
+    def _word_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(self.figures.of, batches):
+            words = some["word"]
+            is_needed = self.common.value.codes(words) < len(_RESERVED)
+            predicted, previous = (np.flatnonzero(is_needed & (words != n)) for n in (START, END))
+            keys = np.append(words[predicted], words[previous])
+            marks = np.repeat([FACTOR, BACKOFF], [len(predicted), len(previous)])
+            values = np.append(some["unigram"][predicted], some["backoff"][previous])
+            yield _packed(word_sections(keys), keys, marks, values)
+
+    def _deal_pairs(
+        self, rare_words: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The pairs with so many rare words, each for the shard of its last one."""
+        are_rare = self.common.value.are_rare
+        for pairs in map(_PAIRS.unpack, batches):
+            begins_rare, ends_rare = are_rare(pairs["previous"]), are_rare(pairs["predicted"])
+            own = np.flatnonzero(np.add(begins_rare, ends_rare, dtype=np.int8) == rare_words)
+            pairs = select(pairs, own)
+            lasts = np.where(ends_rare[own], pairs["predicted"], pairs["previous"])
+            yield _RARE_PAIRS.pack(self.shard_of(lasts), **pairs, unigram=np.zeros(len(own)))
+
+    def _forward(self, pairs: Records, local: Records) -> pa.RecordBatch:
+        unigram, _, _ = self._figures_of(pairs["predicted"], local)
+        return _RARE_PAIRS.pack(self.shard_of(pairs["previous"]), **pairs | {"unigram": unigram})
+
+    def _pair_entries(self, pairs: Records, local: Records) -> pa.RecordBatch:
+        previous, predicted, counts, fetched = (pairs[name] for name in _RARE_PAIRS.fields)
+        unigram, _, _ = self._figures_of(predicted, local)
+        _, backoff, followed = self._figures_of(previous, local)
+        lower = backoff * np.where(fetched > 0, fetched, unigram)
+        bigram = (counts - self.discount.take(counts, mode="clip")) / followed + lower
+        factor = bigram / lower * np.where(predicted == END, 1, self.usual_backoff)
+        marks, values = np.tile([BIGRAM, FACTOR], len(counts)), np.ravel([bigram, factor], "F")
         codes, sections = pair_key(previous, predicted) | _SIGN, pair_sections(previous, predicted)
-        yield _packed(sections.repeat(2), codes.repeat(2), marks, np.ravel(values, "F"))
+        return _packed(sections.repeat(2), codes.repeat(2), marks, values)
+
+    def _figures_of(self, words: np.ndarray, local: Records) -> np.ndarray:
+        """The figures of the words that are common or among the shard's own, and else NaN."""
+        common = self.common.value
+        codes = common.codes(words)
+        of_ranks = common.unigram, common.backoff, common.followed
+        figures = np.where(codes < 0, np.nan, [each.take(codes, mode="clip") for each in of_ranks])
+        found, rows = matches(words, local["word"])
+        figures[:, found] = [local[name][rows] for name in _FIGURES]
+        return figures
 
 
 def _entries(grams: Records, discount: np.ndarray, common: CommonWords) -> pa.RecordBatch:

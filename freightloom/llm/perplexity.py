@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.columns import named
 from freightloom.llm import kneser_ney
-from freightloom.llm.arrays import distinct_keys, hash_order, matches, run_starts, scatter, unroll
+from freightloom.llm.arrays import (
+    distinct_keys,
+    hash_order,
+    matches,
+    run_starts,
+    run_sums,
+    scatter,
+    unroll,
+)
 from freightloom.llm.exchange import (
     LOAD_SAMPLE,
     Compressed,
     Layout,
     Records,
+    Trimmed,
     select,
     shards_in_passes,
-    text_bytes,
 )
 from freightloom.llm.kneser_ney import (
     BACKOFF,
@@ -33,7 +41,7 @@ from freightloom.llm.kneser_ney import (
     pair_key,
     sections_of_pass,
 )
-from freightloom.llm.runtime import TextGroups, map_texts, settle
+from freightloom.llm.runtime import TextGroups, freeze_imports, map_texts, settle
 from freightloom.operators.joins import Spread, lookup
 from freightloom.operators.ordered import range_blocks, running_totals
 from freightloom.sources.scratch import work_folder
@@ -47,7 +55,10 @@ _SHARDS_PER_SUM = 4
 _WORD, _KNOWN_LOSS = END, UNKNOWN
 
 _REQUESTS = Layout(key="<i8", earlier="<i8", text_key="<i8")
-_SENT_REQUESTS = Compressed(_REQUESTS, ["key", "earlier"])
+# A common word's code takes one, two or three bytes, and a pair's has two such, three bytes apart.
+_WORD_SHAPES = (0b1, 0b11, 0b111)
+_PAIR_SHAPES = [first << 3 | second for first in _WORD_SHAPES for second in _WORD_SHAPES]
+_SENT_REQUESTS = Trimmed("text_key", key=_PAIR_SHAPES, earlier=_WORD_SHAPES)
 _LOSSES = Layout(text_key="<i8", loss="<i8", tokens="<i8")
 _SENT_LOSSES = Compressed(_LOSSES, ["loss", "tokens"], ["text_key"])
 
@@ -77,10 +88,12 @@ def score(docs: DataFrame, model: TrigramModel, passes: int = 8) -> DataFrame:
         n_words = r"bigint(regexp_count(coalesce(text, ''), r'\S+'))"
         return rows.select("doc_id", "lang", *named(n_words=n_words, perplexity="double(NULL)"))
 
-    join = _ShardedJoin(rows, model, passes)
     with work_folder(spark) as folder:
+        size = F.expr("zeroifnull(octet_length(text)) + 1L")
+        sized = settle(rows.withColumn("size", size).drop("text"), folder)
+        keys, (n_bytes,) = sized.drop("size"), sized.agg(F.sum("size")).first()
+        join = _ShardedJoin(rows, n_bytes or 0, model, passes)
         parts = [settle(join.losses(turn), folder) for turn in range(passes)]
-        keys = settle(rows.drop("text"), folder)
         sums = reduce(DataFrame.union, parts).unionByName(
             keys.selectExpr("text_key", "1 AS copies"), allowMissingColumns=True
         )
@@ -120,12 +133,12 @@ class _ShardedJoin:
     entries are repeated for each part.
     """
 
-    def __init__(self, rows: DataFrame, model: TrigramModel, passes: int):
+    def __init__(self, rows: DataFrame, text_size: int, model: TrigramModel, passes: int):
         self.texts = rows.selectExpr("text_key", "xxhash64(doc_id) AS salt", "text")
         self.model = model
         self.terms = _Terms(model)
         self.passes = passes
-        requests = 2 * text_bytes(rows) / kneser_ney.WORD_BYTES
+        requests = 2 * text_size / kneser_ney.WORD_BYTES
         (entries,) = model.packed().agg(F.sum("records")).first()
         n_bytes = requests * _REQUESTS.record_bytes + entries * ENTRIES.layout.record_bytes
         self.shards = shards_in_passes(model.spark, n_bytes, passes)
@@ -140,15 +153,14 @@ class _ShardedJoin:
 
         def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
             keys, earlier, text_keys = _SENT_REQUESTS.unpack(requests).values()
-            losses, asked = keys.copy(), np.flatnonzero(earlier != _KNOWN_LOSS)
+            is_known = earlier == _KNOWN_LOSS
+            is_token = ~is_known & (earlier != _WORD)
+            losses, asked = keys.copy(), np.flatnonzero(~is_known)
             logs = terms.log_probabilities(keys[asked], earlier[asked], ENTRIES.unpack(entries))
             losses[asked] = _losses(logs)
-            amounts = {"loss": losses, "tokens": (earlier != _WORD) & (earlier != _KNOWN_LOSS)}
-            order = hash_order(text_keys)
-            starts = run_starts(text_keys[order])
-            sums = {name: np.add.reduceat(each[order], starts) for name, each in amounts.items()}
-            text_keys = text_keys[order[starts]]
-            return pa.table(_SENT_LOSSES.pack(text_keys % text_shards, text_key=text_keys, **sums))
+            runs = _summed({"text_key": text_keys, "loss": losses, "tokens": is_token})
+            sums = _summed(select(runs, hash_order(runs["text_key"])))
+            return pa.table(_SENT_LOSSES.pack(sums["text_key"] % text_shards, **sums))
 
         def add_up(partial: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(_SENT_LOSSES.sums(partial)), list(_LOSSES.fields))
@@ -166,6 +178,7 @@ class _ShardedJoin:
         parts, passes, terms = self.parts, self.passes, self.terms
 
         def ask(groups: TextGroups) -> Iterator[pa.RecordBatch]:
+            freeze_imports()
             for rows, some in groups:
                 tokens = Tokens(some)
                 for turn in turns:
@@ -202,6 +215,13 @@ def _losses(logs: np.ndarray) -> np.ndarray:
     return np.rint(logs * -_NAT).astype(np.int64)
 
 
+def _summed(losses: Records) -> Records:
+    """One record for each run of losses of the same text."""
+    starts = run_starts(losses["text_key"])
+    sums = {name: run_sums(losses[name], starts) for name in ("loss", "tokens")}
+    return {"text_key": losses["text_key"].take(starts), **sums}
+
+
 class _Terms:
     """What a task needs of a model, beside one shard's entries, to answer that shard's requests."""
 
@@ -218,23 +238,24 @@ class _Terms:
         grams, owners = tokens.trigrams(own), tokens.owners(own)
         pairs = common.pair_codes(grams["previous"], grams["predicted"])
         earlier = common.codes(grams["earlier"])
-        usual, rare = np.flatnonzero(pairs >= 0), np.flatnonzero(pairs < 0)
+        rare = np.flatnonzero(pairs < 0)
         single = tokens.by_word(sections)
-        single = single[common.codes(tokens.words[single]) < 0]
+        single = single.compress(common.are_rare(tokens.words[single]))
 
         lasts = common.codes(grams["predicted"][rare])
         lasts, payers = lasts[lasts >= 0], owners[rare[lasts >= 0]]
         factors = common.unigram[lasts] * np.where(lasts == END, self.opening_backoff, 1)
         known = np.bincount(payers, _losses(np.log(factors * common.backoff[lasts])))
         payers = np.flatnonzero(known)
-        # Each kind of request is kept together, where it compresses best.
         kinds = (
-            (pairs[usual], earlier[usual], owners[usual]),
-            (pairs[rare], earlier[rare], owners[rare]),
+            (pairs, earlier, owners),
             (tokens.words[single], np.full(len(single), _WORD), tokens.owners(single)),
             (known[payers].astype(np.int64), np.full(len(payers), _KNOWN_LOSS), payers),
         )
-        return tuple(map(np.concatenate, zip(*kinds)))
+        keys, earlier, owners = map(np.concatenate, zip(*kinds))
+        # A text's requests are kept together, so that its key is sent to a shard only once.
+        order = np.argsort(owners, kind="stable")
+        return keys.take(order), earlier.take(order), owners.take(order)
 
     def log_probabilities(
         self, keys: np.ndarray, earlier: np.ndarray, entries: Records

@@ -1,9 +1,11 @@
 """Running batch functions over texts on the executors, and storing the steps of long jobs."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -56,6 +58,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(3 << 20))
 
 
+@cache
+def freeze_imports() -> None:
+    """Have the calling Python worker's garbage collector skip what is loaded by now. Acts once.
+
+    A worker collects after every task, and walking its modules can take as long as a short task.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; null is the empty text."""
     column = F.col(text) if isinstance(text, str) else text

@@ -9,7 +9,7 @@ from freightloom.llm.arrays import GOLDEN, LOW_BYTES, at_every_byte, bounds_of,
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
-_SPACE = ord(" ")
+_SPACE, _TAB, _RETURN = b" \t\r"
 # Longer words are rare enough to be hashed one by one.
 _LONG_WORD = 32
 
@@ -20,15 +20,24 @@ def folding(separators: bytes, lower_case: bool) -> bytes:
     return table.lower() if lower_case else table
 
 
+_WHITE_SPACE_ONLY = folding(WHITE_SPACE, lower_case=False)
+
+
 class Words:
     """The words of some texts, end to end. Text ``i`` has words ``bounds[i]`` to ``bounds[i+1]``.
 
     ``starts`` and ``ends`` are offsets into ``data``: the folded texts, each after one space.
+    Texts in which only white space would be folded stay as they are, which is quicker.
     """
 
     def __init__(self, texts: list[bytes], table: bytes):
-        self.data = b" ".join([b"", *texts, b" " * 8]).translate(table)
-        inside = np.frombuffer(self.data, np.uint8) != _SPACE
+        self.data = b" ".join([b"", *texts, b" " * 8])
+        if table == _WHITE_SPACE_ONLY:
+            octets = np.frombuffer(self.data, np.uint8)
+            inside = (octets != _SPACE) & (octets - _TAB > _RETURN - _TAB)
+        else:
+            self.data = self.data.translate(table)
+            inside = np.frombuffer(self.data, np.uint8) != _SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
         self.bounds = np.searchsorted(self.starts, bounds_of([len(text) + 1 for text in texts]))

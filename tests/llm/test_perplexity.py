@@ -156,3 +156,24 @@ def test_compressed_records_come_back_as_they_were(size):
 def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too():
     hashes = np.array([7, -(2**63), 3, 7, 2**63 - 1, -1, 2, -2, 3])
     assert hashes[arrays.hash_order(hashes)].tolist() == sorted(hashes)
+
+
+def test_trimmed_records_come_back_as_they_were():
+    layout = exchange.Trimmed("owner", one=[0b1, 0b1001], other=[0b11])
+    noise = np.random.default_rng(0)
+    for size in (0, 5, 20_000):
+        ones = noise.integers(-(2**63), 2**63, size) >> noise.integers(0, 64, size)
+        records = {"one": ones, "other": ones % 500, "owner": np.arange(size) // 700 - 3}
+        shards = np.arange(size) % 7
+        rows = layout.pack(shards, **records)
+        assert rows.nbytes < 200 + size * 12
+        found, order = layout.unpack(rows), np.argsort(shards, kind="stable")
+        assert all(found[name].tolist() == each[order].tolist() for name, each in records.items())
+
+
+def test_words_are_parted_by_white_space_and_by_no_other_byte():
+    texts = [b"a" + bytes([code]) + b"b" for code in range(256)]
+    tokens = kneser_ney.Tokens(texts)
+    assert np.diff(tokens.bounds).tolist() == [len(text.split()) + 1 for text in texts]
+    spaced = kneser_ney.Tokens([b" ".join(text.split()) for text in texts])
+    assert tokens.words.tolist() == spaced.words.tolist()
